@@ -1,0 +1,2 @@
+-- with: builtin_days
+SELECT cal_date, is_working, count(seq) AS n_changes FROM builtin_days LEFT JOIN status_log ON stop_time::DATE = cal_date GROUP BY ALL
