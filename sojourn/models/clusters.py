@@ -34,7 +34,7 @@ def _means(profiles: DataFrame, centres: list[Centre]) -> dict[int, Centre]:
     return {row[0]: tuple(row[1:]) for row in _assign(profiles, centres).groupBy("cluster_id").agg(*means).collect()}
 
 
-def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int) -> DataFrame:
+def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Run k-means on the logarithm of the hours that each issue spent in each class of work."""
     logs = (F.log1p(F.col(f"{name}_seconds") / 3600).alias(f"{name}_log") for name in WORK_CLASSES)
     profiles, seen = materialize_observing(efficiency.select("issue_key", *logs), issues=F.count("*"))

@@ -44,37 +44,41 @@ def detect_shifts(observed: DataFrame, weeks: int, min_score: float) -> DataFram
     """Compare the ``weeks`` before each week with those from it on, for each project and status.
 
     A ``lasting_shift`` has a Welch ``t_score`` of at least ``min_score``, the highest in its neighbourhood, and
-    both halves of the later span lie beyond both halves of the earlier one, which a spike does not manage.
-    A series without one gets a single ``stable`` row, for the week that came closest.
+    moves the median week at least half as far as the mean, which a spike does not manage. A series without
+    one gets a single ``stable`` row, for the week that came closest.
     """
     weekly = observed.groupBy(*_SERIES, "week").agg(
         F.count("*").alias("n"), F.sum("duration").alias("total"), F.expr("sum(duration * duration)").alias("squares")
     )
     timeline = Window.partitionBy(*_SERIES).orderBy(F.unix_date("week"))
 
-    def span(first: int, end: int) -> Column:
-        frame = timeline.rangeBetween(7 * first, 7 * (end - 1))
+    def span(first_week: int) -> Column:
+        frame = timeline.rangeBetween(7 * first_week, 7 * (first_week + weeks - 1))
         n, total, squares = (F.sum(name).over(frame).cast("double") for name in ("n", "total", "squares"))
-        return F.struct(n.alias("n"), (total / n).alias("mean"), F.try_divide(squares / n - (total / n) ** 2, n - 1).alias("error"))
+        return F.struct(
+            n.cast("long").alias("n"),
+            (total / n).alias("mean"),
+            F.try_divide(squares / n - (total / n) ** 2, n - 1).alias("error"),
+            F.percentile(F.expr("total / n"), 0.5).over(frame).alias("median_week"),
+            F.count("*").over(frame).alias("n_weeks"),
+        )
 
-    half = weeks // 2
-    spans = {"old": (-weeks, 0), "new": (0, weeks), "a": (-weeks, -half), "b": (-half, 0), "c": (0, half), "d": (half, weeks)}
     compared = (
-        weekly.withColumns({name: span(*bounds) for name, bounds in spans.items()})
-        .where(f"least(coalesce(old.n, 0), new.n) >= {MIN_OBSERVATIONS}")
+        weekly.withColumns({"old": span(-weeks), "new": span(0)})
+        .where(f"old.n >= {MIN_OBSERVATIONS} AND new.n >= {MIN_OBSERVATIONS}")
         .selectExpr(
             *_SERIES,
             "week",
-            "bigint(old.n) AS n_before",
-            "bigint(new.n) AS n_after",
+            "old.n AS n_before",
+            "new.n AS n_after",
             "old.mean AS level_before",
             "new.mean AS level_after",
             "(new.mean - old.mean) / sqrt(greatest(old.error + new.error, 1e-12)) AS t_score",
-            "a.n + b.n + c.n + d.n > 0 AND (least(c.mean, d.mean) > greatest(a.mean, b.mean) + abs(new.mean - old.mean) / 4 "
-            "OR greatest(c.mean, d.mean) < least(a.mean, b.mean) - abs(new.mean - old.mean) / 4) AS holds",
+            f"""least(old.n_weeks, new.n_weeks) >= {0.75 * weeks} AND abs(new.mean - old.mean) >= {MIN_SHIFT}
+                AND try_divide(new.median_week - old.median_week, new.mean - old.mean) >= 0.5 AS holds""",
         )
     )
-    qualifies = F.expr(f"coalesce(holds AND abs(t_score) >= {min_score} AND abs(level_after - level_before) >= {MIN_SHIFT}, false)")
+    qualifies = F.col("holds") & (F.abs("t_score") >= min_score)
     merit = F.struct(qualifies, F.abs("t_score"), "week")
     is_shift = qualifies & (merit == F.max(merit).over(timeline.rangeBetween(7 * (1 - weeks), 7 * (weeks - 1))))
     is_closest = merit == F.max(merit).over(Window.partitionBy(*_SERIES))

@@ -20,10 +20,13 @@ logger = logging.getLogger(__name__)
 _DOCUMENT_SCHEMA = f"total BIGINT, issues ARRAY<STRUCT<{JSON_ISSUE}>>, _unparsed STRING"
 _STRICT_JSON = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Inside a document a closing bracket is followed by a comma or another closing bracket, so the first one
-# outside a string that is not ends the document. Nothing backtracks, however long the text.
+# An indented document ends at the first line that is not indented. In any other, a closing bracket is followed
+# by a comma or another closing bracket, so the first one outside a string that is not ends the document.
+# The quantifiers are possessive, so matching needs no stack however long the text.
+_INDENTED = r"\{(?:\r?\n[ \t].*+)++\n\}"
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
-_DOCUMENT = rf'(?s)(?=\S)(?:[^"}}\]]++|{_STRING}|[}}\]](?=\s*+[,}}\]]))*+[}}\]]?'
+_COMPACT = rf'(?=\S)(?:[^"}}\]]++|{_STRING}|[}}\]](?=\s*+[,}}\]]))*+[}}\]]?'
+_DOCUMENT = f"(?d){_INDENTED}|{_COMPACT}"
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:

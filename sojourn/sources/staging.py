@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 # a null marker that never occurs keeps a quoted empty field from being read as null.
 EXACT_CSV_READ = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "nullValue": "\uffff\x00null\x00\uffff",

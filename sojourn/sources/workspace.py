@@ -78,8 +78,10 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        if root and set(str(root)) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {root} as a pattern; choose a folder without wildcard characters")
         self.spark = spark
-        self.root = SharedPath(spark, root or scratch_path(spark)).qualified()
+        self.root = SharedPath(spark, str(root or scratch_path(spark))).qualified()
         self.database = setting(spark, "database", f"sojourn_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}")
 
     def path(self, name: str) -> str:
