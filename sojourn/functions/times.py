@@ -17,6 +17,7 @@ DAY_SECONDS = 24 * 3600
 
 # Moments are counted from the first day of year 1. It is a Monday, and nothing comes before it.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_ORIGIN_TO_1970 = (date(1970, 1, 1) - date.min).days * DAY_SECONDS
 
 # Time text such as 2023-04-03T10:15:30.250+0300. The fraction and the offset are optional.
 _TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:[+-]\d{4})?\z"
@@ -45,8 +46,13 @@ def since_origin(moment: ColumnOrName) -> Column:
 
 
 def clock_seconds(moment: ColumnOrName) -> Column:
-    """The moment as a count of whole seconds."""
-    return since_origin(moment).cast("long")
+    """A moment in whole seconds, as their count."""
+    return F.unix_timestamp(moment) + _ORIGIN_TO_1970
+
+
+def rounded_clock_seconds(moment: ColumnOrName) -> Column:
+    """The count of the nearest whole second. The shift comes first because Spark cuts fractions towards 1970."""
+    return F.unix_timestamp(as_column(moment) + interval(timedelta(seconds=_ORIGIN_TO_1970, milliseconds=500)))
 
 
 def from_clock_seconds(seconds: Column) -> Column:
@@ -55,12 +61,12 @@ def from_clock_seconds(seconds: Column) -> Column:
 
 def round_to_second(moment: ColumnOrName) -> Column:
     """The nearest whole second. Halves go up, which may cross midnight."""
-    return from_clock_seconds((as_column(moment) - F.expr(f"{_ORIGIN} - INTERVAL 0.5 SECOND")).cast("long"))
+    return from_clock_seconds(rounded_clock_seconds(moment))
 
 
 def elapsed_seconds(start: ColumnOrName, stop: ColumnOrName) -> Column:
-    """Wall-clock seconds from ``start`` to ``stop``: negative if reversed, null if an end is."""
-    return (as_column(stop) - as_column(start)).cast("long")
+    """Wall-clock time between two moments in whole seconds: negative if reversed, null if an end is."""
+    return F.unix_timestamp(stop) - F.unix_timestamp(start)
 
 
 def iso_weekday(day: ColumnOrName) -> Column:

@@ -94,7 +94,10 @@ class WorkCalendar:
 
     def between(self, start: ColumnOrName, stop: ColumnOrName) -> Column:
         """The working time from ``start`` to ``stop``; null if an end is missing or they are reversed."""
-        first, last = clock_seconds(start), clock_seconds(stop)
+        return self.between_clock_seconds(clock_seconds(start), clock_seconds(stop))
+
+    def between_clock_seconds(self, first: Column, last: Column) -> Column:
+        """:meth:`between` for moments that are counts of seconds already."""
         # Multiplying keeps the readings out of a conditional branch, where Spark would not share their parts.
         return (self._reading(last) - self._reading(first)) * F.when(first <= last, 1)
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from sojourn.config import setting
 from sojourn.functions.times import ColumnOrName, as_column
@@ -99,10 +99,25 @@ def running_min(value: ColumnOrName) -> Measure:
 
 @dataclass(frozen=True)
 class _Pieces:
-    """How many pieces the heavy rows are cut into, and the expression that gives a row its piece."""
+    """The sorted ``bounds``, as JSON, at which rows are cut according to their ``place``."""
 
-    count: int
-    number: Column
+    place: Column
+    place_type: DataType
+    bounds: Sequence[str]
+
+    @property
+    def count(self) -> int:
+        return len(self.bounds) + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row by how many bounds it has passed. Each comparison settles one bit of that number."""
+        number = F.lit(0)
+        for power in reversed(range(len(self.bounds).bit_length())):
+            midpoints = ",".join(self.bounds[2**power - 1 :: 2 ** (power + 1)])
+            bound = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.place_type), _EXACT_TIMES), number)
+            rows = rows.withColumn(_PIECE, 2 * number + F.when(bound <= self.place, 1).otherwise(0))
+            number = F.col(_PIECE)
+        return rows.withColumn(_PIECE, number)
 
 
 @dataclass(frozen=True)
@@ -161,7 +176,7 @@ class Groups:
     def _scan_pieces(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         salted = _PIECE in rows.columns
         if not salted:
-            rows = rows.withColumn(_PIECE, self.pieces.number)
+            rows = self.pieces.assign(rows)
 
         # A piece may hold the end of one group and the start of the next, so there are at most as many
         # summaries as pieces and heavy groups together. Both are capped, whatever the size of the input.
@@ -253,30 +268,11 @@ def _place(order: Sequence[ColumnOrName]) -> Column:
 
 def _cut(rows: DataFrame, order: Sequence[ColumnOrName], n_rows: float, piece_rows: float) -> _Pieces:
     """Cut ordered rows into even pieces at the quantiles of a sample of bounded size."""
-    wanted = max(1, round(n_rows / piece_rows))
+    wanted = max(2, round(n_rows / piece_rows))
     rate = min(1.0, min(wanted * SAMPLE_ROWS_PER_PIECE, MAX_SAMPLE_ROWS) / max(n_rows, 1))
     place = _place(order)
     sample = rows.sample(rate, _SEED).select(place.alias("place"))
-
-    quantiles = "[]"
-    if wanted > 1:
-        ranks = F.sequence(F.lit(1), F.lit(wanted - 1))
-        picked = F.transform(ranks, lambda rank: F.get("places", (rank / wanted * F.size("places")).cast("int")))
-        places = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
-        quantiles = places.select(F.to_json(picked, _EXACT_TIMES)).first()[0]
-
-    bounds = F.from_json(F.lit(quantiles), ArrayType(sample.schema["place"].dataType), _EXACT_TIMES)
-    return _Pieces(wanted, _count_not_above(bounds, wanted - 1, place))
-
-
-def _count_not_above(bounds: Column, n_bounds: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by halving."""
-    strides = F.array(*(F.lit(2**power) for power in reversed(range(max(n_bounds, 1).bit_length()))))
-
-    def search(target: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(bounds, found + stride) <= target, found + stride).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    return F.get(F.transform(F.array(value), search), 0)
+    places = sample.agg(F.expr("sort_array(collect_list(place)) AS places"))
+    quantiles = places.selectExpr(f"explode(transform(sequence(1, {wanted - 1}), n -> get(places, int(n / {wanted} * size(places)))))")
+    bounds = quantiles.where("col IS NOT NULL").select(F.to_json("col", _EXACT_TIMES)).collect()
+    return _Pieces(place, sample.schema["place"].dataType, [row[0] for row in bounds])

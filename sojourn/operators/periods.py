@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sojourn.config import Workflow
 from sojourn.functions.changes import choose_start, is_placed
-from sojourn.functions.times import elapsed_seconds, round_to_second
+from sojourn.functions.times import from_clock_seconds, round_to_second, rounded_clock_seconds
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.operators.groups import Groups, before, in_order, running_sum, split
 from sojourn.schemas import CHANGE_COLUMNS
@@ -49,22 +49,28 @@ def moves(log: DataFrame) -> Groups:
     return drop_copies(histories(log))
 
 
+def _start(workflow: Workflow) -> Column:
+    return choose_start(workflow, F.col("stop_time"), F.col("create_date"), F.col("previous_stop"))
+
+
 def _rounded_ends(workflow: Workflow) -> dict[str, Column]:
-    start = choose_start(workflow, F.col("stop_time"), F.col("create_date"), F.col("previous_stop"))
-    return {"start_time": round_to_second(start), "stop_time": round_to_second("stop_time")}
+    return {"start_time": round_to_second(_start(workflow)), "stop_time": round_to_second("stop_time")}
 
 
 def measure_stays(paired: Groups, creations: DataFrame, calendar: WorkCalendar, workflow: Workflow) -> Groups:
     """Turn moves that know their ``previous_stop`` into stays. See :func:`stays`."""
-    ends = _rounded_ends(workflow)
-    lengths = {
-        "work_seconds": calendar.between("started", "ended"),
-        "elapsed_seconds": elapsed_seconds("started", "ended"),
+    start, first, last = _start(workflow), F.col("_first"), F.col("_last")
+    ends = {"_first": rounded_clock_seconds(start), "_last": rounded_clock_seconds("stop_time")}
+    # Rounding keeps the order of two times, so the cheap test settles nearly every row.
+    runs_forward = (start <= F.col("stop_time")) | (first <= last)
+    measures = {
+        "started": from_clock_seconds(first),
+        "ended": from_clock_seconds(last),
+        "work_seconds": calendar.between_clock_seconds(first, last),
+        "elapsed_seconds": last - first,
     }
     return paired.lookup(earliest_creations(creations)).transform(
-        lambda rows: rows.withColumns({"started": ends["start_time"], "ended": ends["stop_time"]})
-        .where("started <= ended")
-        .withColumns(lengths)
+        lambda rows: rows.withColumns(ends).where(runs_forward).withColumns(measures).drop(*ends)
     )
 
 

@@ -11,6 +11,7 @@ from sojourn.functions.worktime import WorkCalendar
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.periods import numbered_periods
 from sojourn.operators.workdays import date_range, explain_working_time, spread_over_working_days
+from sojourn.runtime import where_computed
 from sojourn.sources.workspace import Workspace
 
 
@@ -70,4 +71,4 @@ def builtin_calendar_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         builtin.work_seconds("start_time", "stop_time").alias("builtin_seconds"),
         desk.calendar.work_seconds("start_time", "stop_time").alias("supplied_seconds"),
     )
-    return measured.withColumn("difference", F.expr("supplied_seconds - builtin_seconds")).where("difference <> 0")
+    return where_computed(measured.withColumn("difference", F.expr("supplied_seconds - builtin_seconds")), "difference <> 0")

@@ -96,6 +96,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Spark would copy their expressions into a plain filter, once for every use. It does not look through a generator.
+    """
+    return rows.withColumn("_kept", F.expr(f"explode(array({condition}))")).where("_kept").drop("_kept")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a ``with`` block."""

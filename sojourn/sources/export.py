@@ -18,6 +18,9 @@ from sojourn.sources.workspace import Workspace
 _PUBLISHED_NAMES = {"work_seconds": "wrk_t_minstr", "elapsed_seconds": "wrk_t_all"}
 EXPORT_COLUMNS = tuple(_PUBLISHED_NAMES.get(name, name) for name in REPORT_COLUMNS)
 
+# The columns that can hold more than ASCII.
+_FREE_TEXT = ("issue_key", "person_name", "status", "minstr_stat", "work_stat")
+
 # Without this setting Spark accepts only Unicode encodings, ASCII and Latin-1.
 _ALL_CHARSETS = {"spark.sql.legacy.javaCharsets": "true"}
 
@@ -39,8 +42,10 @@ class Dialect:
         repertoire = sorted(map(ord, bytes(range(256)).decode(self.encoding, errors="ignore")))
         firsts = [code for code in repertoire if code - 1 not in repertoire]
         lasts = [code for code in repertoire if code + 1 not in repertoire]
-        longest_first = sorted(zip(firsts, lasts), key=lambda span: span[0] - span[1])
-        return text.rlike("[^" + "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in longest_first) + "]")
+        # Java scans a run of one range far faster than it tests a class of many, so each range is its own branch.
+        widest_first = sorted(zip(firsts, lasts), key=lambda span: span[0] - span[1])
+        runs = "|".join(rf"[\x{{{first:x}}}-\x{{{last:x}}}]++" for first, last in widest_first)
+        return ~text.rlike(rf"\A(?:{runs})*+\z")
 
 
 def published_rows(report: DataFrame) -> DataFrame:
@@ -56,8 +61,7 @@ def export_report(workspace: Workspace, table: str, dialect: Dialect = Dialect()
     ``<table>_unencodable`` instead, or fail the export before it starts if it is ``strict``.
     """
     report = workspace.table(table)
-    text_columns = [name for name, kind in report.dtypes if kind == "string"]
-    unencodable = dialect.lacks_a_character_of(F.concat_ws("", *text_columns))
+    unencodable = dialect.lacks_a_character_of(F.concat_ws("", *_FREE_TEXT))
     set_aside = workspace.ensure_table(f"{table}_unencodable", lambda: report.where(unencodable))
     if strict and (example := set_aside.first()):
         raise UnencodableRowError(f"Row {example['id']} of {table} has a character that {dialect.encoding} lacks")
@@ -88,4 +92,4 @@ def read_export(spark: SparkSession, path: str, dialect: Dialect = Dialect()) ->
     reader = spark.read.options(**EXACT_CSV_READ, header=True, enforceSchema=False, encoding="iso-8859-1")
     raw = reader.csv(path, schema=schema, sep=dialect.separator)
     with session_settings(spark, _ALL_CHARSETS):
-        return raw.withColumns({name: F.decode(F.encode(name, "iso-8859-1"), dialect.encoding) for name in EXPORT_COLUMNS[1:]})
+        return raw.withColumns({name: F.decode(F.encode(name, "iso-8859-1"), dialect.encoding) for name in _FREE_TEXT})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.config import Workflow
 from sojourn.functions.changes import enters, is_automated, is_placed, is_return, leaves, project
-from sojourn.functions.times import clock_seconds, from_clock_seconds, round_to_second
+from sojourn.functions.times import round_to_second
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.schemas import CHANGE_COLUMNS
 from sojourn.sources.journal import KeyedTable
@@ -40,7 +40,7 @@ def stream_current_status(
 
 def hourly_activity(log: DataFrame, calendar: WorkCalendar, workflow: Workflow = Workflow()) -> DataFrame:
     """The traffic of each project and clock hour, copies included. Works on a table or a stream."""
-    hour = from_clock_seconds(F.floor(clock_seconds("stop_time") / 3600) * 3600)
+    hour = F.expr("CAST(to_date(stop_time) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(stop_time))")
     hours = log.where(is_placed()).groupBy(project(), hour.alias("hour_start")).agg(
         F.count("*").alias("n_changes"),
         F.count_if(enters(workflow.closed)).alias("n_closings"),
