@@ -29,7 +29,9 @@ def daily_backlog(moves: Groups, creations: DataFrame, workflow: Workflow = Work
     Both windows run over at most one row per date.
     """
     last_of_day = F.max_by("to_status", F.struct("stop_time", "seq")).alias("status")
-    day_ends = moves.transform(lambda rows: rows.groupBy("issue_key", F.to_date("stop_time").alias("since")).agg(last_of_day))
+    day_ends = moves.transform(
+        lambda rows: rows.groupBy("issue_key", F.to_date("stop_time").alias("since")).agg(last_of_day)
+    )
     opened = periods.earliest_creations(creations).select(
         "issue_key", F.to_date("create_date").alias("since"), F.lit(workflow.new).alias("status")
     )
@@ -39,7 +41,9 @@ def daily_backlog(moves: Groups, creations: DataFrame, workflow: Workflow = Work
     until = F.lead("since").over(Window.partitionBy("issue_key").orderBy("moved", "since"))
     spans = states.withColumn("until", until).withColumn("status", F.expr("if(until <= since, NULL, status)"))
     events = spans.select("status", _arrivals_and_departures("since", "until", "day")).where("day IS NOT NULL")
-    changes, seen = materialize_observing(events.groupBy("status", "day").agg(F.sum("change").alias("change")), last_day=F.max("day"))
+    changes, seen = materialize_observing(
+        events.groupBy("status", "day").agg(F.sum("change").alias("change")), last_day=F.max("day")
+    )
 
     timeline = Window.partitionBy("status").orderBy("day")
     levels = changes.where("status IS NOT NULL").select(
@@ -48,7 +52,9 @@ def daily_backlog(moves: Groups, creations: DataFrame, workflow: Workflow = Work
         F.coalesce(F.lead("day").over(timeline) - 1, F.lit(seen["last_day"])).alias("last_day"),
         F.sum("change").over(timeline).alias("n_issues"),
     )
-    return levels.where("n_issues > 0").select(F.explode(day_series("day", "last_day")).alias("cal_date"), "status", "n_issues")
+    return levels.where("n_issues > 0").select(
+        F.explode(day_series("day", "last_day")).alias("cal_date"), "status", "n_issues"
+    )
 
 
 def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +63,15 @@ def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_backlog(desk.moves(), desk.creations, desk.workflow)
 
 
-def open_at(log: DataFrame, creations: DataFrame, calendar: WorkCalendar, as_of: date, workflow: Workflow = Workflow()) -> DataFrame:
+def open_at(
+    log: DataFrame, creations: DataFrame, calendar: WorkCalendar, as_of: date, workflow: Workflow = Workflow()
+) -> DataFrame:
     """The issues that were not closed when ``as_of`` began. One that had not moved yet is new since its creation."""
     end = midnight(as_of)
     last_move = F.max(F.struct("stop_time", "seq", "to_status", "author_login")).alias("last")
-    moved = periods.moves(log.where(F.col("stop_time") < end)).transform(lambda rows: rows.groupBy("issue_key").agg(last_move))
+    moved = periods.moves(log.where(F.col("stop_time") < end)).transform(
+        lambda rows: rows.groupBy("issue_key").agg(last_move)
+    )
     opened = periods.earliest_creations(creations.where(F.col("create_date") < end))
     states = moved.rows().join(opened, "issue_key", "full").select(
         "issue_key",
@@ -81,7 +91,9 @@ def open_issue_aging(spark: SparkSession, data_dir: str, as_of: date = date(2023
 
 def throughput(log: DataFrame, creations: DataFrame, trend_weeks: int, workflow: Workflow = Workflow()) -> DataFrame:
     """One row per project and week without gaps. An issue counts at its first opening and its first closing."""
-    opened = periods.earliest_creations(creations).select(project(), week_of("create_date").alias("week"), F.lit(True).alias("opens"))
+    opened = periods.earliest_creations(creations).select(
+        project(), week_of("create_date").alias("week"), F.lit(True).alias("opens")
+    )
     closed = closings(log, workflow).select(project(), week_of("first_closed"), F.lit(False))
     busy_weeks = opened.union(closed).groupBy("project", "week").agg(
         F.count_if("opens").alias("n_opened"), F.count_if(~F.col("opens")).alias("n_closed")

@@ -51,12 +51,16 @@ def flow_efficiency(stays: Groups, classes: DataFrame) -> DataFrame:
     """Sum each issue's working time by class. A label with several classes takes the first by name."""
     class_of = broadcast_if_small(classes.groupBy("status").agg(F.min("work_stat").alias("work_stat")))
     work_class = F.when(F.col("work_stat").isin(*WORK_CLASSES), F.col("work_stat")).otherwise("other")
-    sums = {name: F.sum(F.when(work_class == name, F.col("work_seconds")).otherwise(0)) for name in (*WORK_CLASSES, "other")}
+    sums = {
+        name: F.sum(F.when(work_class == name, F.col("work_seconds")).otherwise(0)) for name in (*WORK_CLASSES, "other")
+    }
     efficiency = F.try_divide(sums["active"], F.sum("work_seconds")).alias("efficiency")
 
     def per_issue(rows: DataFrame) -> DataFrame:
         classed = rows.withColumn("status", transition_label()).join(class_of, "status", "left")
-        return classed.groupBy("issue_key").agg(*(total.alias(f"{name}_seconds") for name, total in sums.items()), efficiency)
+        return classed.groupBy("issue_key").agg(
+            *(total.alias(f"{name}_seconds") for name, total in sums.items()), efficiency
+        )
 
     return stays.transform(per_issue).rows()
 
@@ -77,7 +81,9 @@ def rolled_up(stays: Groups) -> DataFrame:
         F.count_distinct("issue_key").alias("n_issues"),
         *_sums("work_seconds", "elapsed_seconds"),
     )
-    return totals.fillna(ALL).select("detail_level", *levels, "n_periods", "n_issues", "work_seconds", "elapsed_seconds")
+    return totals.fillna(ALL).select(
+        "detail_level", *levels, "n_periods", "n_issues", "work_seconds", "elapsed_seconds"
+    )
 
 
 def status_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +94,16 @@ def status_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_percentiles(stays: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Read percentiles off a running count over the distinct durations, so no group is ever held in memory."""
     group = ["project", "status"]
-    counts = materialize(in_known_status(stays).groupBy(project(), "status", "work_seconds").agg(F.count("*").alias("n")))
+    counts = materialize(
+        in_known_status(stays).groupBy(project(), "status", "work_seconds").agg(F.count("*").alias("n"))
+    )
     sizes = counts.groupBy(*group).agg(F.sum("n").alias("n_periods"))
     ranked = split(counts, group, ["work_seconds"]).scan(place=running_sum("n")).lookup(sizes, "inner").rows()
     return ranked.groupBy(*group, "n_periods").agg(
-        *(F.expr(f"min(work_seconds) FILTER (WHERE place * 100 >= {p} * n_periods)").alias(f"p{p}_seconds") for p in percentiles),
+        *(
+            F.expr(f"min(work_seconds) FILTER (WHERE place * 100 >= {p} * n_periods)").alias(f"p{p}_seconds")
+            for p in percentiles
+        ),
         F.max("work_seconds").alias("max_seconds"),
         F.expr("sum(double(work_seconds) * n) / n_periods").alias("mean_seconds"),
     )
@@ -164,7 +175,9 @@ def by_component(stays: Groups, issues: DataFrame) -> DataFrame:
     named = issues.select(
         "issue_key", F.coalesce(F.array_distinct(F.array_compact("fields.components.name")), F.array()).alias("names")
     )
-    components = F.expr("CASE WHEN names IS NULL THEN array('(archived)') WHEN size(names) = 0 THEN array('(none)') ELSE names END")
+    components = F.expr(
+        "CASE WHEN names IS NULL THEN array('(archived)') WHEN size(names) = 0 THEN array('(none)') ELSE names END"
+    )
     per_issue = stays.transform(totals_by_status).lookup(named).rows()
     return per_issue.withColumn("component", F.explode(components)).groupBy("component", "status").agg(
         F.count("*").alias("n_issues"), *_sums("n_periods", "work_seconds")

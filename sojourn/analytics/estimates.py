@@ -50,7 +50,9 @@ def _distinct_sketch(name: str) -> Column:
 def rolling_distinct_counts(log: DataFrame, days: int) -> DataFrame:
     """Sketch each day once, then merge the daily sketches into every window that covers them."""
     daily = log.where(is_placed()).groupBy(project(), F.to_date("stop_time").alias("day")).agg(
-        F.count("*").alias("n"), _distinct_sketch("issue_key").alias("issues"), _distinct_sketch("author_login").alias("people")
+        F.count("*").alias("n"),
+        _distinct_sketch("issue_key").alias("issues"),
+        _distinct_sketch("author_login").alias("people"),
     )
     covering = daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     windows = covering.groupBy("project", F.date_add("day", "days_later").alias("cal_date")).agg(
@@ -92,13 +94,15 @@ def approx_runaway_sources(spark: SparkSession, data_dir: str, share: float = 0.
 
 
 def stratified_sample(closed: DataFrame, size: int, seed: int) -> DataFrame:
-    """The ``size`` issues of each project and month whose keys hash lowest. Spark applies the limit before it shuffles."""
+    """The ``size`` issues of each project and month whose keys hash lowest, limited ahead of the shuffle."""
     stratum = ["project", "report_month"]
     issues = closed.select("issue_key", project(), month_of("last_closed").alias("report_month"))
     lot = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "issue_key"), "issue_key"))
     sizes = issues.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     drawn = issues.withColumn("lot", lot).where(F.col("lot") <= size).join(sizes, stratum)
-    return drawn.select(*issues.columns, "stratum_size", F.expr(f"stratum_size / least(stratum_size, {size})").alias("weight"))
+    return drawn.select(
+        *issues.columns, "stratum_size", F.expr(f"stratum_size / least(stratum_size, {size})").alias("weight")
+    )
 
 
 def closed_issue_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:

@@ -62,7 +62,9 @@ def handoff_totals(passed_on: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """One row per giver and receiver."""
     wait = calendar.between(round_to_second("given_at"), round_to_second("taken_at"))
     return passed_on.groupBy("from_login", "to_login").agg(
-        F.count("*").alias("n_handoffs"), F.count_distinct("issue_key").alias("n_issues"), F.sum(wait).alias("wait_seconds")
+        F.count("*").alias("n_handoffs"),
+        F.count_distinct("issue_key").alias("n_issues"),
+        F.sum(wait).alias("wait_seconds"),
     )
 
 
@@ -88,9 +90,16 @@ def activity_mismatches(log: DataFrame, calendar: WorkCalendar, workflow: Workfl
     """Compare the issues that people changed on each date with the median working day of its month."""
     by_people = log.where(is_placed() & ~is_automated(workflow)).withColumn("cal_date", F.to_date("stop_time"))
     active = by_people.groupBy("cal_date").agg(F.count_distinct("issue_key").alias("n_issues"))
-    days = date_range(by_people).join(active, "cal_date", "left").fillna(0).withColumn("working", calendar.is_working("cal_date"))
+    days = (
+        date_range(by_people)
+        .join(active, "cal_date", "left")
+        .fillna(0)
+        .withColumn("working", calendar.is_working("cal_date"))
+    )
 
-    working_days = F.sort_array(F.expr("collect_list(if(working, n_issues, NULL))").over(Window.partitionBy(month_of("cal_date"))))
+    working_days = F.sort_array(
+        F.expr("collect_list(if(working, n_issues, NULL))").over(Window.partitionBy(month_of("cal_date")))
+    )
     finding = F.expr(
         "CASE WHEN working AND 3 * n_issues < usual_issues THEN 'quiet_working_day' "
         "WHEN NOT working AND 2 * n_issues > usual_issues THEN 'busy_day_off' END"

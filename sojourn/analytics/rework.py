@@ -20,7 +20,9 @@ def resolver_returns(moves: Groups, workflow: Workflow = Workflow()) -> DataFram
     judged = moves.scan(returned=after(is_return(workflow))).rows()
     resolutions = judged.where(enters(workflow.done) & F.isnotnull("author_login"))
     resolvers = resolutions.groupBy("author_login").agg(
-        F.expr("max_by(person_name, struct(stop_time, seq)) FILTER (WHERE person_name IS NOT NULL)").alias("person_name"),
+        F.expr(
+            "max_by(person_name, struct(stop_time, seq)) FILTER (WHERE person_name IS NOT NULL)"
+        ).alias("person_name"),
         F.count("*").alias("n_resolutions"),
         F.count_if("returned").alias("n_returned"),
         F.count_if(F.isnull("returned")).alias("n_pending"),
@@ -57,7 +59,9 @@ def rework_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bouncing_runs(moves: Groups, min_moves: int) -> DataFrame:
     """The longest stretches in which every move undoes the one before."""
-    reverses = F.expr("from_status = previous.to_status AND to_status = previous.from_status AND from_status <> to_status")
+    reverses = F.expr(
+        "from_status = previous.to_status AND to_status = previous.from_status AND from_status <> to_status"
+    )
     first_move = F.when(reverses, None).otherwise(F.struct("seq", "from_status", "to_status"))
     marked = moves.scan(previous=before(F.struct("from_status", "to_status"))).scan(first=latest(first_move))
     run = [
@@ -66,7 +70,11 @@ def bouncing_runs(moves: Groups, min_moves: int) -> DataFrame:
         F.col("first.from_status").alias("status_a"),
         F.col("first.to_status").alias("status_b"),
     ]
-    extent = [F.count("*").alias("n_moves"), F.min("stop_time").alias("started_at"), F.max("stop_time").alias("ended_at")]
+    extent = [
+        F.count("*").alias("n_moves"),
+        F.min("stop_time").alias("started_at"),
+        F.max("stop_time").alias("ended_at"),
+    ]
     return marked.transform(lambda rows: rows.groupBy(*run).agg(*extent)).rows().where(F.col("n_moves") >= min_moves)
 
 

@@ -48,7 +48,9 @@ def ranked_routes(moves: Groups) -> DataFrame:
         F.count("*").alias("n_issues"), F.count_if("loops").alias("n_looping"), F.sum("n_moves").alias("n_moves")
     )
     routes, total = materialize_observing(counted, issues=F.sum("n_issues"))
-    ranked = in_order(routes, [-F.col("n_issues"), "route"]).scan(route_rank=running_sum(F.lit(1)), coverage=running_sum("n_issues"))
+    ranked = in_order(routes, [-F.col("n_issues"), "route"]).scan(
+        route_rank=running_sum(F.lit(1)), coverage=running_sum("n_issues")
+    )
     return ranked.rows().withColumn("coverage", F.col("coverage") / F.lit(total["issues"]))
 
 
@@ -71,7 +73,9 @@ def surprise_scores(log: DataFrame) -> DataFrame:
         F.avg(-F.ln("probability")).alias("surprise"),
         F.min(F.struct("probability", *step)).alias("rarest"),
     )
-    return scored.selectExpr("issue_key", "n_steps", "surprise", "rarest.from_status AS rarest_from", "rarest.to_status AS rarest_to")
+    return scored.selectExpr(
+        "issue_key", "n_steps", "surprise", "rarest.from_status AS rarest_from", "rarest.to_status AS rarest_to"
+    )
 
 
 def unusual_issue_histories(spark: SparkSession, data_dir: str) -> DataFrame:

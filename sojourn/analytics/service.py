@@ -27,7 +27,9 @@ def closings(log: DataFrame, workflow: Workflow = Workflow()) -> DataFrame:
     )
 
 
-def lead_times(moves: Groups, creations: DataFrame, calendar: WorkCalendar, workflow: Workflow = Workflow()) -> DataFrame:
+def lead_times(
+    moves: Groups, creations: DataFrame, calendar: WorkCalendar, workflow: Workflow = Workflow()
+) -> DataFrame:
     """One row per issue that has a move or a creation time."""
     moment = F.col("stop_time")
     milestones = {
@@ -45,7 +47,10 @@ def lead_times(moves: Groups, creations: DataFrame, calendar: WorkCalendar, work
         *(F.zeroifnull(name).alias(name) for name in counts),
     )
     return issues.withColumns(
-        {"response_seconds": calendar.between("created", "first_response"), "lead_seconds": calendar.between("created", "last_closed")}
+        {
+            "response_seconds": calendar.between("created", "first_response"),
+            "lead_seconds": calendar.between("created", "last_closed"),
+        }
     )
 
 
@@ -62,7 +67,10 @@ def due_dates(creations: DataFrame, calendar: WorkCalendar, **allowances: int) -
 
 
 def working_time_due_dates(
-    spark: SparkSession, data_dir: str, response_seconds: int = RESPONSE_SECONDS, resolution_seconds: int = RESOLUTION_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    response_seconds: int = RESPONSE_SECONDS,
+    resolution_seconds: int = RESOLUTION_SECONDS,
 ) -> DataFrame:
     """Add working time to each issue's creation to get its response and resolution deadlines."""
     desk = Helpdesk(spark, data_dir)
@@ -78,11 +86,15 @@ def counted_stays(stays: Groups, classes: DataFrame) -> Groups:
 def budget_breaches(counted: Groups, calendar: WorkCalendar, budget_seconds: int) -> DataFrame:
     """One row per issue whose counted stays reach the budget, with the stay and the moment at which they do."""
     left_before = F.expr(f"{budget_seconds} - (used - work_seconds)").alias("left")
-    crossing = F.when(F.expr(f"used - work_seconds < {budget_seconds}"), F.struct("seq", "from_status", "started", left_before))
+    crossing = F.when(
+        F.expr(f"used - work_seconds < {budget_seconds}"), F.struct("seq", "from_status", "started", left_before)
+    )
 
     def per_issue(rows: DataFrame) -> DataFrame:
         over_budget = rows.where(F.col("used") >= budget_seconds)
-        return over_budget.groupBy("issue_key").agg(F.max("used").alias("counted_seconds"), F.max(crossing).alias("crossing"))
+        return over_budget.groupBy("issue_key").agg(
+            F.max("used").alias("counted_seconds"), F.max(crossing).alias("crossing")
+        )
 
     breached = counted.scan(used=running_sum("work_seconds")).transform(per_issue).rows()
     return breached.select(
@@ -114,7 +126,9 @@ def compliance(counted: Groups, closed: DataFrame, budget_seconds: int) -> DataF
     return months.withColumn("previous_compliance", F.max("compliance").over(month_before))
 
 
-def monthly_service_compliance(spark: SparkSession, data_dir: str, budget_seconds: int = RESOLUTION_SECONDS) -> DataFrame:
+def monthly_service_compliance(
+    spark: SparkSession, data_dir: str, budget_seconds: int = RESOLUTION_SECONDS
+) -> DataFrame:
     """Report per project and month the share of closed issues that stayed within budget, beside last month's."""
     desk = Helpdesk(spark, data_dir)
     return compliance(counted_stays(desk.stays(), desk.classes), closings(desk.log, desk.workflow), budget_seconds)
@@ -126,7 +140,9 @@ def survival_curves(log: DataFrame, creations: DataFrame, as_of: date, workflow:
     opened = earliest_creations(creations).where(F.col("create_date") < end)
     closing = log.where(is_placed() & enters(workflow.closed) & (F.col("stop_time") < end))
     closed = split(closing, ["issue_key"]).lookup(opened, "inner").transform(
-        lambda rows: rows.where("stop_time >= create_date").groupBy("issue_key").agg(F.min("stop_time").alias("closed_at"))
+        lambda rows: rows.where("stop_time >= create_date").groupBy("issue_key").agg(
+            F.min("stop_time").alias("closed_at")
+        )
     )
     age = F.datediff(F.to_date(F.coalesce("closed_at", end)), F.to_date("create_date")).cast("long")
     ages = opened.join(closed.rows(), "issue_key", "left").groupBy(project(), age.alias("age_days")).agg(
@@ -136,7 +152,9 @@ def survival_curves(log: DataFrame, creations: DataFrame, as_of: date, workflow:
     curve = Window.partitionBy("project")
     at_risk = F.sum(F.expr("n_closed + n_censored")).over(curve.orderBy(F.desc("age_days")))
     survival = F.product(F.expr("1 - n_closed / n_at_risk")).over(curve.orderBy("age_days"))
-    return ages.select("project", "age_days", at_risk.alias("n_at_risk"), "n_closed", "n_censored").withColumn("survival", survival)
+    return ages.select(
+        "project", "age_days", at_risk.alias("n_at_risk"), "n_closed", "n_censored"
+    ).withColumn("survival", survival)
 
 
 def time_to_close_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -59,7 +59,9 @@ class WorkCalendar:
         self._span = range(min(exceptions, default=0), max(exceptions, default=-1) + 1)
         working = [exceptions.get(day, usual[day % 7]) for day in self._span]
         self._days_in_span = [day for day, works in zip(self._span, working) if works]
-        self._gained_before = list(accumulate((works - usual[day % 7] for day, works in zip(self._span, working)), initial=0))
+        self._gained_before = list(
+            accumulate((works - usual[day % 7] for day, works in zip(self._span, working)), initial=0)
+        )
 
     def with_schedule(self, schedule: Schedule) -> WorkCalendar:
         return WorkCalendar(self.overrides, schedule)

@@ -17,8 +17,15 @@ LINK_FIELD = "Link"
 
 def current_links(issues: DataFrame) -> DataFrame:
     """The links that were added more often than removed, once each, from the ``high`` key to the ``low`` one."""
-    edits = change_items(issues, LINK_FIELD).selectExpr("issue_key", "stack(2, new_value, 1, old_value, -1) AS (other, change)")
-    standing = edits.where("other <> issue_key").groupBy("issue_key", "other").agg(F.sum("change").alias("net")).where("net > 0")
+    edits = change_items(issues, LINK_FIELD).selectExpr(
+        "issue_key", "stack(2, new_value, 1, old_value, -1) AS (other, change)"
+    )
+    standing = (
+        edits.where("other <> issue_key")
+        .groupBy("issue_key", "other")
+        .agg(F.sum("change").alias("net"))
+        .where("net > 0")
+    )
     return standing.selectExpr("greatest(issue_key, other) AS high", "least(issue_key, other) AS low").distinct()
 
 

@@ -24,7 +24,8 @@ def _double_reach(nodes: DataFrame, n_nodes: int, reach: int) -> DataFrame:
     below = nodes.where(F.col("depth") == reach).groupBy(F.col("top").alias("issue_key")).agg(
         F.try_sum("size").alias("size_below"), F.try_sum("total").alias("total_below")
     )
-    return split(nodes, ["top"], n_rows=n_nodes).lookup(above, "inner").rows().join(below, "issue_key", "left").selectExpr(
+    climbed = split(nodes, ["top"], n_rows=n_nodes).lookup(above, "inner").rows()
+    return climbed.join(below, "issue_key", "left").selectExpr(
         "issue_key",
         "own_seconds",
         "above.top",
@@ -60,7 +61,9 @@ def roll_up_trees(children: DataFrame) -> DataFrame:
         reach *= 2
 
     in_tree = {"root_key": "top", "depth": "depth", "n_descendants": "size - 1", "tree_seconds": "total"}
-    return nodes.selectExpr("issue_key", "own_seconds", *(f"if(rooted, {value}, NULL) AS {name}" for name, value in in_tree.items()))
+    return nodes.selectExpr(
+        "issue_key", "own_seconds", *(f"if(rooted, {value}, NULL) AS {name}" for name, value in in_tree.items())
+    )
 
 
 def resolution_times(issues: DataFrame, calendar: WorkCalendar) -> DataFrame:

@@ -1,53 +1,92 @@
-"""Weighted PageRank over the handoffs between people."""
+"""Weighted PageRank over the handoffs between people.
+
+One Spark job per iteration would spend most of its time on scheduling, so this is a block-Jacobi method.
+Logins are hashed into blocks of bounded size. Each job sends scores along the edges between blocks with a
+join, and then every block iterates over its own edges, inside its task, until they settle.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.analytics.people import handoffs
 from sojourn.helpdesk import Helpdesk
-from sojourn.operators.groups import Groups, split
+from sojourn.operators.groups import split
 from sojourn.runtime import materialize, materialize_observing
 
-_ITERATIONS_PER_JOB = 12
+EDGES_PER_BLOCK = 1_000_000
 
 
-def _pass_on(shares: Groups, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    """One iteration. A weightless edge from each login to itself keeps it listed and carries its ``own`` values."""
-    flows = shares.lookup(scores.withColumnRenamed("login", "from_login"), "inner").rows()
-    return flows.groupBy(F.expr("to_login AS login")).agg(
-        F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score"),
-        *(F.expr(f"max({name}) FILTER (WHERE from_login = to_login) AS {name}") for name in ("n_given", "n_received", "earlier")),
-    )
+def _login_totals(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, from_login, count, 0L, to_login, 0L, count) AS (login, given, received)")
+    return ends.groupBy("login").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Score the logins of stored ``edges`` (``from_login``, ``to_login``, ``count``) until their summed error is below ``tolerance``."""
-    ends = edges.selectExpr("stack(2, from_login, count, 0L, to_login, 0L, count) AS (login, given, received)")
-    totals = ends.groupBy("login").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
-    mass = {"total": F.sum("score"), "stranded": F.expr("sum(if(n_given = 0, score, 0))")}
-    scores, seen = materialize_observing(totals.withColumn("score", F.lit(1.0)), logins=F.count("*"), **mass)
-    n_logins = seen["logins"]
-
-    given = split(edges, ["from_login"]).lookup(scores.selectExpr("login AS from_login", "n_given"), "inner").rows()
-    weighted = given.selectExpr("from_login", "to_login", "count / n_given AS share").union(scores.selectExpr("login", "login", "0D"))
-    shares = split(materialize(weighted), ["from_login"])
-
-    # Heavy givers make an iteration read the scores twice, so iterations can be chained only without them.
-    chained = _ITERATIONS_PER_JOB if shares.heavy is None else 1
-    error = 1.0 if n_logins else 0.0
-    while error > tolerance:
-        base = ((1 - damping) * seen["total"] + damping * seen["stranded"]) / n_logins
-        scores = scores.withColumn("earlier", F.col("score"))
-        for _ in range(chained):
-            scores = _pass_on(shares, scores, base, damping)
-        scores, seen = materialize_observing(scores, change=F.expr("sum(abs(score - earlier))"), **mass)
-        error = seen["change"] / seen["total"] * damping**chained / (1 - damping**chained)
-
-    return scores.select(
-        F.col("login").alias("author_login"), "n_given", "n_received", (F.col("score") / F.lit(seen["total"])).alias("score")
-    )
+def _shares(edges: DataFrame, totals: DataFrame, damping: float) -> DataFrame:
+    """The part of its giver's score that each edge passes on."""
+    given = split(edges, ["from_login"]).lookup(totals.selectExpr("login AS from_login", "n_given"), "inner").rows()
+    return given.select("from_login", "to_login", (damping * F.expr("count / n_given")).alias("share"))
+
+
+def _settle_blocks(inflows: DataFrame, inner_edges: DataFrame, iterations: int) -> DataFrame:
+    """Let the ``score`` that each login receives from outside its block circulate within the block."""
+
+    def settle(logins: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        edges = edges.sort_values(["to_login", "from_login"])
+        giver, taker = (pd.Index(logins["login"]).get_indexer(edges[end]) for end in ("from_login", "to_login"))
+        inflow, share = logins["score"].to_numpy(), edges["share"].to_numpy()
+        score = inflow
+        for _ in range(iterations):
+            score = inflow + np.bincount(taker, weights=score[giver] * share, minlength=len(inflow))
+        return logins.assign(score=score)
+
+    return inflows.groupBy("block").cogroup(inner_edges.groupBy("block")).applyInPandas(settle, inflows.schema)
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Score the logins in a stored table of ``from_login``, ``to_login`` and ``count``.
+
+    What a login receives besides its edges is the same for all, so any fixed ``base`` leads to scores in the
+    right proportions. It is reset between jobs to keep their total level, which is where they converge fastest.
+    """
+    totals, counted = materialize_observing(_login_totals(edges), logins=F.count("*"))
+    shares, seen = materialize_observing(_shares(edges, totals, damping), edges=F.count("*"))
+    n_blocks = max(1, math.ceil(seen["edges"] / edges_per_block))
+    iterations = 2 * math.ceil(math.log(tolerance, damping))
+
+    def block(login: str) -> Column:
+        return F.pmod(F.xxhash64(login), F.lit(n_blocks))
+
+    is_inner = block("from_login") == block("to_login")
+    inner_edges = shares.where(is_inner).withColumn("block", block("to_login"))
+    outer_edges = split(shares.where(~is_inner), ["from_login"], n_rows=seen["edges"])
+
+    scores, base = totals.withColumns({"block": block("login"), "score": F.lit(1.0)}), 1 - damping
+    while True:
+        flows = outer_edges.lookup(scores.selectExpr("login AS from_login", "score"), "inner").rows()
+        received = flows.groupBy(F.expr("to_login AS login")).agg(F.expr("sum(score * share) AS received"))
+        inflows = scores.join(received, "login", "left").withColumns(
+            {"earlier": F.col("score"), "score": F.zeroifnull("received") + base}
+        )
+        scores, sums = materialize_observing(
+            _settle_blocks(inflows.drop("received"), inner_edges, iterations),
+            total=F.sum("score"),
+            passed_on=F.expr("sum(if(n_given > 0, score, 0))"),
+            change=F.expr("sum(abs(score - earlier))"),
+        )
+        if n_blocks == 1 or sums["change"] / sums["total"] * damping / (1 - damping) <= tolerance:
+            break
+        base = (sums["total"] - damping * sums["passed_on"]) / counted["logins"]
+
+    share_of_total = (F.col("score") / F.lit(sums["total"])).alias("score")
+    return scores.select(F.col("login").alias("author_login"), "n_given", "n_received", share_of_total)
 
 
 def handoff_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

@@ -25,7 +25,12 @@ def _weigh_options(ties: Groups, members: DataFrame, n_ties: int, total: int) ->
     """
     neighbours = ties.lookup(members.selectExpr("login AS other", "team AS option"), "inner").rows()
     staying = members.selectExpr("login", "team AS option", "0L AS weight")
-    options = neighbours.select(*staying.columns).union(staying).groupBy("login", "option").agg(F.sum("weight").alias("weight"))
+    options = (
+        neighbours.select(*staying.columns)
+        .union(staying)
+        .groupBy("login", "option")
+        .agg(F.sum("weight").alias("weight"))
+    )
     volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("degree").alias("volume"))
     options = split(options, ["option"], n_rows=2 * n_ties).lookup(volumes, "inner").rows()
     options = split(options, ["login"], n_rows=2 * n_ties).lookup(members, "inner").rows()

@@ -13,10 +13,14 @@ from sojourn.functions.holidays import builtin_overrides
 from sojourn.functions.worktime import WorkCalendar, read_overrides
 from sojourn.operators import periods
 from sojourn.operators.groups import Groups
-from sojourn.runtime import SharedPath, spread
+from sojourn.runtime import SharedPath
 from sojourn.sources.responses import read_response_files
 from sojourn.sources.staging import read_delivery_files
 
+# JSON compresses so well that a table with fewer bytes per core still takes long to parse in the few
+# tasks that its scan would get.
+_SMALL_SCAN_BYTES = 8 * 2**20
+
 
 class Helpdesk:
     """The tables below ``data_dir``, each a Parquet file or folder called ``<table>.parquet``.
@@ -57,9 +61,12 @@ class Helpdesk:
     @cached_property
     def responses(self) -> DataFrame:
         """The saved search responses, one row per file."""
-        if self._has("search_responses"):
-            return spread(self._read("search_responses", schemas.SEARCH_RESPONSES))
-        return read_response_files(self.spark, f"{self.data_dir}/search_responses")
+        if not self._has("search_responses"):
+            return read_response_files(self.spark, f"{self.data_dir}/search_responses")
+        bodies = self._read("search_responses", schemas.SEARCH_RESPONSES)
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = SharedPath(self.spark, self.path("search_responses")).size() < cores * _SMALL_SCAN_BYTES
+        return bodies.repartition(cores) if is_small else bodies
 
     @cached_property
     def transition_lines(self) -> DataFrame:

@@ -41,7 +41,9 @@ def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> Dat
 
     centres: list[Centre] = []
     if seen["issues"]:
-        training = repeatable_layout(profiles, seen["issues"], ["issue_key"]).select(array_to_vector(F.array(*PROFILE)).alias("features"))
+        training = repeatable_layout(profiles, seen["issues"], ["issue_key"]).select(
+            array_to_vector(F.array(*PROFILE)).alias("features")
+        )
         model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(training)
         centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
@@ -51,7 +53,8 @@ def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> Dat
         centres = [centres[number] for number in sorted(means)]
         profile = F.struct(*PROFILE)
         mixed = _assign(profiles, centres).groupBy("cluster_id").agg(
-            F.max(F.struct(F.array_min("distances"), *PROFILE)).alias("farthest"), (F.min(profile) < F.max(profile)).alias("mixed")
+            F.max(F.struct(F.array_min("distances"), *PROFILE)).alias("farthest"),
+            (F.min(profile) < F.max(profile)).alias("mixed"),
         )
         farthest = mixed.where("mixed").agg(F.max("farthest")).first()[0]
         centres += [tuple(farthest[1:])] if farthest else []

@@ -20,9 +20,9 @@ from sojourn.sources.workspace import Workspace
 START = "(start)"
 
 # A status is part of a workflow if it has this share of a project's steps, and a step if it has
-# this share of those that leave its status. So a model has at most 500 statuses with 50 exits each.
+# this share of those that leave its status. So a model has at most 500 statuses with 200 exits each.
 MIN_STATUS_SHARE = 0.002
-MIN_STEP_SHARE = 0.02
+MIN_STEP_SHARE = 0.005
 MIN_ISSUES = 2
 
 _STEP = ["project", "from_status", "to_status"]
@@ -35,7 +35,9 @@ def observed_steps(moves: Groups) -> DataFrame:
     """
     walked = moves.scan(previous=before(F.struct("to_status"))).rows()
     stood_at = F.when(F.isnull("previous"), START).otherwise(F.col("previous.to_status"))
-    jump = F.struct(stood_at.alias("from_status"), F.col("from_status").alias("to_status"), F.lit(False).alias("logged"))
+    jump = F.struct(
+        stood_at.alias("from_status"), F.col("from_status").alias("to_status"), F.lit(False).alias("logged")
+    )
     move = F.struct("from_status", "to_status", F.lit(True).alias("logged"))
     steps = F.when(stood_at != F.col("from_status"), F.array(jump, move)).otherwise(F.array(move))
     return walked.select(project(), "issue_key", "seq", "stop_time", F.inline(steps))
@@ -47,23 +49,33 @@ def _accepted_steps(steps: DataFrame) -> DataFrame:
     issues = F.sum("n_issues")
     shares = {
         "probability": F.col("n_issues") / issues.over(Window.partitionBy("project", "from_status")),
-        "status_share": issues.over(Window.partitionBy("project", "to_status")) / issues.over(Window.partitionBy("project")),
+        "status_share": issues.over(Window.partitionBy("project", "to_status")) / issues.over(
+            Window.partitionBy("project")
+        ),
     }
     common = support.withColumns(shares).where(
         f"n_issues >= {MIN_ISSUES} AND probability >= {MIN_STEP_SHARE} AND status_share >= {MIN_STATUS_SHARE}"
     )
     common = materialize(common.drop("status_share"))
     entered = common.selectExpr("project", "to_status AS from_status")
-    return common.where(F.col("from_status") == START).unionByName(common.join(entered, ["project", "from_status"], "left_semi"))
+    return common.where(F.col("from_status") == START).unionByName(
+        common.join(entered, ["project", "from_status"], "left_semi")
+    )
 
 
 def shortest_routes(model: DataFrame) -> DataFrame:
     """For each status that can reach another, the statuses on the shortest ``route``; of equal ones, the likeliest."""
-    onward = model.selectExpr("project", "from_status AS to_status", "to_status AS next_status", "probability AS next_probability")
+    onward = model.selectExpr(
+        "project", "from_status AS to_status", "to_status AS next_status", "probability AS next_probability"
+    )
     routes = frontier = model.selectExpr(*_STEP, "probability", "array(from_status, to_status) AS route")
     while True:
-        longer = frontier.join(onward, ["project", "to_status"]).groupBy("project", "from_status", F.col("next_status").alias("to_status"))
-        likeliest = F.expr("max(struct(probability * next_probability AS probability, array_append(route, next_status) AS route))")
+        longer = frontier.join(onward, ["project", "to_status"]).groupBy(
+            "project", "from_status", F.col("next_status").alias("to_status")
+        )
+        likeliest = F.expr(
+            "max(struct(probability * next_probability AS probability, array_append(route, next_status) AS route))"
+        )
         found = longer.agg(likeliest.alias("best")).join(routes, _STEP, "left_anti").select(*_STEP, "best.*")
         frontier, seen = materialize_observing(found, routes=F.count("*"))
         if not seen["routes"]:
@@ -104,7 +116,11 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
              WHEN deviation = 'unlogged_moves' THEN size(route) - 1
              ELSE 1 END
     """)
-    judged = steps.join(broadcast_if_small(routes), _STEP, "left").withColumn("deviation", deviation).withColumn("cost", cost)
+    judged = (
+        steps.join(broadcast_if_small(routes), _STEP, "left")
+        .withColumn("deviation", deviation)
+        .withColumn("cost", cost)
+    )
     issues = materialize(
         judged.groupBy("project", "issue_key").agg(
             F.count_if("logged").alias("n_moves"),
@@ -113,9 +129,13 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
         )
     )
 
-    expected = F.when(F.col("deviation") != "repeated_status", F.array_join("route", ROUTE_SEPARATOR)).alias("model_route")
+    expected = F.when(
+        F.col("deviation") != "repeated_status", F.array_join("route", ROUTE_SEPARATOR)
+    ).alias("model_route")
     details = ["deviation", "seq", "stop_time", "from_status", "to_status", expected, "cost"]
-    deviating = split(judged.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner").rows()
+    deviating = (
+        split(judged.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner").rows()
+    )
     conforming = issues.where("n_deviations = 0").selectExpr("*", "'none' AS deviation", "0L AS cost")
     return deviating.select(*issues.columns, *details).unionByName(conforming, allowMissingColumns=True)
 

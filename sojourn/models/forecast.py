@@ -27,17 +27,26 @@ def _daily_counts(creations: DataFrame, calendar: WorkCalendar, start: date, day
     openings = earliest_creations(creations).select(project(), F.greatest(day, F.lit(-HISTORY_DAYS - 1)).alias("day"))
     series = (
         openings.where(F.col("day") < days).groupBy("project", "day").count()
-        .groupBy("project").agg(F.min("day").alias("first"), F.expr("map_from_entries(collect_list((day, count)))").alias("counts"))
+        .groupBy("project").agg(
+            F.min("day").alias("first"), F.expr("map_from_entries(collect_list((day, count)))").alias("counts")
+        )
         .where("first < 0")
     )
     dated = series.withColumn("day", F.expr(f"explode(sequence(greatest(first, {-HISTORY_DAYS}), {days - 1}))")).select(
-        "project", "day", F.date_add(F.lit(start), "day").alias("cal_date"), F.expr("coalesce(try_element_at(counts, day), 0)").alias("actual")
+        "project",
+        "day",
+        F.date_add(F.lit(start), "day").alias("cal_date"),
+        F.expr("coalesce(try_element_at(counts, day), 0)").alias("actual"),
     )
 
     # Days off are all alike, and a working day on a weekend is like the last day of the working week.
     weekend = calendar.schedule.weekend
     weekday = iso_weekday("cal_date")
-    kind = F.when(~F.col("is_working"), 0).when(weekday.isin(*weekend), max(set(range(1, 8)) - set(weekend))).otherwise(weekday)
+    kind = (
+        F.when(~F.col("is_working"), 0)
+        .when(weekday.isin(*weekend), max(set(range(1, 8)) - set(weekend)))
+        .otherwise(weekday)
+    )
     return dated.withColumn("is_working", calendar.is_working("cal_date")).withColumn("kind", kind)
 
 
@@ -67,14 +76,19 @@ def intake_forecast(creations: DataFrame, calendar: WorkCalendar, start: date, d
     )
     spread = _past_sum(f"{weight} * factor * offset * offset", "project")
     fitted = centred.withColumns(
-        {"slope": F.try_divide(_past_sum(f"{weight} * actual * offset", "project"), spread), "noise": F.try_divide("level", spread)}
+        {
+            "slope": F.try_divide(_past_sum(f"{weight} * actual * offset", "project"), spread),
+            "noise": F.try_divide("level", spread),
+        }
     )
     trusted_slope = "coalesce(slope * greatest(1 - try_divide(noise, slope * slope), 0), 0)"
     forecast = F.expr(f"round(greatest(level + {trusted_slope} * offset, 0) * factor, 6)")
     return fitted.where("day >= 0").select("project", "cal_date", "is_working", "actual", forecast.alias("forecast"))
 
 
-def forecast_daily_intake(spark: SparkSession, data_dir: str, start: date = date(2023, 4, 17), days: int = 28) -> DataFrame:
+def forecast_daily_intake(
+    spark: SparkSession, data_dir: str, start: date = date(2023, 4, 17), days: int = 28
+) -> DataFrame:
     """Forecast each project's new issues per day from ``start`` on, and set the real counts beside the forecast."""
     desk = Helpdesk(spark, data_dir)
     return intake_forecast(desk.creations, desk.calendar, start, days)

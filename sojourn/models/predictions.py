@@ -75,14 +75,18 @@ def return_risks(issues: DataFrame, cutoff: date, workflow: Workflow = Workflow(
         *(trait.alias(name) for name, trait in traits.items()),
     )
     known = F.col("first_done") < midnight(cutoff)
-    examples, seen = materialize_observing(described, known=F.count_if(known), returned=F.count_if(known & F.col("returned")))
+    examples, seen = materialize_observing(
+        described, known=F.count_if(known), returned=F.count_if(known & F.col("returned"))
+    )
 
     scored = examples.where(~known)
     risk = F.lit((seen["returned"] + 1) / (seen["known"] + 2))
     if 0 < seen["returned"] < seen["known"]:
         training = _hashed(repeatable_layout(examples.where(known), seen["known"], ["issue_key"]), traits)
         regression = LogisticRegression(regParam=RISK_PRIOR_ROWS / seen["known"], standardization=False, tol=1e-5)
-        model = _stored(regression.fit(training.withColumn("label", F.col("returned").cast("double"))), issues.sparkSession)
+        model = _stored(
+            regression.fit(training.withColumn("label", F.col("returned").cast("double"))), issues.sparkSession
+        )
         scored, risk = model.transform(_hashed(scored, traits)), vector_to_array(F.col("probability"))[1]
     return scored.select("issue_key", "first_done", "returned", risk.alias("risk"))
 
@@ -93,7 +97,9 @@ def predict_return_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAU
     return return_risks(desk.issues, cutoff, desk.workflow)
 
 
-def resolution_forecasts(issues: DataFrame, calendar: WorkCalendar, cutoff: date, workflow: Workflow = Workflow()) -> DataFrame:
+def resolution_forecasts(
+    issues: DataFrame, calendar: WorkCalendar, cutoff: date, workflow: Workflow = Workflow()
+) -> DataFrame:
     """Fit the logarithm of the hours on the issues first done before ``cutoff``; predict those created from then on."""
     traits = _opening_traits() | {"opened_on_workday": calendar.is_working(F.to_date("created")).cast("string")}
     times = {

@@ -19,7 +19,9 @@ _ITERATIONS_PER_JOB = 10
 def _iterate_in_rows(steps: DataFrame, horizon: int) -> DataFrame:
     exits = F.sort_array(F.collect_list(F.struct("to_status", "share", "seconds"))).alias("exits")
     statuses = steps.groupBy("project", "status", "n_periods").agg(exits)
-    chains = statuses.groupBy("project").agg(F.expr("map_from_entries(collect_list((status, (n_periods, exits))))").alias("chain"))
+    chains = statuses.groupBy("project").agg(
+        F.expr("map_from_entries(collect_list((status, (n_periods, exits))))").alias("chain")
+    )
     estimates = f"""
         aggregate(
             sequence(1, {horizon}),
@@ -28,8 +30,12 @@ def _iterate_in_rows(steps: DataFrame, horizon: int) -> DataFrame:
                 aggregate(node.exits, 0D, (total, step) ->
                     total + step.seconds + step.share * coalesce(try_element_at(known, step.to_status), 0))))
     """
-    described = f"map_zip_with(chain, {estimates}, (status, node, expected_seconds) -> (node.n_periods, expected_seconds))"
-    return chains.selectExpr("project", f"explode({described}) AS (status, result)").select("project", "status", "result.*")
+    described = (
+        f"map_zip_with(chain, {estimates}, (status, node, expected_seconds) -> (node.n_periods, expected_seconds))"
+    )
+    return chains.selectExpr("project", f"explode({described}) AS (status, result)").select(
+        "project", "status", "result.*"
+    )
 
 
 def _iterate_with_joins(steps: DataFrame, horizon: int) -> DataFrame:
@@ -59,7 +65,14 @@ def remaining_time(
     )
     sized = counted.withColumn("n_periods", F.sum("n").over(Window.partitionBy("project", "status")))
     steps = materialize(
-        sized.selectExpr("project", "status", "to_status", "n_periods", "n / n_periods AS share", "work_seconds / n_periods AS seconds")
+        sized.selectExpr(
+            "project",
+            "status",
+            "to_status",
+            "n_periods",
+            "n / n_periods AS share",
+            "work_seconds / n_periods AS seconds",
+        )
     )
     all_fit = steps.groupBy("project").count().where(F.col("count") > max_steps_in_row).isEmpty()
     return _iterate_in_rows(steps, horizon) if all_fit else _iterate_with_joins(steps, horizon)

@@ -16,15 +16,22 @@ from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups
 from sojourn.runtime import broadcast_if_small, materialize
 
+DIMENSIONS = ("component", "priority", "issue_type", "person")
 MIN_OBSERVATIONS = 20
 MIN_SHIFT = 0.05
 
+# Thousands of weeks are tried, so a score of 2 or 3 turns up by chance.
+DEFAULT_MIN_SCORE = 4.0
+
+# Values that account for less of a shift than this are summed up as "(others)".
+MIN_NAMED_SHARE = 0.05
+
 _SERIES = ["project", "status"]
 _SHIFT = [*_SERIES, "shift_week"]
 
 
 def observations(stays: Groups, issues: DataFrame) -> DataFrame:
-    """One ``duration`` per issue, status, week and person, with the ``traits`` that might explain it."""
+    """One ``duration`` per issue, status, week and person, with the dimensions that might explain it."""
     # Whole millionths add up to the same total in any order, so ties between weeks always break the same way.
     duration = F.expr("round(ln(1 + avg(work_seconds) / 3600), 6)").cast("decimal(9, 6)").alias("duration")
     described = issues.selectExpr(
@@ -35,7 +42,9 @@ def observations(stays: Groups, issues: DataFrame) -> DataFrame:
     )
     person = F.coalesce("author_login", F.lit("(none)")).alias("person")
     weekly = stays.transform(
-        lambda rows: in_known_status(rows).groupBy("issue_key", "status", week_of("ended").alias("week"), person).agg(duration)
+        lambda rows: in_known_status(rows).groupBy(
+            "issue_key", "status", week_of("ended").alias("week"), person
+        ).agg(duration)
     )
     return weekly.lookup(described).rows().fillna("(archived)").select(project(), "*").drop("issue_key")
 
@@ -92,8 +101,12 @@ def attribute(observed: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
     ``mix_effect`` is the part that comes from a value becoming more or less common, and ``pace_effect`` the
     part from its own durations changing. Over one dimension's values the two add up to the whole shift.
     """
-    covered = shifts.withColumn("week", F.expr(f"explode(sequence(shift_week - {7 * weeks}, shift_week + {7 * weeks - 1}, INTERVAL 7 DAY))"))
-    traits = F.expr("stack(4, 'component', component, 'priority', priority, 'issue_type', issue_type, 'person', person) AS (dimension, value)")
+    covered = shifts.withColumn(
+        "week", F.expr(f"explode(sequence(shift_week - {7 * weeks}, shift_week + {7 * weeks - 1}, INTERVAL 7 DAY))")
+    )
+    traits = F.inline(
+        F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in DIMENSIONS))
+    )
     around = observed.join(broadcast_if_small(covered), [*_SERIES, "week"]).select("*", traits)
     sides = around.groupBy(*_SHIFT, "dimension", "value").agg(
         F.expr("count_if(week < shift_week) / max(n_before)").alias("share_before"),
@@ -101,16 +114,15 @@ def attribute(observed: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
         F.expr("double(avg(duration) FILTER (WHERE week < shift_week))").alias("old"),
         F.expr("double(avg(duration) FILTER (WHERE week >= shift_week))").alias("new"),
         F.expr("max(level_before + level_after) / 2").alias("overall"),
+        F.expr("max(level_after - level_before)").alias("shift"),
     )
-    return sides.selectExpr(
-        *_SHIFT,
-        "dimension",
-        "value",
-        "share_before",
-        "share_after",
-        "(share_after - share_before) * (coalesce((old + new) / 2, old, new) - overall) AS mix_effect",
-        "(share_after + share_before) / 2 * coalesce(new - old, 0) AS pace_effect",
-    )
+    effects = {
+        "mix_effect": F.expr("(share_after - share_before) * (coalesce((old + new) / 2, old, new) - overall)"),
+        "pace_effect": F.expr("(share_after + share_before) / 2 * coalesce(new - old, 0)"),
+    }
+    named = F.expr(f"if(abs(mix_effect) + abs(pace_effect) >= {MIN_NAMED_SHARE} * abs(shift), value, '(others)')")
+    causes = sides.withColumns(effects).groupBy(*_SHIFT, "dimension", named.alias("value"))
+    return causes.agg(*(F.sum(name).alias(name) for name in ("share_before", "share_after", *effects)))
 
 
 def explained_shifts(stays: Groups, issues: DataFrame, weeks: int, min_score: float) -> DataFrame:
@@ -137,7 +149,9 @@ def explained_shifts(stays: Groups, issues: DataFrame, weeks: int, min_score: fl
     )
 
 
-def explain_duration_shifts(spark: SparkSession, data_dir: str, weeks: int = 12, min_score: float = 3.0) -> DataFrame:
+def explain_duration_shifts(
+    spark: SparkSession, data_dir: str, weeks: int = 12, min_score: float = DEFAULT_MIN_SCORE
+) -> DataFrame:
     """Detect lasting changes in time in status and attribute them to components, priorities, types and people."""
     desk = Helpdesk(spark, data_dir)
     return explained_shifts(desk.stays(), desk.issues, weeks, min_score)

@@ -81,7 +81,9 @@ def edits_entering(status: str, coming_from: str | None = None) -> Column:
         return enters if coming_from is None else enters & (item["fromstring"] == coming_from)
 
     def describe(edit: Column) -> Column:
-        return F.struct(parse_wall_clock(edit["created"]).alias("changed_at"), edit["author"]["key"].alias("author_login"))
+        return F.struct(
+            parse_wall_clock(edit["created"]).alias("changed_at"), edit["author"]["key"].alias("author_login")
+        )
 
     found = F.filter("changelog.histories", lambda edit: F.exists(edit["items"], matches))
     return F.filter(F.transform(found, describe), lambda edit: edit["changed_at"].isNotNull())

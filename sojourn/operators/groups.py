@@ -167,7 +167,9 @@ class Groups:
     def scan(self, **measures: Measure) -> Groups:
         """Add one column per measure, carried along each group in order."""
         valued = self.transform(DataFrame.withColumns, {name: measure.value for name, measure in measures.items()})
-        return valued._with(lambda rows: self._scan_whole(rows, measures), lambda rows: self._scan_pieces(rows, measures))
+        return valued._with(
+            lambda rows: self._scan_whole(rows, measures), lambda rows: self._scan_pieces(rows, measures)
+        )
 
     def _scan_whole(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         group = Window.partitionBy(*self.by).orderBy(*self.order)
@@ -273,6 +275,8 @@ def _cut(rows: DataFrame, order: Sequence[ColumnOrName], n_rows: float, piece_ro
     place = _place(order)
     sample = rows.sample(rate, _SEED).select(place.alias("place"))
     places = sample.agg(F.expr("sort_array(collect_list(place)) AS places"))
-    quantiles = places.selectExpr(f"explode(transform(sequence(1, {wanted - 1}), n -> get(places, int(n / {wanted} * size(places)))))")
+    quantiles = places.selectExpr(
+        f"explode(transform(sequence(1, {wanted - 1}), n -> get(places, int(n / {wanted} * size(places)))))"
+    )
     bounds = quantiles.where("col IS NOT NULL").select(F.to_json("col", _EXACT_TIMES)).collect()
     return _Pieces(place, sample.schema["place"].dataType, [row[0] for row in bounds])

@@ -133,7 +133,8 @@ def numbered_periods(
 
     is_change = F.isnotnull("seq")
     rows = log.unionByName(earliest_creations(creations, within), allowMissingColumns=True)
-    scanned = in_order(rows, _report_order(is_change), by=within, like=log).scan(
+    unaggregated = log.unionByName(creations, allowMissingColumns=True)
+    scanned = in_order(rows, _report_order(is_change), by=within, like=unaggregated).scan(
         id=running_sum(is_change),
         previous=before(F.when(is_change, F.struct("issue_key", "stop_time"))),
         creation=before(F.when(~is_change, F.struct("issue_key", "create_date"))),

@@ -43,7 +43,9 @@ def _during(moment: Column, start: date, end: date) -> Column:
 
 def changed_to_during(issues: DataFrame, status: str, start: date, end: date) -> DataFrame:
     """Keep the nested issues that moved to ``status`` in ``[start, end)``, whatever their status is now."""
-    return issues.where(F.exists(changelog.edits_entering(status), lambda edit: _during(edit["changed_at"], start, end)))
+    return issues.where(
+        F.exists(changelog.edits_entering(status), lambda edit: _during(edit["changed_at"], start, end))
+    )
 
 
 def histories_changed_to_during(log: DataFrame, status: str, start: date, end: date) -> DataFrame:

@@ -26,7 +26,9 @@ def staging_reject_report(spark: SparkSession, data_dir: str, output_dir: str |
     creations = desk.creation_lines.withColumn("feed", F.lit(CREATIONS.name))
 
     bad = materialize(bad_records(transitions, TRANSITIONS).unionByName(bad_records(creations, CREATIONS)))
-    file_sizes = transitions.unionByName(creations).groupBy("feed", "file_id").agg(F.count("*").alias("records_blocked"))
+    file_sizes = (
+        transitions.unionByName(creations).groupBy("feed", "file_id").agg(F.count("*").alias("records_blocked"))
+    )
     rejects = split(bad, ["feed", "file_id"]).lookup(file_sizes, "inner").rows()
     return Workspace(spark, output_dir).replace_table(
         "staging_rejects", rejects.select("feed", "line_id", "file_id", "reason", "records_blocked", "line_text")

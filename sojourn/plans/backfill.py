@@ -14,7 +14,6 @@ from sojourn.functions.changes import enters, is_placed
 from sojourn.functions.times import month_of
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import split
-from sojourn.operators.periods import earliest_creations
 from sojourn.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, TABLE_PREFIX, build_report, table_name
 from sojourn.runtime import SharedPath, materialize
 from sojourn.sources.workspace import Workspace
@@ -23,10 +22,12 @@ from sojourn.sources.workspace import Workspace
 def _reports(desk: Helpdesk, closings: DataFrame) -> DataFrame:
     """The reports of all months in ``closings`` as one plan, each numbered from 1."""
     months_closed = materialize(closings.groupBy("issue_key").agg(F.collect_list("report_month").alias("months")))
-    once_per_month = F.explode("months").alias("report_month")
-    log = split(desk.log, ["issue_key"]).lookup(months_closed, "inner").rows().select(once_per_month, *desk.log.columns)
-    creations = earliest_creations(desk.creations).join(months_closed, "issue_key")
-    creations = creations.select(once_per_month, "issue_key", "create_date")
+
+    def once_per_month(rows: DataFrame) -> DataFrame:
+        chosen = materialize(split(rows, ["issue_key"]).lookup(months_closed, "inner").rows())
+        return chosen.select(F.explode("months").alias("report_month"), *rows.columns)
+
+    log, creations = once_per_month(desk.log), once_per_month(desk.creations)
     return build_report(log, creations, desk.classes, desk.calendar, desk.workflow, within=["report_month"])
 
 

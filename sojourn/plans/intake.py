@@ -58,7 +58,9 @@ def flatten_responses_to_transitions(
     """
     workspace = Workspace(spark, output_dir)
     changes = changelog.transitions(take_in_responses(workspace, Helpdesk(spark, data_dir).responses, download))
-    files = workspace.add_part("transitions_csv", download, lambda path: append_staging_csv(changes.select(*CHANGE_COLUMNS), path))
+    files = workspace.add_part(
+        "transitions_csv", download, lambda path: append_staging_csv(changes.select(*CHANGE_COLUMNS), path)
+    )
     return read_staging_csv(spark, files, TRANSITIONS)
 
 
@@ -88,7 +90,7 @@ def load_transition_csv(
 def load_creation_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = CREATIONS.name
 ) -> DataFrame:
-    """Load delivered creation times into a typed table, in whole seconds. A file with a bad record is set aside whole."""
+    """Load delivered creation times into a typed table, in whole seconds. A file with a bad record is set aside."""
     return load_delivery(Workspace(spark, output_dir), Helpdesk(spark, data_dir).creation_lines, CREATIONS, table)
 
 

@@ -51,7 +51,9 @@ def merge_transitions(log: DataFrame, delivered: DataFrame) -> DataFrame:
     both = log.select(*CHANGE_IDENTITY, stored_row).unionByName(
         delivered.select(*CHANGE_IDENTITY, delivered_row), allowMissingColumns=True
     )
-    changes = both.where(is_placed()).groupBy(*CHANGE_IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    changes = (
+        both.where(is_placed()).groupBy(*CHANGE_IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    )
 
     offset = F.zeroifnull(log.agg(F.max("seq")).scalar()) + 1 - delivered.agg(F.min("line_id")).scalar()
     merged = {
@@ -103,7 +105,9 @@ def merge_creation_delivery(
     initial = desk.creations.withColumns({"old_create_date": F.col("create_date"), "n_versions": F.expr("1L")})
 
     def merge(stored: DataFrame) -> DataFrame:
-        return merge_creations(stored, load_delivery(workspace, desk.creation_lines, CREATIONS, f"creations_{delivery}"))
+        return merge_creations(
+            stored, load_delivery(workspace, desk.creation_lines, CREATIONS, f"creations_{delivery}")
+        )
 
     merged = _advance(workspace, "issue_creations", delivery, initial, merge)
     return merged.select("issue_key", "create_date", "old_create_date", "merge_action", "n_versions")
@@ -121,8 +125,14 @@ def merge_issues(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     inserted = F.isnull("old")
     updated = list_length("new.changelog.histories") > list_length("old.changelog.histories")
     field_names = stored.schema["fields"].dataType.names
-    completed = F.struct(*(F.col(f"{'old' if name in UNREQUESTED_FIELDS else 'new'}.fields.{name}") for name in field_names))
-    winner = F.when(inserted, F.col("new")).when(updated, F.col("new").withField("fields", completed)).otherwise(F.col("old"))
+    completed = F.struct(
+        *(F.col(f"{'old' if name in UNREQUESTED_FIELDS else 'new'}.fields.{name}") for name in field_names)
+    )
+    winner = (
+        F.when(inserted, F.col("new"))
+        .when(updated, F.col("new").withField("fields", completed))
+        .otherwise(F.col("old"))
+    )
     return pairs.withColumn("winner", winner).select("issue_key", "winner.*", _action(inserted, updated))
 
 

@@ -21,7 +21,8 @@ _ARRIVAL = ("delivery", "source_id")
 # The old values are those from before the row was last restated.
 _STORED_PERIODS = (
     "delivery INT, source_id BIGINT, issue_key STRING, changed_at TIMESTAMP_NTZ, from_status STRING, to_status STRING, "
-    "start_time TIMESTAMP_NTZ, stop_time TIMESTAMP_NTZ, work_seconds BIGINT, old_start TIMESTAMP_NTZ, old_work_seconds BIGINT"
+    "start_time TIMESTAMP_NTZ, stop_time TIMESTAMP_NTZ, work_seconds BIGINT, old_start TIMESTAMP_NTZ, "
+    "old_work_seconds BIGINT"
 )
 
 

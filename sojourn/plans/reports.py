@@ -70,12 +70,25 @@ def export_report_csv(
     return read_export(spark, export_report(workspace, table, dialect, strict), dialect)
 
 
-def _stage(workspace: Workspace, name: str, rows: DataFrame, feed: Feed) -> DataFrame:
-    """Write ``rows`` as staging files and load those into a typed table."""
-    rows = rows.select(*feed.columns)
-    files = workspace.step(f"{name}_csv", lambda path: append_staging_csv(rows, path))
-    typed = (F.col(column).cast(kind) for column, kind in rows.dtypes)
-    return workspace.ensure_table(name, lambda: read_staging_csv(workspace.spark, files, feed).select(*typed))
+class _MonthlyRun:
+    """The output of a job with several steps. Names include the month, so all months can share one folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: date, output_dir: str | None, source: str) -> None:
+        self.desk = Helpdesk(spark, data_dir)
+        self.workspace = Workspace(spark, output_dir)
+        self.table = report_table(as_of)
+        self.month = f"{previous_month(as_of)[0]:%Y_%m}"
+        self.workspace.claim(self.table, source)
+
+    def stage(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """Write ``rows`` as staging files and load those into a typed table."""
+        name, rows = f"{feed.name}_{self.month}", rows.select(*feed.columns)
+        files = self.workspace.step(f"{name}_csv", lambda path: append_staging_csv(rows, path))
+        typed = [F.col(column).cast(kind) for column, kind in rows.dtypes]
+        return self.workspace.ensure_table(name, lambda: read_staging_csv(self.desk.spark, files, feed).select(typed))
+
+    def save_report(self, log: DataFrame, creations: DataFrame) -> DataFrame:
+        return self.workspace.ensure_table(self.table, lambda: report_on(self.desk, log, creations)).orderBy("id")
 
 
 def monthly_report_job(
@@ -88,22 +101,19 @@ def monthly_report_job(
 ) -> DataFrame:
     """Run the whole month: land last month's closed issues, stage their histories, save the report and export it.
 
-    An issue brings its whole history, not only last month's part. Every step keeps its output under a name
-    that includes the month, so all months can share ``output_dir`` and a restart resumes at the step that
-    failed. A finished table is kept, with a warning, and never written again.
+    An issue brings its whole history, not only last month's part. A restart resumes at the step that failed.
+    A finished table is kept, with a warning; a month that was begun with another selection is refused.
     """
-    desk, workspace, table = Helpdesk(spark, data_dir), Workspace(spark, output_dir), report_table(as_of)
-    month = f"{previous_month(as_of)[0]:%Y_%m}"
+    run = _MonthlyRun(spark, data_dir, as_of, output_dir, f"the tracker under {selection}")
 
     def land(path: str) -> None:
-        append_to_landing(with_fields(closed_last_month(desk.issues, as_of, selection, desk.workflow)), path)
+        append_to_landing(with_fields(closed_last_month(run.desk.issues, as_of, selection, run.desk.workflow)), path)
 
-    issues = read_landing(spark, workspace.step(f"landing_{month}", land))
-    log = _stage(workspace, f"transitions_{month}", changelog.transitions(issues), _ORDERED_TRANSITIONS)
-    creations = _stage(workspace, f"creations_{month}", changelog.creations(issues), CREATIONS)
-    report = workspace.ensure_table(table, lambda: report_on(desk, log, creations))
-    export_report(workspace, table, dialect)
-    return report.select(F.lit(table).alias("table_name"), "*").orderBy("id")
+    issues = read_landing(spark, run.workspace.step(f"landing_{run.month}", land))
+    log = run.stage(changelog.transitions(issues), _ORDERED_TRANSITIONS)
+    report = run.save_report(log, run.stage(changelog.creations(issues), CREATIONS))
+    export_report(run.workspace, run.table, dialect)
+    return report.select(F.lit(run.table).alias("table_name"), "*")
 
 
 def report_from_saved_responses(
@@ -114,26 +124,20 @@ def report_from_saved_responses(
     dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Save and export the report from raw JSON dumps. An issue that was downloaded several times counts once."""
-    desk, workspace, table = Helpdesk(spark, data_dir), Workspace(spark, output_dir), report_table(as_of)
-    month = f"{previous_month(as_of)[0]:%Y_%m}"
-
-    downloaded = take_in_responses(workspace, desk.responses, f"responses_{month}")
-    issues = workspace.ensure_table(f"issues_{month}", lambda: changelog.fullest_snapshots(downloaded).drop("response_id"))
-    report = workspace.ensure_table(table, lambda: report_on(desk, changelog.transitions(issues), changelog.creations(issues)))
-    export_report(workspace, table, dialect)
-    return report.orderBy("id")
+    run = _MonthlyRun(spark, data_dir, as_of, output_dir, "saved responses")
+    downloaded = take_in_responses(run.workspace, run.desk.responses, f"responses_{run.month}")
+    snapshots = changelog.fullest_snapshots(downloaded).drop("response_id")
+    issues = run.workspace.ensure_table(f"issues_{run.month}", lambda: snapshots)
+    report = run.save_report(changelog.transitions(issues), changelog.creations(issues))
+    export_report(run.workspace, run.table, dialect)
+    return report
 
 
 def report_from_staging_csv(
     spark: SparkSession, data_dir: str, as_of: date = date(2023, 6, 15), output_dir: str | None = None
 ) -> DataFrame:
     """Load both staging deliveries and save the report on them. A file with a bad record contributes nothing."""
-    desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
-    month = f"{previous_month(as_of)[0]:%Y_%m}"
-
-    log = load_delivery(workspace, desk.transition_lines, TRANSITIONS, f"delivered_transitions_{month}")
-    creations = load_delivery(workspace, desk.creation_lines, CREATIONS, f"delivered_creations_{month}")
-    report = workspace.ensure_table(
-        report_table(as_of), lambda: report_on(desk, log.withColumnRenamed("line_id", "seq"), creations)
-    )
-    return report.orderBy("id")
+    run = _MonthlyRun(spark, data_dir, as_of, output_dir, "staging deliveries")
+    log = load_delivery(run.workspace, run.desk.transition_lines, TRANSITIONS, f"transitions_{run.month}")
+    creations = load_delivery(run.workspace, run.desk.creation_lines, CREATIONS, f"creations_{run.month}")
+    return run.save_report(log.withColumnRenamed("line_id", "seq"), creations)

@@ -33,6 +33,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this one that match ``pattern``."""
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
@@ -90,12 +94,6 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if len(rows.select(F.lit(0)).take(limit + 1)) <= limit else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that has fewer files than the cluster has cores, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
-
-
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """Filter on columns that are costly to compute.
 

@@ -48,7 +48,9 @@ class KeyedTable:
     further than that.
     """
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, key: Sequence[str], snapshot_every: int = 64) -> None:
+    def __init__(
+        self, workspace: Workspace, name: str, schema: str, key: Sequence[str], snapshot_every: int = 64
+    ) -> None:
         stored = f"{schema}, _batch BIGINT, _present BOOLEAN"
         self.name = name
         self.key = list(key)

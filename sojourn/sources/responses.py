@@ -18,7 +18,11 @@ from sojourn.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 _DOCUMENT_SCHEMA = f"total BIGINT, issues ARRAY<STRUCT<{JSON_ISSUE}>>, _unparsed STRING"
-_STRICT_JSON = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "_unparsed",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # An indented document ends at the first line that is not indented. In any other, a closing bracket is followed
 # by a comma or another closing bracket, so the first one outside a string that is not ends the document.
@@ -44,7 +48,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A document has a ``total`` and a list of ``issues``; an error document has no list.
     """
-    n_read = F.coalesce(F.nullifzero(F.array_position(F.transform("parsed", _is_broken), True)) - 1, F.array_size("parsed"))
+    n_read = F.coalesce(
+        F.nullifzero(F.array_position(F.transform("parsed", _is_broken), True)) - 1, F.array_size("parsed")
+    )
     documents = F.transform(F.slice("parsed", 1, F.col("n_read")), lambda document: document.dropFields("_unparsed"))
     unread = F.array_join(F.expr("slice(texts, n_read + 1, size(texts))"), "\n")
     return (

@@ -80,7 +80,9 @@ def read_staging_csv(spark: SparkSession, path: str | list[str], feed: Feed) ->
     """The typed rows of staging files. An unreadable time fails the read."""
     text = F.col(feed.time_column)
     refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Unreadable time in a staging file: "), text)))
-    return read_staging_text(spark, path, feed.columns).withColumn(feed.time_column, F.coalesce(feed.stored_time(), refusal))
+    return read_staging_text(spark, path, feed.columns).withColumn(
+        feed.time_column, F.coalesce(feed.stored_time(), refusal)
+    )
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
@@ -134,13 +136,14 @@ def load_delivery(workspace: Workspace, lines: DataFrame, feed: Feed, name: str)
     The bad records go to ``<name>_rejects``, and all records of their files to ``<name>_failed_files``,
     from where they can be delivered again once repaired. A restart loads no file twice.
     """
-    if workspace.has(name):
-        return workspace.table(name)
 
-    rejects = workspace.ensure_table(f"{name}_rejects", lambda: bad_records(lines, feed))
-    if not rejects.isEmpty():
+    def good_files() -> DataFrame:
+        rejects = workspace.ensure_table(f"{name}_rejects", lambda: bad_records(lines, feed))
+        if rejects.isEmpty():
+            return lines
         files, failed = split(lines, ["file_id"]), rejects.select("file_id").distinct()
         workspace.ensure_table(f"{name}_failed_files", files.lookup(failed, "left_semi").rows)
         logger.warning("Some files were not loaded; the reasons are in %s.%s_rejects", workspace.database, name)
-        lines = files.lookup(failed, "left_anti").rows()
-    return workspace.create_table(name, parse_records(lines, feed))
+        return files.lookup(failed, "left_anti").rows()
+
+    return workspace.ensure_table(name, lambda: parse_records(good_files(), feed))

@@ -35,6 +35,10 @@ class StepFailedError(RuntimeError):
     """A write did not finish. The writes before it are kept, and a restart resumes here."""
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def _finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     return [marker.removesuffix(f"/{_MARKER}") for marker in SharedPath(spark, parent).glob(f"{pattern}/{_MARKER}")]
 
@@ -82,7 +86,7 @@ class Workspace:
             raise ValueError(f"Spark would read {root} as a pattern; choose a folder without wildcard characters")
         self.spark = spark
         self.root = SharedPath(spark, str(root or scratch_path(spark))).qualified()
-        self.database = setting(spark, "database", f"sojourn_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}")
+        self.database = setting(spark, "database", f"sojourn_{_digest(self.root)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -109,6 +113,15 @@ class Workspace:
             return self.spark.table(name)
         return self.spark.table(self._register(name, self._current_path(name)))
 
+    def claim(self, name: str, source: str) -> None:
+        """Note what a table is going to be built from, so that only a restart of the same job resumes it."""
+        mark = SharedPath(self.spark, f"{self.path(name)}/_source-{_digest(source)}")
+        if mark.exists():
+            return
+        if self.has(name) or SharedPath(self.spark, self.path(name)).glob("_source-*"):
+            raise TableExistsError(f"The table {name} in {self.root} was begun from another source than {source}")
+        mark.touch()
+
     def create_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a new table and return it. Fails if the name is taken."""
         if self.has(name):

@@ -27,7 +27,12 @@ def changes_with_previous_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_with_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each change the earliest creation time of its issue."""
     desk = Helpdesk(spark, data_dir)
-    return split(desk.log, ["issue_key"]).lookup(earliest_creations(desk.creations)).rows().select("seq", "issue_key", "create_date")
+    return (
+        split(desk.log, ["issue_key"])
+        .lookup(earliest_creations(desk.creations))
+        .rows()
+        .select("seq", "issue_key", "create_date")
+    )
 
 
 def period_starts(spark: SparkSession, data_dir: str) -> DataFrame:

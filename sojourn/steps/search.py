@@ -20,7 +20,9 @@ def issues_of_projects(spark: SparkSession, data_dir: str, projects: tuple[str,
     return selection.in_projects(Helpdesk(spark, data_dir).issues, projects).select("issue_key", project())
 
 
-def issues_of_other_types(spark: SparkSession, data_dir: str, excluded_type: str = Selection.excluded_type) -> DataFrame:
+def issues_of_other_types(
+    spark: SparkSession, data_dir: str, excluded_type: str = Selection.excluded_type
+) -> DataFrame:
     """List the issues that are left when one type, by default sub-tasks, is dropped."""
     kept = selection.except_type(Helpdesk(spark, data_dir).issues, excluded_type)
     return kept.select("issue_key", F.col("fields.issuetype.name").alias("issue_type"))
@@ -68,7 +70,9 @@ def status_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracker_creations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each issue's creation time in whole seconds."""
-    return changelog.creations(Helpdesk(spark, data_dir).issues).withColumn("create_date", round_to_second("create_date"))
+    return changelog.creations(Helpdesk(spark, data_dir).issues).withColumn(
+        "create_date", round_to_second("create_date")
+    )
 
 
 def tracker_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

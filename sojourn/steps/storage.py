@@ -69,18 +69,26 @@ def store_as_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     workspace.replace_table("stored_creations", desk.creations)
 
     changes = workspace.table("stored_transitions").groupBy("issue_key").agg(F.count("*").alias("n_changes"))
-    return changes.join(earliest_creations(workspace.table(f"{workspace.database}.stored_creations")), "issue_key", "full")
+    return changes.join(
+        earliest_creations(workspace.table(f"{workspace.database}.stored_creations")), "issue_key", "full"
+    )
 
 
-def saved_report_tally(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+def saved_report_tally(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Save the report as the table of the month before ``as_of``, and give its control totals by label."""
     desk, table = Helpdesk(spark, data_dir), report_table(as_of)
     saved = Workspace(spark, output_dir).create_table(table, report_on(desk, desk.log, desk.creations))
-    totals = saved.groupBy("status").agg(F.count("*").alias("n_rows"), F.max("id").alias("last_id"), F.sum("work_seconds").alias("work_seconds"))
+    totals = saved.groupBy("status").agg(
+        F.count("*").alias("n_rows"), F.max("id").alias("last_id"), F.sum("work_seconds").alias("work_seconds")
+    )
     return totals.select(F.lit(table).alias("table_name"), "*")
 
 
-def exported_report_tally(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+def exported_report_tally(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Export the report as Windows-1251 CSV, and count by label the rows in the files and those set aside."""
     workspace = Workspace(spark, output_dir)
     exported = export_report_csv(spark, data_dir, as_of, workspace.root).selectExpr("status", "true AS exported")

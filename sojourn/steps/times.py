@@ -16,7 +16,9 @@ from sojourn.schemas import CALENDAR_OVERRIDES
 
 def parsed_edit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each edit's time text beside the wall-clock time read from it."""
-    texts = Helpdesk(spark, data_dir).issues.select("issue_key", F.explode("changelog.histories.created").alias("time_text"))
+    texts = Helpdesk(spark, data_dir).issues.select(
+        "issue_key", F.explode("changelog.histories.created").alias("time_text")
+    )
     return texts.withColumn("wall_clock", times.parse_wall_clock("time_text"))
 
 
@@ -54,7 +56,9 @@ def reporting_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each change the table that a run on its date would have saved."""
-    return _change_dates(Helpdesk(spark, data_dir)).withColumn("table_name", table_name_of(times.month_before("cal_date")))
+    return _change_dates(Helpdesk(spark, data_dir)).withColumn(
+        "table_name", table_name_of(times.month_before("cal_date"))
+    )
 
 
 def builtin_overrides_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +70,30 @@ def builtin_overrides_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every calendar date that each period touches."""
-    return Helpdesk(spark, data_dir).periods().select("seq", F.explode(times.day_series("start_time", "stop_time")).alias("cal_date"))
+    return (
+        Helpdesk(spark, data_dir)
+        .periods()
+        .select("seq", F.explode(times.day_series("start_time", "stop_time")).alias("cal_date"))
+    )
 
 
 def period_dates_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every date of each period with the override that applies to it, if any."""
     overrides = Helpdesk(spark, data_dir).overrides_table.withColumnRenamed("is_working", "override")
-    return period_dates(spark, data_dir).join(broadcast_if_small(overrides), "cal_date", "left").select("seq", "cal_date", "override")
+    return (
+        period_dates(spark, data_dir)
+        .join(broadcast_if_small(overrides), "cal_date", "left")
+        .select("seq", "cal_date", "override")
+    )
 
 
 def period_working_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each period's working dates one by one, and give the first and the last."""
     desk = Helpdesk(spark, data_dir)
     return spread_over_working_days(desk.periods(), desk.calendar).groupBy("seq").agg(
-        F.count("work_date").alias("n_days"), F.min("work_date").alias("first_day"), F.max("work_date").alias("last_day")
+        F.count("work_date").alias("n_days"),
+        F.min("work_date").alias("first_day"),
+        F.max("work_date").alias("last_day"),
     )
 
 
@@ -105,7 +119,9 @@ def period_work_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each period in wall-clock time."""
     elapsed = times.elapsed_seconds("start_time", "stop_time")
-    return Helpdesk(spark, data_dir).periods().select("seq", "start_time", "stop_time", elapsed.alias("elapsed_seconds"))
+    return (
+        Helpdesk(spark, data_dir).periods().select("seq", "start_time", "stop_time", elapsed.alias("elapsed_seconds"))
+    )
 
 
 def formatted_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def stream_dedup_transitions(
 
 def _quarantined(parsed: DataFrame) -> DataFrame:
     """The broken documents of parsed responses, and their changes that lack an issue or a time."""
-    unplaced = changelog.transitions(downloaded_issues(parsed)).where(~is_placed()).select("response_id", *CHANGE_COLUMNS)
+    unplaced = (
+        changelog.transitions(downloaded_issues(parsed)).where(~is_placed()).select("response_id", *CHANGE_COLUMNS)
+    )
     return broken_documents(parsed).unionByName(unplaced, allowMissingColumns=True)
 
 
@@ -60,7 +62,9 @@ def stream_ingest_responses(
     parsed = parse_responses(run.responses())
     downloads = run.append_table("downloads", parsed)
     quarantine = run.append_table("downloads_quarantine", _quarantined(parsed))
-    changes = KeyedTable(run.workspace, "downloaded_changes", f"{CHANGES}, first_fetched_at TIMESTAMP_NTZ", CHANGE_COLUMNS)
+    changes = KeyedTable(
+        run.workspace, "downloaded_changes", f"{CHANGES}, first_fetched_at TIMESTAMP_NTZ", CHANGE_COLUMNS
+    )
 
     def flatten(number: int) -> None:
         batch = downloads.batch(number)

@@ -17,7 +17,8 @@ from sojourn.streaming.run import DEFAULT_BATCHES, StreamRun, first_arrivals
 def current_status(log: DataFrame, workflow: Workflow = Workflow()) -> DataFrame:
     """Each issue's latest change by time, then arrival. Works on a table or a stream."""
     issues = log.where(is_placed()).groupBy("issue_key").agg(
-        F.max(F.struct("stop_time", "seq", "to_status", "author_login")).alias("last"), F.min("stop_time").alias("first_change")
+        F.max(F.struct("stop_time", "seq", "to_status", "author_login")).alias("last"),
+        F.min("stop_time").alias("first_change"),
     )
     return issues.select(
         "issue_key",
@@ -46,7 +47,9 @@ def hourly_activity(log: DataFrame, calendar: WorkCalendar, workflow: Workflow =
         F.count_if(enters(workflow.closed)).alias("n_closings"),
         F.count_if(is_automated(workflow)).alias("n_automated"),
     )
-    return hours.withColumn("in_working_time", calendar.between("hour_start", F.expr("hour_start + INTERVAL 1 HOUR")) == 3600)
+    return hours.withColumn(
+        "in_working_time", calendar.between("hour_start", F.expr("hour_start + INTERVAL 1 HOUR")) == 3600
+    )
 
 
 def stream_hourly_activity(
@@ -58,13 +61,17 @@ def stream_hourly_activity(
     return run.upsert(hours, "hourly_activity", ["project", "hour_start"])
 
 
-def first_responses(log: DataFrame, creations: DataFrame, calendar: WorkCalendar, workflow: Workflow = Workflow()) -> DataFrame:
+def first_responses(
+    log: DataFrame, creations: DataFrame, calendar: WorkCalendar, workflow: Workflow = Workflow()
+) -> DataFrame:
     """Each created issue's first move out of the new status. Works on tables or streams.
 
     The two sides meet in one aggregation, which keeps a single row of state per issue. A join of two streams
     would keep all of their rows, and could not revise a result.
     """
-    responses = log.where(is_placed() & leaves(workflow.new)).select("issue_key", F.struct("stop_time", "seq", "author_login").alias("response"))
+    responses = log.where(is_placed() & leaves(workflow.new)).select(
+        "issue_key", F.struct("stop_time", "seq", "author_login").alias("response")
+    )
     issues = creations.dropna().unionByName(responses, allowMissingColumns=True).groupBy("issue_key").agg(
         F.min("create_date").alias("create_date"), F.min("response").alias("response")
     )
@@ -90,7 +97,9 @@ def _window_counts(changes: DataFrame, days: int, workflow: Workflow) -> DataFra
     daily = changes.groupBy(project(), F.to_date("stop_time").alias("day")).agg(
         F.count_if(enters(workflow.done)).alias("n_resolutions"), F.count_if(is_return(workflow)).alias("n_returns")
     )
-    return daily.selectExpr("project", f"explode(sequence(day - {days - 1}, day)) AS window_start", "n_resolutions", "n_returns")
+    return daily.selectExpr(
+        "project", f"explode(sequence(day - {days - 1}, day)) AS window_start", "n_resolutions", "n_returns"
+    )
 
 
 def stream_rolling_return_rate(
@@ -107,7 +116,11 @@ def stream_rolling_return_rate(
     def add_to_windows(number: int) -> None:
         gained = _window_counts(counted.batch(number), days, workflow)
         so_far = rates.read(lambda versions: versions.join(gained, key, "left_semi")).drop("return_rate")
-        windows = gained.unionByName(so_far).groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("n_resolutions", "n_returns")))
+        windows = (
+            gained.unionByName(so_far)
+            .groupBy(*key)
+            .agg(*(F.sum(name).alias(name) for name in ("n_resolutions", "n_returns")))
+        )
         rates.write(number, windows.withColumn("return_rate", F.try_divide("n_returns", "n_resolutions")))
 
     run.drain(first_arrivals(relevant), counted, then=add_to_windows)

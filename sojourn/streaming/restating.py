@@ -8,13 +8,18 @@ with the same operators as the batch jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sojourn.config import Workflow
 from sojourn.functions.changes import enters, is_placed
 from sojourn.functions.times import interval
+from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups, after, before, split
 from sojourn.operators.periods import drop_copies, histories, measure_stays
 from sojourn.operators.sessions import sessions
@@ -30,96 +35,129 @@ _PERIODS = (
 _ALERTS = "seq BIGINT, issue_key STRING, status STRING, alert_time TIMESTAMP_NTZ, cleared_at TIMESTAMP_NTZ"
 _SESSIONS = "author_login STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_changes BIGINT, n_issues BIGINT"
 
+# The rows to put in place, and the stored rows that they supersede.
+Restatement = tuple[DataFrame, DataFrame]
+
+
+def _keep_current(
+    run: StreamRun, log: DataFrame, table: KeyedTable, restate: Callable[[DataFrame, DataFrame], Restatement]
+) -> DataFrame:
+    """After each batch, upsert what ``restate`` makes of the earlier changes and the new ones."""
+    changes = log.where(is_placed())
+    arrived = run.append_table(f"{table.name}_history", changes)
+
+    def upsert(number: int) -> None:
+        table.write(number, *restate(arrived.read(last=number - 1), arrived.batch(number)))
+
+    run.drain(changes, arrived, then=upsert)
+    return table.read()
+
+
+def _first_news(news: DataFrame, key: str) -> DataFrame:
+    return news.groupBy(key).agg(F.min("stop_time").alias("since"))
+
 
 def _reach(history: Groups, news: DataFrame) -> DataFrame:
     """For each issue in ``news``, its earliest time there (``since``) and the last one before that (``resume_at``)."""
-    touched = news.groupBy("issue_key").agg(F.min("stop_time").alias("since"))
-    resume_at = F.expr("coalesce(max(stop_time) FILTER (WHERE stop_time < since), since)").alias("resume_at")
-    return materialize(history.lookup(touched, "inner").transform(lambda rows: rows.groupBy("issue_key", "since").agg(resume_at)).rows())
+    resume_at = F.expr("coalesce(max(stop_time) FILTER (WHERE stop_time < since), since) AS resume_at")
+    touched = history.lookup(_first_news(news, "issue_key"), "inner")
+    return materialize(touched.transform(lambda rows: rows.groupBy("issue_key", "since").agg(resume_at)).rows())
 
 
 def _resumed(history: Groups, reach: DataFrame) -> Groups:
     return history.lookup(reach, "inner").transform(DataFrame.where, "stop_time >= resume_at")
 
 
+def restated_stays(earlier: DataFrame, batch: DataFrame, desk: Helpdesk) -> Restatement:
+    """The stays that end at or after a new change. The rows just before those only lend their time."""
+    history = histories(earlier.withColumn("is_new", F.lit(False)).union(batch.withColumn("is_new", F.lit(True))))
+    reach = _reach(history, batch)
+    affected = _resumed(history, reach)
+
+    moves = affected.collapse([*CHANGE_COLUMNS, "since"], F.min("seq").alias("seq"))
+    creations = desk.creations.join(reach, "issue_key", "left_semi")
+    stays = measure_stays(moves.scan(previous_stop=before("stop_time")), creations, desk.calendar, desk.workflow)
+    restated = stays.rows().where("stop_time >= since")
+    published = restated.withColumns({"start_time": F.col("started"), "stop_time": F.col("ended")})
+    superseded = affected.rows().where("stop_time >= since AND NOT is_new")
+    return published.select(StructType.fromDDL(_PERIODS).names), superseded.select("seq")
+
+
 def stream_time_in_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep the stays and their working time current as changes arrive, restating a stay that a late change splits."""
     run = StreamRun(spark, data_dir, output_dir, batches)
-    desk, changes = run.desk, run.log().where(is_placed())
-    arrived = run.append_table("live_periods_history", changes)
     periods = KeyedTable(run.workspace, "live_periods", _PERIODS, ["seq"])
-
-    def restate(number: int) -> None:
-        history = histories(arrived.read(last=number))
-        affected = _resumed(history, _reach(history, arrived.batch(number)))
-        moves = affected.collapse([*CHANGE_COLUMNS, "since"], F.min("seq").alias("seq"))
-        stays = measure_stays(moves.scan(previous_stop=before("stop_time")), desk.creations, desk.calendar, desk.workflow)
-        restated = stays.rows().where("stop_time >= since").selectExpr(
-            "seq", "issue_key", "from_status", "to_status", "started AS start_time", "ended AS stop_time", "work_seconds", "elapsed_seconds"
-        )
-        periods.write(number, restated, withdrawn=affected.rows().where("stop_time >= since").select("seq"))
-
-    run.drain(changes, arrived, then=restate)
-    return periods.read()
+    return _keep_current(run, run.log(), periods, partial(restated_stays, desk=run.desk))
 
 
 def _latest_time(changes: DataFrame) -> Column:
     return F.lit(changes.agg(F.max("stop_time").cast("string")).first()[0]).cast("timestamp_ntz")
 
 
+def restated_alerts(
+    earlier: DataFrame, batch: DataFrame, alerts: KeyedTable, quiet: timedelta, workflow: Workflow
+) -> Restatement:
+    """Judge again the moves around each new change, and those whose deadline the clock has just passed."""
+    patience, stays_open = interval(quiet), ~enters(workflow.closed)
+    clock_before = _latest_time(earlier)
+    clock = F.greatest(clock_before, _latest_time(batch))
+    just_due = earlier.where(stays_open & F.col("stop_time").between(clock_before - patience, clock - patience))
+
+    history = histories(earlier.union(batch))
+    reach = _reach(history, batch.union(just_due))
+    moves = drop_copies(_resumed(history, reach)).scan(cleared_at=after("stop_time")).rows()
+    due = F.col("stop_time") + patience
+    raised = moves.where(stays_open & (F.coalesce("cleared_at", clock) > due)).select(
+        "seq", "issue_key", F.col("to_status").alias("status"), due.alias("alert_time"), "cleared_at"
+    )
+    in_reach = F.col("alert_time") >= F.col("resume_at") + patience
+    return raised, alerts.read(lambda versions: versions.join(reach, "issue_key").where(in_reach))
+
+
 def stream_stale_issue_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES, quiet_hours: int = 168
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    quiet_hours: int = 168,
 ) -> DataFrame:
-    """Raise an alert whenever an unclosed issue goes ``quiet_hours`` without a change; withdraw it if a late row disproves it.
+    """Raise an alert whenever an unclosed issue goes ``quiet_hours`` without a status change.
 
-    The clock is the latest time that has arrived. Each batch also revisits the moves whose deadline that
-    clock has just passed, so an issue that receives no further row is alerted too.
+    The clock is the latest time that has arrived, so an issue that receives no further row is alerted too.
+    An alert that a late row disproves is withdrawn.
     """
     run = StreamRun(spark, data_dir, output_dir, batches)
-    changes, patience = run.log().where(is_placed()), interval(timedelta(hours=quiet_hours))
-    arrived = run.append_table("stale_alerts_history", changes)
     alerts = KeyedTable(run.workspace, "stale_alerts", _ALERTS, ["seq"])
-    due, stays_open = F.col("stop_time") + patience, ~enters(run.desk.workflow.closed)
+    restate = partial(restated_alerts, alerts=alerts, quiet=timedelta(hours=quiet_hours), workflow=run.desk.workflow)
+    return _keep_current(run, run.log(), alerts, restate)
 
-    def restate(number: int) -> None:
-        earlier, batch = arrived.read(last=number - 1), arrived.batch(number)
-        clock_before = _latest_time(earlier)
-        clock = F.greatest(clock_before, _latest_time(batch))
-        just_due = earlier.where(stays_open & F.col("stop_time").between(clock_before - patience, clock - patience))
 
-        history = histories(arrived.read(last=number))
-        reach = _reach(history, batch.unionByName(just_due))
-        moves = drop_copies(_resumed(history, reach)).scan(cleared_at=after("stop_time")).rows()
-        raised = moves.where(stays_open & (F.coalesce("cleared_at", clock) > due)).select(
-            "seq", "issue_key", F.col("to_status").alias("status"), due.alias("alert_time"), "cleared_at"
-        )
-        in_reach = F.col("alert_time") >= F.col("resume_at") + patience
-        alerts.write(number, raised, withdrawn=alerts.read(lambda versions: versions.join(reach, "issue_key").where(in_reach)))
+def restated_sessions(earlier: DataFrame, batch: DataFrame, table: KeyedTable, gap: timedelta) -> Restatement:
+    """Each active person's sessions, from the first one that a new change could extend."""
+    touched = _first_news(batch, "author_login")
 
-    run.drain(changes, arrived, then=restate)
-    return alerts.read()
+    def may_grow(versions: DataFrame) -> DataFrame:
+        of_active_people = split(versions, ["author_login"]).lookup(touched, "inner").rows()
+        return of_active_people.where(F.col("ended_at") >= F.col("since") - interval(gap))
+
+    reopened = materialize(table.read(may_grow))
+    starts = touched.union(reopened.select("author_login", "started_at"))
+    reach = materialize(starts.groupBy("author_login").agg(F.min("since").alias("resume_at")))
+    history = split(earlier.union(batch), ["author_login"], ["stop_time", "seq"])
+    return sessions(drop_copies(_resumed(history, reach)), gap).drop("n_projects"), reopened
 
 
 def stream_person_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES, gap_minutes: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    gap_minutes: int = 30,
 ) -> DataFrame:
     """Group each person's status changes into working sessions as they arrive. A late row can join two sessions."""
     run = StreamRun(spark, data_dir, output_dir, batches)
-    changes, gap = run.log().where(is_placed() & F.isnotnull("author_login")), timedelta(minutes=gap_minutes)
-    arrived = run.append_table("person_sessions_history", changes)
     table = KeyedTable(run.workspace, "person_sessions", _SESSIONS, ["author_login", "started_at"])
-
-    def restate(number: int) -> None:
-        touched = arrived.batch(number).groupBy("author_login").agg(F.min("stop_time").alias("since"))
-        may_grow = F.col("ended_at") >= F.col("since") - interval(gap)
-        reopened = materialize(table.read(lambda versions: split(versions, ["author_login"]).lookup(touched, "inner").rows().where(may_grow)))
-        starts = touched.union(reopened.select("author_login", "started_at"))
-        reach = materialize(starts.groupBy("author_login").agg(F.min("since").alias("resume_at")))
-
-        history = split(arrived.read(last=number), ["author_login"], ["stop_time", "seq"])
-        table.write(number, sessions(drop_copies(_resumed(history, reach)), gap).drop("n_projects"), withdrawn=reopened)
-
-    run.drain(changes, arrived, then=restate)
-    return table.read()
+    restate = partial(restated_sessions, table=table, gap=timedelta(minutes=gap_minutes))
+    return _keep_current(run, run.log().where("author_login IS NOT NULL"), table, restate)

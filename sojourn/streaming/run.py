@@ -17,7 +17,9 @@ DEFAULT_BATCHES = 3
 
 # State that never expires has to live on disk, not on the heap. These apply unless the session sets its own.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -54,7 +56,9 @@ class StreamRun:
     def append_table(self, name: str, like: DataFrame) -> AppendTable:
         return AppendTable(self.workspace, name, like.schema.toDDL())
 
-    def drain(self, stream: DataFrame, table: AppendTable | KeyedTable, then: Callable[[int], None] | None = None) -> None:
+    def drain(
+        self, stream: DataFrame, table: AppendTable | KeyedTable, then: Callable[[int], None] | None = None
+    ) -> None:
         """Write every available batch to ``table``, calling ``then`` with the batch's number after each.
 
         After a stop Spark offers the last batch again. The table ignores it, and so must whatever ``then`` writes.

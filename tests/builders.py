@@ -61,7 +61,9 @@ def add_file(folder: Path, table: str, rows: list) -> None:
     pq.write_table(arrow_table(rows, TABLES[table]), files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
-def change(seq: int, key: str | None, time: str | None, old: str | None, new: str | None, login: str | None = "u1") -> tuple:
+def change(
+    seq: int, key: str | None, time: str | None, old: str | None, new: str | None, login: str | None = "u1"
+) -> tuple:
     return seq, key, at(time), login, login and login.upper(), old, new
 
 

@@ -13,15 +13,36 @@ STATUSES = [NEW, NEW, WORKING, WORKING, WAITING, DONE, DONE, RETURNED, CLOSED, C
 LOGINS = ["u1", "u1", "u1", "u2", "u3", "u4", "", "robot.mail", "robotic", None]
 
 # Made-up names with the characters that CSV, JSON and Windows-1251 each find hard.
-NAMES = ["Анна", "Анна", None, "", " Борис ", 'Вера "В", L2', "a;b", "c:\\d\\", "two\nlines", "cr\r\nlf", '}\n{"', "Zoë", "…№ё"]
+NAMES = [
+    "Анна",
+    "Анна",
+    None,
+    "",
+    " Борис ",
+    'Вера "В", L2',
+    "a;b",
+    "c:\\d\\",
+    "two\nlines",
+    "cr\r\nlf",
+    '}\n{"',
+    "Zoë",
+    "…№ё",
+]
 
 # Office-hour edges, month ends, days off, a working Saturday and a daylight-saving gap.
 ANCHORS = [
-    at(text)
-    for text in (
-        "2022-12-30 18:00 | 2023-02-01 00:00 | 2023-03-12 02:30 | 2023-04-01 00:00 | 2023-04-03 09:00 | 2023-04-03 12:00 | "
-        "2023-04-10 12:00 | 2023-04-11 10:00 | 2023-04-15 17:00 | 2023-05-01 00:00 | 2023-05-08 00:00 | 2023-05-15 00:00"
-    ).split(" | ")
+    at("2022-12-30 18:00"),
+    at("2023-02-01 00:00"),
+    at("2023-03-12 02:30"),
+    at("2023-04-01 00:00"),
+    at("2023-04-03 09:00"),
+    at("2023-04-03 12:00"),
+    at("2023-04-10 12:00"),
+    at("2023-04-11 10:00"),
+    at("2023-04-15 17:00"),
+    at("2023-05-01 00:00"),
+    at("2023-05-08 00:00"),
+    at("2023-05-15 00:00"),
 ]
 NUDGES = [0, 0, 0, -0.5, -0.500001, 0.4, 0.5, 1, 1.5, 60, 120, 1800, 3600.001, 7 * 86400]
 
@@ -40,7 +61,9 @@ def messy_tables(seed: int) -> dict[str, list]:
 
     def time_text() -> str | None:
         readable = moment().isoformat() + pick(["+0300", "-0430", ""])
-        return readable if dice.random() < 0.9 else pick([None, "n/a", "2023-02-30T10:00:00", "2023-04-03 10:00:00", ""])
+        return (
+            readable if dice.random() < 0.9 else pick([None, "n/a", "2023-02-30T10:00:00", "2023-04-03 10:00:00", ""])
+        )
 
     def key() -> str | None:
         return pick([pick(KEYS), pick(KEYS), pick(KEYS), pick(ODD_KEYS), "DESK-1", "DESK-1"])
@@ -67,7 +90,9 @@ def messy_tables(seed: int) -> dict[str, list]:
             "status": sometimes_none({"name": pick(STATUSES)}),
             "summary": pick(NAMES),
             "reporter": sometimes_none({"key": pick(["r1", "r1", "r1", "r2", None]), "displayname": pick(NAMES)}),
-            "components": sometimes_none([sometimes_none({"name": pick(["A", "A", "A", "B", None])}) for _ in range(pick([0, 1, 1, 2, 3]))]),
+            "components": sometimes_none(
+                [sometimes_none({"name": pick(["A", "A", "A", "B", None])}) for _ in range(pick([0, 1, 1, 2, 3]))]
+            ),
             "issuetype": sometimes_none({"name": pick(["Task", "Task", "Incident", "Sub-task", None])}),
             "labels": pick([None, [], [None], ["test"], ["Test", "retest"], ["vip"]]),
             "customfield_1": sometimes_none(pick([*KEYS, "GONE-1"]), 0.2),
@@ -90,7 +115,10 @@ def messy_tables(seed: int) -> dict[str, list]:
             lambda text: "",
             lambda text: text.replace("2023-", "2023-13-", 1),
         ]
-        return [(number, number // 12, pick(damages)(text) if dice.random() < 0.03 else text) for number, text in enumerate(records)]
+        return [
+            (number, number // 12, pick(damages)(text) if dice.random() < 0.03 else text)
+            for number, text in enumerate(records)
+        ]
 
     changes = [a_change() for _ in range(700)]
     loop_start = at("2023-04-20 10:00")
@@ -113,7 +141,11 @@ def messy_tables(seed: int) -> dict[str, list]:
         "transition_lines": lines([record(*row) for row in delivered]),
         "creation_lines": lines([record(key(), sometimes_none(moment())) for _ in range(150)]),
         "status_classes": [
-            (sometimes_none(pick(labels)), pick(["counted", "counted", "excluded", None]), pick(["queue", "active", "waiting", "review", "idle", None]))
+            (
+                sometimes_none(pick(labels)),
+                pick(["counted", "counted", "excluded", None]),
+                pick(["queue", "active", "waiting", "review", "idle", None]),
+            )
             for _ in range(110)
         ],
         "calendar_overrides": [

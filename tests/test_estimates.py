@@ -8,7 +8,12 @@ from statistics import fmean
 
 import pytest
 
-from sojourn.analytics.estimates import approx_active_issues, approx_duration_quantiles, approx_runaway_sources, closed_issue_review_sample
+from sojourn.analytics.estimates import (
+    approx_active_issues,
+    approx_duration_quantiles,
+    approx_runaway_sources,
+    closed_issue_review_sample,
+)
 from sojourn.crosscheck import sql_for
 from tests.builders import CLOSED, DONE, change, tuples, write_helpdesk
 from tests.compare import assert_matches_sql, run_sql
@@ -17,7 +22,11 @@ from tests.messy import messy_tables
 
 @pytest.fixture(scope="module", params=["messy", "sample"])
 def folder(request, spark, sample_dir, tmp_path_factory):
-    return sample_dir("0.1") if request.param == "sample" else write_helpdesk(tmp_path_factory.mktemp("messy"), **messy_tables(seed=5))
+    return (
+        sample_dir("0.1")
+        if request.param == "sample"
+        else write_helpdesk(tmp_path_factory.mktemp("messy"), **messy_tables(seed=5))
+    )
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
@@ -59,7 +68,8 @@ def test_runaway_sources_are_found_among_a_long_tail(spark, folder):
 def test_the_sample_fills_each_stratum_and_favours_no_part_of_the_month(spark, folder):
     closings = f"""
         SELECT issue_key, max(stop_time) AS closed FROM status_log
-        WHERE to_status = '{CLOSED}' AND issue_key IS NOT NULL AND stop_time IS NOT NULL GROUP BY ALL ORDER BY closed, issue_key
+        WHERE to_status = '{CLOSED}' AND issue_key IS NOT NULL AND stop_time IS NOT NULL
+        GROUP BY ALL ORDER BY closed, issue_key
     """
     strata = defaultdict(list)
     for row in run_sql(folder, closings).to_pylist():
@@ -77,7 +87,9 @@ def test_the_sample_fills_each_stratum_and_favours_no_part_of_the_month(spark, f
 def test_the_sample_depends_on_its_seed_but_not_on_order_or_copies(spark, tmp_path):
     log = [change(number, f"A-{number}", "2023-04-03", DONE, CLOSED) for number in range(100)]
     resent = [(seq, *row[1:]) for seq, row in enumerate(log[::-1] + log[:30])]
-    plain, shuffled = write_helpdesk(tmp_path / "plain", status_log=log), write_helpdesk(tmp_path / "resent", status_log=resent)
+    plain, shuffled = write_helpdesk(tmp_path / "plain", status_log=log), write_helpdesk(
+        tmp_path / "resent", status_log=resent
+    )
     sample = set(tuples(closed_issue_review_sample(spark, plain)))
     assert set(tuples(closed_issue_review_sample(spark, shuffled))) == sample
     assert set(tuples(closed_issue_review_sample(spark, plain, seed=1))) != sample

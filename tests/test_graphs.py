@@ -32,9 +32,14 @@ def test_trees_are_summed_and_loops_are_left_open(splitting, height):
     chain = [(f"T-{level}", f"T-{level - 1}", 1) for level in range(height)]
     fan = [(f"F-{number}", "T-3", 10) for number in range(100)]
     looping = [("L-1", "L-2", 5), ("L-2", "L-1", 5), ("L-3", "L-2", 5), ("L-4", "L-4", 5)]
-    children = frame(splitting, [*chain, *fan, *looping, ("S-1", None, 7)], "issue_key STRING, parent STRING, own_seconds BIGINT")
-
-    expected = [(key, 1, "T-0", level, height - level - 1 + 100 * (level <= 3), height - level + 1000 * (level <= 3)) for level, (key, _, _) in enumerate(chain)]
+    children = frame(
+        splitting, [*chain, *fan, *looping, ("S-1", None, 7)], "issue_key STRING, parent STRING, own_seconds BIGINT"
+    )
+
+    expected = [
+        (key, 1, "T-0", level, height - level - 1 + 100 * (level <= 3), height - level + 1000 * (level <= 3))
+        for level, (key, _, _) in enumerate(chain)
+    ]
     expected += [(key, 10, "T-0", 4, 0, 10) for key, _, _ in fan]
     expected += [(key, 5, None, None, None, None) for key, _, _ in looping] + [("S-1", 7, "S-1", 0, 0, 7)]
     assert sorted(tuples(roll_up_trees(children))) == sorted(expected)
@@ -45,7 +50,9 @@ def solved_page_rank(weights: dict) -> dict:
     given = np.array([[weights.get((giver, taker), 0) for taker in logins] for giver in logins], dtype=float)
     given[given.sum(axis=1) == 0] = 1
     flow = (given / given.sum(axis=1, keepdims=True)).T
-    return dict(zip(logins, np.linalg.solve(np.eye(len(logins)) - 0.85 * flow, np.full(len(logins), 0.15 / len(logins)))))
+    return dict(
+        zip(logins, np.linalg.solve(np.eye(len(logins)) - 0.85 * flow, np.full(len(logins), 0.15 / len(logins))))
+    )
 
 
 def sample_handoffs(folder) -> dict:
@@ -59,9 +66,10 @@ def test_scores_solve_the_page_rank_equations_with_sinks_sources_and_islands(spa
     assert tuples(ranked.where("author_login = 'a'"), "n_given", "n_received") == [(3, 2)]
 
 
-def test_scores_are_the_same_when_one_dispatcher_gives_to_everyone(splitting):
-    weights = {("dispatcher", f"u{number}"): number + 1 for number in range(60)} | {("u1", "u2"): 1}
-    ranked = page_rank(frame(splitting, [(*pair, n) for pair, n in weights.items()], f"{HANDOFFS}, count BIGINT"))
+def test_scores_are_the_same_in_several_blocks_when_one_dispatcher_gives_to_everyone(splitting):
+    weights = {("dispatcher", f"u{number}"): number + 1 for number in range(60)} | {("u1", "dispatcher"): 1}
+    edges = frame(splitting, [(*pair, n) for pair, n in weights.items()], f"{HANDOFFS}, count BIGINT")
+    ranked = page_rank(edges, edges_per_block=25)
     assert dict(tuples(ranked, "author_login", "score")) == pytest.approx(solved_page_rank(weights), abs=1e-9)
 
 
@@ -81,7 +89,9 @@ def modularity(weights: dict, team_of: dict) -> float:
 
 def test_planted_teams_are_found_whatever_the_partitioning(spark, splitting):
     planted = [[f"{team}{member}" for member in range(size)] for team, size in zip("abcd", (12, 5, 4, 2))]
-    passed = 3 * [pair for team in planted for pair in combinations(team, 2)] + [("a1", "b1"), ("b2", "c2"), ("c3", "a3")]
+    passed = (
+        3 * [pair for team in planted for pair in combinations(team, 2)] + [("a1", "b1"), ("b2", "c2"), ("c3", "a3")]
+    )
     expected = {login: team[0] for team in planted for login in team}
     for session, partitions in ((spark, 1), (splitting, 7)):
         teams = find_teams(frame(session, passed, HANDOFFS).repartition(partitions))

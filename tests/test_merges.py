@@ -6,7 +6,21 @@ from sojourn.plans.merges import merge_creation_delivery, merge_transition_deliv
 from sojourn.plans.refresh import refresh_periods_incrementally, stored_periods
 from sojourn.sources.workspace import Workspace
 from sojourn.steps.times import period_work_seconds
-from tests.builders import CLOSED, DONE, NEW, WAITING, WORKING, at, change, document, edit, issue, record, tuples, write_helpdesk
+from tests.builders import (
+    CLOSED,
+    DONE,
+    NEW,
+    WAITING,
+    WORKING,
+    at,
+    change,
+    document,
+    edit,
+    issue,
+    record,
+    tuples,
+    write_helpdesk,
+)
 from tests.compare import assert_same_table
 from tests.messy import messy_tables
 
@@ -40,7 +54,9 @@ def test_a_merged_log_is_again_a_log_and_keeps_what_it_set_aside(spark, tmp_path
         change(0, "A-1", None, WORKING, DONE),
     )
     workspace = Workspace(spark, str(tmp_path / "out"))
-    merge_transition_delivery(spark, write_helpdesk(tmp_path / "data", status_log=logged, transition_lines=delivered), workspace.root)
+    merge_transition_delivery(
+        spark, write_helpdesk(tmp_path / "data", status_log=logged, transition_lines=delivered), workspace.root
+    )
     merged = workspace.table("status_log").orderBy("seq")
     assert tuples(merged, "seq", "author_login", "merge_action") == [(7, "u2", "updated"), (11, "u1", "inserted")]
     assert workspace.table("unplaced_changes_1").count() == 2
@@ -49,7 +65,9 @@ def test_a_merged_log_is_again_a_log_and_keeps_what_it_set_aside(spark, tmp_path
 def test_an_updated_issue_keeps_the_fields_that_downloads_lack(spark, tmp_path):
     stored = issue("A-1", edit(None), summary="old", customfield_2="old", description="text", labels=["vip"])
     downloaded = issue("A-1", edit(None), edit(None), summary="new")
-    folder = write_helpdesk(tmp_path / "data", tracker_issues=[stored], search_responses=[(1, at("2023-06-01"), document(downloaded))])
+    folder = write_helpdesk(
+        tmp_path / "data", tracker_issues=[stored], search_responses=[(1, at("2023-06-01"), document(downloaded))]
+    )
     workspace = Workspace(spark, str(tmp_path / "out"))
     upsert_issue_snapshots(spark, folder, workspace.root)
     fields = workspace.table("tracker_issues").first()["fields"]
@@ -72,7 +90,9 @@ def test_refreshed_periods_equal_a_full_rebuild_after_each_delivery(spark, tmp_p
 
     for number in (1, 2):
         lines = delivery_of(log[0], *late[:number], *late[:number])
-        folder = write_helpdesk(tmp_path / f"delivery{number}", status_log=log, issue_creations=creations, transition_lines=lines)
+        folder = write_helpdesk(
+            tmp_path / f"delivery{number}", status_log=log, issue_creations=creations, transition_lines=lines
+        )
         listed = refresh_periods_incrementally(spark, folder, workspace.root, number).orderBy("change_kind")
         assert tuples(listed, "change_kind", "old_work_seconds", "new_work_seconds") == expected_listing[number - 1]
 

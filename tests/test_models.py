@@ -12,14 +12,22 @@ from sojourn.functions.worktime import WorkCalendar
 from sojourn.helpdesk import Helpdesk
 from sojourn.models.clusters import PROFILE, cluster_issue_profiles, cluster_profiles
 from sojourn.models.forecast import forecast_daily_intake, intake_forecast
-from sojourn.models.predictions import DEFAULT_CUTOFF, predict_resolution_time, predict_return_risk, resolution_forecasts, return_risks
+from sojourn.models.predictions import (
+    DEFAULT_CUTOFF,
+    predict_resolution_time,
+    predict_return_risk,
+    resolution_forecasts,
+    return_risks,
+)
 from sojourn.models.remaining import remaining_time
 from sojourn.schemas import ISSUE_CREATIONS, TRACKER_ISSUES
 from tests.builders import DONE, RETURNED, WORKING, at, edit, frame, issue, tuples, write_helpdesk
 from tests.compare import assert_same_table, run_sql, sql_rows
 from tests.messy import messy_tables
 
-EFFICIENCY = "issue_key STRING, queue_seconds BIGINT, active_seconds BIGINT, waiting_seconds BIGINT, review_seconds BIGINT"
+EFFICIENCY = (
+    "issue_key STRING, queue_seconds BIGINT, active_seconds BIGINT, waiting_seconds BIGINT, review_seconds BIGINT"
+)
 
 
 def finished(key, day, hour, component, returned=False):
@@ -33,7 +41,10 @@ def planted_issues(later_outcome: bool) -> list:
     """Hard issues take all day and mostly come back. What becomes of the issues to be scored is up to the caller."""
     hard = [finished(f"A-{n}", "2023-03-06", 17, "hard", returned=n % 5 > 0) for n in range(100)]
     easy = [finished(f"A-{n}", "2023-03-06", 10, "easy", returned=n % 10 == 0) for n in range(100, 200)]
-    scored = [finished(f"A-{name}", "2023-04-03", 12 + later_outcome, name, later_outcome) for name in ("hard", "easy", "unseen")]
+    scored = [
+        finished(f"A-{name}", "2023-04-03", 12 + later_outcome, name, later_outcome)
+        for name in ("hard", "easy", "unseen")
+    ]
     bare = ("A-bare", None, scored[0][2])
     return hard + easy + scored + [bare, ("A-blank", None, None)]
 
@@ -52,7 +63,9 @@ def test_risk_follows_the_planted_pattern_and_ignores_later_outcomes(spark):
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
 def test_risk_ranks_held_out_returns_above_chance(spark, sample_dir, scale):
     scored = predict_return_risk(spark, sample_dir(scale)).toArrow()
-    outcomes = f"SELECT issue_key, first_done, returned FROM ({sql_for('issue_outcomes')}) WHERE first_done >= '2023-04-01'"
+    outcomes = (
+        f"SELECT issue_key, first_done, returned FROM ({sql_for('issue_outcomes')}) WHERE first_done >= '2023-04-01'"
+    )
     assert_same_table(scored.drop_columns("risk"), run_sql(sample_dir(scale), outcomes))
     risk, returned = scored["risk"].to_numpy(), scored["returned"].to_numpy()
     assert (np.sign(risk[returned][:, None] - risk[~returned]).mean() + 1) / 2 >= 0.6
@@ -73,8 +86,13 @@ def test_predicted_hours_follow_the_planted_pattern_and_ignore_later_outcomes(sp
 def test_predicted_hours_beat_the_median_on_held_out_issues(spark, sample_dir, scale):
     predicted = predict_resolution_time(spark, sample_dir(scale)).toArrow()
     outcomes = f"SELECT issue_key, actual_hours FROM ({sql_for('issue_outcomes')})"
-    assert_same_table(predicted.drop_columns("predicted_hours"), run_sql(sample_dir(scale), f"{outcomes} WHERE created >= '2023-04-01'"))
-    median = np.nanmedian(run_sql(sample_dir(scale), f"{outcomes} WHERE done < '2023-04-01'")["actual_hours"].to_numpy())
+    assert_same_table(
+        predicted.drop_columns("predicted_hours"),
+        run_sql(sample_dir(scale), f"{outcomes} WHERE created >= '2023-04-01'"),
+    )
+    median = np.nanmedian(
+        run_sql(sample_dir(scale), f"{outcomes} WHERE done < '2023-04-01'")["actual_hours"].to_numpy()
+    )
 
     def error(hours):
         return np.nanmean(np.abs(np.log1p(predicted["actual_hours"].to_numpy()) - np.log1p(hours)))
@@ -87,7 +105,9 @@ def test_clusters_are_tight_and_hold_their_nearest_issues(spark, sample_dir, sca
     clustered = cluster_issue_profiles(spark, sample_dir(scale)).toArrow()
     profiles, cluster = np.column_stack([clustered[name] for name in PROFILE]), clustered["cluster_id"].to_numpy()
     assert set(cluster) == set(range(5))
-    distances = np.column_stack([np.linalg.norm(profiles - profiles[cluster == number].mean(axis=0), axis=1) for number in range(5)])
+    distances = np.column_stack(
+        [np.linalg.norm(profiles - profiles[cluster == number].mean(axis=0), axis=1) for number in range(5)]
+    )
     own = distances[np.arange(len(cluster)), cluster]
     assert np.allclose(clustered["distance"], own, rtol=1e-9, atol=1e-12)
     assert np.mean(own <= distances.min(axis=1)) >= 0.95
@@ -97,7 +117,9 @@ def test_clusters_are_tight_and_hold_their_nearest_issues(spark, sample_dir, sca
 @pytest.mark.parametrize("n_profiles", [1, 3, 5, 40])
 def test_there_is_a_cluster_for_each_distinct_profile_up_to_five(spark, n_profiles):
     rows = [(f"A-{number}", 7 * (number if number < n_profiles else 0) ** 2, 0, 0, 100) for number in range(400)]
-    clustered = tuples(cluster_profiles(frame(spark, rows, EFFICIENCY), 5).orderBy("issue_key"), "queue_log", "cluster_id", "distance")
+    clustered = tuples(
+        cluster_profiles(frame(spark, rows, EFFICIENCY), 5).orderBy("issue_key"), "queue_log", "cluster_id", "distance"
+    )
     assert {row[1] for row in clustered} == set(range(min(n_profiles, 5)))
     assert len(set(clustered)) == n_profiles
     reordered = cluster_profiles(frame(spark, rows[::-1], EFFICIENCY).repartition(3), 5)
@@ -122,7 +144,9 @@ def test_the_forecast_knows_weekends_and_holidays_but_not_the_future(spark):
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
 def test_the_forecast_beats_the_recent_mean_on_held_out_days(spark, sample_dir, scale):
     start = date(2023, 4, 17)
-    openings = [(row["issue_key"].split("-")[0], row["opened"].date()) for row in sql_rows(sample_dir(scale), "openings")]
+    openings = [
+        (row["issue_key"].split("-")[0], row["opened"].date()) for row in sql_rows(sample_dir(scale), "openings")
+    ]
     recent = [project for project, day in openings if start - timedelta(28) <= day < start]
     days = forecast_daily_intake(spark, sample_dir(scale)).collect()
     assert len(days) == 28 * len({project for project, day in openings if day < start})

@@ -33,11 +33,16 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         for key, steps in histories.items()
         for number, step in enumerate(steps)
     ]
-    log += [(next(seqs), *log[0][1:]), change(next(seqs), None, "2023-04-03", "x", "y"), change(next(seqs), "A-1", None, "x", "y")]
+    log += [
+        (next(seqs), *log[0][1:]),
+        change(next(seqs), None, "2023-04-03", "x", "y"),
+        change(next(seqs), "A-1", None, "x", "y"),
+    ]
     workspace = Workspace(splitting, str(tmp_path / "out"))
     aligned = discover_workflow_model(splitting, write_helpdesk(tmp_path / "data", status_log=log), workspace.root)
 
-    assert set(tuples(workspace.table("workflow_model"), "project", "from_status", "to_status", "is_choice", "in_loop")) == {
+    model = workspace.table("workflow_model")
+    assert set(tuples(model, "project", "from_status", "to_status", "is_choice", "in_loop")) == {
         ("A", "(start)", "new", False, False),
         ("A", "new", "work", False, False),
         ("A", "work", "wait", True, True),
@@ -48,7 +53,9 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         ("B", "new", "closed", False, False),
     }
     assert aligned.where("deviation = 'none' AND fitness = 1").count() == 105
-    found = aligned.where("deviation <> 'none'").groupBy("issue_key", "deviation", "model_route", "cost", "fitness").count()
+    found = (
+        aligned.where("deviation <> 'none'").groupBy("issue_key", "deviation", "model_route", "cost", "fitness").count()
+    )
     assert set(tuples(found)) == {
         ("A-skips", "skipped_statuses", "new > work > done > closed", 2, 1 / 3, 1),
         ("A-gap", "unlogged_moves", "work > done", 1, 2 / 3, 1),
@@ -60,7 +67,7 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
 
 
 def test_planted_shifts_are_dated_and_explained_and_a_spike_is_not(spark, tmp_path):
-    """From week 20 on, one component slows down in PACE and slow work becomes common in MIX. SPIKE has a bad fortnight."""
+    """In week 20 a component slows down in PACE, slow work becomes common in MIX, and SPIKE has a bad fortnight."""
     dice, first_monday = random.Random(1), at("2022-01-03 09:00")
     log, creations, issues = [], [], []
     for project in ("PACE", "MIX", "SPIKE"):
@@ -73,10 +80,15 @@ def test_planted_shifts_are_dated_and_explained_and_a_spike_is_not(spark, tmp_pa
             log.append(change(len(log), key, str(answered), NEW, "work", login=dice.choice(["u1", "u2", None])))
             if number < 11:
                 issues.append(issue(key, components=[{"name": "forms"}] if is_forms else None))
-    explained = explain_duration_shifts(spark, write_helpdesk(tmp_path, status_log=log, issue_creations=creations, tracker_issues=issues)).collect()
+    explained = explain_duration_shifts(
+        spark, write_helpdesk(tmp_path, status_log=log, issue_creations=creations, tracker_issues=issues)
+    ).collect()
 
     shifts = [row for row in explained if row["verdict"] == "lasting_shift"]
-    assert {(row["project"], row["shift_week"]) for row in shifts} == {("PACE", date(2022, 5, 23)), ("MIX", date(2022, 5, 23))}
+    assert {(row["project"], row["shift_week"]) for row in shifts} == {
+        ("PACE", date(2022, 5, 23)),
+        ("MIX", date(2022, 5, 23)),
+    }
     assert [row["project"] for row in explained if row["verdict"] == "stable"] == ["SPIKE"]
 
     shares, mix_shares = defaultdict(float), defaultdict(float)
@@ -86,5 +98,8 @@ def test_planted_shifts_are_dated_and_explained_and_a_spike_is_not(spark, tmp_pa
         mix_shares[row["project"], row["dimension"]] += row["mix_effect"] / whole
     assert list(shares.values()) == pytest.approx(8 * [1])
     assert (mix_shares["MIX", "component"], mix_shares["PACE", "component"]) == pytest.approx((1, 0), abs=0.05)
-    leading = max((row for row in shifts if row["project"] == "PACE" and row["dimension"] == "component"), key=lambda row: row["pace_effect"])
+    leading = max(
+        (row for row in shifts if row["project"] == "PACE" and row["dimension"] == "component"),
+        key=lambda row: row["pace_effect"],
+    )
     assert (leading["value"], leading["share_of_shift"]) == ("forms", pytest.approx(1, abs=0.05))

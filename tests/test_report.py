@@ -6,9 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from sojourn.operators.report import build_report
+from sojourn.config import Selection
 from sojourn.helpdesk import Helpdesk
-from sojourn.plans.reports import export_report_csv, report_global_predecessor, time_in_status_report
+from sojourn.operators.report import build_report
+from sojourn.plans.reports import (
+    export_report_csv,
+    monthly_report_job,
+    report_global_predecessor,
+    time_in_status_report,
+)
 from sojourn.sources.export import Dialect, UnencodableRowError
 from sojourn.sources.workspace import TableExistsError, Workspace
 from tests.builders import CLOSED, DONE, NEW, RETURNED, WORKING, at, change, tuples, write_helpdesk
@@ -35,7 +41,10 @@ CLASSES = [
     (f"{DONE} - {RETURNED}", "excluded", "review"),
     (f"{DONE} - {CLOSED}", "excluded", "review"),
 ]
-HEADER = "id;issue_key;person_name;start_time;status;stop_time;return_check;close_date;wrk_t_minstr;minstr_stat;wrk_t_all;work_stat"
+HEADER = (
+    "id;issue_key;person_name;start_time;status;stop_time;return_check;close_date;"
+    "wrk_t_minstr;minstr_stat;wrk_t_all;work_stat"
+)
 EXPORTED = """\
 1;A-1;Анна;2022-03-04 10:05:00;Новая - Новая;2022-03-04 10:05:00;0;;00:00:00;excluded;00:00:00;queue
 2;A-1;Анна;2022-03-04 10:00:00;Новая - В работе;2022-03-04 12:30:00;0;;02:30:00;counted;02:30:00;queue
@@ -52,7 +61,13 @@ EXPORTED = """\
 def helpdesk_with(folder: Path, history=HISTORY, creations=CREATIONS, classes=CLASSES) -> str:
     """Its folder has no calendar, so the built-in holidays apply."""
     log = [(seq, key, at(time), "u1", *rest) for seq, (key, time, *rest) in enumerate(history)]
-    return write_helpdesk(folder / "data", status_log=log[::-1], issue_creations=creations, status_classes=classes, calendar_overrides=None)
+    return write_helpdesk(
+        folder / "data",
+        status_log=log[::-1],
+        issue_creations=creations,
+        status_classes=classes,
+        calendar_overrides=None,
+    )
 
 
 def exported_lines(output_dir: Path, encoding: str = "cp1251") -> list[str]:
@@ -73,7 +88,9 @@ def test_the_export_has_these_bytes(spark, tmp_path):
 def test_the_legacy_report_differs_only_where_it_borrows_a_start(spark, tmp_path):
     folder = helpdesk_with(tmp_path)
     legacy = report_global_predecessor(spark, folder).orderBy("id")
-    assert tuples(legacy.where("NOT borrowed_start").drop("borrowed_start")) == tuples(time_in_status_report(spark, folder))[:-1]
+    assert tuples(legacy.where("NOT borrowed_start").drop("borrowed_start")) == tuples(
+        time_in_status_report(spark, folder)
+    )[:-1]
     borrowed = tuples(legacy.where("borrowed_start"), "id", "start_time", "work_seconds", "elapsed_seconds")
     assert borrowed == [(10, "2023-05-02 12:00:00", 7 * 3600, 22 * 3600)]
 
@@ -106,6 +123,16 @@ def test_a_saved_month_is_never_overwritten(spark, tmp_path):
     assert tuples(Workspace(spark, output).table("full_result_april_2023").orderBy("id")) == saved
 
 
+def test_a_month_is_resumed_only_by_the_job_and_selection_that_began_it(spark, tmp_path):
+    folder, first, second = helpdesk_with(tmp_path), str(tmp_path / "first"), str(tmp_path / "second")
+    time_in_status_report(spark, folder, output_dir=first)
+    with pytest.raises(TableExistsError):
+        monthly_report_job(spark, folder, output_dir=first)
+    monthly_report_job(spark, folder, output_dir=second)
+    with pytest.raises(TableExistsError):
+        monthly_report_job(spark, folder, output_dir=second, selection=Selection(projects=("LAB",)))
+
+
 def test_a_row_outside_the_code_page_is_set_aside_or_refused(spark, tmp_path):
     # Made-up names: one with a letter that the code page lacks, one with a decomposed letter that it has only whole.
     names = ["Zoë", "Андрей", "Андрей"]
@@ -131,7 +158,12 @@ def test_ids_rise_within_and_across_exported_files(splitting, tmp_path):
 
 def test_statuses_and_office_hours_come_from_the_session(spark, tmp_path):
     session = spark.newSession()
-    for name, value in {"workflow.new": "Open", "workflow.closed": "Shut", "schedule.opens": "08:00", "schedule.weekend": "5,6"}.items():
+    for name, value in {
+        "workflow.new": "Open",
+        "workflow.closed": "Shut",
+        "schedule.opens": "08:00",
+        "schedule.weekend": "5,6",
+    }.items():
         session.conf.set(f"spark.sojourn.{name}", value)
     folder = write_helpdesk(
         tmp_path,
@@ -139,7 +171,9 @@ def test_statuses_and_office_hours_come_from_the_session(spark, tmp_path):
         issue_creations=[("A-1", at("2023-04-07 10:00"))],
         status_classes=[("Open - Shut", "counted", "queue")],
     )
-    assert tuples(time_in_status_report(session, folder), "work_seconds", "close_date") == [(7200, at("2023-04-09").date())]
+    assert tuples(time_in_status_report(session, folder), "work_seconds", "close_date") == [
+        (7200, at("2023-04-09").date())
+    ]
 
 
 def test_an_unknown_scope_is_refused(spark, tmp_path):

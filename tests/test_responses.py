@@ -98,7 +98,9 @@ def test_the_fullest_snapshot_wins_and_then_the_latest(spark):
 
     bodies = [
         document(version("A-1", 2, "longest"), version("A-2", 1, "older response")),
-        document(version("A-1", 1, "shorter"), version("A-2", 1, "earlier")) + document(version("A-2", 1, "last"), version(None, 9, "")),
+        document(version("A-1", 1, "shorter"), version("A-2", 1, "earlier")) + document(
+            version("A-2", 1, "last"), version(None, 9, "")
+        ),
     ]
     kept = changelog.fullest_snapshots(downloaded_issues(parse_responses(responses(spark, bodies))))
     assert dict(tuples(kept, "issue_key", "fields.summary")) == {"A-1": "longest", "A-2": "last"}
@@ -108,5 +110,7 @@ def test_a_landing_keeps_every_value_and_earlier_landings(spark, tmp_path):
     issues = frame(spark, messy_tables(seed=2)["tracker_issues"], TRACKER_ISSUES)
     for _ in range(2):
         append_to_landing(issues, str(tmp_path))
-    assert read_landing(spark, str(tmp_path)).orderBy("issue_key").collect() == issues.union(issues).orderBy("issue_key").collect()
+    assert read_landing(
+        spark, str(tmp_path)
+    ).orderBy("issue_key").collect() == issues.union(issues).orderBy("issue_key").collect()
     assert any('"fromString"' in file.read_text(encoding="utf-8") for file in tmp_path.glob("part-*"))

@@ -19,7 +19,9 @@ def closed(key, time="2023-04-10T10:00:00", **fields):
 
 
 def selected(spark, issues, selection=Selection()):
-    return {row["issue_key"] for row in closed_last_month(frame(spark, issues, TRACKER_ISSUES), AS_OF, selection).collect()}
+    return {
+        row["issue_key"] for row in closed_last_month(frame(spark, issues, TRACKER_ISSUES), AS_OF, selection).collect()
+    }
 
 
 def test_each_rule_keeps_and_drops_what_it_should(spark):
@@ -47,7 +49,12 @@ def test_each_rule_keeps_and_drops_what_it_should(spark):
 
 
 def test_the_cap_keeps_the_oldest_and_breaks_ties_by_key(spark):
-    created = {"DESK-2": "2023-01-02T00:00:00", "DESK-10": "2023-01-02T00:00:00", "DESK-3": "2023-01-01T00:00:00", "DESK-1": None}
+    created = {
+        "DESK-2": "2023-01-02T00:00:00",
+        "DESK-10": "2023-01-02T00:00:00",
+        "DESK-3": "2023-01-01T00:00:00",
+        "DESK-1": None,
+    }
     issues = [closed(key, created=time) for key, time in created.items()]
     assert selected(spark, issues, Selection(limit=2)) == {"DESK-3", "DESK-10"}
 
@@ -55,7 +62,10 @@ def test_the_cap_keeps_the_oldest_and_breaks_ties_by_key(spark):
 @pytest.mark.parametrize("limit", [1, 700, 2990, 5000])
 def test_the_oldest_equal_a_full_sort(splitting, limit):
     dice = random.Random(limit)
-    ages = [(f"A-{number}", at("2023-01-01") + timedelta(hours=dice.randrange(40)) if number % 50 else None) for number in range(3000)]
+    ages = [
+        (f"A-{number}", at("2023-01-01") + timedelta(hours=dice.randrange(40)) if number % 50 else None)
+        for number in range(3000)
+    ]
     ranked = oldest(frame(splitting, ages, ISSUE_CREATIONS), limit).orderBy("age_rank")
     in_order = sorted(ages, key=lambda row: (row[1] or at("9999-01-01"), row[0]))
     assert tuples(ranked) == [(*row, rank) for rank, row in enumerate(in_order[:limit], 1)]
@@ -69,7 +79,10 @@ def test_saved_filters_are_chosen_by_name(spark):
 
 
 def test_only_requested_fields_are_landed_and_landings_add_up(spark, tmp_path):
-    issues = [closed("DESK-1", summary="wanted", description="unwanted"), closed("DESK-2", "2023-03-10T10:00:00", labels=["unwanted"])]
+    issues = [
+        closed("DESK-1", summary="wanted", description="unwanted"),
+        closed("DESK-2", "2023-03-10T10:00:00", labels=["unwanted"]),
+    ]
     folder, output = write_helpdesk(tmp_path / "data", tracker_issues=issues), tmp_path / "out"
     assert extract_closed_issues(spark, folder, date(2023, 4, 15), str(output)).count() == 1
     assert extract_closed_issues(spark, folder, AS_OF, str(output)).count() == 2

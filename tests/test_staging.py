@@ -9,7 +9,15 @@ import pytest
 
 from sojourn.plans.intake import load_creation_csv
 from sojourn.schemas import CHANGES, STAGING_LINES
-from sojourn.sources.staging import CREATIONS, TRANSITIONS, append_staging_csv, parse_records, read_delivery_files, read_staging_csv, reject_reason
+from sojourn.sources.staging import (
+    CREATIONS,
+    TRANSITIONS,
+    append_staging_csv,
+    parse_records,
+    read_delivery_files,
+    read_staging_csv,
+    reject_reason,
+)
 from sojourn.sources.workspace import Workspace
 from tests.builders import at, frame, tuples, write_helpdesk
 

@@ -16,7 +16,9 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     workspace.create_table("numbers", spark.range(3))
     with pytest.raises(StepFailedError, match="numbers"):
-        workspace.replace_table("numbers", spark.range(100).selectExpr("if(id < 99, id, raise_error('full disk')) AS id"))
+        workspace.replace_table(
+            "numbers", spark.range(100).selectExpr("if(id < 99, id, raise_error('full disk')) AS id")
+        )
     assert spark.table(f"{workspace.database}.numbers").count() == 3
 
     workspace.replace_table("numbers", workspace.table("numbers").where("id > 0"))
@@ -64,7 +66,9 @@ def test_a_backfill_keeps_finished_months_and_rebuilds_only_on_request(spark, tm
     def backfill(name, times, **options):
         log = [change(seq, f"A-{seq}", time, DONE, CLOSED) for seq, time in enumerate(times)]
         unclassified = change(99, "B-1", "2022-12-05", WORKING, CLOSED)
-        folder = write_helpdesk(tmp_path / name, status_log=[*log, unclassified], status_classes=[(f"{DONE} - {CLOSED}", None, None)])
+        folder = write_helpdesk(
+            tmp_path / name, status_log=[*log, unclassified], status_classes=[(f"{DONE} - {CLOSED}", None, None)]
+        )
         months = backfill_monthly_reports(spark, folder, str(tmp_path / "out"), **options)
         return {row[0].month: row[1] for row in months.groupBy("report_month").max("id").collect()}
 

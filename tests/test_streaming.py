@@ -8,7 +8,22 @@ from sojourn.sources.workspace import Workspace
 from sojourn.streaming.ingest import stream_dedup_transitions, stream_ingest_responses
 from sojourn.streaming.monitors import stream_current_status, stream_first_response, stream_rolling_return_rate
 from sojourn.streaming.restating import stream_person_sessions, stream_stale_issue_alerts, stream_time_in_status
-from tests.builders import CLOSED, DONE, NEW, RETURNED, WAITING, WORKING, add_file, at, change, document, edit, issue, tuples, write_helpdesk
+from tests.builders import (
+    CLOSED,
+    DONE,
+    NEW,
+    RETURNED,
+    WAITING,
+    WORKING,
+    add_file,
+    at,
+    change,
+    document,
+    edit,
+    issue,
+    tuples,
+    write_helpdesk,
+)
 from tests.compare import assert_matches_sql
 
 
@@ -27,7 +42,9 @@ def follow(spark, folder, job, *columns):
 
 def test_a_late_change_splits_a_stay_and_an_earlier_copy_renames_one(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_time_in_status, "seq", "work_seconds")
-    first, last = change(5, "A-1", "2023-04-03 10:00", NEW, WORKING), change(6, "A-1", "2023-04-03 16:00", WAITING, DONE)
+    first, last = change(5, "A-1", "2023-04-03 10:00", NEW, WORKING), change(
+        6, "A-1", "2023-04-03 16:00", WAITING, DONE
+    )
     assert arrive(first, last) == [(6, 6 * 3600)]
     assert arrive(change(7, "A-1", "2023-04-03 12:00", WORKING, WAITING)) == [(6, 4 * 3600), (7, 2 * 3600)]
     assert arrive((1, *last[1:]), (9, *last[1:])) == [(1, 4 * 3600), (7, 2 * 3600)]
@@ -35,7 +52,9 @@ def test_a_late_change_splits_a_stay_and_an_earlier_copy_renames_one(spark, tmp_
 
 def test_a_silent_issue_is_alerted_and_a_late_row_withdraws_the_alert(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_stale_issue_alerts, "seq", "cleared_at")
-    assert arrive(change(1, "A-1", "2023-04-03 10:00", NEW, WORKING), change(2, "B-1", "2023-04-10 10:00", NEW, CLOSED)) == []
+    assert arrive(
+        change(1, "A-1", "2023-04-03 10:00", NEW, WORKING), change(2, "B-1", "2023-04-10 10:00", NEW, CLOSED)
+    ) == []
     assert arrive(change(3, "B-2", "2023-04-10 10:00:00.001", NEW, CLOSED)) == [(1, None)]
     assert arrive(change(4, "A-1", "2023-04-12 10:00", DONE, CLOSED)) == [(1, at("2023-04-12 10:00"))]
     assert arrive(change(5, "A-1", "2023-04-07 10:00", WORKING, DONE)) == []
@@ -43,9 +62,13 @@ def test_a_silent_issue_is_alerted_and_a_late_row_withdraws_the_alert(spark, tmp
 
 def test_a_late_row_bridges_two_sessions(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_person_sessions, "n_changes", "n_issues")
-    assert arrive(change(1, "A-1", "2023-04-03 10:00", NEW, DONE), change(2, "A-2", "2023-04-03 11:00", NEW, DONE)) == [(1, 1), (1, 1)]
+    assert arrive(
+        change(1, "A-1", "2023-04-03 10:00", NEW, DONE), change(2, "A-2", "2023-04-03 11:00", NEW, DONE)
+    ) == [(1, 1), (1, 1)]
     assert arrive(change(3, "A-1", "2023-04-03 10:30", DONE, CLOSED)) == [(3, 2)]
-    assert arrive(change(4, "A-3", "2023-04-03 09:30", NEW, NEW), change(5, "A-3", "2023-04-03 11:30:00.001", NEW, NEW)) == [(1, 1), (4, 3)]
+    assert arrive(
+        change(4, "A-3", "2023-04-03 09:30", NEW, NEW), change(5, "A-3", "2023-04-03 11:30:00.001", NEW, NEW)
+    ) == [(1, 1), (4, 3)]
 
 
 def test_a_late_row_never_replaces_the_current_status(spark, tmp_path):
@@ -58,7 +81,11 @@ def test_copies_are_dropped_however_late_and_unplaced_rows_are_quarantined(spark
     arrive = follow(spark, tmp_path, stream_dedup_transitions, "issue_key")
     old = change(1, "A-1", "2020-01-01", None, DONE, login=None)
     assert arrive(old, (2, *old[1:]), change(3, "A-2", "2023-04-03", NEW, DONE)) == [("A-1",), ("A-2",)]
-    assert arrive((4, *old[1:]), change(5, "A-0", "2019-01-01", NEW, DONE), change(6, None, None, NEW, DONE)) == [("A-0",), ("A-1",), ("A-2",)]
+    assert arrive((4, *old[1:]), change(5, "A-0", "2019-01-01", NEW, DONE), change(6, None, None, NEW, DONE)) == [
+        ("A-0",),
+        ("A-1",),
+        ("A-2",),
+    ]
     quarantine = AppendTable(Workspace(spark, str(tmp_path / "out")), "clean_log_quarantine", STATUS_LOG)
     assert tuples(quarantine.read(), "seq") == [(6,)]
 
@@ -67,22 +94,35 @@ def test_a_late_return_revises_its_seven_windows(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_rolling_return_rate, "return_rate")
     done = change(1, "A-1", "2023-04-04 10:00", WORKING, DONE)
     assert arrive(done) == 7 * [(0.0,)]
-    assert arrive((2, *done[1:]), change(3, "A-2", "2023-04-03 10:00", DONE, RETURNED)) == [(None,), (0.0,)] + 6 * [(1.0,)]
+    assert arrive(
+        (2, *done[1:]), change(3, "A-2", "2023-04-03 10:00", DONE, RETURNED)
+    ) == [(None,), (0.0,)] + 6 * [(1.0,)]
 
 
 def test_a_response_may_arrive_before_its_creation(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_first_response, "response_seconds")
     assert arrive(change(1, "A-1", "2023-04-03 12:00", NEW, WORKING), issue_creations=[]) == []
     assert arrive(issue_creations=[("A-1", at("2023-04-03 11:00"))]) == [(3600,)]
-    assert arrive(change(2, "A-1", "2023-04-03 11:30", NEW, WAITING), issue_creations=[("A-1", at("2023-04-03 09:00"))]) == [(9000,)]
+    assert arrive(
+        change(2, "A-1", "2023-04-03 11:30", NEW, WAITING), issue_creations=[("A-1", at("2023-04-03 09:00"))]
+    ) == [(9000,)]
 
 
 def test_a_change_keeps_the_time_of_its_earliest_download(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_ingest_responses, "first_fetched_at")
-    body = document(issue("A-1", edit("2023-04-03T10:00:00", ("status", None, DONE), login=None), edit("n/a", ("status", NEW, NEW))))
+    body = document(
+        issue("A-1", edit("2023-04-03T10:00:00", ("status", None, DONE), login=None), edit("n/a", ("status", NEW, NEW)))
+    )
     assert arrive(search_responses=[(2, at("2023-05-02"), body)]) == [(at("2023-05-02"),)]
     assert arrive(search_responses=[(3, at("2023-05-03"), body)]) == [(at("2023-05-02"),)]
     # The second document of this body is cut off on purpose.
     assert arrive(search_responses=[(1, at("2023-05-01"), body + "{")]) == [(at("2023-05-01"),)]
-    quarantine = AppendTable(Workspace(spark, str(tmp_path / "out")), "downloads_quarantine", "response_id BIGINT, unread_text STRING")
-    assert tuples(quarantine.read().orderBy("response_id", "unread_text")) == [(1, None), (1, "{"), (2, None), (3, None)]
+    quarantine = AppendTable(
+        Workspace(spark, str(tmp_path / "out")), "downloads_quarantine", "response_id BIGINT, unread_text STRING"
+    )
+    assert tuples(quarantine.read().orderBy("response_id", "unread_text")) == [
+        (1, None),
+        (1, "{"),
+        (2, None),
+        (3, None),
+    ]

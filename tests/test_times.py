@@ -56,14 +56,22 @@ def test_a_time_in_a_daylight_saving_gap_is_written_as_it_is(spark):
 
 
 def test_a_reversed_or_open_period_has_no_dates(spark):
-    periods = [(at("2023-02-28 23:00"), at("2023-03-01 01:00")), (at("2023-03-02"), at("2023-03-01")), (None, at("2023-03-01"))]
+    periods = [
+        (at("2023-02-28 23:00"), at("2023-03-01 01:00")),
+        (at("2023-03-02"), at("2023-03-01")),
+        (None, at("2023-03-01")),
+    ]
     series = frame(spark, periods, "start TIMESTAMP_NTZ, stop TIMESTAMP_NTZ").select(times.day_series("start", "stop"))
     assert [row[0] for row in series.collect()] == [[date(2023, 2, 28), date(2023, 3, 1)], [], []]
 
 
 @pytest.mark.parametrize(
     ("as_of", "name"),
-    [(date(2023, 5, 15), "full_result_april_2023"), (date(2023, 1, 1), "full_result_december_2022"), (date(2024, 3, 31), "full_result_february_2024")],
+    [
+        (date(2023, 5, 15), "full_result_april_2023"),
+        (date(2023, 1, 1), "full_result_december_2022"),
+        (date(2024, 3, 31), "full_result_february_2024"),
+    ],
 )
 def test_a_table_is_named_for_the_month_before(spark, as_of, name):
     assert table_name(previous_month(as_of)[0]) == name

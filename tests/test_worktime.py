@@ -100,11 +100,16 @@ def test_any_calendar_agrees_with_a_walk_over_the_days(spark, calendar, seed):
     def moment():
         return at("2022-12-15") + timedelta(minutes=30 * dice.randrange(48 * 80), seconds=dice.choice([0, 0, -1, 1]))
 
-    cases = [(*sorted([moment(), moment()]), dice.choice([1, 1800, 3 * calendar.schedule.day_seconds])) for _ in range(300)]
+    cases = [
+        (*sorted([moment(), moment()]), dice.choice([1, 1800, 3 * calendar.schedule.day_seconds])) for _ in range(300)
+    ]
     rows = frame(spark, cases, "start TIMESTAMP_NTZ, stop TIMESTAMP_NTZ, allowance BIGINT")
     measured = tuples(rows.select(calendar.between("start", "stop"), calendar.add("start", F.col("allowance"))))
     assert measured == [
-        (walked_seconds(start, stop, calendar), walked_deadline(start, allowance, calendar)) for start, stop, allowance in cases
+        (
+            walked_seconds(start, stop, calendar),
+            walked_deadline(start, allowance, calendar),
+        ) for start, stop, allowance in cases
     ]
 
 
@@ -120,7 +125,10 @@ def test_a_date_that_is_named_twice_is_refused(spark):
         read_overrides(twice)
 
 
-@pytest.mark.parametrize("arguments", [("18:00", "09:00"), ("09:00", "25:00"), ("09:00", "18:00", (0,)), ("09:00", "18:00", tuple(range(1, 8)))])
+@pytest.mark.parametrize(
+    "arguments",
+    [("18:00", "09:00"), ("09:00", "25:00"), ("09:00", "18:00", (0,)), ("09:00", "18:00", tuple(range(1, 8)))],
+)
 def test_an_impossible_schedule_is_refused(arguments):
     with pytest.raises(ValueError):
         Schedule(*arguments)
