@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 # Russian public holidays and transferred days off: the last day of each New Year break, then the
 # other days off as MM-DD. 2020-10-04 is a Sunday and changes nothing; earlier reports were measured with it.
 _NEW_YEAR_BREAK_ENDS = {2020: 8, 2021: 8, 2022: 9, 2023: 8}
@@ -21,3 +23,9 @@ def builtin_overrides() -> dict[date, bool]:
     new_year = [date(year, 1, day) for year, last in _NEW_YEAR_BREAK_ENDS.items() for day in range(1, last + 1)]
     others = [date.fromisoformat(f"{year}-{day}") for year, days in _DAYS_OFF.items() for day in days.split()]
     return dict.fromkeys(new_year + others, False) | dict.fromkeys(_WORKING_SATURDAYS, True)
+
+
+def builtin_overrides_table(spark: SparkSession) -> DataFrame:
+    """The list as an inline table of ``cal_date`` and ``is_working``."""
+    rows = ", ".join(f"(DATE '{day}', {is_working})" for day, is_working in builtin_overrides().items())
+    return spark.sql(f"VALUES {rows} AS overrides(cal_date, is_working)")

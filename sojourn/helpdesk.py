@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn import schemas
 from sojourn.config import Schedule, Workflow
-from sojourn.functions.holidays import builtin_overrides
+from sojourn.functions.holidays import builtin_overrides_table
 from sojourn.functions.worktime import WorkCalendar, read_overrides
 from sojourn.operators import periods
 from sojourn.operators.groups import Groups
@@ -38,6 +38,9 @@ class Helpdesk:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return SharedPath(self.spark, self.path(table)).exists()
+
     @cached_property
     def log(self) -> DataFrame:
         """The status changes loaded so far. ``seq`` is their order of arrival."""
@@ -61,7 +64,7 @@ class Helpdesk:
     @cached_property
     def responses(self) -> DataFrame:
         """The saved search responses, one row per file."""
-        if not self._has("search_responses"):
+        if not self.has("search_responses"):
             return read_response_files(self.spark, f"{self.data_dir}/search_responses")
         bodies = self._read("search_responses", schemas.SEARCH_RESPONSES)
         cores = self.spark.sparkContext.defaultParallelism
@@ -81,9 +84,9 @@ class Helpdesk:
     @cached_property
     def overrides_table(self) -> DataFrame:
         """The exceptions to the working week, one row per date."""
-        if self._has("calendar_overrides"):
+        if self.has("calendar_overrides"):
             return self._read("calendar_overrides", schemas.CALENDAR_OVERRIDES)
-        return self.spark.createDataFrame(list(builtin_overrides().items()), schemas.CALENDAR_OVERRIDES)
+        return builtin_overrides_table(self.spark)
 
     @cached_property
     def overrides(self) -> dict[date, bool]:
@@ -105,13 +108,10 @@ class Helpdesk:
         """Each issue's measured stays in a status."""
         return periods.stays(self.log, self.creations, self.calendar, self.workflow)
 
-    def _has(self, table: str) -> bool:
-        return SharedPath(self.spark, self.path(table)).exists()
-
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _delivery(self, table: str) -> DataFrame:
-        if self._has(table):
+        if self.has(table):
             return self._read(table, schemas.STAGING_LINES)
         return read_delivery_files(self.spark, f"{self.data_dir}/{table}")

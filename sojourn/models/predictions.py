@@ -27,7 +27,7 @@ from sojourn.runtime import materialize_observing, scratch_path
 
 DEFAULT_CUTOFF = date(2023, 4, 1)
 HASHED_FEATURES = 2**15
-TRAINING_ROWS_PER_TASK = 250_000
+MIN_TRAINING_ROWS_PER_TASK = 10_000
 
 # The ridge penalty, in the weight of this many training rows.
 RISK_PRIOR_ROWS = 5
@@ -49,7 +49,9 @@ def _opening_traits() -> dict[str, Column]:
 
 def repeatable_layout(rows: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
     """Arrange training rows by content alone, so that a fit does not depend on how the input was stored."""
-    return rows.repartition(math.ceil(n_rows / TRAINING_ROWS_PER_TASK), *key).sortWithinPartitions(*key)
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(n_rows / MIN_TRAINING_ROWS_PER_TASK), most_tasks)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
 def _hashed(examples: DataFrame, traits: Sequence[str]) -> DataFrame:

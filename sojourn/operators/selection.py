@@ -48,10 +48,15 @@ def changed_to_during(issues: DataFrame, status: str, start: date, end: date) ->
     )
 
 
+def of_issues_in(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the rows whose issue occurs in ``chosen``. An issue may have any number of rows on either side."""
+    keys = chosen.select("issue_key").distinct()
+    return split(rows, ["issue_key"]).lookup(keys, "left_semi").rows().select(*rows.columns)
+
+
 def histories_changed_to_during(log: DataFrame, status: str, start: date, end: date) -> DataFrame:
     """Keep all log rows of the issues that moved to ``status`` in ``[start, end)``."""
-    chosen = log.where(enters(status) & _during(F.col("stop_time"), start, end)).select("issue_key").distinct()
-    return split(log, ["issue_key"]).lookup(chosen, "left_semi").rows().select(*log.columns)
+    return of_issues_in(log, log.where(enters(status) & _during(F.col("stop_time"), start, end)))
 
 
 def with_fields(issues: DataFrame, fields: Sequence[str] = REQUESTED_FIELDS, with_changelog: bool = True) -> DataFrame:

@@ -11,9 +11,8 @@ from sojourn.helpdesk import Helpdesk
 from sojourn.operators import changelog
 from sojourn.operators.groups import after, running_min, split
 from sojourn.operators.periods import drop_copies, earliest_creations
-from sojourn.plans.merges import CHANGE_IDENTITY
 from sojourn.runtime import materialize
-from sojourn.schemas import CHANGE_COLUMNS
+from sojourn.schemas import CHANGE_COLUMNS, CHANGE_IDENTITY
 from sojourn.sources.responses import parse_responses, sent_issues
 from sojourn.sources.staging import CREATIONS, TRANSITIONS, bad_records
 from sojourn.sources.workspace import Workspace

@@ -1,8 +1,10 @@
 """Keeping stored tables current as deliveries and downloads come in.
 
 Each job starts its table from the helpdesk's data the first time that it sees an ``output_dir``. Deliveries
-are numbered from 1, and delivery *n* makes version *n* of the table, which replaces the one before in a
-single step. Running a number again returns the stored table as it is.
+are numbered from 1, and each takes effect in a single step. Running a number again changes nothing.
+
+The log and the nested issues are large, so a merge compares only the issues that it touches and writes only
+the rows that it changes. The creation times are two narrow columns and are simply written anew.
 """
 
 from __future__ import annotations
@@ -16,53 +18,72 @@ from sojourn.functions.changes import is_placed
 from sojourn.functions.times import round_to_second
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.changelog import fullest_snapshots, list_length
-from sojourn.schemas import CHANGE_COLUMNS, UNREQUESTED_FIELDS
+from sojourn.operators.selection import of_issues_in
+from sojourn.schemas import CHANGE_COLUMNS, CHANGE_IDENTITY, STATUS_LOG, TRACKER_ISSUES, UNREQUESTED_FIELDS
+from sojourn.sources.journal import KeyedTable
 from sojourn.sources.responses import take_in_responses
 from sojourn.sources.staging import CREATIONS, TRANSITIONS, load_delivery
 from sojourn.sources.workspace import Workspace
 
-# A change keeps its identity when its author is corrected or renamed.
-CHANGE_IDENTITY = ("issue_key", "stop_time", "from_status", "to_status")
+# The delivery that last changed a row, and what it did.
+_PROVENANCE = "delivery INT, merge_action STRING"
+
+
+def merged_log(workspace: Workspace) -> KeyedTable:
+    """The table that :func:`merge_transition_delivery` maintains. Its rows serve as a log for any operator."""
+    return KeyedTable(workspace, "status_log", f"{STATUS_LOG}, {_PROVENANCE}", CHANGE_IDENTITY)
+
+
+def merged_issues(workspace: Workspace) -> KeyedTable:
+    """The table that :func:`upsert_issue_snapshots` maintains."""
+    schema = f"{TRACKER_ISSUES}, response_id BIGINT, {_PROVENANCE}"
+    return KeyedTable(workspace, "tracker_issues", schema, ["issue_key"])
 
 
 def _action(inserted: Column, updated: Column) -> Column:
     return F.when(inserted, "inserted").when(updated, "updated").otherwise("kept").alias("merge_action")
 
 
-def _advance(
-    workspace: Workspace, name: str, version: int, initial: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Bring a table to ``version`` by merging into the version before it."""
-    target = workspace.ensure_table(name, lambda: initial.withColumn("merge_action", F.lit("kept")))
-    current = workspace.version(name)
-    if version > current + 1:
-        raise ValueError(f"The table {name} has seen {current} deliveries, so the next one is not number {version}")
-    return target if version <= current else workspace.replace_table(name, merge(target))
+def _is_due(delivery: int, expected: int) -> bool:
+    if delivery > expected:
+        raise ValueError(f"The next delivery is number {expected}, not number {delivery}")
+    return delivery == expected
+
+
+def _apply(table: KeyedTable, delivery: int, initial: DataFrame, merge: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``merge`` changes, and return the whole table with what this delivery did to each row."""
+    if table.next_number() == 0:
+        table.write(0, initial)
+    if _is_due(delivery, table.next_number()):
+        table.write(delivery, merge().where("merge_action <> 'kept'").withColumn("delivery", F.lit(delivery)))
+    return table.read().withColumn("merge_action", F.expr(f"if(delivery = {delivery}, merge_action, 'kept')"))
+
 
+def _last_rows(changes: DataFrame, arrival: str) -> DataFrame:
+    """One row per change, with the ``last`` of its rows. Copies are combined before they are shuffled."""
+    last = F.max(F.struct(arrival, "author_login", "person_name")).alias("last")
+    return changes.where(is_placed()).groupBy(F.struct(*CHANGE_IDENTITY).alias("change")).agg(last)
 
-def merge_transitions(log: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per change on either side; the result is again a log. Delivered authors win where they are known.
 
-    Both sides go through one aggregation and not a join, so copies are combined before they are shuffled.
-    New changes get a ``seq`` after all stored ones, in the order of the delivery.
+def merge_transitions(stored: DataFrame, delivered: DataFrame, last_seq: Column) -> DataFrame:
+    """Each delivered change, merged with its one stored row if it has one. Delivered authors win where known.
+
+    New changes are numbered after ``last_seq``, in the order of the delivery.
     """
-    stored_row = F.struct("seq", "author_login", "person_name").alias("old")
-    delivered_row = F.struct("line_id", "author_login", "person_name").alias("new")
-    both = log.select(*CHANGE_IDENTITY, stored_row).unionByName(
-        delivered.select(*CHANGE_IDENTITY, delivered_row), allowMissingColumns=True
+    old = F.struct("seq", "author_login", "person_name").alias("old")
+    pairs = _last_rows(delivered, "line_id").join(
+        stored.select(F.struct(*CHANGE_IDENTITY).alias("change"), old), "change", "left"
     )
-    changes = (
-        both.where(is_placed()).groupBy(*CHANGE_IDENTITY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    place_in_delivery = F.col("last.line_id") - delivered.agg(F.min("line_id")).scalar() + 1
+    merged = pairs.select(
+        "change.*",
+        "old",
+        F.coalesce("old.seq", last_seq + place_in_delivery).alias("seq"),
+        F.coalesce("last.author_login", "old.author_login").alias("author_login"),
+        F.coalesce("last.person_name", "old.person_name").alias("person_name"),
     )
-
-    offset = F.zeroifnull(log.agg(F.max("seq")).scalar()) + 1 - delivered.agg(F.min("line_id")).scalar()
-    merged = {
-        "seq": F.coalesce("old.seq", F.col("new.line_id") + offset),
-        "author_login": F.coalesce("new.author_login", "old.author_login"),
-        "person_name": F.coalesce("new.person_name", "old.person_name"),
-    }
     differs = F.expr("NOT (author_login <=> old.author_login AND person_name <=> old.person_name)")
-    return changes.withColumns(merged).select("seq", *CHANGE_COLUMNS, _action(F.isnull("old"), differs))
+    return merged.select("seq", *CHANGE_COLUMNS, _action(F.isnull("old"), differs))
 
 
 def merge_transition_delivery(
@@ -70,17 +91,22 @@ def merge_transition_delivery(
 ) -> DataFrame:
     """Merge delivered status changes into the stored log, so that re-exported histories count once.
 
-    Rows of either side that lack an issue or a time go to the table ``unplaced_changes_<delivery>``.
+    Rows that lack an issue or a time go to the table ``unplaced_changes_<delivery>``; the first of these tables
+    also takes those of the original log.
     """
     desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
+    table = merged_log(workspace)
 
-    def merge(log: DataFrame) -> DataFrame:
+    def merge() -> DataFrame:
         delivered = load_delivery(workspace, desk.transition_lines, TRANSITIONS, f"transitions_{delivery}")
-        both = log.drop("merge_action").unionByName(delivered, allowMissingColumns=True)
-        workspace.ensure_table(f"unplaced_changes_{delivery}", lambda: both.where(~is_placed()))
-        return merge_transitions(log, delivered)
+        taken_in = desk.log.unionByName(delivered, allowMissingColumns=True) if delivery == 1 else delivered
+        workspace.ensure_table(f"unplaced_changes_{delivery}", lambda: taken_in.where(~is_placed()))
+        touched = table.read(lambda versions: of_issues_in(versions, delivered))
+        last_seq = table.versions().select("seq").union(desk.log.select("seq")).agg(F.max("seq")).scalar()
+        return merge_transitions(touched, delivered, F.zeroifnull(last_seq))
 
-    return _advance(workspace, "status_log", delivery, desk.log, merge).drop("seq")
+    initial = _last_rows(desk.log, "seq").select("change.*", "last.*")
+    return _apply(table, delivery, initial, merge).select(*CHANGE_COLUMNS, "merge_action")
 
 
 def merge_creations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -94,46 +120,35 @@ def merge_creations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         F.min(F.when(F.col("was_stored"), F.col("create_date"))).alias("old_create_date"),
         F.count_distinct("create_date").alias("n_versions"),
     )
-    return issues.select("*", _action(F.isnull("old_create_date"), F.expr("create_date < old_create_date")))
+    action = _action(F.isnull("old_create_date"), F.expr("create_date < old_create_date"))
+    return issues.select("issue_key", "create_date", "old_create_date", action, "n_versions")
 
 
 def merge_creation_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int = 1
 ) -> DataFrame:
     """Upsert delivered creation times into a table with one row per issue, keeping the earliest."""
-    desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
-    initial = desk.creations.withColumns({"old_create_date": F.col("create_date"), "n_versions": F.expr("1L")})
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return merge_creations(
-            stored, load_delivery(workspace, desk.creation_lines, CREATIONS, f"creations_{delivery}")
-        )
-
-    merged = _advance(workspace, "issue_creations", delivery, initial, merge)
-    return merged.select("issue_key", "create_date", "old_create_date", "merge_action", "n_versions")
+    desk, workspace, name = Helpdesk(spark, data_dir), Workspace(spark, output_dir), "issue_creations"
+    untouched = ["create_date AS old_create_date", "'kept' AS merge_action", "1L AS n_versions"]
+    stored = workspace.ensure_table(name, lambda: desk.creations.selectExpr("*", *untouched))
+    if not _is_due(delivery, workspace.version(name) + 1):
+        return stored
+    delivered = load_delivery(workspace, desk.creation_lines, CREATIONS, f"creations_{delivery}")
+    return workspace.replace_table(name, merge_creations(stored, delivered))
 
 
 def merge_issues(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """Take an issue's fullest download if it is new or has more edits than the stored version.
+    """Each issue's fullest download. It counts as an update only if it has more edits than the stored version.
 
-    An update keeps the stored values of the fields that downloads do not carry.
+    The fields that downloads do not carry keep their stored values.
     """
-    version = F.struct("fields", "changelog", "response_id")
-    pairs = stored.select("issue_key", version.alias("old")).join(
-        fullest_snapshots(downloaded).select("issue_key", version.alias("new")), "issue_key", "full"
-    )
-    inserted = F.isnull("old")
-    updated = list_length("new.changelog.histories") > list_length("old.changelog.histories")
-    field_names = stored.schema["fields"].dataType.names
-    completed = F.struct(
-        *(F.col(f"{'old' if name in UNREQUESTED_FIELDS else 'new'}.fields.{name}") for name in field_names)
-    )
-    winner = (
-        F.when(inserted, F.col("new"))
-        .when(updated, F.col("new").withField("fields", completed))
-        .otherwise(F.col("old"))
-    )
-    return pairs.withColumn("winner", winner).select("issue_key", "winner.*", _action(inserted, updated))
+    n_histories = list_length("changelog.histories")
+    known = stored.select("issue_key", F.col("fields").alias("stored"), n_histories.alias("n_stored"))
+    names = stored.schema["fields"].dataType.names
+    completed = F.struct(*(f"stored.{name}" if name in UNREQUESTED_FIELDS else f"fields.{name}" for name in names))
+    action = _action(F.isnull("n_stored"), n_histories > F.col("n_stored"))
+    pairs = fullest_snapshots(downloaded).join(known, "issue_key", "left")
+    return pairs.select("issue_key", completed.alias("fields"), "changelog", "response_id", action)
 
 
 def upsert_issue_snapshots(
@@ -141,18 +156,19 @@ def upsert_issue_snapshots(
 ) -> DataFrame:
     """Keep the stored nested issues current from later downloads, never trading a longer history for a shorter."""
     desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
-    initial = desk.issues.withColumn("response_id", F.lit(None).cast("long"))
+    table = merged_issues(workspace)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return merge_issues(stored, take_in_responses(workspace, desk.responses, f"responses_{delivery}"))
+    def merge() -> DataFrame:
+        downloaded = take_in_responses(workspace, desk.responses, f"responses_{delivery}")
+        return merge_issues(table.read(lambda versions: of_issues_in(versions, downloaded)), downloaded)
 
     action = F.col("merge_action")
-    return _advance(workspace, "tracker_issues", delivery, initial, merge).select(
+    return _apply(table, delivery, desk.issues, merge).select(
         "issue_key",
         action,
         F.when(action != "kept", F.col("response_id")).alias("response_id"),
         list_length("changelog.histories").alias("n_histories"),
         F.col("fields.status.name").alias("status_name"),
         "fields.summary",
-        F.when(action != "inserted", F.col("fields.issuetype.name")).alias("issue_type"),
+        F.col("fields.issuetype.name").alias("issue_type"),
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.changes import is_placed
 from sojourn.helpdesk import Helpdesk
-from sojourn.operators.groups import split
 from sojourn.operators.periods import log_periods
-from sojourn.plans.merges import CHANGE_IDENTITY
+from sojourn.operators.selection import of_issues_in
 from sojourn.runtime import materialize
+from sojourn.schemas import CHANGE_IDENTITY
 from sojourn.sources.journal import KeyedTable
 from sojourn.sources.staging import TRANSITIONS, load_delivery
 from sojourn.sources.workspace import Workspace
@@ -35,13 +35,7 @@ def stored_periods(workspace: Workspace) -> KeyedTable:
 
 
 def _arrivals(changes: DataFrame, delivery: int, number: str) -> DataFrame:
-    return changes.select(
-        F.lit(delivery).alias("delivery"),
-        F.col(number).alias("source_id"),
-        *CHANGE_IDENTITY,
-        F.lit(None).cast("timestamp_ntz").alias("old_start"),
-        F.lit(None).cast("long").alias("old_work_seconds"),
-    )
+    return changes.select(F.lit(delivery).alias("delivery"), F.col(number).alias("source_id"), *CHANGE_IDENTITY)
 
 
 def _measure(desk: Helpdesk, changes: DataFrame, creations: DataFrame) -> DataFrame:
@@ -51,18 +45,16 @@ def _measure(desk: Helpdesk, changes: DataFrame, creations: DataFrame) -> DataFr
 
 def _added_or_restated(desk: Helpdesk, table: KeyedTable, delivered: DataFrame, delivery: int) -> DataFrame:
     """Measure the issues that a delivery touches again, and keep the rows that are new or start elsewhere."""
-    offered = delivered.where(is_placed()).groupBy(*CHANGE_IDENTITY).agg(F.min("line_id").alias("line_id"))
-    touched = delivered.where(is_placed()).select("issue_key").distinct()
-    current = table.read(lambda versions: split(versions, ["issue_key"]).lookup(touched, "left_semi").rows())
-    known = materialize(
-        current.select(*_ARRIVAL, "issue_key", "changed_at", "from_status", "to_status", "start_time", "work_seconds")
-        .withColumnsRenamed({"changed_at": "stop_time", "start_time": "old_start", "work_seconds": "old_work_seconds"})
-    )
-
-    identity = F.struct(*CHANGE_IDENTITY).alias("identity")
-    new = offered.select("*", identity).join(known.select(identity).distinct(), "identity", "left_anti")
-    histories = known.unionByName(materialize(_arrivals(new, delivery, "line_id")))
-    measured = _measure(desk, histories, split(desk.creations, ["issue_key"]).lookup(touched, "left_semi").rows())
+    placed = delivered.where(is_placed())
+    current = table.read(lambda versions: of_issues_in(versions, placed))
+    as_changes = {"changed_at": "stop_time", "start_time": "old_start", "work_seconds": "old_work_seconds"}
+    known = materialize(current.drop(*as_changes.values()).withColumnsRenamed(as_changes))
+
+    identity = F.struct(*CHANGE_IDENTITY).alias("change")
+    offered = placed.groupBy(identity).agg(F.min("line_id").alias("line_id"))
+    new = offered.join(known.select(identity).distinct(), "change", "left_anti").select("line_id", "change.*")
+    histories = known.unionByName(materialize(_arrivals(new, delivery, "line_id")), allowMissingColumns=True)
+    measured = _measure(desk, histories, of_issues_in(desk.creations, placed))
     return measured.where(f"delivery = {delivery} OR NOT start_time <=> old_start")
 
 

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators.groups import in_order, running_sum
 from sojourn.runtime import materialize
 
 
+def file_time_and_text() -> tuple[Column, Column]:
+    """A binary file's ``saved_at``, on the session's wall clock, and its content as UTF-8 ``text``."""
+    return F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS saved_at"), F.expr("CAST(content AS STRING) AS text")
+
+
 def numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty UTF-8 file below ``path``: ``file_id`` (from 1, by name), ``saved_at`` and ``text``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    """One row per non-empty file in ``path``: ``file_id`` (from 1, by name), ``saved_at`` and ``text``."""
+    files = spark.read.format("binaryFile").load(path)
     numbers = in_order(materialize(files.select("path")), ["path"]).scan(file_id=running_sum(F.lit(1))).rows()
-    return files.join(materialize(numbers), "path").select(
-        "file_id",
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        F.col("content").cast("string").alias("text"),
-    )
+    return files.join(materialize(numbers), "path").select("file_id", *file_time_and_text())

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sojourn.sources.workspace import Commits, Workspace
 
@@ -53,6 +54,7 @@ class KeyedTable:
     ) -> None:
         stored = f"{schema}, _batch BIGINT, _present BOOLEAN"
         self.name = name
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self._upserts = AppendTable(workspace, f"{name}/upserts", stored)
         self._snapshots = AppendTable(workspace, f"{name}/snapshots", stored)
@@ -76,20 +78,28 @@ class KeyedTable:
         """The rows that one batch put in place."""
         return self._upserts.batch(number).where("_present").drop("_batch", "_present")
 
+    def versions(self) -> DataFrame:
+        """All rows since the last snapshot, also replaced ones, with their ``_batch`` and whether ``_present``."""
+        snapshot = self._snapshots.next_number() - 1
+        upserts = self._upserts.read(first=snapshot + 1)
+        return upserts if snapshot < 0 else upserts.unionByName(self._snapshots.batch(snapshot))
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+        """The current rows, or those that ``narrow`` keeps of :meth:`versions` ahead of the shuffle.
 
-        ``narrow`` discards unwanted keys ahead of the shuffle that picks each key's latest version. If it keeps
-        any version of a key, it has to keep the latest.
+        If ``narrow`` keeps any version of a key, it has to keep the latest. Without it, the bulk of the table is
+        only checked against the keys that changed since, which needs no shuffle while those are few.
         """
-        stored = self._since_snapshot()
-        columns = stored.columns[:-2]
-        values = [name for name in columns if name not in self.key]
+        versions = self.versions()
+        if narrow:
+            return self._latest(narrow(versions))
+        in_bulk = F.col("_batch") == max(self._snapshots.next_number() - 1, 0)
+        key, later = F.struct(*self.key).alias("_key"), versions.where(~in_bulk)
+        bulk = versions.where(in_bulk & F.col("_present")).select("*", key)
+        return bulk.join(later.select(key), "_key", "left_anti").select(self.columns).union(self._latest(later))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.key]
         newest = F.max_by(F.struct("_present", *values), F.struct("_batch", "_present")).alias("row")
-        current = (narrow(stored) if narrow else stored).groupBy(*self.key).agg(newest).where("row._present")
-        return current.select(*self.key, "row.*").select(*columns)
-
-    def _since_snapshot(self) -> DataFrame:
-        snapshot = self._snapshots.next_number() - 1
-        upserts = self._upserts.read(first=snapshot + 1)
-        return upserts if snapshot < 0 else upserts.unionByName(self._snapshots.read(first=snapshot))
+        current = versions.groupBy(*self.key).agg(newest).where("row._present")
+        return current.select(*self.key, "row.*").select(self.columns)

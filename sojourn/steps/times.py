@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions import times
-from sojourn.functions.holidays import builtin_overrides
+from sojourn.functions.holidays import builtin_overrides_table
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.report import table_name_of
 from sojourn.operators.workdays import explain_working_time, spread_over_working_days
 from sojourn.runtime import broadcast_if_small
-from sojourn.schemas import CALENDAR_OVERRIDES
 
 
 def parsed_edit_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +60,10 @@ def reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def builtin_overrides_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the built-in holidays and working Saturdays, with the number of changes logged on each."""
-    listed = spark.createDataFrame(list(builtin_overrides().items()), CALENDAR_OVERRIDES)
-    logged = _change_dates(Helpdesk(spark, data_dir)).groupBy("cal_date").agg(F.count("*").alias("n_changes"))
-    return listed.join(logged, "cal_date", "left").fillna(0)
+def changes_on_builtin_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that were made on a date of the built-in holiday list, with what the list says of it."""
+    listed = F.broadcast(builtin_overrides_table(spark))
+    return _change_dates(Helpdesk(spark, data_dir)).join(listed, "cal_date").select("seq", "cal_date", "is_working")
 
 
 def period_dates(spark: SparkSession, data_dir: str) -> DataFrame:

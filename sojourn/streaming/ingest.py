@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.changes import is_placed
 from sojourn.operators import changelog
-from sojourn.operators.groups import split
+from sojourn.operators.selection import of_issues_in
 from sojourn.schemas import CHANGE_COLUMNS, CHANGES
 from sojourn.sources.journal import KeyedTable
 from sojourn.sources.responses import broken_documents, downloaded_issues, parse_responses
@@ -44,8 +44,7 @@ def _new_or_earlier(parsed: DataFrame, table: KeyedTable) -> DataFrame:
     changes = changelog.transitions(issues).where(is_placed())
     offered = changes.groupBy(*CHANGE_COLUMNS).agg(F.min("fetched_at").alias("first_fetched_at"))
 
-    touched = issues.select("issue_key").distinct()
-    stored = table.read(lambda versions: split(versions, ["issue_key"]).lookup(touched, "left_semi").rows())
+    stored = table.read(lambda versions: of_issues_in(versions, issues))
     known = stored.select(F.struct(*CHANGE_COLUMNS).alias("change"), F.col("first_fetched_at").alias("known_since"))
     is_known = (F.struct(*CHANGE_COLUMNS) == F.col("change")) & F.expr("known_since <= first_fetched_at")
     return offered.join(known, is_known, "left_anti")

@@ -22,6 +22,7 @@ from sojourn.functions.times import interval
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups, after, before, split
 from sojourn.operators.periods import drop_copies, histories, measure_stays
+from sojourn.operators.selection import of_issues_in
 from sojourn.operators.sessions import sessions
 from sojourn.runtime import materialize
 from sojourn.schemas import CHANGE_COLUMNS
@@ -75,7 +76,7 @@ def restated_stays(earlier: DataFrame, batch: DataFrame, desk: Helpdesk) -> Rest
     affected = _resumed(history, reach)
 
     moves = affected.collapse([*CHANGE_COLUMNS, "since"], F.min("seq").alias("seq"))
-    creations = desk.creations.join(reach, "issue_key", "left_semi")
+    creations = of_issues_in(desk.creations, reach)
     stays = measure_stays(moves.scan(previous_stop=before("stop_time")), creations, desk.calendar, desk.workflow)
     restated = stays.rows().where("stop_time >= since")
     published = restated.withColumns({"start_time": F.col("started"), "stop_time": F.col("ended")})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sojourn.helpdesk import Helpdesk
 from sojourn.runtime import SharedPath, session_settings
+from sojourn.sources.files import file_time_and_text
 from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.sources.workspace import Workspace
 
@@ -23,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears.
@@ -51,7 +54,11 @@ class StreamRun:
         return self._stream("issue_creations", self.desk.creations, "create_date")
 
     def responses(self) -> DataFrame:
-        return self._stream("search_responses", self.desk.responses, "response_id")
+        """The responses in the helpdesk's table, or else its raw files, each known by the hash of its path."""
+        if self.desk.has("search_responses"):
+            return self._stream("search_responses", self.desk.responses, "response_id")
+        files = self._follow(f"{self.desk.data_dir}/search_responses", "binaryFile", _WHOLE_FILES)
+        return files.select(F.xxhash64("path"), *file_time_and_text()).toDF("response_id", "fetched_at", "body")
 
     def append_table(self, name: str, like: DataFrame) -> AppendTable:
         return AppendTable(self.workspace, name, like.schema.toDDL())
@@ -91,6 +98,9 @@ class StreamRun:
         if not SharedPath(self.spark, folder).is_folder():
             n_files = self.batches * self.spark.sparkContext.defaultParallelism
             folder = self.workspace.step(f"_arrivals/{name}", table.repartitionByRange(n_files, arrival).write.parquet)
-        n_files = len(self.spark.read.schema(table.schema).parquet(folder).inputFiles())
+        return self._follow(folder, "parquet", table.schema.toDDL())
+
+    def _follow(self, folder: str, file_format: str, schema: str) -> DataFrame:
+        n_files = len(self.spark.read.load(folder, file_format, schema).inputFiles())
         files_per_batch = max(1, math.ceil(n_files / self.batches))
-        return self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return self.spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)

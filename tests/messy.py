@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
-from tests.builders import CLOSED, DONE, NEW, RETURNED, WAITING, WORKING, at, document, record
+from tests.builders import CLOSED, DONE, NEW, RETURNED, WAITING, WORKING, at, document, edit, record
 
 KEYS = [f"{project}-{number}" for project in ("DESK", "CARE", "LAB") for number in range(1, 16)]
 ODD_KEYS = [None, "", "-7", "NOHYPHEN", "desk-1", "DESK-1 ", "DESK-\uff01", "DESK-\U0001f600"]
@@ -98,6 +98,8 @@ def messy_tables(seed: int) -> dict[str, list]:
             "customfield_1": sometimes_none(pick([*KEYS, "GONE-1"]), 0.2),
         }
         histories = [history() for _ in range(120 if issue_key == "DESK-1" else dice.randrange(12))]
+        if dice.random() < 0.6:
+            histories.append(edit(time_text(), ("status", DONE, CLOSED)))
         return issue_key, sometimes_none(fields), sometimes_none({"histories": sometimes_none(histories)})
 
     def body() -> str | None:
@@ -126,6 +128,8 @@ def messy_tables(seed: int) -> dict[str, list]:
         step = (WORKING, WAITING) if turn % 2 else (WAITING, WORKING)
         changes.append(("DESK-1", loop_start + timedelta(seconds=turn), "robot.mail", None, *step))
         changes.append((pick(KEYS), loop_start + timedelta(seconds=60 * turn + turn // 20), "u1", "Анна", DONE, CLOSED))
+    busy_days = [at("2023-04-03 11:00") + timedelta(days) for days in range(20) if days != 3]
+    changes += [(issue_key, day, "u2", None, WORKING, WAITING) for day in busy_days for issue_key in KEYS[:9]]
     changes += dice.choices(changes, k=100) + [changes[-1]] * 80
     dice.shuffle(changes)
 

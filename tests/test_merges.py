@@ -2,7 +2,13 @@ from __future__ import annotations
 
 import pytest
 
-from sojourn.plans.merges import merge_creation_delivery, merge_transition_delivery, upsert_issue_snapshots
+from sojourn.plans.merges import (
+    merge_creation_delivery,
+    merge_transition_delivery,
+    merged_issues,
+    merged_log,
+    upsert_issue_snapshots,
+)
 from sojourn.plans.refresh import refresh_periods_incrementally, stored_periods
 from sojourn.sources.workspace import Workspace
 from sojourn.steps.times import period_work_seconds
@@ -57,7 +63,7 @@ def test_a_merged_log_is_again_a_log_and_keeps_what_it_set_aside(spark, tmp_path
     merge_transition_delivery(
         spark, write_helpdesk(tmp_path / "data", status_log=logged, transition_lines=delivered), workspace.root
     )
-    merged = workspace.table("status_log").orderBy("seq")
+    merged = merged_log(workspace).read().orderBy("seq")
     assert tuples(merged, "seq", "author_login", "merge_action") == [(7, "u2", "updated"), (11, "u1", "inserted")]
     assert workspace.table("unplaced_changes_1").count() == 2
 
@@ -70,7 +76,7 @@ def test_an_updated_issue_keeps_the_fields_that_downloads_lack(spark, tmp_path):
     )
     workspace = Workspace(spark, str(tmp_path / "out"))
     upsert_issue_snapshots(spark, folder, workspace.root)
-    fields = workspace.table("tracker_issues").first()["fields"]
+    fields = merged_issues(workspace).read().first()["fields"]
     assert (fields.summary, fields.customfield_2, fields.description, fields.labels) == ("new", None, "text", ["vip"])
 
 

@@ -126,3 +126,12 @@ def test_a_change_keeps_the_time_of_its_earliest_download(spark, tmp_path):
         (2, None),
         (3, None),
     ]
+
+
+def test_raw_response_files_are_followed_as_they_arrive(spark, tmp_path):
+    files = tmp_path / "search_responses"
+    files.mkdir()
+    history = [edit(f"2023-04-03T1{hour}:00:00", ("status", NEW, NEW)) for hour in range(3)]
+    for length in (2, 3):
+        (files / f"{length}.json").write_text(2 * document(issue("A-1", *history[:length])), encoding="utf-8")
+        assert stream_ingest_responses(spark, tmp_path, str(tmp_path / "out")).count() == length
