@@ -9,7 +9,8 @@ and a small constant array adds the net effect of the overrides up to that date.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from sojourn.config import Schedule
 from sojourn.functions.times import DAY_SECONDS, ColumnOrName, clock_seconds, from_clock_seconds
 
+_LONG_GAP_DAYS = 1_000
+
 
 def read_overrides(table: DataFrame) -> dict[date, bool]:
     """The overrides in a table of ``cal_date`` and ``is_working``. A date that is named twice is refused.
@@ -43,6 +46,28 @@ def _day_number(day: ColumnOrName) -> Column:
     return F.datediff(day, F.expr("DATE '0001-01-01'"))
 
 
+def _spans(days: Iterable[int]) -> list[range]:
+    """Ranges that cover ``days``. A long gap starts a new one, so a stray date in year 9999 costs nothing."""
+    spans: list[range] = []
+    for day in sorted(days):
+        start = spans.pop().start if spans and day - spans[-1].stop < _LONG_GAP_DAYS else day
+        spans.append(range(start, day + 1))
+    return spans
+
+
+@dataclass(frozen=True)
+class _Stretch:
+    """Numbered days among which there are exceptions to the working week.
+
+    ``gained`` has the working days that these exceptions add or take away before each day, and after the last.
+    """
+
+    days: range
+    working_days: list[int]
+    working_days_before: int
+    gained: list[int]
+
+
 class WorkCalendar:
     """A schedule and its exceptions. Moments passed to its methods are expected in whole seconds."""
 
@@ -54,14 +79,19 @@ class WorkCalendar:
         self._weekdays = [offset for offset in range(7) if usual[offset]]
         self._weekdays_before = list(accumulate(usual[:-1], initial=0))
 
-        numbered = {day.toordinal() - 1: working for day, working in overrides.items()}
-        exceptions = {day: working for day, working in numbered.items() if working != usual[day % 7]}
-        self._span = range(min(exceptions, default=0), max(exceptions, default=-1) + 1)
-        working = [exceptions.get(day, usual[day % 7]) for day in self._span]
-        self._days_in_span = [day for day, works in zip(self._span, working) if works]
-        self._gained_before = list(
-            accumulate((works - usual[day % 7] for day, works in zip(self._span, working)), initial=0)
-        )
+        gains = {day.toordinal() - 1: works - usual[day.weekday()] for day, works in overrides.items()}
+        self._stretches: list[_Stretch] = []
+        for days in _spans(day for day, gain in gains.items() if gain):
+            weeks, rest = divmod(days.start, 7)
+            gained_so_far = sum(stretch.gained[-1] for stretch in self._stretches)
+            self._stretches.append(
+                _Stretch(
+                    days,
+                    working_days=[day for day in days if usual[day % 7] + gains.get(day, 0)],
+                    working_days_before=weeks * len(self._weekdays) + self._weekdays_before[rest] + gained_so_far,
+                    gained=list(accumulate((gains.get(day, 0) for day in days), initial=0)),
+                )
+            )
 
     def with_schedule(self, schedule: Schedule) -> WorkCalendar:
         return WorkCalendar(self.overrides, schedule)
@@ -114,11 +144,11 @@ class WorkCalendar:
         return from_clock_seconds(day * DAY_SECONDS + last_second % length + (self.schedule.opening_second + 1))
 
     def _days_before(self, day: Column) -> Column:
-        usual = F.floor(day / 7) * len(self._weekdays) + _element(self._weekdays_before, day % 7)
-        if not self._span:
-            return usual
-        place = F.least(F.greatest(day - self._span.start, F.lit(0)), F.lit(len(self._span)))
-        return usual + _element(self._gained_before, place)
+        count = F.floor(day / 7) * len(self._weekdays) + _element(self._weekdays_before, day % 7)
+        for stretch in self._stretches:
+            place = F.least(F.greatest(day - stretch.days.start, F.lit(0)), F.lit(len(stretch.days)))
+            count += _element(stretch.gained, place)
+        return count
 
     def _reading(self, seconds: Column) -> Column:
         """The office clock. It cannot pass the next day's first reading, which covers evenings and days off."""
@@ -128,9 +158,10 @@ class WorkCalendar:
         return F.least(self._days_before(day) * length + since_opening, self._days_before(day + 1) * length)
 
     def _working_day(self, days_before: Column) -> Column:
-        per_week = len(self._weekdays)
-        weeks, rest = divmod(self._span.start, 7)
-        place = days_before - (weeks * per_week + self._weekdays_before[rest])
-        usual = days_before - F.when(place < 0, 0).otherwise(self._gained_before[-1])
-        outside_span = F.floor(usual / per_week) * 7 + _element(self._weekdays, usual % per_week)
-        return F.coalesce(_element(self._days_in_span, place), outside_span)
+        """The inverse of ``_days_before``: a lookup within a stretch, and whole weeks anywhere else."""
+        listed, usual, per_week = [], days_before, len(self._weekdays)
+        for stretch in self._stretches:
+            place = days_before - stretch.working_days_before
+            listed.append(_element(stretch.working_days, place))
+            usual -= F.when(place < 0, 0).otherwise(stretch.gained[-1])
+        return F.coalesce(*listed, F.floor(usual / per_week) * 7 + _element(self._weekdays, usual % per_week))

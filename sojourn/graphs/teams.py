@@ -6,6 +6,8 @@ purpose: in a large organisation modularity rewards joining small teams that mer
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,36 +20,42 @@ MAX_SWEEPS = 50
 MAX_FAILED_SWEEPS = 6
 
 
-def _weigh_options(ties: Groups, members: DataFrame, n_ties: int, total: int) -> tuple[DataFrame, float, int]:
-    """Find each member's ``best`` team. Returns them, the modularity of their present teams, and how many would move.
+class _Split(NamedTuple):
+    """Members with their ``team`` and their ``best`` option, its modularity, and how many would rather move."""
 
-    Only integers are summed, so the outcome does not depend on how rows are partitioned.
-    """
-    neighbours = ties.lookup(members.selectExpr("login AS other", "team AS option"), "inner").rows()
+    members: DataFrame
+    modularity: float
+    restless: int
+
+
+def _options(ties: Groups, members: DataFrame, n_ties: int) -> DataFrame:
+    """Each member's own and neighbouring teams, with the ``weight`` of their ties to each and its ``volume``."""
     staying = members.selectExpr("login", "team AS option", "0L AS weight")
-    options = (
-        neighbours.select(*staying.columns)
-        .union(staying)
-        .groupBy("login", "option")
-        .agg(F.sum("weight").alias("weight"))
+    neighbours = ties.lookup(members.selectExpr("login AS other", "team AS option"), "inner").rows()
+    weights = (
+        staying.unionByName(neighbours.drop("other")).groupBy("login", "option").agg(F.expr("sum(weight) AS weight"))
     )
     volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = split(options, ["option"], n_rows=2 * n_ties).lookup(volumes, "inner").rows()
-    options = split(options, ["login"], n_rows=2 * n_ties).lookup(members, "inner").rows()
+    sized = split(weights, ["option"], n_rows=2 * n_ties).lookup(volumes, "inner").rows()
+    return split(sized, ["login"], n_rows=2 * n_ties).lookup(members, "inner").rows()
 
+
+def _assess(options: DataFrame, total: int) -> _Split:
+    """Only integers are summed here, so the outcome does not depend on how rows are partitioned."""
     gain = f"weight - degree / {total} * (volume - if(option = team, degree, 0))"
     choices = options.groupBy("login", "degree", "team").agg(
         F.expr(f"max(struct({gain}, option = team, option, volume))").alias("best"),
         F.expr("sum(weight) FILTER (WHERE option = team)").alias("inside"),
         F.expr("max(volume) FILTER (WHERE option = team)").alias("volume"),
     )
-    stored, seen = materialize_observing(
+    members, sums = materialize_observing(
         choices,
         inside=F.sum("inside"),
-        squares=F.expr("sum(CAST(degree AS DECIMAL(19)) * volume)"),
+        squared_volumes=F.expr("sum(CAST(degree AS DECIMAL(19)) * volume)"),
         restless=F.expr("count_if(best.option <> team)"),
     )
-    return stored, seen["inside"] / total - int(seen["squares"]) / total**2, seen["restless"]
+    modularity = sums["inside"] / total - int(sums["squared_volumes"]) / total**2 if total else 0.0
+    return _Split(members, modularity, sums["restless"])
 
 
 def _move(choices: DataFrame, sweep: int, failures: int) -> DataFrame:
@@ -70,27 +78,27 @@ def find_teams(passed_on: DataFrame) -> DataFrame:
     stored, seen = materialize_observing(weights, ties=F.count("*"), total=F.sum("weight"))
     ties = split(stored, ["other"], n_rows=seen["ties"])
 
-    members = stored.groupBy("login").agg(F.sum("weight").alias("degree")).withColumn("team", F.col("login"))
-    modularity, restless, failures = 0.0, 0, 0
-    if seen["ties"]:
-        members, modularity, restless = _weigh_options(ties, materialize(members), seen["ties"], seen["total"])
+    def assess(members: DataFrame) -> _Split:
+        return _assess(_options(ties, members, seen["ties"]), seen["total"] or 0)
+
+    degrees = stored.groupBy("login").agg(F.sum("weight").alias("degree"))
+    best, failures = assess(materialize(degrees.withColumn("team", F.col("login")))), 0
     for sweep in range(MAX_SWEEPS):
-        if not restless or failures == MAX_FAILED_SWEEPS:
+        if not best.restless or failures == MAX_FAILED_SWEEPS:
             break
-        trial = _weigh_options(ties, _move(members, sweep, failures), seen["ties"], seen["total"])
-        if trial[1] > modularity:
-            members, modularity, restless = trial
-            failures = max(failures - 1, 0)
+        trial = assess(_move(best.members, sweep, failures))
+        if trial.modularity > best.modularity:
+            best, failures = trial, max(failures - 1, 0)
         else:
             failures += 1
 
-    teams = members.groupBy("team").agg(F.min("login").alias("name"), F.count("*").alias("team_size"))
-    return split(members, ["team"], n_rows=seen["ties"]).lookup(teams, "inner").rows().select(
+    teams = best.members.groupBy("team").agg(F.min("login").alias("name"), F.count("*").alias("team_size"))
+    return split(best.members, ["team"], n_rows=seen["ties"]).lookup(teams, "inner").rows().select(
         F.col("login").alias("author_login"),
         F.col("degree").alias("n_handoffs"),
         F.col("name").alias("team"),
         "team_size",
-        F.lit(modularity).alias("modularity"),
+        F.lit(best.modularity).alias("modularity"),
     )
 
 

@@ -34,6 +34,35 @@ def _means(profiles: DataFrame, centres: list[Centre]) -> dict[int, Centre]:
     return {row[0]: tuple(row[1:]) for row in _assign(profiles, centres).groupBy("cluster_id").agg(*means).collect()}
 
 
+def _worst_served(profiles: DataFrame, centres: list[Centre]) -> Centre | None:
+    """The profile that lies farthest from its centre, among the clusters that hold different profiles."""
+    profile = F.struct(*PROFILE)
+    clusters = _assign(profiles, centres).groupBy("cluster_id").agg(
+        F.max(F.struct(F.array_min("distances"), *PROFILE)).alias("farthest"),
+        (F.min(profile) < F.max(profile)).alias("mixed"),
+    )
+    farthest = clusters.where("mixed").agg(F.max("farthest")).first()[0]
+    return farthest and tuple(farthest[1:])
+
+
+def assign_to_centres(profiles: DataFrame, centres: list[Centre], clusters: int) -> DataFrame:
+    """Give each stored profile the cluster of its nearest centre, and its distance from that cluster's mean.
+
+    K-means can end with too few centres, or with one that is nobody's nearest. Such a centre is dropped, and the
+    worst-served profile founds a new cluster until there are ``clusters`` or every profile has its own.
+    """
+    while True:
+        means = _means(profiles, centres)
+        centres = [centres[number] for number in sorted(means)]
+        founder = _worst_served(profiles, centres) if len(centres) < clusters else None
+        if founder is None:
+            break
+        centres.append(founder)
+
+    distance = F.get(_distances([means[number] for number in sorted(means)]), F.col("cluster_id"))
+    return _assign(profiles, centres).select(*profiles.columns, "cluster_id", distance.alias("distance"))
+
+
 def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Run k-means on the logarithm of the hours that each issue spent in each class of work."""
     logs = (F.log1p(F.col(f"{name}_seconds") / 3600).alias(f"{name}_log") for name in WORK_CLASSES)
@@ -41,29 +70,11 @@ def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> Dat
 
     centres: list[Centre] = []
     if seen["issues"]:
-        training = repeatable_layout(profiles, seen["issues"], ["issue_key"]).select(
-            array_to_vector(F.array(*PROFILE)).alias("features")
-        )
+        features = array_to_vector(F.array(*PROFILE)).alias("features")
+        training = repeatable_layout(profiles, seen["issues"], ["issue_key"]).select(features)
         model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(training)
         centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
-
-    # K-means may leave a cluster empty. The profile farthest from all centres then founds a new one.
-    means = _means(profiles, centres)
-    while 0 < len(means) < clusters:
-        centres = [centres[number] for number in sorted(means)]
-        profile = F.struct(*PROFILE)
-        mixed = _assign(profiles, centres).groupBy("cluster_id").agg(
-            F.max(F.struct(F.array_min("distances"), *PROFILE)).alias("farthest"),
-            (F.min(profile) < F.max(profile)).alias("mixed"),
-        )
-        farthest = mixed.where("mixed").agg(F.max("farthest")).first()[0]
-        centres += [tuple(farthest[1:])] if farthest else []
-        means = _means(profiles, centres)
-        if not farthest:
-            break
-
-    distance = F.get(_distances([means[number] for number in sorted(means)]), F.col("cluster_id"))
-    return _assign(profiles, centres).select("issue_key", *PROFILE, "cluster_id", distance.alias("distance"))
+    return assign_to_centres(profiles, centres, clusters)
 
 
 def cluster_issue_profiles(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = 0) -> DataFrame:

@@ -25,14 +25,12 @@ def _daily_counts(creations: DataFrame, calendar: WorkCalendar, start: date, day
     """One row per project and ``day``, counted from ``start``, from its first opening or the start of the history."""
     day = F.datediff(F.to_date("create_date"), F.lit(start))
     openings = earliest_creations(creations).select(project(), F.greatest(day, F.lit(-HISTORY_DAYS - 1)).alias("day"))
-    series = (
-        openings.where(F.col("day") < days).groupBy("project", "day").count()
-        .groupBy("project").agg(
-            F.min("day").alias("first"), F.expr("map_from_entries(collect_list((day, count)))").alias("counts")
-        )
-        .where("first < 0")
+    counted = openings.where(F.col("day") < days).groupBy("project", "day").count()
+    series = counted.groupBy("project").agg(
+        F.min("day").alias("first"), F.expr("map_from_entries(collect_list((day, count)))").alias("counts")
     )
-    dated = series.withColumn("day", F.expr(f"explode(sequence(greatest(first, {-HISTORY_DAYS}), {days - 1}))")).select(
+    every_day = F.expr(f"explode(sequence(greatest(first, {-HISTORY_DAYS}), {days - 1}))")
+    dated = series.where("first < 0").withColumn("day", every_day).select(
         "project",
         "day",
         F.date_add(F.lit(start), "day").alias("cal_date"),

@@ -17,6 +17,7 @@ _ITERATIONS_PER_JOB = 10
 
 
 def _iterate_in_rows(steps: DataFrame, horizon: int) -> DataFrame:
+    """Fold each project's steps into a map from status to exits, and update a map of estimates from it."""
     exits = F.sort_array(F.collect_list(F.struct("to_status", "share", "seconds"))).alias("exits")
     statuses = steps.groupBy("project", "status", "n_periods").agg(exits)
     chains = statuses.groupBy("project").agg(
@@ -25,7 +26,7 @@ def _iterate_in_rows(steps: DataFrame, horizon: int) -> DataFrame:
     estimates = f"""
         aggregate(
             sequence(1, {horizon}),
-            transform_values(chain, (status, node) -> nullif(0D, 1D)),
+            transform_values(chain, (status, node) -> CAST(NULL AS DOUBLE)),
             (known, iteration) -> transform_values(chain, (status, node) ->
                 aggregate(node.exits, 0D, (total, step) ->
                     total + step.seconds + step.share * coalesce(try_element_at(known, step.to_status), 0))))

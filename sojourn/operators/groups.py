@@ -159,6 +159,8 @@ class Groups:
         Only the heavy groups' rows of that table are broadcast, and :func:`split` bounds their number.
         """
         keys = list(self.by)
+        if table.select(keys).dtypes != self.light.select(keys).dtypes:
+            raise TypeError(f"Heavy groups are recognised by hash, so {keys} must have the same types on both sides")
         return self._with(
             lambda rows: rows.join(table, keys, how),
             lambda rows: rows.join(F.broadcast(table.where(self.is_heavy)), keys, how),

@@ -79,6 +79,11 @@ def test_a_lookup_equals_a_join(splitting, how):
     assert tuples(looked_up.orderBy("id")) == tuples(rows.join(table, "key", how).orderBy("id"))
 
 
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        split(spark.range(3), ["id"]).lookup(spark.range(3).selectExpr("int(id) AS id"))
+
+
 def test_a_third_of_the_rows_under_one_key_and_one_time_is_shared_between_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

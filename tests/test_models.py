@@ -10,7 +10,7 @@ import pytest
 from sojourn.crosscheck import sql_for
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.helpdesk import Helpdesk
-from sojourn.models.clusters import PROFILE, cluster_issue_profiles, cluster_profiles
+from sojourn.models.clusters import PROFILE, assign_to_centres, cluster_issue_profiles, cluster_profiles
 from sojourn.models.forecast import forecast_daily_intake, intake_forecast
 from sojourn.models.predictions import (
     DEFAULT_CUTOFF,
@@ -126,6 +126,13 @@ def test_there_is_a_cluster_for_each_distinct_profile_up_to_five(spark, n_profil
     assert tuples(reordered.orderBy("issue_key"), "queue_log", "cluster_id", "distance") == clustered
 
 
+def test_an_idle_centre_gives_way_to_the_worst_served_profile(spark):
+    schema = ", ".join(f"{name} DOUBLE" for name in PROFILE)
+    profiles = frame(spark, [(value, 0.0, 0.0, 0.0) for value in (0.0, 1.0, 8.0, 9.0)], schema)
+    clustered = assign_to_centres(profiles, [(50.0, 0.0, 0.0, 0.0), (1.0, 0.0, 0.0, 0.0)], clusters=2)
+    assert tuples(clustered.orderBy("queue_log"), "cluster_id", "distance") == [(0, 0.5), (0, 0.5), (1, 0.5), (1, 0.5)]
+
+
 def test_the_forecast_knows_weekends_and_holidays_but_not_the_future(spark):
     start, calendar = date(2023, 4, 17), WorkCalendar({date(2023, 4, 18): False, date(2023, 4, 22): True})
     days = [at("2023-04-17 12:00") - timedelta(days) for days in range(1, 71)]

@@ -80,9 +80,10 @@ def walked_deadline(start: datetime, seconds: int, calendar: WorkCalendar) -> da
         left -= closes - opens
 
 
+far_dates = st.sampled_from([date.min, date(1900, 1, 6), date(2019, 1, 1), date.max])
 calendars = st.builds(
     WorkCalendar,
-    st.dictionaries(st.dates(date(2023, 1, 1), date(2023, 2, 15)), st.booleans(), max_size=30),
+    st.dictionaries(st.dates(date(2023, 1, 1), date(2023, 2, 15)) | far_dates, st.booleans(), max_size=30),
     st.builds(
         Schedule,
         st.sampled_from(["00:00", "07:30", "09:00"]),
