@@ -16,7 +16,7 @@ from sojourn.operators.groups import Groups, after, before, latest, running_min,
 
 
 def resolver_returns(moves: Groups, workflow: Workflow = Workflow()) -> DataFrame:
-    """Judge each resolution by the move that follows it. One that nothing follows yet is pending."""
+    """Rate each resolution by the move that follows it. One that nothing follows yet is pending."""
     judged = moves.scan(returned=after(is_return(workflow))).rows()
     resolutions = judged.where(enters(workflow.done) & F.isnotnull("author_login"))
     resolvers = resolutions.groupBy("author_login").agg(

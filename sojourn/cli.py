@@ -16,6 +16,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from sojourn.jobs import Job, all_jobs
+from sojourn.sources.export import UnencodableRowError
+from sojourn.sources.workspace import TableExistsError
 
 
 def _parse_value(text: str, kind: Any) -> Any:
@@ -95,5 +97,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = job(SparkSession.builder.appName(f"sojourn {request.job}").getOrCreate(), request.data_dir, **options)
+    spark = SparkSession.builder.appName(f"sojourn {request.job}").getOrCreate()
+    try:
+        result = job(spark, request.data_dir, **options)
+    except (FileNotFoundError, TableExistsError, UnencodableRowError) as refusal:
+        raise SystemExit(f"{request.job}: {refusal}") from refusal
     return result.write.parquet(request.save) if request.save else result.show(truncate=False)

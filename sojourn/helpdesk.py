@@ -109,6 +109,8 @@ class Helpdesk:
         return periods.stays(self.log, self.creations, self.calendar, self.workflow)
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        if not self.has(table):
+            raise FileNotFoundError(f"The job needs the table {self.path(table)}, which does not exist")
         return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _delivery(self, table: str) -> DataFrame:

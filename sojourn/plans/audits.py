@@ -35,7 +35,7 @@ def staging_reject_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:
-    """Count what each response holds and judge it. Works on each row alone, without a shuffle."""
+    """Count what each response holds and give a verdict. Works on each row alone, without a shuffle."""
     unsent = "aggregate(documents, 0L, (n, d) -> n + greatest(d.total - array_size(d.issues), 0))"
     counts = {
         "n_documents": F.size("documents"),

@@ -75,10 +75,10 @@ class _MonthlyRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: date, output_dir: str | None, source: str) -> None:
         self.desk = Helpdesk(spark, data_dir)
-        self.workspace = Workspace(spark, output_dir)
+        self.workspace = Workspace(spark, output_dir, source)
         self.table = report_table(as_of)
         self.month = f"{previous_month(as_of)[0]:%Y_%m}"
-        self.workspace.claim(self.table, source)
+        self.workspace.check_source(self.table)
 
     def stage(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """Write ``rows`` as staging files and load those into a typed table."""

@@ -36,6 +36,13 @@ class Dialect:
     separator: str = ";"
     encoding: str = "windows-1251"
 
+    @property
+    def name(self) -> str:
+        """What an export in this dialect is called, so that exports in different ones can lie side by side."""
+        if self == Dialect():
+            return "csv"
+        return f"csv_{codecs.lookup(self.encoding).name.replace('-', '')}_{self.separator.encode().hex()}"
+
     def lacks_a_character_of(self, text: Column) -> Column:
         if codecs.lookup(self.encoding).name == "utf-8":
             return F.lit(False)
@@ -60,11 +67,11 @@ def export_report(workspace: Workspace, table: str, dialect: Dialect = Dialect()
     """Export a saved report to ``<table>_csv`` and return the folder of files, which are in id order by name.
 
     Spark would turn a character that the encoding lacks into a question mark. Rows with one go to the table
-    ``<table>_unencodable`` instead, or fail the export before it starts if it is ``strict``.
+    ``<table>_csv_unencodable`` instead, or fail the export before it starts if it is ``strict``.
     """
     report = workspace.table(table)
     unencodable = dialect.lacks_a_character_of(F.concat_ws("", *_FREE_TEXT))
-    set_aside = workspace.ensure_table(f"{table}_unencodable", lambda: report.where(unencodable))
+    set_aside = workspace.ensure_table(f"{table}_{dialect.name}_unencodable", lambda: report.where(unencodable))
     if strict and (example := set_aside.first()):
         raise UnencodableRowError(f"Row {example['id']} of {table} has a character that {dialect.encoding} lacks")
 
@@ -81,7 +88,7 @@ def export_report(workspace: Workspace, table: str, dialect: Dialect = Dialect()
                 ignoreTrailingWhiteSpace=False,
             )
 
-    return workspace.step(f"{table}_csv", write)
+    return workspace.step(f"{table}_{dialect.name}", write)
 
 
 def read_export(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:

@@ -44,11 +44,12 @@ def _finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[st
 
 
 class Commits:
-    """The numbered writes below one folder."""
+    """The numbered writes below one folder. The names of new ones end in ``suffix``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = "") -> None:
         self.spark = spark
         self.folder = folder
+        self.suffix = suffix
 
     def finished(self) -> dict[int, str]:
         """The path of each finished write, by number."""
@@ -63,11 +64,11 @@ class Commits:
         if finished := self.finished().get(number):
             logger.warning("Keeping %s, which an earlier run finished", finished)
             return finished
-        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.folder}/{number:08d}-{uuid.uuid4().hex[:12]}{self.suffix}"
         try:
             writer(path)
         except Exception as error:
-            raise StepFailedError(f"Could not write {self.folder}") from error
+            raise StepFailedError(f"Could not write {self.folder}: {error}") from error
         marker = SharedPath(self.spark, f"{path}/{_MARKER}")
         if not marker.exists():
             marker.touch()
@@ -78,14 +79,15 @@ class Workspace:
     """The files and tables of one run. Without a ``root`` they go to scratch space and end with the application.
 
     Tables are registered in the catalog, in the database that ``spark.sojourn.database`` names or else in
-    one named after the root.
+    one named after the root. A job that names its ``source`` resumes only what was made from the same one.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str = "") -> None:
         if root and set(str(root)) & set("*?[]{}"):
             raise ValueError(f"Spark would read {root} as a pattern; choose a folder without wildcard characters")
         self.spark = spark
         self.root = SharedPath(spark, str(root or scratch_path(spark))).qualified()
+        self.source = source
         self.database = setting(spark, "database", f"sojourn_{_digest(self.root)}")
 
     def path(self, name: str) -> str:
@@ -93,6 +95,7 @@ class Workspace:
 
     def step(self, name: str, writer: Writer) -> str:
         """Write the files called ``name`` unless an earlier run has. Returns their folder."""
+        self.check_source(name)
         return self._commits(name).write(0, writer)
 
     def add_part(self, name: str, part: str, writer: Writer) -> list[str]:
@@ -113,14 +116,10 @@ class Workspace:
             return self.spark.table(name)
         return self.spark.table(self._register(name, self._current_path(name)))
 
-    def claim(self, name: str, source: str) -> None:
-        """Note what a table is going to be built from, so that only a restart of the same job resumes it."""
-        mark = SharedPath(self.spark, f"{self.path(name)}/_source-{_digest(source)}")
-        if mark.exists():
-            return
-        if self.has(name) or SharedPath(self.spark, self.path(name)).glob("_source-*"):
-            raise TableExistsError(f"The table {name} in {self.root} was begun from another source than {source}")
-        mark.touch()
+    def check_source(self, name: str) -> None:
+        """Fail if ``name`` was finished from another source than this workspace's, so that it is not resumed."""
+        if self.source and self.has(name) and not self._current_path(name).endswith(_digest(self.source)):
+            raise TableExistsError(f"{self.path(name)} was made from another source than {self.source}")
 
     def create_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save a new table and return it. Fails if the name is taken."""
@@ -131,6 +130,7 @@ class Workspace:
     def ensure_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that an earlier run finished, or else a new one with the rows that ``build`` gives."""
         if self.has(name):
+            self.check_source(name)
             logger.warning("Keeping the table %s, which an earlier run finished", name)
             return self.table(name)
         return self.replace_table(name, build())
@@ -151,7 +151,7 @@ class Workspace:
         return rows.select(F.expr("split_part(_metadata.file_path, '/', -3)").alias("table_name"), "*")
 
     def _commits(self, name: str) -> Commits:
-        return Commits(self.spark, self.path(name))
+        return Commits(self.spark, self.path(name), self.source and f"-{_digest(self.source)}")
 
     def _current_path(self, name: str) -> str:
         versions = self._commits(name).finished()

@@ -92,7 +92,7 @@ def exported_report_tally(
     """Export the report as Windows-1251 CSV, and count by label the rows in the files and those set aside."""
     workspace = Workspace(spark, output_dir)
     exported = export_report_csv(spark, data_dir, as_of, workspace.root).selectExpr("status", "true AS exported")
-    set_aside = workspace.table(f"{report_table(as_of)}_unencodable").selectExpr("status", "false")
+    set_aside = workspace.table(f"{report_table(as_of)}_csv_unencodable").selectExpr("status", "false")
     return exported.union(set_aside).groupBy("status").agg(
         F.count_if("exported").alias("n_exported"), F.count_if(~F.col("exported")).alias("n_set_aside")
     )

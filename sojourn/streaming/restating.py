@@ -100,7 +100,7 @@ def _latest_time(changes: DataFrame) -> Column:
 def restated_alerts(
     earlier: DataFrame, batch: DataFrame, alerts: KeyedTable, quiet: timedelta, workflow: Workflow
 ) -> Restatement:
-    """Judge again the moves around each new change, and those whose deadline the clock has just passed."""
+    """Check again the moves around each new change, and those whose deadline the clock has just passed."""
     patience, stays_open = interval(quiet), ~enters(workflow.closed)
     clock_before = _latest_time(earlier)
     clock = F.greatest(clock_before, _latest_time(batch))

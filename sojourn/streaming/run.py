@@ -9,24 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.helpdesk import Helpdesk
-from sojourn.runtime import SharedPath, session_settings
+from sojourn.runtime import SharedPath, is_local, session_settings
 from sojourn.sources.files import file_time_and_text
 from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.sources.workspace import Workspace
 
 DEFAULT_BATCHES = 3
 
-# State that never expires has to live on disk, not on the heap. These apply unless the session sets its own.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for those that the session leaves open.
+
+    State that never expires has to live on disk, not on the heap. Its partitions are never coalesced, so on a
+    single machine Spark's default of 200 would only add overhead.
+    """
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears.
 
@@ -81,8 +89,7 @@ class StreamRun:
                 then(number)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, _state_settings(self.spark)):
             query = writer.start(checkpointLocation=self.workspace.path(f"_checkpoints/{table.name}"))
         query.awaitTermination()
 

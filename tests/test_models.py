@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen: planted patterns, and the held-out part of the samples."""
+"""Models are measured on data that they have not seen: planted patterns, and the held-out part of the samples."""
 
 from __future__ import annotations
 

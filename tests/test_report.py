@@ -16,7 +16,7 @@ from sojourn.plans.reports import (
     time_in_status_report,
 )
 from sojourn.sources.export import Dialect, UnencodableRowError
-from sojourn.sources.workspace import TableExistsError, Workspace
+from sojourn.sources.workspace import StepFailedError, TableExistsError, Workspace
 from tests.builders import CLOSED, DONE, NEW, RETURNED, WORKING, at, change, tuples, write_helpdesk
 
 CREATIONS = [("A-1", at("2022-03-04 10:00")), ("A-2", at("2023-04-28 16:59:59.500")), ("B-1", at("2023-05-02 09:00"))]
@@ -128,6 +128,8 @@ def test_a_month_is_resumed_only_by_the_job_and_selection_that_began_it(spark, t
     time_in_status_report(spark, folder, output_dir=first)
     with pytest.raises(TableExistsError):
         monthly_report_job(spark, folder, output_dir=first)
+    with pytest.raises(StepFailedError, match="landing.*no saved filter"):
+        monthly_report_job(spark, folder, output_dir=second, selection=Selection(saved_filter="mistyped"))
     monthly_report_job(spark, folder, output_dir=second)
     with pytest.raises(TableExistsError):
         monthly_report_job(spark, folder, output_dir=second, selection=Selection(projects=("LAB",)))
@@ -143,8 +145,8 @@ def test_a_row_outside_the_code_page_is_set_aside_or_refused(spark, tmp_path):
         export_report_csv(spark, folder, output_dir=output, strict=True)
     assert exported_lines(tmp_path / "out") == []
     assert tuples(export_report_csv(spark, folder, output_dir=output), "person_name") == [("Андрей",)]
-    assert Workspace(spark, output).table("full_result_april_2023_unencodable").count() == 2
-    in_unicode = export_report_csv(spark, folder, dialect=Dialect(",", "utf-8"), strict=True)
+    assert Workspace(spark, output).table("full_result_april_2023_csv_unencodable").count() == 2
+    in_unicode = export_report_csv(spark, folder, output_dir=output, dialect=Dialect(",", "utf-8"), strict=True)
     assert [row["person_name"] for row in in_unicode.orderBy("id").collect()] == names
 
 
