@@ -19,7 +19,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from sojourn.config import setting
 from sojourn.functions.times import ColumnOrName, as_column
@@ -97,12 +96,20 @@ def running_min(value: ColumnOrName) -> Measure:
     )
 
 
+def _with_values(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.value for name, measure in measures.items()})
+
+
+def _gathered(measures: dict[str, Measure], window: WindowSpec) -> Column:
+    return F.struct(*(measure.gather(name, window).alias(name) for name, measure in measures.items()))
+
+
 @dataclass(frozen=True)
 class _Pieces:
     """The sorted ``bounds``, as JSON, at which rows are cut according to their ``place``."""
 
     place: Column
-    place_type: DataType
+    place_type: str
     bounds: Sequence[str]
 
     @property
@@ -111,13 +118,13 @@ class _Pieces:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Number each row by how many bounds it has passed. Each comparison settles one bit of that number."""
-        number = F.lit(0)
+        rows, number = rows.withColumn("_place", self.place.cast(self.place_type)), F.lit(0)
         for power in reversed(range(len(self.bounds).bit_length())):
             midpoints = ",".join(self.bounds[2**power - 1 :: 2 ** (power + 1)])
-            bound = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.place_type), _EXACT_TIMES), number)
-            rows = rows.withColumn(_PIECE, 2 * number + F.when(bound <= self.place, 1).otherwise(0))
+            bound = F.get(F.from_json(F.lit(f"[{midpoints}]"), f"array<{self.place_type}>", _EXACT_TIMES), number)
+            rows = rows.withColumn(_PIECE, 2 * number + F.when(bound <= F.col("_place"), 1).otherwise(0))
             number = F.col(_PIECE)
-        return rows.withColumn(_PIECE, number)
+        return rows.withColumn(_PIECE, number).drop("_place")
 
 
 @dataclass(frozen=True)
@@ -168,47 +175,45 @@ class Groups:
 
     def scan(self, **measures: Measure) -> Groups:
         """Add one column per measure, carried along each group in order."""
-        valued = self.transform(DataFrame.withColumns, {name: measure.value for name, measure in measures.items()})
-        return valued._with(
-            lambda rows: self._scan_whole(rows, measures), lambda rows: self._scan_pieces(rows, measures)
-        )
+        return self._with(lambda rows: self._scan_whole(rows, measures), lambda rows: self._scan_pieces(rows, measures))
 
     def _scan_whole(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         group = Window.partitionBy(*self.by).orderBy(*self.order)
-        return rows.withColumns({name: m.combine(F.col(name), [m.gather(name, group)]) for name, m in measures.items()})
+        results = {name: m.combine(F.col(name), [m.gather(name, group)]) for name, m in measures.items()}
+        return _with_values(rows, measures).withColumns(results)
 
     def _scan_pieces(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        salted = _PIECE in rows.columns
-        if not salted:
+        placed = rows
+        if _PIECE not in rows.columns:
             rows = self.pieces.assign(rows)
-
-        # A piece may hold the end of one group and the start of the next, so there are at most as many
-        # summaries as pieces and heavy groups together. Both are capped, whatever the size of the input.
-        slot = F.struct(_PIECE, *self.by)
-        place = _place(self.order)
-        summaries = rows.groupBy(_PIECE, *self.by).agg(
-            *(m.summarise(F.col(name), place).alias(name) for name, m in measures.items())
-        )
-        across = Window.partitionBy(*self.by).orderBy(_PIECE)
-        carried = summaries.select(
-            slot.alias("_slot"),
-            F.struct(*(m.gather(name, across).alias(name) for name, m in measures.items())).alias("_far"),
-        )
+            placed = rows.repartitionById(self.pieces.count, _PIECE)
 
         within = Window.partitionBy(_PIECE, *self.by).orderBy(*self.order)
+        results = {
+            name: m.combine(F.col(name), [F.col(f"_near.{name}"), F.col(f"_far.{name}")])
+            for name, m in measures.items()
+        }
         return (
-            (rows if salted else rows.repartitionById(self.pieces.count, _PIECE))
-            .withColumn("_near", F.struct(*(m.gather(name, within).alias(name) for name, m in measures.items())))
-            .join(F.broadcast(carried), slot == F.col("_slot"), "left")
-            .withColumns(
-                {
-                    name: m.combine(F.col(name), [F.col(f"_near.{name}"), F.col(f"_far.{name}")])
-                    for name, m in measures.items()
-                }
-            )
+            _with_values(placed, measures)
+            .withColumn("_near", _gathered(measures, within))
+            .join(F.broadcast(self._carried(rows, measures)), F.struct(_PIECE, *self.by) == F.col("_slot"), "left")
+            .withColumns(results)
             .drop("_slot", "_near", "_far")
         )
 
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """What each piece of each group has to know about the group's other pieces.
+
+        A piece may hold the end of one group and the start of the next, so there are at most as many rows as
+        pieces and heavy groups together. Both are capped, whatever the size of the input.
+        """
+        place = _place(self.order)
+        summaries = _with_values(rows, measures).groupBy(_PIECE, *self.by).agg(
+            *(m.summarise(F.col(name), place).alias(name) for name, m in measures.items())
+        )
+        across = Window.partitionBy(*self.by).orderBy(_PIECE)
+        return summaries.select(F.struct(_PIECE, *self.by).alias("_slot"), _gathered(measures, across).alias("_far"))
+
     def _with(self, light: Callable[[DataFrame], DataFrame], heavy: Callable[[DataFrame], DataFrame]) -> Groups:
         return replace(
             self,
@@ -281,4 +286,4 @@ def _cut(rows: DataFrame, order: Sequence[ColumnOrName], n_rows: float, piece_ro
         f"explode(transform(sequence(1, {wanted - 1}), n -> get(places, int(n / {wanted} * size(places)))))"
     )
     bounds = quantiles.where("col IS NOT NULL").select(F.to_json("col", _EXACT_TIMES)).collect()
-    return _Pieces(place, sample.schema["place"].dataType, [row[0] for row in bounds])
+    return _Pieces(place, sample.dtypes[0][1], [row[0] for row in bounds])

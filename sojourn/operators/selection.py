@@ -19,7 +19,7 @@ from sojourn.schemas import REQUESTED_FIELDS
 # Named conditions on a nested issue, as Spark SQL.
 SAVED_FILTERS = {"without_test_label": "array_contains(fields.labels, 'test') IS NOT TRUE"}
 
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1_000
 
 
 def in_projects(issues: DataFrame, projects: Sequence[str]) -> DataFrame:

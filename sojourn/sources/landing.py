@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sojourn.schemas import JSON_ISSUE, STORED_CHANGELOG, STORED_FIELDS
+from sojourn.schemas import JSON_CHANGELOG, JSON_FIELDS, JSON_ISSUE, STORED_CHANGELOG, STORED_FIELDS, TRACKER_ISSUES
 
 
 def append_to_landing(issues: DataFrame, path: str) -> None:
     """Add nested issues to the landing, keeping what is there. Fields that they lack are left out."""
-    spelled = issues.withColumnRenamed("issue_key", "key").to(StructType.fromDDL(JSON_ISSUE))
+    spelled = issues.to(StructType.fromDDL(TRACKER_ISSUES)).select(
+        F.col("issue_key").alias("key"), F.col("fields").cast(JSON_FIELDS), F.col("changelog").cast(JSON_CHANGELOG)
+    )
     spelled.write.mode("append").json(path, ignoreNullFields=True)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators import changelog
 from sojourn.plans.audits import response_verdicts
@@ -106,11 +108,13 @@ def test_the_fullest_snapshot_wins_and_then_the_latest(spark):
     assert dict(tuples(kept, "issue_key", "fields.summary")) == {"A-1": "longest", "A-2": "last"}
 
 
-def test_a_landing_keeps_every_value_and_earlier_landings(spark, tmp_path):
-    issues = frame(spark, messy_tables(seed=2)["tracker_issues"], TRACKER_ISSUES)
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_a_landing_keeps_every_value_and_earlier_landings(spark, tmp_path, case_sensitive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", case_sensitive)
+    issues = frame(session, messy_tables(seed=2)["tracker_issues"], TRACKER_ISSUES)
     for _ in range(2):
         append_to_landing(issues, str(tmp_path))
-    assert read_landing(
-        spark, str(tmp_path)
-    ).orderBy("issue_key").collect() == issues.union(issues).orderBy("issue_key").collect()
+    landed = read_landing(session, str(tmp_path))
+    assert landed.orderBy("issue_key").collect() == issues.union(issues).orderBy("issue_key").collect()
     assert any('"fromString"' in file.read_text(encoding="utf-8") for file in tmp_path.glob("part-*"))
