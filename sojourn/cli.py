@@ -83,6 +83,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out the command in ``arguments``, by default those of the process."""
     jobs = all_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)

@@ -22,6 +22,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether there is a statement for ``name``. Models and estimates have none."""
     return name in _files()
 
 

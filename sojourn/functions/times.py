@@ -24,14 +24,17 @@ _TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:[+-]\d
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """A column as it is, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
 def interval(length: timedelta) -> Column:
+    """A constant length of time."""
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
 def midnight(day: date) -> Column:
+    """The moment at which a date begins."""
     return F.lit(day).cast("timestamp_ntz")
 
 
@@ -56,6 +59,7 @@ def rounded_clock_seconds(moment: ColumnOrName) -> Column:
 
 
 def from_clock_seconds(seconds: Column) -> Column:
+    """The inverse of :func:`clock_seconds`."""
     return F.expr(_ORIGIN) + seconds.cast("interval second")
 
 

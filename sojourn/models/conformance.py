@@ -98,12 +98,18 @@ def learn_workflows(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
 def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
     """List the deviations in stored ``steps``, beside their issue's ``fitness``. A conforming issue has one row.
 
+    A move may have a ``missing_status`` or an ``unknown_status``, be a ``repeated_status``, have
+    ``skipped_statuses``, or lie ``outside_model`` because no route leads that way. A history may also have a
+    ``late_start``, or ``unlogged_moves`` between two logged ones.
+
     A deviation's ``cost`` is the number of statuses or moves that would have to be added, or 1 if the move
     would have to be dropped. Fitness is the issue's moves over its moves and costs together.
     """
     deviation = F.expr(f"""
         CASE WHEN from_status IS NULL OR to_status IS NULL THEN 'missing_status'
              WHEN array_size(route) = 2 AND (logged OR from_status = '{START}') THEN NULL
+             WHEN NOT (array_contains(statuses, from_status) AND array_contains(statuses, to_status))
+                  THEN 'unknown_status'
              WHEN from_status = to_status THEN 'repeated_status'
              WHEN route IS NULL THEN 'outside_model'
              WHEN from_status = '{START}' THEN 'late_start'
@@ -116,11 +122,12 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
              WHEN deviation = 'unlogged_moves' THEN size(route) - 1
              ELSE 1 END
     """)
-    judged = (
-        steps.join(broadcast_if_small(routes), _STEP, "left")
-        .withColumn("deviation", deviation)
-        .withColumn("cost", cost)
+    # Each project's list is short, because a status needs a minimum share of the steps to be on it.
+    vocabulary = routes.groupBy("project").agg(F.array_append(F.collect_set("to_status"), START).alias("statuses"))
+    compared = steps.join(broadcast_if_small(routes), _STEP, "left").join(
+        broadcast_if_small(vocabulary, 1_000), "project", "left"
     )
+    judged = compared.withColumn("deviation", deviation).withColumn("cost", cost)
     issues = materialize(
         judged.groupBy("project", "issue_key").agg(
             F.count_if("logged").alias("n_moves"),

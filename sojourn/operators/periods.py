@@ -17,21 +17,16 @@ from sojourn.config import Workflow
 from sojourn.functions.changes import choose_start, is_placed
 from sojourn.functions.times import from_clock_seconds, round_to_second, rounded_clock_seconds
 from sojourn.functions.worktime import WorkCalendar
-from sojourn.operators.groups import Groups, before, in_order, running_sum, split
+from sojourn.operators.groups import Groups, Measure, before, in_order, running_sum, split
 from sojourn.schemas import CHANGE_COLUMNS
 
 Scope = Literal["issue", "global"]
 
 
-def earliest_creations(creations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def earliest_creations(creations: DataFrame) -> DataFrame:
     """One row per issue with a known creation time: the earliest that was recorded."""
     known = creations.where("issue_key IS NOT NULL AND create_date IS NOT NULL")
-    return known.groupBy(*within, "issue_key").agg(F.min("create_date").alias("create_date"))
-
-
-def distinct_changes(log: DataFrame) -> DataFrame:
-    """The moves of a log, for callers that do not need them in order. Of several copies the first counts."""
-    return log.where(is_placed()).groupBy(*CHANGE_COLUMNS).agg(F.min("seq").alias("seq"))
+    return known.groupBy("issue_key").agg(F.min("create_date").alias("create_date"))
 
 
 def histories(log: DataFrame) -> Groups:
@@ -83,24 +78,31 @@ def stays(log: DataFrame, creations: DataFrame, calendar: WorkCalendar, workflow
     return measure_stays(moves(log).scan(previous_stop=before("stop_time")), creations, calendar, workflow)
 
 
-def with_previous_stop(log: DataFrame, arrival: Sequence[str] = ("seq",)) -> Groups:
-    """Give every log row the unrounded time of its issue's previous row. Rows without a time come last."""
-    ordered = split(log, ["issue_key"], [F.isnull("stop_time"), "stop_time", *arrival])
+def in_log_order(log: DataFrame, arrival: Sequence[str] = ("seq",)) -> Groups:
+    """All rows of each issue in order of time, those without one last. ``arrival`` orders rows of equal time."""
+    return split(log, ["issue_key"], [F.isnull("stop_time"), "stop_time", *arrival])
+
+
+def with_previous_stop(ordered: Groups, **measures: Measure) -> Groups:
+    """Give every row the unrounded time of its issue's previous row, and any other ``measures`` in the same pass."""
     previous = before(F.when(F.isnotnull("issue_key"), F.struct("stop_time")))
-    return ordered.scan(previous_stop=previous).transform(
-        DataFrame.withColumn, "previous_stop", F.col("previous_stop.stop_time")
+    scanned = ordered.scan(previous_stop=previous, **measures)
+    return scanned.transform(DataFrame.withColumn, "previous_stop", F.col("previous_stop.stop_time"))
+
+
+def with_periods(paired: Groups, creations: DataFrame, workflow: Workflow) -> Groups:
+    """Give rows that know their ``previous_stop`` the ``start_time`` and ``stop_time`` of their period, rounded."""
+    ends = _rounded_ends(workflow)
+    return paired.lookup(earliest_creations(creations)).transform(
+        lambda rows: rows.withColumns(ends).drop("previous_stop", "create_date")
     )
 
 
 def log_periods(
     log: DataFrame, creations: DataFrame, workflow: Workflow = Workflow(), arrival: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """Every log row with the ``start_time`` and ``stop_time`` of its period, in whole seconds.
-
-    ``arrival`` names the columns that order an issue's rows of equal time.
-    """
-    paired = with_previous_stop(log, arrival).lookup(earliest_creations(creations)).rows()
-    return paired.withColumns(_rounded_ends(workflow)).drop("previous_stop", "create_date")
+    """Every log row with the ``start_time`` and ``stop_time`` of its period, in whole seconds."""
+    return with_periods(with_previous_stop(in_log_order(log, arrival)), creations, workflow).rows()
 
 
 def _report_order(*within_issue: Column) -> list[Column | str]:
@@ -113,11 +115,7 @@ def with_id(log: DataFrame) -> DataFrame:
 
 
 def numbered_periods(
-    log: DataFrame,
-    creations: DataFrame,
-    workflow: Workflow = Workflow(),
-    scope: Scope = "issue",
-    within: Sequence[str] = (),
+    log: DataFrame, creations: DataFrame, workflow: Workflow = Workflow(), scope: Scope = "issue"
 ) -> DataFrame:
     """:func:`log_periods` with the ``id`` of :func:`with_id` and the ``start_rule``, sorted by id.
 
@@ -125,16 +123,15 @@ def numbered_periods(
     id, the previous time and the creation time, so the log is shuffled once and never joined.
 
     With ``scope="global"`` the previous row is the one numbered one lower even if it belongs to another
-    issue, as in legacy reports; ``borrowed_start`` marks where that happens. ``within`` names columns of
-    both inputs that divide them into separately numbered reports.
+    issue, as in legacy reports; ``borrowed_start`` marks where that happens.
     """
     if scope not in ("issue", "global"):
         raise ValueError(f"The scope must be 'issue' or 'global', not {scope!r}")
 
     is_change = F.isnotnull("seq")
-    rows = log.unionByName(earliest_creations(creations, within), allowMissingColumns=True)
+    rows = log.unionByName(earliest_creations(creations), allowMissingColumns=True)
     unaggregated = log.unionByName(creations, allowMissingColumns=True)
-    scanned = in_order(rows, _report_order(is_change), by=within, like=unaggregated).scan(
+    scanned = in_order(rows, _report_order(is_change), like=unaggregated).scan(
         id=running_sum(is_change),
         previous=before(F.when(is_change, F.struct("issue_key", "stop_time"))),
         creation=before(F.when(~is_change, F.struct("issue_key", "create_date"))),

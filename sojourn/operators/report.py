@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -47,6 +46,19 @@ def classify(changes: DataFrame, classes: DataFrame) -> DataFrame:
     return changes.withColumn("status", transition_label()).join(broadcast_if_small(classes), "status")
 
 
+def describe_periods(periods: DataFrame, classes: DataFrame, calendar: WorkCalendar, workflow: Workflow) -> DataFrame:
+    """Classify and measure periods, and write their times as the report does."""
+    described = {
+        "start_time": format_timestamp("start_time"),
+        "stop_time": format_timestamp("stop_time"),
+        "return_check": return_flag(workflow),
+        "close_date": close_date(workflow),
+        "work_seconds": calendar.work_seconds("start_time", "stop_time"),
+        "elapsed_seconds": elapsed_seconds("start_time", "stop_time"),
+    }
+    return classify(periods, classes).withColumns(described)
+
+
 def build_report(
     log: DataFrame,
     creations: DataFrame,
@@ -54,21 +66,11 @@ def build_report(
     calendar: WorkCalendar,
     workflow: Workflow = Workflow(),
     scope: Scope = "issue",
-    within: Sequence[str] = (),
 ) -> DataFrame:
     """Number, measure and classify every change of ``log``.
 
     Classes are attached last, so a change that has none still uses up an id and starts the next period.
-    ``scope`` and ``within`` are those of :func:`numbered_periods`; the global scope adds ``borrowed_start``.
+    ``scope`` is that of :func:`numbered_periods`; the global one adds the column ``borrowed_start``.
     """
-    periods = classify(numbered_periods(log, creations, workflow, scope, within), classes)
-    published = {
-        "start_time": format_timestamp("start_time"),
-        "stop_time": format_timestamp("stop_time"),
-        "return_check": return_flag(workflow),
-        "close_date": close_date(workflow),
-        "work_seconds": calendar.work_seconds("start_time", "stop_time"),
-        "elapsed_seconds": elapsed_seconds("start_time", "stop_time"),
-    }
-    marks = ["borrowed_start"] if scope == "global" else []
-    return periods.withColumns(published).select(*within, *REPORT_COLUMNS, *marks)
+    report = describe_periods(numbered_periods(log, creations, workflow, scope), classes, calendar, workflow)
+    return report.select(*REPORT_COLUMNS, *(["borrowed_start"] if scope == "global" else []))

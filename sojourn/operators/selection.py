@@ -23,6 +23,7 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def in_projects(issues: DataFrame, projects: Sequence[str]) -> DataFrame:
+    """Keep the issues whose key belongs to one of ``projects``."""
     return issues.where(project().isin(list(projects)))
 
 
@@ -32,6 +33,7 @@ def except_type(issues: DataFrame, issue_type: str) -> DataFrame:
 
 
 def matching_saved_filter(issues: DataFrame, name: str, saved: Mapping[str, str | Column] = SAVED_FILTERS) -> DataFrame:
+    """Keep the issues that meet the condition saved under ``name``."""
     if name not in saved:
         raise ValueError(f"There is no saved filter {name!r}; choose from {sorted(saved)}")
     return issues.where(saved[name])

@@ -13,28 +13,39 @@ from pyspark.sql import functions as F
 from sojourn.functions.changes import enters, is_placed
 from sojourn.functions.times import month_of
 from sojourn.helpdesk import Helpdesk
-from sojourn.operators.groups import split
-from sojourn.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, TABLE_PREFIX, build_report, table_name
+from sojourn.operators.groups import in_order, running_sum
+from sojourn.operators.periods import in_log_order, with_periods, with_previous_stop
+from sojourn.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, TABLE_PREFIX, describe_periods, table_name
 from sojourn.runtime import SharedPath, materialize
 from sojourn.sources.workspace import Workspace
 
 
-def _reports(desk: Helpdesk, closings: DataFrame) -> DataFrame:
-    """The reports of all months in ``closings`` as one plan, each numbered from 1."""
-    months_closed = materialize(closings.groupBy("issue_key").agg(F.collect_list("report_month").alias("months")))
+def _appearances(log: DataFrame, closings: DataFrame) -> DataFrame:
+    """One row per issue, listing each month that it appears in and how many ids that month has used before it."""
+    sized = materialize(closings.join(log.groupBy("issue_key").count(), "issue_key"))
+    numbered = in_order(sized, ["issue_key"], by=["report_month"]).scan(last_id=running_sum("count")).rows()
+    appearance = F.expr("struct(report_month, last_id - count AS ids_before)")
+    return materialize(numbered.groupBy("issue_key").agg(F.collect_list(appearance).alias("appearances")))
+
 
-    def once_per_month(rows: DataFrame) -> DataFrame:
-        chosen = materialize(split(rows, ["issue_key"]).lookup(months_closed, "inner").rows())
-        return chosen.select(F.explode("months").alias("report_month"), *rows.columns)
+def _reports(desk: Helpdesk, closings: DataFrame) -> DataFrame:
+    """The reports of all months in ``closings``.
 
-    log, creations = once_per_month(desk.log), once_per_month(desk.creations)
-    return build_report(log, creations, desk.classes, desk.calendar, desk.workflow, within=["report_month"])
+    An issue's rows differ between months only in their ids. They are therefore shuffled and measured once,
+    and copied to their months at the very end.
+    """
+    appearances = _appearances(desk.log, closings)
+    selected = in_log_order(desk.log).lookup(appearances, "left_semi")
+    periods = with_periods(with_previous_stop(selected, place=running_sum(F.lit(1))), desk.creations, desk.workflow)
+    rows = describe_periods(periods.lookup(appearances, "inner").rows(), desk.classes, desk.calendar, desk.workflow)
+    monthly = rows.select("*", F.inline("appearances")).withColumn("id", F.expr("ids_before + place"))
+    return monthly.select("report_month", *REPORT_COLUMNS)
 
 
 def _publish(workspace: Workspace, reports: DataFrame, months: Sequence[date]) -> None:
     """Write all months in one job, out of sight, and then make each its own table."""
     unpublished = workspace.path(f"_unpublished/{uuid.uuid4().hex}")
-    reports.sortWithinPartitions("report_month", "id").write.partitionBy("report_month").parquet(unpublished)
+    reports.write.partitionBy("report_month").parquet(unpublished)
     no_rows = reports.select(*REPORT_COLUMNS).limit(0)
     for month in months:
         folder = f"{unpublished}/report_month={month}"

@@ -8,7 +8,7 @@ from sojourn.functions.changes import close_date, return_flag, transition_label
 from sojourn.functions.times import elapsed_seconds, round_to_second
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import split
-from sojourn.operators.periods import earliest_creations, numbered_periods, with_id, with_previous_stop
+from sojourn.operators.periods import earliest_creations, in_log_order, numbered_periods, with_id, with_previous_stop
 from sojourn.operators.report import classify
 from sojourn.plans.reports import report_on
 from sojourn.sources.export import published_rows
@@ -21,7 +21,8 @@ def numbered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_with_previous_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each change the time of its issue's previous one."""
-    return with_previous_stop(Helpdesk(spark, data_dir).log.select("seq", "issue_key", "stop_time")).rows()
+    log = Helpdesk(spark, data_dir).log.select("seq", "issue_key", "stop_time")
+    return with_previous_stop(in_log_order(log)).rows()
 
 
 def changes_with_creation_time(spark: SparkSession, data_dir: str) -> DataFrame:

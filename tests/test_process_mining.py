@@ -25,6 +25,7 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         "A-gap": [("new", "work"), ("done", "closed")],
         "A-late": [("done", "closed")],
         "A-again": [("new", "new"), ("new", None)],
+        "A-typo": [("new", "Work")],
         "A-loop": [("new", "work"), *150 * [("work", "new"), ("new", "work")]],
     }
     seqs = count()
@@ -62,6 +63,7 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         ("A-late", "late_start", "(start) > new > work > done", 2, 1 / 3, 1),
         ("A-again", "repeated_status", None, 1, 2 / 4, 1),
         ("A-again", "missing_status", None, 1, 2 / 4, 1),
+        ("A-typo", "unknown_status", None, 1, 1 / 2, 1),
         ("A-loop", "outside_model", None, 1, 301 / 451, 150),
     }
 
