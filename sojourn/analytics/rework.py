@@ -19,10 +19,9 @@ def resolver_returns(moves: Groups, workflow: Workflow = Workflow()) -> DataFram
     """Rate each resolution by the move that follows it. One that nothing follows yet is pending."""
     judged = moves.scan(returned=after(is_return(workflow))).rows()
     resolutions = judged.where(enters(workflow.done) & F.isnotnull("author_login"))
+    when_named = F.when(F.isnotnull("person_name"), F.struct("stop_time", "seq"))
     resolvers = resolutions.groupBy("author_login").agg(
-        F.expr(
-            "max_by(person_name, struct(stop_time, seq)) FILTER (WHERE person_name IS NOT NULL)"
-        ).alias("person_name"),
+        F.max_by("person_name", when_named).alias("person_name"),
         F.count("*").alias("n_resolutions"),
         F.count_if("returned").alias("n_returned"),
         F.count_if(F.isnull("returned")).alias("n_pending"),

@@ -139,11 +139,9 @@ def survival_curves(log: DataFrame, creations: DataFrame, as_of: date, workflow:
     end = midnight(as_of)
     opened = earliest_creations(creations).where(F.col("create_date") < end)
     closing = log.where(is_placed() & enters(workflow.closed) & (F.col("stop_time") < end))
-    closed = split(closing, ["issue_key"]).lookup(opened, "inner").transform(
-        lambda rows: rows.where("stop_time >= create_date").groupBy("issue_key").agg(
-            F.min("stop_time").alias("closed_at")
-        )
-    )
+    first_closing = F.expr("min(stop_time) FILTER (WHERE stop_time >= create_date) AS closed_at")
+    dated = split(closing, ["issue_key"]).lookup(opened, "inner")
+    closed = dated.transform(lambda rows: rows.groupBy("issue_key").agg(first_closing))
     age = F.datediff(F.to_date(F.coalesce("closed_at", end)), F.to_date("create_date")).cast("long")
     ages = opened.join(closed.rows(), "issue_key", "left").groupBy(project(), age.alias("age_days")).agg(
         F.count("closed_at").alias("n_closed"), F.count_if(F.isnull("closed_at")).alias("n_censored")
@@ -152,9 +150,8 @@ def survival_curves(log: DataFrame, creations: DataFrame, as_of: date, workflow:
     curve = Window.partitionBy("project")
     at_risk = F.sum(F.expr("n_closed + n_censored")).over(curve.orderBy(F.desc("age_days")))
     survival = F.product(F.expr("1 - n_closed / n_at_risk")).over(curve.orderBy("age_days"))
-    return ages.select(
-        "project", "age_days", at_risk.alias("n_at_risk"), "n_closed", "n_censored"
-    ).withColumn("survival", survival)
+    counts = ages.select("project", "age_days", at_risk.alias("n_at_risk"), "n_closed", "n_censored")
+    return counts.withColumn("survival", survival)
 
 
 def time_to_close_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

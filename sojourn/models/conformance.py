@@ -7,7 +7,7 @@ leaves the model, the shortest route that the model offers instead shows what wa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.analytics.routes import ROUTE_SEPARATOR
@@ -46,21 +46,17 @@ def observed_steps(moves: Groups) -> DataFrame:
 def _accepted_steps(steps: DataFrame) -> DataFrame:
     evidence = steps.where(F.col("logged") | (F.col("from_status") == START)).dropna(subset=_STEP)
     support = evidence.groupBy(*_STEP).agg(F.count_distinct("issue_key").alias("n_issues"))
-    issues = F.sum("n_issues")
-    shares = {
-        "probability": F.col("n_issues") / issues.over(Window.partitionBy("project", "from_status")),
-        "status_share": issues.over(Window.partitionBy("project", "to_status")) / issues.over(
-            Window.partitionBy("project")
-        ),
-    }
-    common = support.withColumns(shares).where(
-        f"n_issues >= {MIN_ISSUES} AND probability >= {MIN_STEP_SHARE} AND status_share >= {MIN_STATUS_SHARE}"
-    )
-    common = materialize(common.drop("status_share"))
+
+    def total(*by: str) -> Column:
+        return F.sum("n_issues").over(Window.partitionBy("project", *by))
+
+    shares = {"probability": F.col("n_issues") / total("from_status"), "status_share": total("to_status") / total()}
+    is_common = f"n_issues >= {MIN_ISSUES} AND probability >= {MIN_STEP_SHARE} AND status_share >= {MIN_STATUS_SHARE}"
+    common = materialize(support.withColumns(shares).where(is_common).drop("status_share"))
+
     entered = common.selectExpr("project", "to_status AS from_status")
-    return common.where(F.col("from_status") == START).unionByName(
-        common.join(entered, ["project", "from_status"], "left_semi")
-    )
+    onward = common.join(entered, ["project", "from_status"], "left_semi")
+    return common.where(F.col("from_status") == START).unionByName(onward)
 
 
 def shortest_routes(model: DataFrame) -> DataFrame:
@@ -95,16 +91,8 @@ def learn_workflows(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.withColumn("is_choice", is_choice).join(ways_back, _STEP, "left").fillna(False), routes
 
 
-def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
-    """List the deviations in stored ``steps``, beside their issue's ``fitness``. A conforming issue has one row.
-
-    A move may have a ``missing_status`` or an ``unknown_status``, be a ``repeated_status``, have
-    ``skipped_statuses``, or lie ``outside_model`` because no route leads that way. A history may also have a
-    ``late_start``, or ``unlogged_moves`` between two logged ones.
-
-    A deviation's ``cost`` is the number of statuses or moves that would have to be added, or 1 if the move
-    would have to be dropped. Fitness is the issue's moves over its moves and costs together.
-    """
+def _compare_with_model(steps: DataFrame, routes: DataFrame) -> DataFrame:
+    """Give each step the model's ``route`` between its two statuses, its ``deviation`` if any, and the ``cost``."""
     deviation = F.expr(f"""
         CASE WHEN from_status IS NULL OR to_status IS NULL THEN 'missing_status'
              WHEN array_size(route) = 2 AND (logged OR from_status = '{START}') THEN NULL
@@ -122,29 +110,39 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
              WHEN deviation = 'unlogged_moves' THEN size(route) - 1
              ELSE 1 END
     """)
-    # Each project's list is short, because a status needs a minimum share of the steps to be on it.
     vocabulary = routes.groupBy("project").agg(F.array_append(F.collect_set("to_status"), START).alias("statuses"))
-    compared = steps.join(broadcast_if_small(routes), _STEP, "left").join(
-        broadcast_if_small(vocabulary, 1_000), "project", "left"
+    return (
+        steps.join(broadcast_if_small(routes), _STEP, "left")
+        .join(broadcast_if_small(vocabulary, limit=1_000), "project", "left")
+        .withColumn("deviation", deviation)
+        .withColumn("cost", cost)
     )
-    judged = compared.withColumn("deviation", deviation).withColumn("cost", cost)
+
+
+def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
+    """List the deviations in stored ``steps``, beside their issue's ``fitness``. A conforming issue has one row.
+
+    A move may have a ``missing_status`` or an ``unknown_status``, be a ``repeated_status``, have
+    ``skipped_statuses``, or lie ``outside_model`` because no route leads that way. A history may also have a
+    ``late_start``, or ``unlogged_moves`` between two logged ones.
+
+    A deviation's ``cost`` is the number of statuses or moves that would have to be added, or 1 if the move
+    would have to be dropped. Fitness is the issue's moves over its moves and costs together.
+    """
+    compared = _compare_with_model(steps, routes)
     issues = materialize(
-        judged.groupBy("project", "issue_key").agg(
+        compared.groupBy("project", "issue_key").agg(
             F.count_if("logged").alias("n_moves"),
             F.count("deviation").alias("n_deviations"),
             F.expr("count_if(logged) / (count_if(logged) + sum(cost))").alias("fitness"),
         )
     )
 
-    expected = F.when(
-        F.col("deviation") != "repeated_status", F.array_join("route", ROUTE_SEPARATOR)
-    ).alias("model_route")
-    details = ["deviation", "seq", "stop_time", "from_status", "to_status", expected, "cost"]
-    deviating = (
-        split(judged.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner").rows()
-    )
+    route = F.when(F.col("deviation") != "repeated_status", F.array_join("route", ROUTE_SEPARATOR))
+    details = ["deviation", "seq", "stop_time", "from_status", "to_status", route.alias("model_route"), "cost"]
+    deviating = split(compared.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner")
     conforming = issues.where("n_deviations = 0").selectExpr("*", "'none' AS deviation", "0L AS cost")
-    return deviating.select(*issues.columns, *details).unionByName(conforming, allowMissingColumns=True)
+    return deviating.rows().select(*issues.columns, *details).unionByName(conforming, allowMissingColumns=True)
 
 
 def workflow_model_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,8 @@ def observations(stays: Groups, issues: DataFrame) -> DataFrame:
         "coalesce(fields.issuetype.name, '(none)') AS issue_type",
     )
     person = F.coalesce("author_login", F.lit("(none)")).alias("person")
-    weekly = stays.transform(
-        lambda rows: in_known_status(rows).groupBy(
-            "issue_key", "status", week_of("ended").alias("week"), person
-        ).agg(duration)
-    )
+    grain = ["issue_key", "status", week_of("ended").alias("week"), person]
+    weekly = stays.transform(lambda rows: in_known_status(rows).groupBy(*grain).agg(duration))
     return weekly.lookup(described).rows().fillna("(archived)").select(project(), "*").drop("issue_key")
 
 

@@ -40,14 +40,13 @@ def calendar_table(dates: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """Describe every date from the earliest to the latest ``cal_date`` in ``dates``."""
     is_working = calendar.is_working("cal_date")
     on_weekend = iso_weekday("cal_date").isin(*calendar.schedule.weekend)
+    days_before = calendar.working_days_before("cal_date") - calendar.working_days_before("first_date")
     return date_range(dates).select(
         "cal_date",
         iso_weekday("cal_date").alias("iso_weekday"),
         is_working.alias("is_working"),
         (is_working == on_weekend).alias("overridden"),
-        (
-            calendar.working_days_before("cal_date") - calendar.working_days_before("first_date")
-        ).alias("working_days_before"),
+        days_before.alias("working_days_before"),
         calendar.working_date(calendar.working_days_before(F.date_add("cal_date", 1))).alias("next_working_date"),
     )
 
@@ -73,6 +72,5 @@ def builtin_calendar_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         builtin.work_seconds("start_time", "stop_time").alias("builtin_seconds"),
         desk.calendar.work_seconds("start_time", "stop_time").alias("supplied_seconds"),
     )
-    return where_computed(
-        measured.withColumn("difference", F.expr("supplied_seconds - builtin_seconds")), "difference <> 0"
-    )
+    compared = measured.withColumn("difference", F.expr("supplied_seconds - builtin_seconds"))
+    return where_computed(compared, "difference <> 0")

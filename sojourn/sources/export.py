@@ -57,9 +57,8 @@ class Dialect:
 
 def published_rows(report: DataFrame) -> DataFrame:
     """The report under its published column names, with dates and durations as text."""
-    texts = (
-        {name: format_duration(name) for name in _PUBLISHED_NAMES} | {"close_date": F.col("close_date").cast("string")}
-    )
+    texts = {name: format_duration(name) for name in _PUBLISHED_NAMES}
+    texts["close_date"] = F.col("close_date").cast("string")
     return report.withColumns(texts).withColumnsRenamed(_PUBLISHED_NAMES).select(*EXPORT_COLUMNS)
 
 

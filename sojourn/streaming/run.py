@@ -59,7 +59,7 @@ class StreamRun:
         return self._stream("status_log", self.desk.log, "seq")
 
     def creations(self) -> DataFrame:
-        return self._stream("issue_creations", self.desk.creations, "create_date")
+        return self._stream("issue_creations", self.desk.creations)
 
     def responses(self) -> DataFrame:
         """The responses in the helpdesk's table, or else its raw files, each known by the hash of its path."""
@@ -99,12 +99,13 @@ class StreamRun:
         self.drain(aggregated, table)
         return table.read()
 
-    def _stream(self, name: str, table: DataFrame, arrival: str) -> DataFrame:
-        """A folder is followed in place. A table that is one file is first cut up in order of ``arrival``."""
+    def _stream(self, name: str, table: DataFrame, arrival: str | None = None) -> DataFrame:
+        """A folder is followed in place. A table that is one file is first cut up, by ``arrival`` if it has that."""
         folder = self.desk.path(name)
         if not SharedPath(self.spark, folder).is_folder():
             n_files = self.batches * self.spark.sparkContext.defaultParallelism
-            folder = self.workspace.step(f"_arrivals/{name}", table.repartitionByRange(n_files, arrival).write.parquet)
+            files = table.repartitionByRange(n_files, arrival) if arrival else table.repartition(n_files)
+            folder = self.workspace.step(f"_arrivals/{name}", files.write.parquet)
         return self._follow(folder, "parquet", table.schema.toDDL())
 
     def _follow(self, folder: str, file_format: str, schema: str) -> DataFrame:
