@@ -70,18 +70,21 @@ def _resumed(history: Groups, reach: DataFrame) -> Groups:
 
 
 def restated_stays(earlier: DataFrame, batch: DataFrame, desk: Helpdesk) -> Restatement:
-    """The stays that end at or after a new change. The rows just before those only lend their time."""
-    history = histories(earlier.withColumn("is_new", F.lit(False)).union(batch.withColumn("is_new", F.lit(True))))
+    """The stays that a fresh move ends or starts. A move is fresh if it is new, or a copy gave it a lower ``seq``."""
+    history = histories(earlier.withColumn("stored_as", F.col("seq")).unionByName(batch, allowMissingColumns=True))
     reach = _reach(history, batch)
-    affected = _resumed(history, reach)
-
-    moves = affected.collapse([*CHANGE_COLUMNS, "since"], F.min("seq").alias("seq"))
-    creations = of_issues_in(desk.creations, reach)
-    stays = measure_stays(moves.scan(previous_stop=before("stop_time")), creations, desk.calendar, desk.workflow)
-    restated = stays.rows().where("stop_time >= since")
-    published = restated.withColumns({"start_time": F.col("started"), "stop_time": F.col("ended")})
-    superseded = affected.rows().where("stop_time >= since AND NOT is_new")
-    return published.select(StructType.fromDDL(_PERIODS).names), superseded.select("seq")
+    moves = _resumed(history, reach).collapse(
+        CHANGE_COLUMNS, *(F.min(name).alias(name) for name in ("seq", "stored_as"))
+    )
+
+    is_fresh = F.expr("NOT seq <=> stored_as")
+    paired = moves.scan(previous_stop=before("stop_time"), follows_fresh=before(is_fresh))
+    changed = paired.transform(DataFrame.where, is_fresh | F.col("follows_fresh"))
+
+    stays = measure_stays(changed, of_issues_in(desk.creations, reach), desk.calendar, desk.workflow).rows()
+    restated = stays.withColumns({"start_time": F.col("started"), "stop_time": F.col("ended")})
+    superseded = changed.rows().selectExpr("stored_as AS seq").dropna()
+    return restated.select(StructType.fromDDL(_PERIODS).names), superseded
 
 
 def stream_time_in_status(

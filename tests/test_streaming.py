@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sojourn.schemas import STATUS_LOG
 from sojourn.sources.journal import AppendTable
 from sojourn.sources.workspace import Workspace
@@ -25,6 +27,7 @@ from tests.builders import (
     write_helpdesk,
 )
 from tests.compare import assert_matches_sql
+from tests.messy import messy_tables
 
 
 def follow(spark, folder, job, *columns):
@@ -50,6 +53,21 @@ def test_a_late_change_splits_a_stay_and_an_earlier_copy_renames_one(spark, tmp_
     assert arrive((1, *last[1:]), (9, *last[1:])) == [(1, 4 * 3600), (7, 2 * 3600)]
 
 
+def test_an_earlier_copy_can_reorder_a_tie_and_leave_a_stay_without_a_start(spark, tmp_path):
+    arrive = follow(spark, tmp_path, stream_time_in_status, "seq")
+    tied = [change(5, "A-1", "2023-04-03 10:00", WORKING, WAITING), change(6, "A-1", "2023-04-03 10:00", WAITING, DONE)]
+    assert arrive(*tied, change(7, "A-1", "2023-04-03 11:00", DONE, CLOSED)) == [(6,), (7,)]
+    assert arrive((1, *tied[1][1:])) == [(5,), (7,)]
+
+
+@pytest.mark.parametrize("job", [stream_time_in_status, stream_stale_issue_alerts, stream_person_sessions])
+def test_a_log_that_arrives_in_no_order_at_all_gives_the_batch_result(splitting, tmp_path, job):
+    tables = messy_tables(seed=7)
+    for part in range(4):
+        add_file(tmp_path, "status_log", tables["status_log"][part::4])
+    assert_matches_sql(job(splitting, write_helpdesk(tmp_path, **tables), batches=4), tmp_path, job.__name__)
+
+
 def test_a_silent_issue_is_alerted_and_a_late_row_withdraws_the_alert(spark, tmp_path):
     arrive = follow(spark, tmp_path, stream_stale_issue_alerts, "seq", "cleared_at")
     assert arrive(
