@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.changelog import change_items
 from sojourn.operators.groups import split
-from sojourn.runtime import materialize_observing
+from sojourn.runtime import materialize_observing, release
 
 LINK_FIELD = "Link"
 
@@ -57,11 +57,12 @@ def connected_stars(links: DataFrame) -> DataFrame:
     edges, seen = materialize_observing(links, edges=F.count("*"))
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
-        rewired = next(steps)(edges, seen["edges"]).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        moves = next(steps)(edges.select("high", "low"), seen["edges"])
+        rewired = moves.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         stored, seen = materialize_observing(rewired, edges=F.count("*"), moved=F.count_if("moved"))
-        edges = stored.drop("moved")
-        quiet_steps = 0 if seen["moved"] else quiet_steps + 1
-    return edges
+        release(edges)
+        edges, quiet_steps = stored, 0 if seen["moved"] else quiet_steps + 1
+    return edges.select("high", "low")
 
 
 def linked_groups(issues: DataFrame) -> DataFrame:

@@ -173,6 +173,18 @@ class Groups:
             lambda rows: rows.join(F.broadcast(table.where(self.is_heavy)), keys, how),
         )
 
+    def annotate(self, **aggregates: Column) -> Groups:
+        """Give every row the ``aggregates`` of its whole group. The key must not be null.
+
+        Light groups are sorted into a window. Heavy ones are aggregated in place and get their one row by broadcast.
+        """
+        group = Window.partitionBy(*self.by)
+        totals = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self._with(
+            lambda rows: rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()}),
+            lambda rows: rows.join(F.broadcast(rows.groupBy(*self.by).agg(*totals)), list(self.by)),
+        )
+
     def scan(self, **measures: Measure) -> Groups:
         """Add one column per measure, carried along each group in order."""
         return self._with(lambda rows: self._scan_whole(rows, measures), lambda rows: self._scan_pieces(rows, measures))

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary, WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SCRATCH_NAME = f"sojourn-{uuid.uuid4().hex}"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 BROADCAST_ROW_LIMIT = 100_000
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+
 
 class SharedPath:
     """A path on any file system that the cluster's Hadoop configuration can reach."""
@@ -42,8 +51,13 @@ class SharedPath:
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return sorted(status.getPath().toString() for status in found or ())
 
-    def touch(self) -> None:
-        self._files.create(self._path, False).close()
+    def touch(self, content: bytes = b"") -> None:
+        """Create this file. It must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def move_to(self, target: SharedPath) -> None:
         self._files.mkdirs(target._path.getParent())
@@ -55,6 +69,9 @@ class SharedPath:
         if not self.exists() and self._files.mkdirs(self._path):
             self._files.deleteOnExit(self._path)
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -82,18 +99,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this survives the loss of executors, and it gives the optimizer a true size.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    with session_settings(spark, _DROP_FINISHED_SHUFFLES):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
 
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if table in _materialized:
+            SharedPath(table.sparkSession, _materialized.pop(table))._remove()
 
-def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+
+def materialize_observing(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the aggregates in ``metrics`` during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
     return stored, observation.get
 
 
+def supply_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that Python tasks run where it is not installed."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    shared = SharedPath(spark, f"{scratch_path(spark)}.zip")
+    shared.touch(content.getvalue())
+    spark.sparkContext.addPyFile(shared.qualified())
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``rows`` for broadcast only if there are at most ``limit``. Beyond that Spark shuffles the join."""
     return F.broadcast(rows) if len(rows.select(F.lit(0)).take(limit + 1)) <= limit else rows
