@@ -14,7 +14,7 @@ SETTINGS_PREFIX = "spark.sojourn"
 DEFAULT_AS_OF = date(2023, 5, 15)
 
 
-def setting(spark: SparkSession, name: str, default: str) -> str:
+def setting(spark: SparkSession, name: str, default: str | None) -> str | None:
     """The session's value of ``spark.sojourn.<name>``."""
     return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", default)
 
@@ -28,6 +28,7 @@ class Workflow:
     returned: str = "Возвращено"
     closed: str = "Закрыто"
     automation: str = "robot."
+    in_progress: str = "В работе"
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Workflow:
@@ -80,12 +81,20 @@ def _second_of_day(clock_time: str) -> int:
 
 @dataclass(frozen=True)
 class Selection:
-    """Which of a month's closed issues go into its report. ``None`` switches a rule off."""
+    """Which of a month's closed issues go into its report. ``None`` switches a rule off.
+
+    ``saved_filter`` names a built-in condition or one that the setting ``spark.sojourn.filter.<name>`` defines.
+    With a ``limit``, the youngest issues beyond it are left out and reported.
+    """
 
     projects: tuple[str, ...] | None = ("DESK", "CARE")
     excluded_type: str | None = "Sub-task"
     saved_filter: str | None = "without_test_label"
-    limit: int | None = 200_000
+    limit: int | None = None
+
+
+# The monthly jobs stand in for a tracker search, which returns at most this many issues.
+MONTHLY_SEARCH = Selection(limit=200_000)
 
 
 def previous_month(as_of: date) -> tuple[date, date]:

@@ -63,6 +63,23 @@ def from_clock_seconds(seconds: Column) -> Column:
     return F.expr(_ORIGIN) + seconds.cast("interval second")
 
 
+def clock_micros(moment: ColumnOrName) -> Column:
+    """A moment as a count of microseconds."""
+    return (since_origin(moment).cast("decimal(18, 6)") * 1_000_000).cast("long")
+
+
+def from_clock_micros(micros: int | None) -> Column:
+    """The inverse of :func:`clock_micros`, for a constant."""
+    if micros is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.expr(_ORIGIN) + interval(timedelta(microseconds=micros))
+
+
+def as_interval(seconds: ColumnOrName) -> Column:
+    """Whole seconds as an interval of days to seconds."""
+    return as_column(seconds).cast("interval second").cast("interval day to second")
+
+
 def round_to_second(moment: ColumnOrName) -> Column:
     """The nearest whole second. Halves go up, which may cross midnight."""
     return from_clock_seconds(rounded_clock_seconds(moment))

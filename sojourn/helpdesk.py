@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sojourn import schemas
-from sojourn.config import Schedule, Workflow
+from sojourn.config import Schedule, Workflow, setting
 from sojourn.functions.holidays import builtin_overrides_table
 from sojourn.functions.worktime import WorkCalendar, read_overrides
 from sojourn.operators import periods
 from sojourn.operators.groups import Groups
 from sojourn.runtime import SharedPath
-from sojourn.sources.responses import read_response_files
+from sojourn.sources.dumps import parse_response_files
+from sojourn.sources.files import numbered_files
+from sojourn.sources.responses import parse_responses
 from sojourn.sources.staging import read_delivery_files
 
-# JSON compresses so well that a table with fewer bytes per core still takes long to parse in the few
-# tasks that its scan would get.
-_SMALL_SCAN_BYTES = 8 * 2**20
-
 
 class Helpdesk:
     """The tables below ``data_dir``, each a Parquet file or folder called ``<table>.parquet``.
@@ -28,18 +28,25 @@ class Helpdesk:
     Responses and deliveries may be folders of raw files instead, called ``search_responses``,
     ``transition_lines`` and ``creation_lines``. Without ``calendar_overrides`` the built-in holidays apply.
     A table is opened only when a job asks for it.
+
+    Any table may come from the catalog instead, with its own column types, if ``tables`` or the setting
+    ``spark.sojourn.table.<table>`` gives its name there.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.workflow = Workflow.from_session(spark)
+        self._tables = dict(tables or {})
+
+    def catalog_name(self, table: str) -> str | None:
+        return self._tables.get(table) or setting(self.spark, f"table.{table}", None)
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
     def has(self, table: str) -> bool:
-        return SharedPath(self.spark, self.path(table)).exists()
+        return bool(self.catalog_name(table)) or SharedPath(self.spark, self.path(table)).exists()
 
     @cached_property
     def log(self) -> DataFrame:
@@ -63,13 +70,29 @@ class Helpdesk:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """The saved search responses, one row per file."""
-        if not self.has("search_responses"):
-            return read_response_files(self.spark, f"{self.data_dir}/search_responses")
-        bodies = self._read("search_responses", schemas.SEARCH_RESPONSES)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = SharedPath(self.spark, self.path("search_responses")).size() < cores * _SMALL_SCAN_BYTES
-        return bodies.repartition(cores) if is_small else bodies
+        """The table of saved search responses, one row per file."""
+        return self._read("search_responses", schemas.SEARCH_RESPONSES)
+
+    @cached_property
+    def parsed_responses(self) -> DataFrame:
+        """The documents in the saved responses, from their table or else from raw files."""
+        if self.has("search_responses"):
+            return parse_responses(self.responses)
+        return parse_response_files(self.spark, numbered_files(self.spark, self._raw_folder("search_responses")))
+
+    @cached_property
+    def register(self) -> DataFrame:
+        """The component and priority of every issue, archived ones and those of the second tracker too."""
+        return self._read("issue_register", schemas.ISSUE_REGISTER)
+
+    @cached_property
+    def branch_log(self) -> DataFrame:
+        """The status changes of the projects that are kept in a second tracker."""
+        return self._read("branch_log", schemas.STATUS_LOG)
+
+    @cached_property
+    def branch_creations(self) -> DataFrame:
+        return self._read("branch_creations", schemas.ISSUE_CREATIONS)
 
     @cached_property
     def transition_lines(self) -> DataFrame:
@@ -109,6 +132,8 @@ class Helpdesk:
         return periods.stays(self.log, self.creations, self.calendar, self.workflow)
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        if name := self.catalog_name(table):
+            return self.spark.table(name).select(StructType.fromDDL(schema).names)
         if not self.has(table):
             raise FileNotFoundError(f"The job needs the table {self.path(table)}, which does not exist")
         return self.spark.read.schema(schema).parquet(self.path(table))
@@ -116,4 +141,10 @@ class Helpdesk:
     def _delivery(self, table: str) -> DataFrame:
         if self.has(table):
             return self._read(table, schemas.STAGING_LINES)
-        return read_delivery_files(self.spark, f"{self.data_dir}/{table}")
+        return read_delivery_files(self.spark, self._raw_folder(table))
+
+    def _raw_folder(self, table: str) -> str:
+        folder = f"{self.data_dir}/{table}"
+        if not SharedPath(self.spark, folder).exists():
+            raise FileNotFoundError(f"The job needs the table {self.path(table)} or raw files in {folder}")
+        return folder

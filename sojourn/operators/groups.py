@@ -14,7 +14,7 @@ plan, so a task that is rerun after an executor is lost puts every row where it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -167,7 +167,7 @@ class Groups:
         """
         keys = list(self.by)
         if table.select(keys).dtypes != self.light.select(keys).dtypes:
-            raise TypeError(f"Heavy groups are recognised by hash, so {keys} must have the same types on both sides")
+            raise TypeError(f"Heavy groups may be recognised by hash, so {keys} must have the same types on both sides")
         return self._with(
             lambda rows: rows.join(table, keys, how),
             lambda rows: rows.join(F.broadcast(table.where(self.is_heavy)), keys, how),
@@ -245,21 +245,38 @@ def split(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = ()
     if n_rows is not None and n_rows <= 2 * smallest_piece:
         return Groups(by, order, light=rows)
 
-    group = F.xxhash64(*by)
     rate = min(1.0, SAMPLE_ROWS_PER_PIECE / smallest_piece)
-    sampled = rows.select(*by).sample(rate, _SEED).select(group.alias("group")).rollup("group").count()
-    largest = sampled.where(f"count > {2 * smallest_piece * rate}").orderBy(F.desc("count")).take(most_pieces + 1)
-
-    sizes = {row["group"]: row["count"] / rate for row in largest}
-    piece_rows = max(smallest_piece, sizes.pop(None, 0) / most_pieces)
-    heavy_sizes = {key: size for key, size in sizes.items() if size > 2 * piece_rows}
-    if not heavy_sizes:
-        return Groups(by, order, light=rows)
-
-    is_heavy = group.isin(sorted(heavy_sizes))
-    heavy = rows.where(is_heavy)
-    pieces = _cut(heavy, [group, *order], sum(heavy_sizes.values()), piece_rows) if order else None
-    return Groups(by, order, rows.where(~is_heavy), heavy, is_heavy, pieces)
+    group, place = _group_value(rows, by), _place([F.xxhash64(*by), *order])
+    sample = rows.sample(rate, _SEED).select(group.alias("group"), place.alias("place"))
+    if order:
+        sample.persist()
+    try:
+        counts = sample.rollup("group").agg(F.count("*").alias("count"), F.grouping("group").alias("is_total"))
+        largest = counts.where(f"count > {2 * smallest_piece * rate}").orderBy(F.desc("count")).take(most_pieces + 1)
+        piece_rows = max([smallest_piece, *(row["count"] / rate / most_pieces for row in largest)])
+        sizes = {row["group"]: row["count"] / rate for row in largest if not row["is_total"]}
+        heavy_sizes = {value: size for value, size in sizes.items() if size > 2 * piece_rows}
+        if not heavy_sizes:
+            return Groups(by, order, light=rows)
+
+        is_heavy, n_heavy = _is_one_of(group, heavy_sizes), sum(heavy_sizes.values())
+        places = sample.where(_is_one_of(F.col("group"), heavy_sizes))
+        pieces = _cut(place, places, n_heavy * rate, piece_rows * rate) if order else None
+        return Groups(by, order, rows.where(~is_heavy), rows.where(is_heavy), is_heavy, pieces)
+    finally:
+        sample.unpersist()
+
+
+def _group_value(rows: DataFrame, by: Sequence[str]) -> Column:
+    """What a group is recognised by: a plain key as it is, so that a scan can skip data by it, and else a hash."""
+    is_plain = [kind for _, kind in rows.select(*by).dtypes] in (["string"], ["int"], ["bigint"])
+    return F.col(by[0]) if is_plain else F.xxhash64(*by)
+
+
+def _is_one_of(group: Column, values: Collection) -> Column:
+    """Never null, so that this and its opposite divide all rows between them."""
+    is_listed = group.isNotNull() & group.isin(sorted(value for value in values if value is not None))
+    return is_listed | group.isNull() if None in values else is_listed
 
 
 def in_order(
@@ -272,8 +289,8 @@ def in_order(
     """
     probe = rows if like is None else like
     smallest_piece, most_pieces = _piece_limits(rows.sparkSession)
-    total = probe.count()
-    pieces = _cut(probe, [*by, *order], total, max(smallest_piece, 2 * total / most_pieces))
+    total, place = probe.count(), _place([*by, *order])
+    pieces = _cut(place, probe.select(place.alias("place")), total, max(smallest_piece, 2 * total / most_pieces))
     return Groups(by, order, light=None, heavy=rows, pieces=pieces)
 
 
@@ -287,12 +304,11 @@ def _place(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(as_column(key).alias(f"key_{number}") for number, key in enumerate(order)))
 
 
-def _cut(rows: DataFrame, order: Sequence[ColumnOrName], n_rows: float, piece_rows: float) -> _Pieces:
-    """Cut ordered rows into even pieces at the quantiles of a sample of bounded size."""
+def _cut(place: Column, rows: DataFrame, n_rows: float, piece_rows: float) -> _Pieces:
+    """Cut ``rows``, which hold values of ``place``, into even pieces at the quantiles of a sample of bounded size."""
     wanted = max(2, round(n_rows / piece_rows))
     rate = min(1.0, min(wanted * SAMPLE_ROWS_PER_PIECE, MAX_SAMPLE_ROWS) / max(n_rows, 1))
-    place = _place(order)
-    sample = rows.sample(rate, _SEED).select(place.alias("place"))
+    sample = rows.select("place").sample(rate, _SEED + 1)
     places = sample.agg(F.expr("sort_array(collect_list(place)) AS places"))
     quantiles = places.selectExpr(
         f"explode(transform(sequence(1, {wanted - 1}), n -> get(places, int(n / {wanted} * size(places)))))"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.config import Workflow
 from sojourn.functions.changes import close_date, return_flag, transition_label
-from sojourn.functions.times import ColumnOrName, elapsed_seconds, format_timestamp
+from sojourn.functions.times import ColumnOrName, as_interval, elapsed_seconds, format_timestamp
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.operators.periods import Scope, numbered_periods
 from sojourn.runtime import broadcast_if_small
@@ -26,6 +26,9 @@ REPORT_SCHEMA = (
 )
 REPORT_COLUMNS = tuple(column.split()[0] for column in REPORT_SCHEMA.split(", "))
 
+# As intervals or as text, the two durations go by these names.
+DURATION_NAMES = {"work_seconds": "wrk_t_minstr", "elapsed_seconds": "wrk_t_all"}
+
 
 def table_name(month: date, prefix: str = TABLE_PREFIX) -> str:
     """The name of a month's report table, such as ``full_result_april_2023``."""
@@ -74,3 +77,8 @@ def build_report(
     """
     report = describe_periods(numbered_periods(log, creations, workflow, scope), classes, calendar, workflow)
     return report.select(*REPORT_COLUMNS, *(["borrowed_start"] if scope == "global" else []))
+
+
+def with_intervals(report: DataFrame) -> DataFrame:
+    """The report with its two durations as intervals."""
+    return report.withColumns({name: as_interval(name) for name in DURATION_NAMES}).withColumnsRenamed(DURATION_NAMES)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.config import Selection, Workflow, previous_month
+from sojourn.config import Selection, Workflow, previous_month, setting
 from sojourn.functions.changes import enters, project
 from sojourn.functions.times import midnight
 from sojourn.operators import changelog
@@ -16,8 +17,13 @@ from sojourn.operators.groups import in_order, running_sum, split
 from sojourn.runtime import materialize, materialize_observing
 from sojourn.schemas import REQUESTED_FIELDS
 
+logger = logging.getLogger(__name__)
+
 # Named conditions on a nested issue, as Spark SQL.
-SAVED_FILTERS = {"without_test_label": "array_contains(fields.labels, 'test') IS NOT TRUE"}
+SAVED_FILTERS = {
+    "without_test_label": "array_contains(fields.labels, 'test') IS NOT TRUE",
+    "escalated": "fields.customfield_6 IN ('L2', 'L3')",
+}
 
 _QUANTILE_ACCURACY = 1_000
 
@@ -33,9 +39,11 @@ def except_type(issues: DataFrame, issue_type: str) -> DataFrame:
 
 
 def matching_saved_filter(issues: DataFrame, name: str, saved: Mapping[str, str | Column] = SAVED_FILTERS) -> DataFrame:
-    """Keep the issues that meet the condition saved under ``name``."""
+    """Keep the issues that meet the condition in ``spark.sojourn.filter.<name>``, or else the one in ``saved``."""
+    if condition := setting(issues.sparkSession, f"filter.{name}", None):
+        return issues.where(condition)
     if name not in saved:
-        raise ValueError(f"There is no saved filter {name!r}; choose from {sorted(saved)}")
+        raise ValueError(f"There is no saved filter {name!r}; define it or choose from {sorted(saved)}")
     return issues.where(saved[name])
 
 
@@ -84,18 +92,29 @@ def oldest(ages: DataFrame, limit: int | None) -> DataFrame:
     return _rank_by_age(stored, counts["dated"], limit)
 
 
-def keep_oldest(issues: DataFrame, limit: int) -> DataFrame:
-    """Keep the ``limit`` oldest nested issues. Only keys and times are sorted, never changelogs."""
+def keep_oldest(issues: DataFrame, limit: int, set_aside: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Keep the ``limit`` oldest nested issues. Only keys and times are sorted, never changelogs.
+
+    If there are more, their number is logged and their keys and creation times are handed to ``set_aside``.
+    """
     ages, counts = materialize_observing(changelog.creations(issues), issues=F.count("*"), dated=F.count("create_date"))
     if counts["issues"] <= limit:
         return issues
-    return issues.join(_rank_by_age(ages, counts["dated"], limit), "issue_key", "left_semi")
+    logger.warning("%d issues are left out, because the limit is %d", counts["issues"] - limit, limit)
+    kept = materialize(_rank_by_age(ages, counts["dated"], limit))
+    if set_aside:
+        set_aside(ages.join(kept, "issue_key", "left_anti"))
+    return issues.join(kept, "issue_key", "left_semi")
 
 
 def closed_last_month(
-    issues: DataFrame, as_of: date, selection: Selection = Selection(), workflow: Workflow = Workflow()
+    issues: DataFrame,
+    as_of: date,
+    selection: Selection = Selection(),
+    workflow: Workflow = Workflow(),
+    set_aside: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """The nested issues that belong in the report for the month before ``as_of``."""
+    """The nested issues that belong in the report for the month before ``as_of``. See also :func:`keep_oldest`."""
     if selection.projects is not None:
         issues = in_projects(issues, selection.projects)
     if selection.excluded_type is not None:
@@ -103,4 +122,4 @@ def closed_last_month(
     if selection.saved_filter is not None:
         issues = matching_saved_filter(issues, selection.saved_filter)
     issues = changed_to_during(issues, workflow.closed, *previous_month(as_of))
-    return issues if selection.limit is None else keep_oldest(issues, selection.limit)
+    return issues if selection.limit is None else keep_oldest(issues, selection.limit, set_aside)

@@ -13,7 +13,6 @@ from sojourn.operators.groups import after, running_min, split
 from sojourn.operators.periods import drop_copies, earliest_creations
 from sojourn.runtime import materialize
 from sojourn.schemas import CHANGE_COLUMNS, CHANGE_IDENTITY
-from sojourn.sources.responses import parse_responses, sent_issues
 from sojourn.sources.staging import CREATIONS, TRANSITIONS, bad_records
 from sojourn.sources.workspace import Workspace
 
@@ -21,8 +20,8 @@ from sojourn.sources.workspace import Workspace
 def staging_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name every delivered record that blocks its file, with the reason and the number of records held up."""
     desk = Helpdesk(spark, data_dir)
-    transitions = desk.transition_lines.withColumn("feed", F.lit(TRANSITIONS.name))
-    creations = desk.creation_lines.withColumn("feed", F.lit(CREATIONS.name))
+    transitions = desk.transition_lines.drop("file_name").withColumn("feed", F.lit(TRANSITIONS.name))
+    creations = desk.creation_lines.drop("file_name").withColumn("feed", F.lit(CREATIONS.name))
 
     bad = materialize(bad_records(transitions, TRANSITIONS).unionByName(bad_records(creations, CREATIONS)))
     file_sizes = (
@@ -34,30 +33,44 @@ def staging_reject_report(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def response_verdicts(responses: DataFrame) -> DataFrame:
-    """Count what each response holds and give a verdict. Works on each row alone, without a shuffle."""
-    unsent = "aggregate(documents, 0L, (n, d) -> n + greatest(d.total - array_size(d.issues), 0))"
-    counts = {
-        "n_documents": F.size("documents"),
-        "n_errors": F.expr("size(filter(documents, d -> d.issues IS NULL))"),
-        "n_issues": F.size(sent_issues()),
-        "n_keys": F.size(F.array_distinct(F.array_compact(sent_issues()["key"]))),
-        "n_unsent": F.expr(unsent),
-    }
+def response_verdicts(parsed: DataFrame) -> DataFrame:
+    """Count what each parsed response holds and give a verdict. A document may be spread over several rows."""
+    outlines = materialize(
+        parsed.select("*", F.posexplode_outer("documents").alias("position", "document")).selectExpr(
+            "response_id",
+            "document_no + position AS document_no",
+            "document.total",
+            "document.issues.key AS keys",
+            "unread_text IS NOT NULL AS is_broken",
+        )
+    )
+    documents = outlines.groupBy("response_id", "document_no").agg(
+        F.expr("max(total) AS total"), F.expr("sum(array_size(keys)) AS n_sent"), F.expr("any(is_broken) AS is_broken")
+    )
+    counts = documents.groupBy("response_id").agg(
+        F.expr("count(document_no) AS n_documents"),
+        F.expr("count(document_no) - count(n_sent) AS n_errors"),
+        F.expr("coalesce(sum(n_sent), 0) AS n_issues"),
+        F.expr("sum(greatest(total - n_sent, 0)) AS n_unsent"),
+        F.expr("any(is_broken) AS is_broken"),
+    )
+    keys = outlines.select("response_id", F.explode_outer("keys").alias("key"))
+    n_keys = keys.groupBy("response_id").agg(F.count_distinct("key").alias("n_keys"))
     verdict = (
-        F.when(F.isnotnull("unread_text"), "broken")
+        F.when(F.col("is_broken"), "broken")
         .when(F.col("n_documents") == 0, "empty")
         .when(F.col("n_errors") > 0, "error")
         .when(F.col("n_unsent") > 0, "incomplete")
         .otherwise("ok")
     )
-    counted = parse_responses(responses).withColumns({name: count.cast("long") for name, count in counts.items()})
-    return counted.select("response_id", *counts, verdict.alias("verdict"))
+    return counts.join(n_keys, "response_id").select(
+        "response_id", "n_documents", "n_errors", "n_issues", "n_keys", "n_unsent", verdict.alias("verdict")
+    )
 
 
 def audit_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each saved download for cut-off JSON, tracker errors and hits that were never sent."""
-    return response_verdicts(Helpdesk(spark, data_dir).responses)
+    return response_verdicts(Helpdesk(spark, data_dir).parsed_responses)
 
 
 def _broken_rules(rows: DataFrame, **rules: Column) -> DataFrame:

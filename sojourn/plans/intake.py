@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.config import DEFAULT_AS_OF, Selection, previous_month
+from sojourn.config import DEFAULT_AS_OF, MONTHLY_SEARCH, Selection, previous_month
 from sojourn.functions.times import parse_wall_clock, round_to_second
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators import changelog
 from sojourn.operators.selection import closed_last_month, histories_changed_to_during, oldest, with_fields
 from sojourn.schemas import CHANGE_COLUMNS
 from sojourn.sources.landing import append_to_landing, read_landing
-from sojourn.sources.responses import take_in_responses
+from sojourn.sources.responses import downloaded_issues, load_responses
 from sojourn.sources.staging import (
     CREATIONS,
     TRANSITIONS,
@@ -31,11 +33,16 @@ def extract_closed_issues(
     data_dir: str,
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
-    selection: Selection = Selection(),
+    selection: Selection = MONTHLY_SEARCH,
 ) -> DataFrame:
-    """Append last month's closed issues to the JSON landing folder, and list what it holds, oldest first."""
-    desk, landing = Helpdesk(spark, data_dir), Workspace(spark, output_dir).path("landing")
-    append_to_landing(with_fields(closed_last_month(desk.issues, as_of, selection, desk.workflow)), landing)
+    """Append last month's closed issues to the JSON landing folder, and list what it holds, oldest first.
+
+    Issues beyond the selection's limit are listed in the table ``over_limit_<year>_<month>``.
+    """
+    desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
+    set_aside = partial(workspace.replace_table, f"over_limit_{previous_month(as_of)[0]:%Y_%m}")
+    landing = workspace.path("landing")
+    append_to_landing(with_fields(closed_last_month(desk.issues, as_of, selection, desk.workflow, set_aside)), landing)
 
     details = {
         "status_name": F.col("fields.status.name"),
@@ -49,18 +56,32 @@ def extract_closed_issues(
     return ranked.select("issue_key", "age_rank", F.col("create_date").alias("created"), *details)
 
 
+def _stage_downloads(
+    desk: Helpdesk, workspace: Workspace, download: str, name: str, flatten: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Take in the responses that are new, stage each load that is not staged yet, and return all staged folders."""
+
+    def stage(load: str, path: str) -> None:
+        parsed = workspace.table(f"parsed_{download}").where(F.col("load") == load)
+        append_staging_csv(flatten(downloaded_issues(parsed)), path)
+
+    loads = load_responses(workspace, desk.parsed_responses, download)
+    return workspace.add_parts(name, {f"{download}-{load}": partial(stage, load) for load in loads})
+
+
 def flatten_responses_to_transitions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, download: str = "responses"
 ) -> DataFrame:
     """Append the status changes in saved responses to the six-column staging CSV, and return all staged rows.
 
-    ``download`` names this set of responses. Staging the same name again adds nothing.
+    Each response is staged once under one ``download`` name, so a later run adds only what is new.
     """
-    workspace = Workspace(spark, output_dir)
-    changes = changelog.transitions(take_in_responses(workspace, Helpdesk(spark, data_dir).responses, download))
-    files = workspace.add_part(
-        "transitions_csv", download, lambda path: append_staging_csv(changes.select(*CHANGE_COLUMNS), path)
-    )
+
+    def changes(issues: DataFrame) -> DataFrame:
+        return changelog.transitions(issues).select(*CHANGE_COLUMNS)
+
+    desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
+    files = _stage_downloads(desk, workspace, download, "transitions_csv", changes)
     return read_staging_csv(spark, files, TRANSITIONS)
 
 
@@ -70,13 +91,15 @@ def flatten_responses_to_creations(
     """Append the creation times in saved responses to the two-column staging CSV, and return all staged rows.
 
     The time is staged as the tracker wrote it; ``create_date`` shows what a load would store.
-    ``download`` names this set of responses. Staging the same name again adds nothing.
+    Each response is staged once under one ``download`` name, so a later run adds only what is new.
     """
-    workspace = Workspace(spark, output_dir)
-    issues = take_in_responses(workspace, Helpdesk(spark, data_dir).responses, download)
-    times = issues.select("issue_key", F.col("fields.created").alias("created_text"))
-    files = workspace.add_part("creations_csv", download, lambda path: append_staging_csv(times, path))
-    staged = read_staging_text(spark, files, times.columns)
+
+    def times(issues: DataFrame) -> DataFrame:
+        return issues.select("issue_key", "fields.created")
+
+    desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
+    files = _stage_downloads(desk, workspace, download, "creations_csv", times)
+    staged = read_staging_text(spark, files, ["issue_key", "created_text"])
     return staged.withColumn("create_date", round_to_second(parse_wall_clock("created_text")))
 
 
@@ -107,7 +130,7 @@ def issues_changed_to_during(
     return histories_changed_to_during(desk.log, status or desk.workflow.closed, *previous_month(as_of))
 
 
-def oldest_issues(spark: SparkSession, data_dir: str, limit: int = Selection.limit) -> DataFrame:
+def oldest_issues(spark: SparkSession, data_dir: str, limit: int = MONTHLY_SEARCH.limit) -> DataFrame:
     """Rank the oldest issues by their earliest creation time, as a search's sort and cap would."""
     keyed = Helpdesk(spark, data_dir).creations.where("issue_key IS NOT NULL")
     return oldest(keyed.groupBy("issue_key").agg(F.min("create_date").alias("create_date")), limit)

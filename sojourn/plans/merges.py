@@ -3,7 +3,7 @@
 Each job starts its table from the helpdesk's data the first time that it sees an ``output_dir``. Deliveries
 are numbered from 1, and each takes effect in a single step. Running a number again changes nothing.
 
-The log and the nested issues are large, so a merge compares only the issues that it touches and writes only
+The log and the nested issues are large, so a merge reads only the buckets that it touches and writes only
 the rows that it changes. The creation times are two narrow columns and are simply written anew.
 """
 
@@ -18,9 +18,8 @@ from sojourn.functions.changes import is_placed
 from sojourn.functions.times import round_to_second
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.changelog import fullest_snapshots, list_length
-from sojourn.operators.selection import of_issues_in
 from sojourn.schemas import CHANGE_COLUMNS, CHANGE_IDENTITY, STATUS_LOG, TRACKER_ISSUES, UNREQUESTED_FIELDS
-from sojourn.sources.journal import KeyedTable
+from sojourn.sources.journal import KeyedTable, is_due
 from sojourn.sources.responses import take_in_responses
 from sojourn.sources.staging import CREATIONS, TRANSITIONS, load_delivery
 from sojourn.sources.workspace import Workspace
@@ -31,30 +30,25 @@ _PROVENANCE = "delivery INT, merge_action STRING"
 
 def merged_log(workspace: Workspace) -> KeyedTable:
     """The table that :func:`merge_transition_delivery` maintains. Its rows serve as a log for any operator."""
-    return KeyedTable(workspace, "status_log", f"{STATUS_LOG}, {_PROVENANCE}", CHANGE_IDENTITY)
+    schema = f"{STATUS_LOG}, {_PROVENANCE}"
+    return KeyedTable(workspace, "status_log", schema, CHANGE_IDENTITY, by="issue_key", high=F.col("seq"))
 
 
 def merged_issues(workspace: Workspace) -> KeyedTable:
     """The table that :func:`upsert_issue_snapshots` maintains."""
     schema = f"{TRACKER_ISSUES}, response_id BIGINT, {_PROVENANCE}"
-    return KeyedTable(workspace, "tracker_issues", schema, ["issue_key"])
+    return KeyedTable(workspace, "tracker_issues", schema, ["issue_key"], by="issue_key")
 
 
 def _action(inserted: Column, updated: Column) -> Column:
     return F.when(inserted, "inserted").when(updated, "updated").otherwise("kept").alias("merge_action")
 
 
-def _is_due(delivery: int, expected: int) -> bool:
-    if delivery > expected:
-        raise ValueError(f"The next delivery is number {expected}, not number {delivery}")
-    return delivery == expected
-
-
 def _apply(table: KeyedTable, delivery: int, initial: DataFrame, merge: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that ``merge`` changes, and return the whole table with what this delivery did to each row."""
     if table.next_number() == 0:
         table.write(0, initial)
-    if _is_due(delivery, table.next_number()):
+    if is_due(delivery, table.next_number()):
         table.write(delivery, merge().where("merge_action <> 'kept'").withColumn("delivery", F.lit(delivery)))
     return table.read().withColumn("merge_action", F.expr(f"if(delivery = {delivery}, merge_action, 'kept')"))
 
@@ -101,9 +95,9 @@ def merge_transition_delivery(
         delivered = load_delivery(workspace, desk.transition_lines, TRANSITIONS, f"transitions_{delivery}")
         taken_in = desk.log.unionByName(delivered, allowMissingColumns=True) if delivery == 1 else delivered
         workspace.ensure_table(f"unplaced_changes_{delivery}", lambda: taken_in.where(~is_placed()))
-        touched = table.read(lambda versions: of_issues_in(versions, delivered))
-        last_seq = table.versions().select("seq").union(desk.log.select("seq")).agg(F.max("seq")).scalar()
-        return merge_transitions(touched, delivered, F.zeroifnull(last_seq))
+        of_log = desk.log.agg(F.max("seq")).first()[0] if delivery == 1 else None
+        last_seq = max((seq for seq in (table.high_mark(), of_log) if seq is not None), default=0)
+        return merge_transitions(table.of_issues_in(delivered), delivered, F.lit(last_seq))
 
     initial = _last_rows(desk.log, "seq").select("change.*", "last.*")
     return _apply(table, delivery, initial, merge).select(*CHANGE_COLUMNS, "merge_action")
@@ -131,7 +125,7 @@ def merge_creation_delivery(
     desk, workspace, name = Helpdesk(spark, data_dir), Workspace(spark, output_dir), "issue_creations"
     untouched = ["create_date AS old_create_date", "'kept' AS merge_action", "1L AS n_versions"]
     stored = workspace.ensure_table(name, lambda: desk.creations.selectExpr("*", *untouched))
-    if not _is_due(delivery, workspace.version(name) + 1):
+    if not is_due(delivery, workspace.version(name) + 1):
         return stored
     delivered = load_delivery(workspace, desk.creation_lines, CREATIONS, f"creations_{delivery}")
     return workspace.replace_table(name, merge_creations(stored, delivered))
@@ -159,8 +153,8 @@ def upsert_issue_snapshots(
     table = merged_issues(workspace)
 
     def merge() -> DataFrame:
-        downloaded = take_in_responses(workspace, desk.responses, f"responses_{delivery}")
-        return merge_issues(table.read(lambda versions: of_issues_in(versions, downloaded)), downloaded)
+        downloaded = take_in_responses(workspace, desk.parsed_responses, f"responses_{delivery}")
+        return merge_issues(table.of_issues_in(downloaded), downloaded)
 
     action = F.col("merge_action")
     return _apply(table, delivery, desk.issues, merge).select(

@@ -11,7 +11,7 @@ from sojourn.operators.periods import log_periods
 from sojourn.operators.selection import of_issues_in
 from sojourn.runtime import materialize
 from sojourn.schemas import CHANGE_IDENTITY
-from sojourn.sources.journal import KeyedTable
+from sojourn.sources.journal import KeyedTable, is_due
 from sojourn.sources.staging import TRANSITIONS, load_delivery
 from sojourn.sources.workspace import Workspace
 
@@ -31,7 +31,7 @@ def stored_periods(workspace: Workspace) -> KeyedTable:
 
     It holds no report ids: one late row would shift nearly all of them.
     """
-    return KeyedTable(workspace, "periods", _STORED_PERIODS, _ARRIVAL)
+    return KeyedTable(workspace, "periods", _STORED_PERIODS, _ARRIVAL, by="issue_key")
 
 
 def _arrivals(changes: DataFrame, delivery: int, number: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _measure(desk: Helpdesk, changes: DataFrame, creations: DataFrame) -> DataFr
 def _added_or_restated(desk: Helpdesk, table: KeyedTable, delivered: DataFrame, delivery: int) -> DataFrame:
     """Measure the issues that a delivery touches again, and keep the rows that are new or start elsewhere."""
     placed = delivered.where(is_placed())
-    current = table.read(lambda versions: of_issues_in(versions, placed))
+    current = table.of_issues_in(placed)
     as_changes = {"changed_at": "stop_time", "start_time": "old_start", "work_seconds": "old_work_seconds"}
     known = materialize(current.drop(*as_changes.values()).withColumnsRenamed(as_changes))
 
@@ -64,14 +64,14 @@ def refresh_periods_incrementally(
     """Bring the stored periods up to date with a delivery, and list those that were added or restated.
 
     A late change splits a period, so the row after it is restated with a new start. The first run in an
-    ``output_dir`` stores the periods of the whole log. Deliveries are numbered upwards from 1; running a
-    number again changes nothing and lists the same rows.
+    ``output_dir`` stores the periods of the whole log. Deliveries are numbered from 1, and one that skips
+    a number is refused. Running a number again changes nothing and lists the same rows.
     """
     desk, workspace = Helpdesk(spark, data_dir), Workspace(spark, output_dir)
     table = stored_periods(workspace)
     if table.next_number() == 0:
         table.write(0, _measure(desk, _arrivals(desk.log, 0, "seq"), desk.creations))
-    if table.next_number() <= delivery:
+    if is_due(delivery, table.next_number()):
         delivered = load_delivery(workspace, desk.transition_lines, TRANSITIONS, f"transitions_{delivery}")
         table.write(delivery, _added_or_restated(desk, table, delivered, delivery))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.config import DEFAULT_AS_OF, Selection, previous_month
+from sojourn.config import DEFAULT_AS_OF, MONTHLY_SEARCH, Selection, previous_month
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators import changelog
 from sojourn.operators.periods import Scope
@@ -88,7 +89,7 @@ class _MonthlyRun:
         return self.workspace.ensure_table(name, lambda: read_staging_csv(self.desk.spark, files, feed).select(typed))
 
     def save_report(self, log: DataFrame, creations: DataFrame) -> DataFrame:
-        return self.workspace.ensure_table(self.table, lambda: report_on(self.desk, log, creations)).orderBy("id")
+        return self.workspace.ensure_table(self.table, lambda: report_on(self.desk, log, creations))
 
 
 def monthly_report_job(
@@ -96,18 +97,21 @@ def monthly_report_job(
     data_dir: str,
     as_of: date = DEFAULT_AS_OF,
     output_dir: str | None = None,
-    selection: Selection = Selection(),
+    selection: Selection = MONTHLY_SEARCH,
     dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Run the whole month: land last month's closed issues, stage their histories, save the report and export it.
 
     An issue brings its whole history, not only last month's part. A restart resumes at the step that failed.
     A finished table is kept, with a warning; a month that was begun with another selection is refused.
+    Issues beyond the selection's limit are listed in the table ``over_limit_<year>_<month>``.
     """
     run = _MonthlyRun(spark, data_dir, as_of, output_dir, f"the tracker under {selection}")
 
     def land(path: str) -> None:
-        append_to_landing(with_fields(closed_last_month(run.desk.issues, as_of, selection, run.desk.workflow)), path)
+        set_aside = partial(run.workspace.replace_table, f"over_limit_{run.month}")
+        selected = closed_last_month(run.desk.issues, as_of, selection, run.desk.workflow, set_aside)
+        append_to_landing(with_fields(selected), path)
 
     issues = read_landing(spark, run.workspace.step(f"landing_{run.month}", land))
     log = run.stage(changelog.transitions(issues), _ORDERED_TRANSITIONS)
@@ -125,7 +129,7 @@ def report_from_saved_responses(
 ) -> DataFrame:
     """Save and export the report from raw JSON dumps. An issue that was downloaded several times counts once."""
     run = _MonthlyRun(spark, data_dir, as_of, output_dir, "saved responses")
-    downloaded = take_in_responses(run.workspace, run.desk.responses, f"responses_{run.month}")
+    downloaded = take_in_responses(run.workspace, run.desk.parsed_responses, f"responses_{run.month}")
     snapshots = changelog.fullest_snapshots(downloaded).drop("response_id")
     issues = run.workspace.ensure_table(f"issues_{run.month}", lambda: snapshots)
     report = run.save_report(changelog.transitions(issues), changelog.creations(issues))

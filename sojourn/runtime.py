@@ -6,15 +6,18 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary, WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SCRATCH_NAME = f"sojourn-{uuid.uuid4().hex}"
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -25,6 +28,13 @@ _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
+class FileEntry(NamedTuple):
+    name: str
+    path: str
+    size: int
+    modified_millis: int
+
+
 class SharedPath:
     """A path on any file system that the cluster's Hadoop configuration can reach."""
 
@@ -51,6 +61,11 @@ class SharedPath:
         found = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return sorted(status.getPath().toString() for status in found or ())
 
+    def files(self) -> list[FileEntry]:
+        """This file, or the files directly in this folder."""
+        found = ((status.getPath(), status) for status in self._files.listStatus(self._path) if status.isFile())
+        return [FileEntry(path.getName(), path.toString(), s.getLen(), s.getModificationTime()) for path, s in found]
+
     def touch(self, content: bytes = b"") -> None:
         """Create this file. It must not exist yet."""
         stream = self._files.create(self._path, False)
@@ -135,9 +150,24 @@ def supply_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small table of ``rows``. Passed as Arrow data, it is read without starting Python tasks."""
+    target = arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(target.names, row)) for row in rows], target))
+
+
+def is_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether there are at most ``limit`` rows. No more than that are read."""
+    return len(rows.select(F.lit(0)).take(limit + 1)) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``rows`` for broadcast only if there are at most ``limit``. Beyond that Spark shuffles the join."""
-    return F.broadcast(rows) if len(rows.select(F.lit(0)).take(limit + 1)) <= limit else rows
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:

@@ -14,6 +14,7 @@ CHANGES = (
 )
 STATUS_LOG = f"seq BIGINT, {CHANGES}"
 ISSUE_CREATIONS = "issue_key STRING, create_date TIMESTAMP_NTZ"
+ISSUE_REGISTER = "issue_key STRING, component STRING, priority STRING"
 STATUS_CLASSES = "status STRING, minstr_stat STRING, work_stat STRING"
 CALENDAR_OVERRIDES = "cal_date DATE, is_working BOOLEAN"
 STAGING_LINES = "line_id BIGINT, file_id BIGINT, line_text STRING"

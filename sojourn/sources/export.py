@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import codecs
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import format_duration
-from sojourn.operators.report import REPORT_COLUMNS
-from sojourn.runtime import session_settings
+from sojourn.operators.report import DURATION_NAMES, REPORT_COLUMNS
+from sojourn.runtime import SharedPath, session_settings
 from sojourn.sources.staging import EXACT_CSV_READ
 from sojourn.sources.workspace import Workspace
 
-# The two durations are published under these column names.
-_PUBLISHED_NAMES = {"work_seconds": "wrk_t_minstr", "elapsed_seconds": "wrk_t_all"}
-EXPORT_COLUMNS = tuple(_PUBLISHED_NAMES.get(name, name) for name in REPORT_COLUMNS)
+EXPORT_COLUMNS = tuple(DURATION_NAMES.get(name, name) for name in REPORT_COLUMNS)
 
 # The columns that can hold more than ASCII.
 _FREE_TEXT = ("issue_key", "person_name", "status", "minstr_stat", "work_stat")
@@ -55,11 +54,55 @@ class Dialect:
         return ~text.rlike(rf"\A(?:{runs})*+\z")
 
 
-def published_rows(report: DataFrame) -> DataFrame:
+def published_rows(report: DataFrame, *carried: str) -> DataFrame:
     """The report under its published column names, with dates and durations as text."""
-    texts = {name: format_duration(name) for name in _PUBLISHED_NAMES}
+    texts = {name: format_duration(name) for name in DURATION_NAMES}
     texts["close_date"] = F.col("close_date").cast("string")
-    return report.withColumns(texts).withColumnsRenamed(_PUBLISHED_NAMES).select(*EXPORT_COLUMNS)
+    return report.withColumns(texts).withColumnsRenamed(DURATION_NAMES).select(*EXPORT_COLUMNS, *carried)
+
+
+def _scanned_block() -> Column:
+    """A name for the part of a stored file that one task reads."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block")
+
+
+def _blocks_in_id_order(report: DataFrame) -> list[int] | None:
+    """The blocks of a stored report by their ids, or ``None`` if those overlap. There is one per file split."""
+    spans = report.groupBy(_scanned_block()).agg(F.min("id").alias("first"), F.max("id").alias("last")).collect()
+    spans.sort(key=lambda span: (span["first"], span["last"]))
+    is_ordered = all(earlier["last"] <= later["first"] for earlier, later in pairwise(spans))
+    return [span["block"] for span in spans] if is_ordered else None
+
+
+def _write_csv(rows: DataFrame, path: str, dialect: Dialect, *partitioned_by: str) -> None:
+    with session_settings(rows.sparkSession, _ALL_CHARSETS):
+        published_rows(rows, *partitioned_by).write.partitionBy(*partitioned_by).csv(
+            path,
+            header=True,
+            sep=dialect.separator,
+            encoding=dialect.encoding,
+            escape='"',
+            lineSep="\n",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+
+
+def _write_in_id_order(report: DataFrame, wanted: Column, path: str, dialect: Dialect) -> None:
+    """Write each block of a stored report where it is read, and then name the files in order.
+
+    Reports are saved in id order, so this needs no shuffle. A table that was saved otherwise is sorted.
+    """
+    spark, blocks = report.sparkSession, _blocks_in_id_order(report)
+    if not blocks:
+        return _write_csv(report.where(wanted).orderBy("id"), path, dialect)
+    rows = report.select("*", _scanned_block()).where(wanted).sortWithinPartitions("block", "id")
+    _write_csv(rows, f"{path}/_blocks", dialect, "block")
+    numbers = {f"block={block}": number for number, block in enumerate(blocks)}
+    for file in SharedPath(spark, f"{path}/_blocks").glob("block=*/part-*"):
+        *_, block, name = file.split("/")
+        numbered = name.replace("part", f"part-{numbers[block]:08d}", 1)
+        SharedPath(spark, file).move_to(SharedPath(spark, f"{path}/{numbered}"))
 
 
 def export_report(workspace: Workspace, table: str, dialect: Dialect = Dialect(), strict: bool = False) -> str:
@@ -71,23 +114,12 @@ def export_report(workspace: Workspace, table: str, dialect: Dialect = Dialect()
     report = workspace.table(table)
     unencodable = dialect.lacks_a_character_of(F.concat_ws("", *_FREE_TEXT))
     set_aside = workspace.ensure_table(f"{table}_{dialect.name}_unencodable", lambda: report.where(unencodable))
-    if strict and (example := set_aside.first()):
+    example = set_aside.select("id").first()
+    if strict and example:
         raise UnencodableRowError(f"Row {example['id']} of {table} has a character that {dialect.encoding} lacks")
 
-    def write(path: str) -> None:
-        with session_settings(workspace.spark, _ALL_CHARSETS):
-            published_rows(report.where(~unencodable).orderBy("id")).write.csv(
-                path,
-                header=True,
-                sep=dialect.separator,
-                encoding=dialect.encoding,
-                escape='"',
-                lineSep="\n",
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-            )
-
-    return workspace.step(f"{table}_{dialect.name}", write)
+    wanted = ~unencodable if example else F.lit(True)
+    return workspace.step(f"{table}_{dialect.name}", lambda path: _write_in_id_order(report, wanted, path, dialect))
 
 
 def read_export(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:

@@ -1,21 +1,43 @@
-"""Whole files as rows, for formats in which a file stands or falls as one."""
+"""Raw text files of any size, read in fragments that remember their order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.groups import in_order, running_sum
-from sojourn.runtime import materialize
+from sojourn.runtime import BROADCAST_ROW_LIMIT, FileEntry, SharedPath, local_table
+
+FRAGMENT_ORDER = ("block", "place")
+
+
+def numbered_files(spark: SparkSession, path: str) -> dict[int, FileEntry]:
+    """The files in ``path`` by ``file_id``, from 1 in order of name. Empty ones count, hidden ones do not."""
+    visible = (file for file in SharedPath(spark, path).files() if not file.name.startswith(("_", ".")))
+    return dict(enumerate(sorted(visible), 1))
+
 
+def file_table(spark: SparkSession, files: Mapping[int, FileEntry]) -> DataFrame:
+    """Each file's ``file_id``, ``file_name`` and ``saved_at``, on the session's wall clock, ready to be joined."""
+    rows = [(number, file.name, file.modified_millis) for number, file in files.items()]
+    table = local_table(spark, rows, "file_id LONG, file_name STRING, millis LONG").selectExpr(
+        "file_id", "file_name", "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS saved_at"
+    )
+    return F.broadcast(table) if len(files) <= BROADCAST_ROW_LIMIT else table
 
-def file_time_and_text() -> tuple[Column, Column]:
-    """A binary file's ``saved_at``, on the session's wall clock, and its content as UTF-8 ``text``."""
-    return F.expr("CAST(modificationTime AS TIMESTAMP_NTZ) AS saved_at"), F.expr("CAST(content AS STRING) AS text")
 
+def read_fragments(spark: SparkSession, files: Mapping[int, FileEntry], separator: str) -> DataFrame:
+    """The ``text`` between separators, with its ``file_id`` and its ``block`` and ``place``, which give the order.
 
-def numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty file in ``path``: ``file_id`` (from 1, by name), ``saved_at`` and ``text``."""
-    files = spark.read.format("binaryFile").load(path)
-    numbers = in_order(materialize(files.select("path")), ["path"]).scan(file_id=running_sum(F.lit(1))).rows()
-    return files.join(materialize(numbers), "path").select("file_id", *file_time_and_text())
+    Spark shares a file between tasks at any separator, so no task needs more of it than one fragment.
+    """
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file.path) for file in files.values()]
+    fragments = spark.read.schema("value STRING").text(paths, lineSep=separator).select(
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    return fragments.join(file_table(spark, files), "file_name").select("file_id", *FRAGMENT_ORDER, "text")

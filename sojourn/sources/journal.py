@@ -2,27 +2,47 @@
 
 Each batch writes only its own rows, as one numbered Parquet folder, so its cost follows the batch and
 not the table. Writing the same number again does nothing, which makes a replayed batch harmless.
+
+Reading can follow the batch too. A table may be partitioned ``by`` buckets of a key, and keep with each batch the
+``high`` mark of a number such as a time. A read for some ``keys`` opens only their buckets, and one ``since`` a mark
+only the batches that reach it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sojourn.config import setting
+from sojourn.operators.selection import of_issues_in
+from sojourn.runtime import SharedPath
 from sojourn.sources.workspace import Commits, Workspace
 
+DEFAULT_BUCKETS = 16
+
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def _bucket(key: str, n_buckets: int) -> Column:
+    """A thousand issues with consecutive numbers share a bucket, since those tend to be active at the same time."""
+    return F.pmod(F.xxhash64(F.regexp_replace(key, r"(-\d*?)\d{1,3}\z", "$1")), n_buckets)
+
 
 class AppendTable:
     """A table that only gains rows."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: str) -> None:
+    def __init__(
+        self, workspace: Workspace, name: str, schema: str, by: str | None = None, high: Column | None = None
+    ) -> None:
         self.spark = workspace.spark
         self.name = name
         self.schema = schema
         self.commits = Commits(self.spark, workspace.path(name))
+        self._by = by
+        self._high = high
 
     def next_number(self) -> int:
         """The number after that of the last stored batch."""
@@ -30,16 +50,61 @@ class AppendTable:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as batch ``number`` unless it is stored already."""
-        self.commits.write(number, rows.write.parquet)
+        self.commits.write(number, lambda path: self._store(rows, path))
 
     def batch(self, number: int) -> DataFrame:
         return self.read(number, number)
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those from ``first`` to ``last``."""
+    def high_mark(self, last: int | None = None) -> int | None:
+        """The highest mark of all batches, or of those up to ``last``. No row is read."""
+        return max(self._marks(self._folders(0, last)).values(), default=None)
+
+    def read(
+        self, first: int = 0, last: int | None = None, keys: DataFrame | None = None, since: int | None = None
+    ) -> DataFrame:
+        """The rows of all batches, or of those from ``first`` to ``last``.
+
+        ``keys`` and ``since`` only save reading: all rows that match them come back, and usually others too.
+        """
+        folders = self._folders(first, last)
+        if since is not None:
+            folders = [folder for folder, mark in self._marks(folders).items() if mark >= since]
+        return self._scan(folders if keys is None else self._buckets_of(keys, folders))
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write
+        if self._by:
+            n_buckets = int(setting(self.spark, "buckets", str(DEFAULT_BUCKETS)))
+            name = f"bucket_of_{n_buckets}"
+            writer = rows.withColumn(name, _bucket(self._by, n_buckets)).hint("rebalance", name).write.partitionBy(name)
+        writer.options(**_WITHOUT_MARKER).parquet(path)
+        if self._high is not None and (mark := self._scan([path]).agg(F.max(self._high)).first()[0]) is not None:
+            SharedPath(self.spark, f"{path}/_high_{mark}").touch()
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _folders(self, first: int, last: int | None) -> list[str]:
         batches = self.commits.finished().items()
-        paths = [path for number, path in batches if first <= number and (last is None or number <= last)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return [path for number, path in batches if first <= number and (last is None or number <= last)]
+
+    def _named_below(self, folders: Sequence[str], prefix: str) -> list[tuple[str, str]]:
+        """The entries in ``folders`` that start with ``prefix``: each one's folder, and the rest of its name."""
+        wanted, found = set(folders), SharedPath(self.spark, self.commits.folder).glob(f"*/{prefix}*")
+        return [(folder, rest) for folder, _, rest in (p.rpartition(f"/{prefix}") for p in found) if folder in wanted]
+
+    def _marks(self, folders: Sequence[str]) -> dict[str, int]:
+        return {folder: int(mark) for folder, mark in self._named_below(folders, "_high_")}
+
+    def _buckets_of(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        """Each batch names its own number of buckets, so that setting can be raised as a table grows."""
+        buckets = self._named_below(folders, "bucket_of_")
+        touched = {
+            f"{n_buckets}={bucket}"
+            for n_buckets in {int(name.partition("=")[0]) for _, name in buckets}
+            for (bucket,) in keys.select(_bucket(self._by, n_buckets)).distinct().collect()
+        }
+        return [f"{folder}/bucket_of_{name}" for folder, name in buckets if name in touched]
 
 
 class KeyedTable:
@@ -50,14 +115,21 @@ class KeyedTable:
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: str, key: Sequence[str], snapshot_every: int = 64
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        snapshot_every: int = 64,
+        by: str | None = None,
+        high: Column | None = None,
     ) -> None:
         stored = f"{schema}, _batch BIGINT, _present BOOLEAN"
         self.name = name
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
-        self._upserts = AppendTable(workspace, f"{name}/upserts", stored)
-        self._snapshots = AppendTable(workspace, f"{name}/snapshots", stored)
+        self._upserts = AppendTable(workspace, f"{name}/upserts", stored, by, high)
+        self._snapshots = AppendTable(workspace, f"{name}/snapshots", stored, by, high)
         self._snapshot_every = snapshot_every
 
     def next_number(self) -> int:
@@ -78,19 +150,29 @@ class KeyedTable:
         """The rows that one batch put in place."""
         return self._upserts.batch(number).where("_present").drop("_batch", "_present")
 
-    def versions(self) -> DataFrame:
+    def high_mark(self) -> int | None:
+        """The highest mark of any row that was ever written."""
+        return self._upserts.high_mark()
+
+    def versions(self, keys: DataFrame | None = None, since: int | None = None) -> DataFrame:
         """All rows since the last snapshot, also replaced ones, with their ``_batch`` and whether ``_present``."""
         snapshot = self._snapshots.next_number() - 1
-        upserts = self._upserts.read(first=snapshot + 1)
-        return upserts if snapshot < 0 else upserts.unionByName(self._snapshots.batch(snapshot))
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        upserts = self._upserts.read(snapshot + 1, None, keys, since)
+        return upserts if snapshot < 0 else upserts.unionByName(self._snapshots.read(snapshot, snapshot, keys, since))
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        keys: DataFrame | None = None,
+        since: int | None = None,
+    ) -> DataFrame:
         """The current rows, or those that ``narrow`` keeps of :meth:`versions` ahead of the shuffle.
 
-        If ``narrow`` keeps any version of a key, it has to keep the latest. Without it, the bulk of the table is
-        only checked against the keys that changed since, which needs no shuffle while those are few.
+        If ``narrow`` keeps any version of a key, it has to keep the latest, and it may keep only rows that match
+        ``keys`` and ``since``. Without it, the bulk of the table is only checked against the keys that changed since,
+        which needs no shuffle while those are few.
         """
-        versions = self.versions()
+        versions = self.versions(keys, since)
         if narrow:
             return self._latest(narrow(versions))
         in_bulk = F.col("_batch") == max(self._snapshots.next_number() - 1, 0)
@@ -98,8 +180,19 @@ class KeyedTable:
         bulk = versions.where(in_bulk & F.col("_present")).select("*", key)
         return bulk.join(later.select(key), "_key", "left_anti").select(self.columns).union(self._latest(later))
 
+    def of_issues_in(self, chosen: DataFrame) -> DataFrame:
+        """The current rows of the issues that occur in ``chosen``, from a table that is partitioned by issue."""
+        return self.read(lambda versions: of_issues_in(versions, chosen), keys=chosen)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.key]
         newest = F.max_by(F.struct("_present", *values), F.struct("_batch", "_present")).alias("row")
         current = versions.groupBy(*self.key).agg(newest).where("row._present")
         return current.select(*self.key, "row.*").select(self.columns)
+
+
+def is_due(delivery: int, expected: int) -> bool:
+    """Whether a numbered delivery still has to be applied. One that would leave a gap is refused."""
+    if not 1 <= delivery <= expected:
+        raise ValueError(f"The next delivery is number {expected}, not number {delivery}")
+    return delivery == expected

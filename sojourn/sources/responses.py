@@ -1,96 +1,135 @@
-"""Saved search responses: files in which JSON documents follow one another.
+"""Saved search responses: texts in which JSON documents follow one another.
 
-Spark's multi-line JSON reader silently stops after a file's first document. So a file is taken as one
-text, its ``body``, which is cut into documents; each is then parsed with an explicit schema.
+Spark's multi-line JSON reader silently stops after a file's first document. So a response is cut into documents by
+matching brackets, and each is then parsed with an explicit schema.
+
+A *parsed* response is one row, or several if it comes from :mod:`sojourn.sources.dumps`. Each row has some
+``documents``, the ``document_no`` of the first of them, and the number of ``issues_before`` it.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.schemas import JSON_ISSUE, STORED_CHANGELOG, STORED_FIELDS
-from sojourn.sources.files import numbered_files
+from sojourn.sources.ledger import Ledger
 from sojourn.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-_DOCUMENT_SCHEMA = f"total BIGINT, issues ARRAY<STRUCT<{JSON_ISSUE}>>, _unparsed STRING"
+# A document that is nested more deeply counts as broken.
+MAX_DEPTH = 64
+
+_DOCUMENT = f"total: BIGINT, issues: ARRAY<STRUCT<{JSON_ISSUE}>>"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unparsed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
-# An indented document ends at the first line that is not indented. In any other, a closing bracket is followed
-# by a comma or another closing bracket, so the first one outside a string that is not ends the document.
-# The quantifiers are possessive, so matching needs no stack however long the text.
-_INDENTED = r"\{(?:\r?\n[ \t].*+)++\n\}"
-_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
-_COMPACT = rf'(?=\S)(?:[^"}}\]]++|{_STRING}|[}}\]](?=\s*+[,}}\]]))*+[}}\]]?'
-_DOCUMENT = f"(?d){_INDENTED}|{_COMPACT}"
+# Spark's parsers ignore whatever follows the first value, so a match has to be exactly one value, or else all the
+# rest of the text. The quantifiers are possessive, so matching needs no stack however long the text.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BRACKETED = reduce(lambda inner, _: rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{inner})*+[}}\]]', range(MAX_DEPTH), "(?!)")
+_SCALAR = rf"(?:{_STRING}|true|false|null|-?\d[\d.eE+-]*+)(?=\s|\z)"
+_BLANK = r"[ \t\r\n]*+"
+_VALUE = rf"(?s)\G{_BLANK}(?:{_BRACKETED}|{_SCALAR}){_BLANK}"
 
 
-def read_response_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of saved responses, one row per file: ``response_id``, ``fetched_at`` and ``body``."""
-    return numbered_files(spark, path).toDF("response_id", "fetched_at", "body")
+def _leniently(document: Column) -> Column:
+    """Read valid JSON that does not fit the schema again, so that only the values that do not fit become null."""
+    tolerant = F.try_variant_get(F.try_parse_json(document["_unparsed"]), "$", f"STRUCT<{_DOCUMENT}>")
+    return F.when(document["_unparsed"].isNull(), document.dropFields("_unparsed")).otherwise(tolerant)
 
 
 def _is_broken(document: Column) -> Column:
-    """Valid JSON that merely does not fit the schema is not broken: the values that do not fit are null."""
     return document["_unparsed"].isNotNull() & F.try_parse_json(document["_unparsed"]).isNull()
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_bodies(rows: DataFrame) -> DataFrame:
     """Replace each ``body`` by the ``documents`` before its first broken one, and the ``unread_text`` from there on.
 
     A document has a ``total`` and a list of ``issues``; an error document has no list.
     """
+    schema = f"STRUCT<{_DOCUMENT}, _unparsed: STRING>"
     n_read = F.coalesce(
         F.nullifzero(F.array_position(F.transform("parsed", _is_broken), True)) - 1, F.array_size("parsed")
     )
-    documents = F.transform(F.slice("parsed", 1, F.col("n_read")), lambda document: document.dropFields("_unparsed"))
-    unread = F.array_join(F.expr("slice(texts, n_read + 1, size(texts))"), "\n")
+    rest = F.expr("substr(body, reduce(slice(texts, 1, n_read), 1, (n, text) -> n + length(text)))")
     return (
-        responses.withColumn("texts", F.regexp_extract_all(F.coalesce("body", F.lit("")), F.lit(_DOCUMENT), 0))
-        .withColumn("parsed", F.transform("texts", lambda text: F.from_json(text, _DOCUMENT_SCHEMA, _STRICT_JSON)))
+        rows.withColumn("body", F.coalesce(F.make_valid_utf8("body"), F.lit("")))
+        .withColumn("texts", F.regexp_extract_all("body", F.lit(_VALUE), 0))
+        .withColumn("parsed", F.transform("texts", lambda text: F.from_json(text, schema, _STRICT_JSON)))
         .withColumn("n_read", n_read.cast("int"))
-        .withColumns({"documents": documents, "unread_text": F.when(F.col("n_read") < F.size("texts"), unread)})
-        .drop("body", "texts", "parsed", "n_read")
+        .withColumns({"documents": F.transform(F.slice("parsed", 1, F.col("n_read")), _leniently), "rest": rest})
+        .withColumn("unread_text", F.when(F.col("rest").rlike(r"\S"), F.col("rest")))
+        .drop("body", "texts", "parsed", "n_read", "rest")
+    )
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Parse a table of responses on all cores. JSON compresses so well that a scan alone would get few tasks."""
+    placed = responses.selectExpr(
+        "*",
+        "string(response_id) AS file_name",
+        "0L AS place",
+        "xxhash64(body) AS digest",
+        "1L AS document_no",
+        "0L AS issues_before",
     )
+    return parse_bodies(placed.repartition(responses.sparkSession.sparkContext.defaultParallelism, "response_id"))
 
 
 def sent_issues() -> Column:
-    """All issues of a parsed response, in the order of its body."""
+    """All issues in a row of a parsed response, in the order of its body."""
     return F.flatten(F.array_compact("documents.issues"))
 
 
 def downloaded_issues(parsed: DataFrame) -> DataFrame:
     """One row per issue of parsed responses, shaped like a stored issue. ``issue_no`` is its place in the body."""
-    sent = parsed.select("response_id", "fetched_at", F.posexplode(sent_issues()).alias("place", "issue"))
-    return sent.select(
-        "response_id",
-        "fetched_at",
-        F.expr("place + 1L").alias("issue_no"),
+    sent = parsed.select("*", F.posexplode(sent_issues()).alias("position", "issue"))
+    return sent.select("response_id", "fetched_at", F.expr("issues_before + position + 1 AS issue_no"), *stored_issue())
+
+
+def stored_issue() -> list[Column]:
+    """The column ``issue``, as the tracker sent it, in the shape of a stored one."""
+    return [
         F.col("issue.key").alias("issue_key"),
         F.col("issue.fields").cast(STORED_FIELDS).alias("fields"),
         F.col("issue.changelog").cast(STORED_CHANGELOG).alias("changelog"),
-    )
+    ]
 
 
 def broken_documents(parsed: DataFrame) -> DataFrame:
-    """One row per response that could not be read to its end, with the text that was left."""
+    """All text that could not be read, with the number of the document in which it starts."""
     return parsed.where("unread_text IS NOT NULL").select(
-        "response_id", F.expr("size(documents) + 1L").alias("document_no"), "unread_text"
+        "response_id", "file_name", F.expr("document_no + size(documents) AS document_no"), "unread_text"
     )
 
 
-def take_in_responses(workspace: Workspace, responses: DataFrame, name: str = "responses") -> DataFrame:
-    """Parse responses once, report those that break off in ``broken_<name>``, and return their issues."""
-    parsed = workspace.ensure_table(f"parsed_{name}", lambda: parse_responses(responses))
-    broken = workspace.ensure_table(f"broken_{name}", lambda: broken_documents(parsed))
-    if not broken.isEmpty():
+def load_responses(workspace: Workspace, parsed: DataFrame, name: str) -> list[str]:
+    """Add the responses that are new to the table ``parsed_<name>``, and their unread text to ``broken_<name>``.
+
+    Returns the names of all loads so far.
+    """
+    ledger = Ledger(workspace, name)
+
+    def store(part: str, new: DataFrame) -> None:
+        stored = workspace.write_part(f"parsed_{name}", part, new.select(parsed.columns))
+        workspace.write_part(f"broken_{name}", part, broken_documents(stored))
+
+    ledger.take_in(parsed.withColumn("file_id", F.col("response_id")), store)
+    workspace.publish_parts(f"parsed_{name}", ledger.parts())
+    if not workspace.publish_parts(f"broken_{name}", ledger.parts()).isEmpty():
         logger.warning("Some responses break off; their unread text is in %s.broken_%s", workspace.database, name)
-    return downloaded_issues(parsed)
+    return ledger.parts()
+
+
+def take_in_responses(workspace: Workspace, parsed: DataFrame, name: str = "responses") -> DataFrame:
+    """:func:`load_responses`, and return the issues of all loads."""
+    load_responses(workspace, parsed, name)
+    return downloaded_issues(workspace.table(f"parsed_{name}"))

@@ -1,7 +1,8 @@
 """Staging CSV: headerless, comma-separated UTF-8 with doubled quotes. Null is an unquoted empty field.
 
-Files that this library wrote are read with Spark's CSV reader. Deliveries from elsewhere are checked
-record by record instead, because that reader repairs bad quoting and cannot say which file to refuse.
+Spark's CSV reader cannot share a file with quoted line breaks between tasks, repairs bad quoting, and cannot say
+which file to refuse. It therefore reads only the files that this library wrote, which are of bounded size. All others
+are read line by line, put together into records, and checked record by record.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import parse_wall_clock, round_to_second
-from sojourn.operators.groups import split
+from sojourn.operators.groups import running_sum, split
+from sojourn.runtime import materialize, materialize_observing, release
 from sojourn.schemas import CHANGE_COLUMNS
-from sojourn.sources.files import numbered_files
+from sojourn.sources.files import FRAGMENT_ORDER, file_table, numbered_files, read_fragments
+from sojourn.sources.ledger import Ledger
 from sojourn.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -34,8 +37,14 @@ EXACT_CSV_READ = {
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-# A record runs up to the first line break outside quotes.
-_RECORD_IN_FILE = r'(?!\z)((?:"[^"]*+"?|[^"\r\n]++|\r(?!\n))*+)(?:\r?\n|\z)'
+
+MAX_RECORDS_PER_FILE = 1_000_000
+
+# A quote that is never closed makes one record of the rest of its file. It is cut up, and its first piece is bad.
+MAX_LINES_PER_RECORD = 10_000
+
+# The line_id of a raw file's record is the file_id followed by this many bits for the number of its first line.
+_LINE_BITS = 34
 
 
 @dataclass(frozen=True)
@@ -68,7 +77,8 @@ def append_staging_csv(rows: DataFrame, path: str) -> None:
             text = F.replace(text, F.lit(" "), F.lit("T"))
         return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
 
-    rows.select(F.concat_ws(",", *(field(*column) for column in rows.dtypes))).write.mode("append").text(path)
+    records = rows.select(F.concat_ws(",", *(field(*column) for column in rows.dtypes)))
+    records.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(path)
 
 
 def read_staging_text(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
@@ -77,7 +87,7 @@ def read_staging_text(spark: SparkSession, path: str | list[str], columns: Seque
 
 
 def read_staging_csv(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
-    """The typed rows of staging files. An unreadable time fails the read."""
+    """The typed rows of files from :func:`append_staging_csv`. An unreadable time fails the read."""
     text = F.col(feed.time_column)
     refusal = F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Unreadable time in a staging file: "), text)))
     return read_staging_text(spark, path, feed.columns).withColumn(
@@ -86,12 +96,34 @@ def read_staging_csv(spark: SparkSession, path: str | list[str], feed: Feed) ->
 
 
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of delivered files, one row per record: ``line_id``, ``file_id`` and ``line_text``."""
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD_IN_FILE), 1)).alias("place", "line_text")
-    return (
-        numbered_files(spark, path)
-        .select("file_id", records)
-        .select(F.expr("shiftleft(file_id, 31) + place").alias("line_id"), "file_id", "line_text")
+    """A folder of files of any size, one row per record: ``line_id``, ``file_id``, ``file_name`` and ``line_text``.
+
+    A record ends at the first line break outside quotes. So the lines with an odd number of quotes pair up, each pair
+    encloses one record, and every other line is a record of its own.
+    """
+    files = numbered_files(spark, path)
+    is_odd = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1 AS is_odd""")
+    lines, seen = materialize_observing(read_fragments(spark, files, "\n").select("*", is_odd), rows=F.count("*"))
+    ordered = split(lines, ["file_id"], FRAGMENT_ORDER, seen["rows"])
+    numbered = materialize(ordered.scan(line_no=running_sum(F.lit(1)), n_odd=running_sum("is_odd")).rows())
+    release(lines)
+
+    is_enclosed = F.expr("is_odd OR n_odd % 2 = 1")
+    enclosed = numbered.where(is_enclosed).withColumn("pair", F.expr("(n_odd + 1) DIV 2"))
+    joined = (
+        split(enclosed, ["file_id", "pair"], n_rows=seen["rows"])
+        .annotate(first=F.min("line_no"))
+        .rows()
+        .groupBy("file_id", "pair", F.expr(f"(line_no - first) DIV {MAX_LINES_PER_RECORD}"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
+        .select("file_id", F.col("lines.line_no")[0], F.array_join("lines.text", "\n"))
+    )
+    records = numbered.where(~is_enclosed).select("file_id", "line_no", "text").union(joined)
+    return records.join(file_table(spark, files), "file_id").selectExpr(
+        f"shiftleft(file_id, {_LINE_BITS}) + line_no AS line_id",
+        "file_id",
+        "file_name",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS line_text",
     )
 
 
@@ -130,20 +162,41 @@ def parse_records(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_delivery(workspace: Workspace, lines: DataFrame, feed: Feed, name: str) -> DataFrame:
-    """Load every file that has no bad record into the table ``name``, and return it.
+def scan_staging_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The typed rows of a folder of staging files of any size. A bad record fails the read."""
+    lines = read_delivery_files(spark, path)
+    if bad := bad_records(lines, feed).first():
+        raise ValueError(f"Line {bad['line_id'] % 2**_LINE_BITS} of {bad['file_name']} has a bad {bad['reason']}")
+    return parse_records(lines, feed).select(*feed.columns)
 
-    The bad records go to ``<name>_rejects``, and all records of their files to ``<name>_failed_files``,
-    from where they can be delivered again once repaired. A restart loads no file twice.
-    """
 
-    def good_files() -> DataFrame:
-        rejects = workspace.ensure_table(f"{name}_rejects", lambda: bad_records(lines, feed))
-        if rejects.isEmpty():
-            return lines
-        files, failed = split(lines, ["file_id"]), rejects.select("file_id").distinct()
-        workspace.ensure_table(f"{name}_failed_files", files.lookup(failed, "left_semi").rows)
-        logger.warning("Some files were not loaded; the reasons are in %s.%s_rejects", workspace.database, name)
-        return files.lookup(failed, "left_anti").rows()
+def _as_offered(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """Give records what the ledger knows them by. Raw files are also numbered on from those of earlier loads."""
+    if "file_name" in lines.columns:
+        file_id = F.col("file_id") + ledger.entries().agg(F.zeroifnull(F.max("file_id"))).first()[0]
+        place = F.col("line_id") % 2**_LINE_BITS
+        names = {"place": place, "file_id": file_id, "line_id": F.shiftleft(file_id, _LINE_BITS) + place}
+    else:
+        names = {"place": F.col("line_id"), "file_name": F.col("file_id").cast("string")}
+    return lines.withColumns(names).withColumn("digest", F.xxhash64("place", "line_text"))
+
 
-    return workspace.ensure_table(name, lambda: parse_records(good_files(), feed))
+def load_delivery(workspace: Workspace, lines: DataFrame, feed: Feed, name: str) -> DataFrame:
+    """Add every new file that has no bad record to the table ``name``, and return the whole table.
+
+    The bad records go to ``<name>_rejects``, and all records of their files to ``<name>_failed_files``, from where
+    they can be delivered again once repaired. :mod:`sojourn.sources.ledger` says which files count as new.
+    """
+    ledger = Ledger(workspace, name)
+
+    def store(part: str, new: DataFrame) -> None:
+        refused = new.where("NOT accepted").select("line_id", "file_id", "file_name", "line_text")
+        failed = workspace.write_part(f"{name}_failed_files", part, refused)
+        if not workspace.write_part(f"{name}_rejects", part, bad_records(failed, feed)).isEmpty():
+            logger.warning("Some files were not loaded; the reasons are in %s.%s_rejects", workspace.database, name)
+        workspace.write_part(name, part, parse_records(new.where("accepted"), feed))
+
+    ledger.take_in(_as_offered(lines, ledger), store, is_bad=reject_reason(feed).isNotNull())
+    for table in (f"{name}_failed_files", f"{name}_rejects"):
+        workspace.publish_parts(table, ledger.parts())
+    return workspace.publish_parts(name, ledger.parts())

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 Writer = Callable[[str], None]
 
 _MARKER = "_SUCCESS"
+_PUBLISHED = "_PUBLISHED"
 
 
 class TableExistsError(RuntimeError):
@@ -39,8 +40,8 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
-def _finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    return [marker.removesuffix(f"/{_MARKER}") for marker in SharedPath(spark, parent).glob(f"{pattern}/{_MARKER}")]
+def _finished_folders(spark: SparkSession, parent: str, pattern: str, marker: str = _MARKER) -> list[str]:
+    return [found.removesuffix(f"/{marker}") for found in SharedPath(spark, parent).glob(f"{pattern}/{marker}")]
 
 
 class Commits:
@@ -89,6 +90,7 @@ class Workspace:
         self.root = SharedPath(spark, str(root or scratch_path(spark))).qualified()
         self.source = source
         self.database = setting(spark, "database", f"sojourn_{_digest(self.root)}")
+        self._part_schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,11 +100,29 @@ class Workspace:
         self.check_source(name)
         return self._commits(name).write(0, writer)
 
-    def add_part(self, name: str, part: str, writer: Writer) -> list[str]:
-        """Add a named part to a growing set of files, unless it is there. Returns the folders of all parts."""
-        self.step(f"{name}/{part}", writer)
+    def add_parts(self, name: str, writers: Mapping[str, Writer]) -> list[str]:
+        """Add named parts to a growing set of files, unless they are there. Returns the folders of all parts."""
+        for part, writer in writers.items():
+            if not self.has(f"{name}/{part}"):
+                self.step(f"{name}/{part}", writer)
         return _finished_folders(self.spark, self.path(name), "*/*")
 
+    def write_part(self, name: str, part: str, rows: DataFrame) -> DataFrame:
+        """Store a part of a growing table, out of sight until :meth:`publish_parts`, and return its rows."""
+        self.check_source(name)
+        stored = self.spark.read.schema(rows.schema).parquet(self.step(f"{name}/{part}", rows.write.parquet))
+        self._part_schemas[name] = stored.schema
+        return stored
+
+    def publish_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """Make stored parts the partitions of the table ``name``, by its column ``load``. Returns the other columns."""
+        published = self._published_parts(name)
+        if not published:
+            self._check_unclaimed(name)
+        for part in set(parts) - set(published):
+            SharedPath(self.spark, f"{self._current_path(f'{name}/{part}')}/{_PUBLISHED}").touch()
+        return self.table(name).drop("load")
+
     def has(self, name: str) -> bool:
         return bool(self._commits(name).finished())
 
@@ -114,7 +134,19 @@ class Workspace:
         """A table of this workspace by its plain name, or any table of the catalog as ``database.table``."""
         if "." in name:
             return self.spark.table(name)
-        return self.spark.table(self._register(name, self._current_path(name)))
+        if parts := self._published_parts(name):
+            return self.spark.table(self._register_parts(name, parts))
+        return self.spark.table(self.register(name, self._current_path(name)))
+
+    def register(self, name: str, path: str, schema: StructType | None = None) -> str:
+        """Have the catalog table ``name`` stand for the Parquet files at ``path``. Returns its qualified name."""
+        qualified, path = self._qualified(name), SharedPath(self.spark, path).qualified()
+        if self.spark.catalog.tableExists(qualified):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION :path", {"path": path})
+        else:
+            self._ensure_database()
+            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+        return qualified
 
     def check_source(self, name: str) -> None:
         """Fail if ``name`` was finished from another source than this workspace's, so that it is not resumed."""
@@ -165,16 +197,32 @@ class Workspace:
     def _publish(self, name: str, writer: Writer, schema: StructType) -> str:
         commits = self._commits(name)
         version = commits.next_number()
-        if version == 0 and self.spark.catalog.tableExists(self._qualified(name)):
+        if version == 0:
+            self._check_unclaimed(name)
+        return self.register(name, commits.write(version, writer), schema)
+
+    def _check_unclaimed(self, name: str) -> None:
+        if self.spark.catalog.tableExists(self._qualified(name)):
             raise TableExistsError(f"The catalog already has a table {self._qualified(name)}, stored elsewhere")
-        return self._register(name, commits.write(version, writer), schema)
 
-    def _register(self, name: str, path: str, schema: StructType | None = None) -> str:
-        qualified = self._qualified(name)
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION :path", {"path": path})
-            return qualified
+    def _ensure_database(self) -> None:
         if not self.spark.catalog.databaseExists(self.database):
             self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION :path", {"path": self.root})
-        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+
+    def _published_parts(self, name: str) -> dict[str, str]:
+        folders = _finished_folders(self.spark, self.path(name), "*/*", _PUBLISHED)
+        return {folder.split("/")[-2]: folder for folder in folders}
+
+    def _register_parts(self, name: str, parts: dict[str, str]) -> str:
+        qualified = self._qualified(name)
+        if not self.spark.catalog.tableExists(qualified):
+            self._ensure_database()
+            schema = self._part_schemas.get(name) or self.spark.read.parquet(*parts.values()).schema
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet PARTITIONED BY (load STRING) LOCATION :path",
+                {"path": self.path(name)},
+            )
+        partitions = " ".join(f"PARTITION (load = '{part}') LOCATION :part_{part}" for part in parts)
+        locations = {f"part_{part}": folder for part, folder in parts.items()}
+        self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partitions}", locations)
         return qualified

@@ -11,6 +11,7 @@ from sojourn.operators.groups import split
 from sojourn.operators.periods import earliest_creations, in_log_order, numbered_periods, with_id, with_previous_stop
 from sojourn.operators.report import classify
 from sojourn.plans.reports import report_on
+from sojourn.runtime import is_small
 from sojourn.sources.export import published_rows
 
 
@@ -73,9 +74,13 @@ def classified_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_in_id_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the report in id order without saving it."""
+    """Preview the report in id order without saving it.
+
+    Numbering leaves the rows in that order. Only classes too many to broadcast would shuffle them again.
+    """
     desk = Helpdesk(spark, data_dir)
-    return report_on(desk, desk.log, desk.creations).orderBy("id")
+    report = report_on(desk, desk.log, desk.creations)
+    return report if is_small(desk.classes) else report.orderBy("id")
 
 
 def report_as_published(spark: SparkSession, data_dir: str) -> DataFrame:

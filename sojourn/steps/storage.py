@@ -14,8 +14,8 @@ from sojourn.operators.periods import earliest_creations
 from sojourn.operators.selection import with_fields
 from sojourn.plans.reports import export_report_csv, report_on, report_table
 from sojourn.sources.landing import append_to_landing, read_landing
-from sojourn.sources.responses import downloaded_issues, parse_responses
-from sojourn.sources.staging import CREATIONS, TRANSITIONS, Feed, append_staging_csv, read_staging_csv
+from sojourn.sources.responses import downloaded_issues
+from sojourn.sources.staging import CREATIONS, TRANSITIONS, Feed, append_staging_csv, scan_staging_files
 from sojourn.sources.workspace import Workspace
 
 
@@ -30,7 +30,7 @@ def _issue_outline() -> list[Column]:
 
 def issues_in_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the saved search responses, one row for each issue that they hold."""
-    issues = downloaded_issues(parse_responses(Helpdesk(spark, data_dir).responses))
+    issues = downloaded_issues(Helpdesk(spark, data_dir).parsed_responses)
     return issues.select("response_id", "issue_no", *_issue_outline())
 
 
@@ -44,7 +44,7 @@ def land_all_issues(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _through_staging(rows: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
     folder = Workspace(rows.sparkSession, output_dir).path(f"staged_{feed.name}")
     append_staging_csv(rows.select(*feed.columns), folder)
-    return read_staging_csv(rows.sparkSession, folder, feed)
+    return scan_staging_files(rows.sparkSession, folder, feed)
 
 
 def stage_log_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

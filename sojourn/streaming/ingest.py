@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.changes import is_placed
 from sojourn.operators import changelog
-from sojourn.operators.selection import of_issues_in
-from sojourn.schemas import CHANGE_COLUMNS, CHANGES
+from sojourn.runtime import SharedPath, local_table
+from sojourn.schemas import CHANGE_COLUMNS, CHANGES, SEARCH_RESPONSES
+from sojourn.sources.dumps import parse_response_files
 from sojourn.sources.journal import KeyedTable
 from sojourn.sources.responses import broken_documents, downloaded_issues, parse_responses
 from sojourn.streaming.run import DEFAULT_BATCHES, StreamRun, first_arrivals
@@ -44,12 +45,18 @@ def _new_or_earlier(parsed: DataFrame, table: KeyedTable) -> DataFrame:
     changes = changelog.transitions(issues).where(is_placed())
     offered = changes.groupBy(*CHANGE_COLUMNS).agg(F.min("fetched_at").alias("first_fetched_at"))
 
-    stored = table.read(lambda versions: of_issues_in(versions, issues))
+    stored = table.of_issues_in(issues)
     known = stored.select(F.struct(*CHANGE_COLUMNS).alias("change"), F.col("first_fetched_at").alias("known_since"))
     is_known = (F.struct(*CHANGE_COLUMNS) == F.col("change")) & F.expr("known_since <= first_fetched_at")
     return offered.join(known, is_known, "left_anti")
 
 
+def _parse_arrived_files(paths: DataFrame) -> DataFrame:
+    """Parse one batch of raw files, each known by the hash of its path."""
+    spark, listed = paths.sparkSession, paths.select(F.xxhash64("path"), "path").collect()
+    return parse_response_files(spark, {number: SharedPath(spark, path).files()[0] for number, path in listed})
+
+
 def stream_ingest_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
@@ -58,17 +65,19 @@ def stream_ingest_responses(
     Broken documents and changes without an issue or a time go to ``downloads_quarantine``.
     """
     run = StreamRun(spark, data_dir, output_dir, batches)
-    parsed = parse_responses(run.responses())
-    downloads = run.append_table("downloads", parsed)
-    quarantine = run.append_table("downloads_quarantine", _quarantined(parsed))
-    changes = KeyedTable(
-        run.workspace, "downloaded_changes", f"{CHANGES}, first_fetched_at TIMESTAMP_NTZ", CHANGE_COLUMNS
-    )
+    shape = parse_responses(local_table(spark, [], SEARCH_RESPONSES))
+    downloads = run.append_table("downloads", shape)
+    quarantine = run.append_table("downloads_quarantine", _quarantined(shape))
+    schema = f"{CHANGES}, first_fetched_at TIMESTAMP_NTZ"
+    changes = KeyedTable(run.workspace, "downloaded_changes", schema, CHANGE_COLUMNS, by="issue_key")
 
     def flatten(number: int) -> None:
         batch = downloads.batch(number)
         quarantine.write(number, _quarantined(batch))
         changes.write(number, _new_or_earlier(batch, changes))
 
-    run.drain(parsed, downloads, then=flatten)
+    if run.desk.has("search_responses"):
+        run.drain(run.responses(), downloads, flatten, parse_responses)
+    else:
+        run.drain(run.raw_files("search_responses"), downloads, flatten, _parse_arrived_files)
     return changes.read()

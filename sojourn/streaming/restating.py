@@ -3,7 +3,8 @@
 A late row may fall anywhere in a history, so the whole history has to stay within reach. Held as per-key
 streaming state, a looping issue would be one huge value in one task. Instead each batch is appended to a
 Parquet history, and only the keys that it touches are worked out again, from their earliest new row on,
-with the same operators as the batch jobs.
+with the same operators as the batch jobs. Only the buckets of those keys are read, and where the earliest
+time that matters is known, only the batches that reach it.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.config import Workflow
 from sojourn.functions.changes import enters, is_placed
-from sojourn.functions.times import interval
+from sojourn.functions.times import clock_micros, from_clock_micros, interval
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups, after, before, split
 from sojourn.operators.periods import drop_copies, histories, measure_stays
@@ -26,7 +27,7 @@ from sojourn.operators.selection import of_issues_in
 from sojourn.operators.sessions import sessions
 from sojourn.runtime import materialize
 from sojourn.schemas import CHANGE_COLUMNS
-from sojourn.sources.journal import KeyedTable
+from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.streaming.run import DEFAULT_BATCHES, StreamRun
 
 _PERIODS = (
@@ -41,19 +42,27 @@ Restatement = tuple[DataFrame, DataFrame]
 
 
 def _keep_current(
-    run: StreamRun, log: DataFrame, table: KeyedTable, restate: Callable[[DataFrame, DataFrame], Restatement]
+    run: StreamRun, log: DataFrame, key: str, table: KeyedTable, restate: Callable[[AppendTable, int], Restatement]
 ) -> DataFrame:
-    """After each batch, upsert what ``restate`` makes of the earlier changes and the new ones."""
+    """After each batch, upsert what ``restate`` makes of the history, partitioned by ``key``, and the batch's number."""
     changes = log.where(is_placed())
-    arrived = run.append_table(f"{table.name}_history", changes)
+    arrived = run.append_table(f"{table.name}_history", changes, by=key, high=clock_micros("stop_time"))
 
     def upsert(number: int) -> None:
-        table.write(number, *restate(arrived.read(last=number - 1), arrived.batch(number)))
+        table.write(number, *restate(arrived, number))
 
     run.drain(changes, arrived, then=upsert)
     return table.read()
 
 
+def _mark_before(mark: int | None, length: timedelta) -> int | None:
+    return None if mark is None else mark - length // timedelta(microseconds=1)
+
+
+def _earliest_mark(rows: DataFrame, moment: str) -> int | None:
+    return rows.agg(F.min(clock_micros(moment))).first()[0]
+
+
 def _first_news(news: DataFrame, key: str) -> DataFrame:
     return news.groupBy(key).agg(F.min("stop_time").alias("since"))
 
@@ -69,8 +78,10 @@ def _resumed(history: Groups, reach: DataFrame) -> Groups:
     return history.lookup(reach, "inner").transform(DataFrame.where, "stop_time >= resume_at")
 
 
-def restated_stays(earlier: DataFrame, batch: DataFrame, desk: Helpdesk) -> Restatement:
+def restated_stays(arrived: AppendTable, number: int, desk: Helpdesk) -> Restatement:
     """The stays that a fresh move ends or starts. A move is fresh if it is new, or a copy gave it a lower ``seq``."""
+    batch = arrived.batch(number)
+    earlier = arrived.read(last=number - 1, keys=batch)
     history = histories(earlier.withColumn("stored_as", F.col("seq")).unionByName(batch, allowMissingColumns=True))
     reach = _reach(history, batch)
     moves = _resumed(history, reach).collapse(
@@ -93,31 +104,32 @@ def stream_time_in_status(
     """Keep the stays and their working time current as changes arrive, restating a stay that a late change splits."""
     run = StreamRun(spark, data_dir, output_dir, batches)
     periods = KeyedTable(run.workspace, "live_periods", _PERIODS, ["seq"])
-    return _keep_current(run, run.log(), periods, partial(restated_stays, desk=run.desk))
-
-
-def _latest_time(changes: DataFrame) -> Column:
-    return F.lit(changes.agg(F.max("stop_time").cast("string")).first()[0]).cast("timestamp_ntz")
+    return _keep_current(run, run.log(), "issue_key", periods, partial(restated_stays, desk=run.desk))
 
 
 def restated_alerts(
-    earlier: DataFrame, batch: DataFrame, alerts: KeyedTable, quiet: timedelta, workflow: Workflow
+    arrived: AppendTable, number: int, alerts: KeyedTable, quiet: timedelta, workflow: Workflow
 ) -> Restatement:
-    """Check again the moves around each new change, and those whose deadline the clock has just passed."""
-    patience, stays_open = interval(quiet), ~enters(workflow.closed)
-    clock_before = _latest_time(earlier)
-    clock = F.greatest(clock_before, _latest_time(batch))
-    just_due = earlier.where(stays_open & F.col("stop_time").between(clock_before - patience, clock - patience))
+    """Check again the moves around each new change, and those whose deadline the clock has just passed.
 
-    history = histories(earlier.union(batch))
-    reach = _reach(history, batch.union(just_due))
+    The latter can be of any issue, but only in the batches that reach into the last ``quiet`` period.
+    """
+    patience, stays_open = interval(quiet), ~enters(workflow.closed)
+    mark_before, batch = arrived.high_mark(number - 1), arrived.batch(number)
+    clock_before, clock = from_clock_micros(mark_before), from_clock_micros(arrived.high_mark(number))
+    recent = arrived.read(last=number - 1, since=_mark_before(mark_before, quiet))
+    just_due = recent.where(stays_open & F.col("stop_time").between(clock_before - patience, clock - patience))
+
+    news = batch.union(just_due)
+    history = histories(arrived.read(last=number, keys=news))
+    reach = _reach(history, news)
     moves = drop_copies(_resumed(history, reach)).scan(cleared_at=after("stop_time")).rows()
     due = F.col("stop_time") + patience
     raised = moves.where(stays_open & (F.coalesce("cleared_at", clock) > due)).select(
         "seq", "issue_key", F.col("to_status").alias("status"), due.alias("alert_time"), "cleared_at"
     )
     in_reach = F.col("alert_time") >= F.col("resume_at") + patience
-    return raised, alerts.read(lambda versions: versions.join(reach, "issue_key").where(in_reach))
+    return raised, alerts.read(lambda versions: versions.join(reach, "issue_key").where(in_reach), keys=reach)
 
 
 def stream_stale_issue_alerts(
@@ -133,23 +145,24 @@ def stream_stale_issue_alerts(
     An alert that a late row disproves is withdrawn.
     """
     run = StreamRun(spark, data_dir, output_dir, batches)
-    alerts = KeyedTable(run.workspace, "stale_alerts", _ALERTS, ["seq"])
+    alerts = KeyedTable(run.workspace, "stale_alerts", _ALERTS, ["seq"], by="issue_key")
     restate = partial(restated_alerts, alerts=alerts, quiet=timedelta(hours=quiet_hours), workflow=run.desk.workflow)
-    return _keep_current(run, run.log(), alerts, restate)
+    return _keep_current(run, run.log(), "issue_key", alerts, restate)
 
 
-def restated_sessions(earlier: DataFrame, batch: DataFrame, table: KeyedTable, gap: timedelta) -> Restatement:
+def restated_sessions(arrived: AppendTable, number: int, table: KeyedTable, gap: timedelta) -> Restatement:
     """Each active person's sessions, from the first one that a new change could extend."""
-    touched = _first_news(batch, "author_login")
+    touched = materialize(_first_news(arrived.batch(number), "author_login"))
 
     def may_grow(versions: DataFrame) -> DataFrame:
         of_active_people = split(versions, ["author_login"]).lookup(touched, "inner").rows()
         return of_active_people.where(F.col("ended_at") >= F.col("since") - interval(gap))
 
-    reopened = materialize(table.read(may_grow))
+    reopened = materialize(table.read(may_grow, touched, _mark_before(_earliest_mark(touched, "since"), gap)))
     starts = touched.union(reopened.select("author_login", "started_at"))
     reach = materialize(starts.groupBy("author_login").agg(F.min("since").alias("resume_at")))
-    history = split(earlier.union(batch), ["author_login"], ["stop_time", "seq"])
+    reached = arrived.read(last=number, keys=reach, since=_earliest_mark(reach, "resume_at"))
+    history = split(reached, ["author_login"], ["stop_time", "seq"])
     return sessions(drop_copies(_resumed(history, reach)), gap).drop("n_projects"), reopened
 
 
@@ -162,6 +175,7 @@ def stream_person_sessions(
 ) -> DataFrame:
     """Group each person's status changes into working sessions as they arrive. A late row can join two sessions."""
     run = StreamRun(spark, data_dir, output_dir, batches)
-    table = KeyedTable(run.workspace, "person_sessions", _SESSIONS, ["author_login", "started_at"])
+    key, ends = ["author_login", "started_at"], clock_micros("ended_at")
+    table = KeyedTable(run.workspace, "person_sessions", _SESSIONS, key, by="author_login", high=ends)
     restate = partial(restated_sessions, table=table, gap=timedelta(minutes=gap_minutes))
-    return _keep_current(run, run.log().where("author_login IS NOT NULL"), table, restate)
+    return _keep_current(run, run.log().where("author_login IS NOT NULL"), "author_login", table, restate)

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.config import setting
 from sojourn.helpdesk import Helpdesk
-from sojourn.runtime import SharedPath, is_local, session_settings
-from sojourn.sources.files import file_time_and_text
+from sojourn.runtime import SharedPath, session_settings
 from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.sources.workspace import Workspace
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 16 * 2**30
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -23,27 +24,23 @@ _WHOLE_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for those that the session leaves open.
 
-    State that never expires has to live on disk, not on the heap. Its partitions are never coalesced, so on a
-    single machine Spark's default of 200 would only add overhead.
+    State that never expires has to live on disk, not on the heap. Its partitions are never coalesced or split,
+    so there is one for each core.
     """
     wanted = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first appears.
 
-    Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so a flood of copies of one
-    row does not land in one task. A row is new while it has been seen under a single batch time.
+    Copies are dropped within each input partition first, so a flood of copies of one row does not land in one task.
     """
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    seen = timed.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return stream.withColumn("salt", F.spark_partition_id()).dropDuplicates().drop("salt").dropDuplicates()
 
 
 class StreamRun:
@@ -62,19 +59,23 @@ class StreamRun:
         return self._stream("issue_creations", self.desk.creations)
 
     def responses(self) -> DataFrame:
-        """The responses in the helpdesk's table, or else its raw files, each known by the hash of its path."""
-        if self.desk.has("search_responses"):
-            return self._stream("search_responses", self.desk.responses, "response_id")
-        files = self._follow(f"{self.desk.data_dir}/search_responses", "binaryFile", _WHOLE_FILES)
-        return files.select(F.xxhash64("path"), *file_time_and_text()).toDF("response_id", "fetched_at", "body")
+        return self._stream("search_responses", self.desk.responses, "response_id")
 
-    def append_table(self, name: str, like: DataFrame) -> AppendTable:
-        return AppendTable(self.workspace, name, like.schema.toDDL())
+    def raw_files(self, name: str) -> DataFrame:
+        """The ``path`` of each file that arrives in a folder of raw files. Their content is not read."""
+        return self._follow(f"{self.desk.data_dir}/{name}", "binaryFile", _WHOLE_FILES).select("path")
+
+    def append_table(self, name: str, like: DataFrame, by: str | None = None, high: Column | None = None) -> AppendTable:
+        return AppendTable(self.workspace, name, like.schema.toDDL(), by, high)
 
     def drain(
-        self, stream: DataFrame, table: AppendTable | KeyedTable, then: Callable[[int], None] | None = None
+        self,
+        stream: DataFrame,
+        table: AppendTable | KeyedTable,
+        then: Callable[[int], None] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> None:
-        """Write every available batch to ``table``, calling ``then`` with the batch's number after each.
+        """Write what ``prepare`` makes of every available batch to ``table``, and call ``then`` with its number.
 
         After a stop Spark offers the last batch again. The table ignores it, and so must whatever ``then`` writes.
         """
@@ -84,7 +85,7 @@ class StreamRun:
                 # State is committed only as a batch is read, so even one that is stored already has to be.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.write(number, batch)
+                table.write(number, prepare(batch))
             if then:
                 then(number)
 
@@ -109,6 +110,10 @@ class StreamRun:
         return self._follow(folder, "parquet", table.schema.toDDL())
 
     def _follow(self, folder: str, file_format: str, schema: str) -> DataFrame:
+        """Batches share the folder about evenly, but none is larger than ``spark.sojourn.maxBatchBytes``."""
+        size = SharedPath(self.spark, folder).size()
         n_files = len(self.spark.read.load(folder, file_format, schema).inputFiles())
-        files_per_batch = max(1, math.ceil(n_files / self.batches))
-        return self.spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
+        # Without some slack, files of unequal size would leave a small batch over.
+        even = math.ceil(size / self.batches + 0.75 * size / max(n_files, 1))
+        limit = min(max(even, 1), int(setting(self.spark, "maxBatchBytes", str(MAX_BATCH_BYTES))))
+        return self.spark.readStream.load(folder, file_format, schema, maxBytesPerTrigger=limit)

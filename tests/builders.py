@@ -25,6 +25,9 @@ TABLES = {
     "creation_lines": schemas.STAGING_LINES,
     "status_classes": schemas.STATUS_CLASSES,
     "calendar_overrides": schemas.CALENDAR_OVERRIDES,
+    "issue_register": schemas.ISSUE_REGISTER,
+    "branch_log": schemas.STATUS_LOG,
+    "branch_creations": schemas.ISSUE_CREATIONS,
 }
 
 

@@ -96,6 +96,7 @@ def messy_tables(seed: int) -> dict[str, list]:
             "issuetype": sometimes_none({"name": pick(["Task", "Task", "Incident", "Sub-task", None])}),
             "labels": pick([None, [], [None], ["test"], ["Test", "retest"], ["vip"]]),
             "customfield_1": sometimes_none(pick([*KEYS, "GONE-1"]), 0.2),
+            "customfield_6": issue_key and f"L{issue_key[-1]}",
         }
         histories = [history() for _ in range(120 if issue_key == "DESK-1" else dice.randrange(12))]
         if dice.random() < 0.6:
@@ -137,7 +138,7 @@ def messy_tables(seed: int) -> dict[str, list]:
     redelivered = [(*row[:2], pick(LOGINS), pick(NAMES), *row[4:]) for row in dice.choices(changes, k=120)]
     delivered = redelivered + 2 * [a_change() for _ in range(90)]
     labels = sorted({f"{old} - {new}" for old in STATUSES for new in STATUSES if None not in (old, new)})
-    return {
+    tables = {
         "status_log": dice.sample([(3 * number - 50, *row) for number, row in enumerate(changes)], len(changes)),
         "issue_creations": creations + creations[:20],
         "tracker_issues": [an_issue(issue_key) for issue_key in KEYS + ODD_KEYS[1:]],
@@ -161,3 +162,5 @@ def messy_tables(seed: int) -> dict[str, list]:
             (date(2023, 5, 1), False),
         ],
     }
+    register = [(issue_key, pick(["A", "B", None]), pick(["Low", None, "(none)"])) for issue_key in KEYS[3:]]
+    return tables | {"issue_register": register, "branch_log": tables["status_log"][::2], "branch_creations": creations}

@@ -4,9 +4,11 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sojourn.operators.groups import after, before, in_order, latest, running_min, running_sum, split
+from sojourn.runtime import materialize
 from tests.builders import frame, tuples
 
 SCHEMA = "key STRING, place INT, id INT, value INT"
@@ -93,3 +95,15 @@ def test_a_third_of_the_rows_under_one_key_and_one_time_is_shared_between_tasks(
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n").alias("n")).collect()
     assert max(task["n"] for task in tasks) == total // 3
     assert max(task["rows"] for task in tasks) < total / 8
+
+
+def test_annotating_equals_a_window_over_each_group(splitting):
+    rows = frame(splitting, skewed_rows(0.5), SCHEMA).dropna(subset="key")
+    expected = rows.withColumn("least", F.min("value").over(Window.partitionBy("key")))
+    annotated = split(rows, ["key"]).annotate(least=F.min("value")).rows()
+    assert tuples(annotated.orderBy("id")) == tuples(expected.orderBy("id"))
+
+
+def test_the_filter_for_a_heavy_key_reaches_the_scan(splitting, capsys):
+    split(materialize(frame(splitting, skewed_rows(1), SCHEMA).dropna(subset="key")), ["key"]).heavy.explain()
+    assert "PushedFilters: [IsNotNull(key), EqualTo(key,hot)]" in capsys.readouterr().out

@@ -105,3 +105,8 @@ def test_refreshed_periods_equal_a_full_rebuild_after_each_delivery(spark, tmp_p
         whole = write_helpdesk(tmp_path / f"whole{number}", status_log=log + late[:number], issue_creations=creations)
         rebuilt = period_work_seconds(spark, whole).select(*measures)
         assert_same_table(stored_periods(workspace).read().select(*measures).toArrow(), rebuilt.toArrow())
+
+
+def test_a_refresh_that_skips_a_delivery_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="number 1, not number 2"):
+        refresh_periods_incrementally(spark, write_helpdesk(tmp_path), delivery=2)

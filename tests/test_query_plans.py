@@ -7,6 +7,9 @@ import re
 import pytest
 
 from sojourn.jobs import all_jobs
+from sojourn.sources import export
+from sojourn.sources.workspace import Workspace
+from sojourn.steps.changes import report_in_id_order
 
 
 @pytest.fixture
@@ -34,8 +37,9 @@ def columns_read(plan: str) -> str:
     return " ".join(re.findall(r"ReadSchema: (.*)", plan))
 
 
-def test_the_report_shuffles_the_log_once_and_stays_in_the_jvm(plan_of):
-    plan = plan_of("report_as_published")
+@pytest.mark.parametrize("name", ["report_as_published", "report_in_id_order"])
+def test_the_report_shuffles_the_log_once_and_stays_in_the_jvm(plan_of, name):
+    plan = plan_of(name)
     of_piece_summaries = ["SinglePartition", "hashpartitioning(_piece"]
     of_creations = "hashpartitioning(issue_key"
     of_the_log = "shufflepartitionidpassthrough(direct_shuffle_partition_id"
@@ -77,3 +81,20 @@ def test_the_month_and_the_status_reach_the_scan(plan_of):
     assert re.search(
         r"PushedFilters: .*EqualTo\(to_status,.*LessThan\(stop_time,2023-05-01", plan_of("issues_changed_to_during")
     )
+
+
+@pytest.mark.parametrize("is_saved_in_order", [True, False])
+def test_the_export_shuffles_only_a_table_that_is_out_of_order(
+    splitting, sample_dir, tmp_path, monkeypatch, capsys, is_saved_in_order
+):
+    report, workspace = report_in_id_order(splitting, sample_dir("0.001")), Workspace(splitting, str(tmp_path))
+    ids = [row["id"] for row in report.collect()]
+    assert ids == sorted(ids)
+    workspace.create_table("report", report if is_saved_in_order else report.repartition(3))
+
+    write = export._write_csv
+    monkeypatch.setattr(export, "_write_csv", lambda rows, *rest: (rows.explain(), write(rows, *rest)))
+    export.export_report(workspace, "report", export.Dialect(encoding="utf-8"))
+    assert ("Exchange" not in capsys.readouterr().out) == is_saved_in_order
+    exported = "".join(file.read_text(encoding="utf-8") for file in sorted(tmp_path.glob("report_csv_*/*/part-*.csv")))
+    assert list(map(int, re.findall(r"^(\d+);", exported, re.MULTILINE))) == ids

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators import changelog
 from sojourn.plans.audits import response_verdicts
+from sojourn.plans.dumps import load_dump_growth
 from sojourn.plans.intake import flatten_responses_to_creations, flatten_responses_to_transitions
 from sojourn.schemas import SEARCH_RESPONSES, TRACKER_ISSUES
+from sojourn.sources.files import numbered_files, read_fragments
 from sojourn.sources.landing import append_to_landing, read_landing
 from sojourn.sources.responses import downloaded_issues, parse_responses
 from sojourn.sources.workspace import Workspace
 from tests.builders import CLOSED, DONE, NEW, WORKING, at, document, edit, frame, issue, tuples
+from tests.compare import assert_same_table
 from tests.messy import messy_tables
 
 WORKED = issue(
@@ -26,8 +31,15 @@ UNTOUCHED = issue("A-2", created="soon")
 ONE = '{"issues": [{"key": "A-1"}]}'
 
 
-def responses(spark, bodies):
-    return frame(spark, [(number, at("2023-05-01"), body) for number, body in enumerate(bodies)], SEARCH_RESPONSES)
+def parsed(spark, bodies):
+    rows = [(number, at("2023-05-01"), body) for number, body in enumerate(bodies, 1)]
+    return parse_responses(frame(spark, rows, SEARCH_RESPONSES))
+
+
+def write_files(folder, **bodies):
+    (folder / "search_responses").mkdir(exist_ok=True)
+    for name, body in bodies.items():
+        (folder / "search_responses" / f"{name}.json").write_bytes((body or "").encode())
 
 
 def test_a_body_is_read_up_to_its_first_broken_document(spark):
@@ -53,32 +65,33 @@ def test_a_body_is_read_up_to_its_first_broken_document(spark):
         '{"issues": [{"key": A}]}' + ONE: (0, 0, "broken"),
         "{'issues': []}": (0, 0, "broken"),
         '{"issues": [],}': (0, 0, "broken"),
+        "502 Bad Gateway\n" + ONE: (1, 0, "broken"),
+        f"{ONE},{ONE}": (1, 1, "broken"),
+        f"{ONE}}}\n{ONE}": (1, 1, "broken"),
+        '{"issues": [{"key": "A"}, 7]}': (1, 2, "ok"),
+        f"[{ONE}] null {ONE}": (3, 1, "error"),
     }
-    verdicts = response_verdicts(responses(spark, expected)).orderBy("response_id")
+    verdicts = response_verdicts(parsed(spark, expected)).orderBy("response_id")
     assert dict(zip(expected, tuples(verdicts, "n_documents", "n_issues", "verdict"))) == expected
 
 
 def test_a_document_cut_at_any_character_is_broken(spark):
     whole = document(WORKED).rstrip()
-    verdicts = response_verdicts(responses(spark, [f"{whole}\n{whole[:length]}" for length in range(1, len(whole))]))
+    verdicts = response_verdicts(parsed(spark, [f"{whole}\n{whole[:length]}" for length in range(1, len(whole))]))
     assert set(tuples(verdicts, "n_documents", "n_issues", "verdict")) == {(1, 1, "broken")}
 
 
 def test_a_very_long_document_is_read_whole(spark):
     summary = 'ж"\\' * 100_000
     long_issue = issue("A-1", *[edit("2023-04-03T10:00:00", ("status", NEW, NEW))] * 20_000, summary=summary)
-    read = downloaded_issues(parse_responses(responses(spark, [document(long_issue)])))
+    read = downloaded_issues(parsed(spark, [document(long_issue)]))
     assert tuples(read.selectExpr("fields.summary", "size(changelog.histories)")) == [(summary, 20_000)]
 
 
 def test_raw_files_are_flattened_and_their_broken_ends_reported(spark, tmp_path):
-    files = tmp_path / "search_responses"
-    files.mkdir()
-    (files / "a.json").write_text(document(WORKED) + document(UNTOUCHED), encoding="utf-8")
-    (files / "b.json").write_text('{\n  "total": 1', encoding="utf-8")
+    write_files(tmp_path, b=document(WORKED) + document(UNTOUCHED), c='{\n  "total": 1')
     output = str(tmp_path / "out")
 
-    assert sorted(tuples(Helpdesk(spark, tmp_path).responses, "response_id")) == [(1,), (2,)]
     assert tuples(flatten_responses_to_transitions(spark, tmp_path, output).orderBy("stop_time", "from_status")) == [
         ("A-1", at("2023-04-03 10:15:30.250"), "u1", "U1", NEW, WORKING),
         ("A-1", at("2023-04-04 12:00:00"), None, None, WORKING, DONE),
@@ -88,12 +101,66 @@ def test_raw_files_are_flattened_and_their_broken_ends_reported(spark, tmp_path)
         ("A-1", "2023-04-03T09:00:00.500+0300", at("2023-04-03 09:00:01")),
         ("A-2", "soon", None),
     ]
-    assert tuples(Workspace(spark, output).table("broken_responses")) == [(2, 1, '{\n  "total": 1')]
+    broken = Workspace(spark, output).table("broken_responses")
+    assert tuples(broken.drop("load")) == [(2, "c.json", 1, '{\n  "total": 1')]
 
     assert flatten_responses_to_creations(spark, tmp_path, output).count() == 2
     assert flatten_responses_to_creations(spark, tmp_path, output, download="second").count() == 4
 
 
+@pytest.mark.parametrize("job", [flatten_responses_to_creations, flatten_responses_to_transitions])
+def test_a_second_run_stages_only_new_files_and_the_new_end_of_a_grown_one(spark, tmp_path, job):
+    first, second, third = (document(issue(key, edit(None, ("status", NEW, DONE)))) for key in ("A-1", "A-2", "A-3"))
+    write_files(tmp_path, b=first + third[:150])
+    assert tuples(job(spark, tmp_path, str(tmp_path / "out")), "issue_key") == [("A-1",)]
+    write_files(tmp_path, a=second, b=first + third)
+    assert sorted(tuples(job(spark, tmp_path, str(tmp_path / "out")), "issue_key")) == [("A-1",), ("A-2",), ("A-3",)]
+
+
+def test_an_element_of_the_wrong_type_costs_only_itself(spark):
+    good = edit("2023-04-03T10:00:00", ("status", NEW, DONE))
+    issues = downloaded_issues(parsed(spark, [document(issue("A-1", good, "x", good | {"author": 5}))]))
+    changes = changelog.transitions(issues).orderBy("seq")
+    assert tuples(changes, "person_name", "to_status") == [("U1", DONE), (None, DONE)]
+
+
+def test_raw_files_are_shared_between_tasks_and_read_like_whole_bodies(splitting, tmp_path):
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    large = document(*(issue(f"A-{number}", *WORKED[2]["histories"]) for number in range(150)), total=170)
+    other_list = document(WORKED).replace('"issues"', '"warnings"')
+    bodies = [large + document(UNTOUCHED), document(WORKED) + large[:-900] + large, "", other_list + ONE + "\n" + ONE]
+    bodies += [large.replace("\n", "\r\n"), large.replace("    },\n    {", "    }\n    {", 1)]
+    bodies += [document(WORKED) + "x" + large, *(row[2] for row in messy_tables(seed=2)["search_responses"][:12])]
+    write_files(tmp_path, **{f"{number:02d} [copy+%]": body for number, body in enumerate(bodies)})
+
+    first_file = {1: numbered_files(splitting, str(tmp_path / "search_responses"))[1]}
+    assert read_fragments(splitting, first_file, "\n    {").select("block").distinct().count() > 3
+    both = Helpdesk(splitting, tmp_path).parsed_responses, parsed(splitting, bodies)
+    assert_same_table(*(response_verdicts(rows).toArrow() for rows in both))
+    from_files, from_table = (
+        tuples(downloaded_issues(rows).drop("fetched_at").orderBy("response_id", "issue_no")) for rows in both
+    )
+    assert from_files == from_table
+
+
+def test_each_document_of_a_growing_dump_is_loaded_once_and_a_broken_one_costs_only_itself(splitting, tmp_path):
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    dump, output = tmp_path / "dump.json", str(tmp_path / "out")
+
+    def grow(month, text):
+        with dump.open("ab") as file:
+            file.write(text.encode())
+        loaded = load_dump_growth(splitting, str(dump), output, date(2023, month, 15))
+        return sorted(tuples(loaded.selectExpr("month(load_month) AS month", "feed").groupBy("month", "feed").count()))
+
+    april = [(4, "creations", 3), (4, "transitions", 9)]
+    assert grow(4, document(WORKED, WORKED, WORKED)) == april
+    damaged = f'{document(WORKED, WORKED)[:-40]}\n{{"errorMessages": []}}\n{ONE} {ONE}\n'
+    assert grow(5, damaged + document(UNTOUCHED)) == grow(6, "") == [*april, (5, "creations", 1)]
+    rejects = Workspace(splitting, output).table("dump_rejects").select("chunk_no", "fault").distinct()
+    assert sorted(tuples(rejects)) == [(1, "broken"), (2, "error"), (3, "broken")]
+
+
 def test_the_fullest_snapshot_wins_and_then_the_latest(spark):
     def version(key, edits, summary):
         return issue(key, *[edit(None)] * edits, summary=summary)
@@ -104,7 +171,7 @@ def test_the_fullest_snapshot_wins_and_then_the_latest(spark):
             version("A-2", 1, "last"), version(None, 9, "")
         ),
     ]
-    kept = changelog.fullest_snapshots(downloaded_issues(parse_responses(responses(spark, bodies))))
+    kept = changelog.fullest_snapshots(downloaded_issues(parsed(spark, bodies)))
     assert dict(tuples(kept, "issue_key", "fields.summary")) == {"A-1": "longest", "A-2": "last"}
 
 

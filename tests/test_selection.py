@@ -8,7 +8,9 @@ import pytest
 from sojourn.config import Selection
 from sojourn.operators.selection import closed_last_month, matching_saved_filter, oldest
 from sojourn.plans.intake import extract_closed_issues
+from sojourn.plans.reports import monthly_report_job
 from sojourn.schemas import ISSUE_CREATIONS, TRACKER_ISSUES
+from sojourn.sources.workspace import Workspace
 from tests.builders import CLOSED, DONE, WORKING, at, edit, frame, issue, tuples, write_helpdesk
 
 AS_OF = date(2023, 5, 15)
@@ -88,3 +90,12 @@ def test_only_requested_fields_are_landed_and_landings_add_up(spark, tmp_path):
     assert extract_closed_issues(spark, folder, AS_OF, str(output)).count() == 2
     landed = "".join(file.read_text(encoding="utf-8") for file in output.glob("landing/**/part-*"))
     assert '"wanted"' in landed and "unwanted" not in landed
+
+
+@pytest.mark.parametrize("job", [extract_closed_issues, monthly_report_job])
+def test_issues_over_the_limit_are_reported(spark, tmp_path, caplog, job):
+    issues = [closed(f"DESK-{day}", created=f"2023-01-0{day}T00:00:00") for day in (1, 2, 3)]
+    folder, output = write_helpdesk(tmp_path / "data", tracker_issues=issues), str(tmp_path / "out")
+    job(spark, folder, AS_OF, output, Selection(limit=1))
+    assert "2 issues are left out" in caplog.text
+    assert sorted(tuples(Workspace(spark, output).table("over_limit_2023_04"), "issue_key")) == [("DESK-2",), ("DESK-3",)]

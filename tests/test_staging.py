@@ -7,8 +7,9 @@ from itertools import product
 
 import pytest
 
-from sojourn.plans.intake import load_creation_csv
+from sojourn.plans.intake import load_creation_csv, load_transition_csv
 from sojourn.schemas import CHANGES, STAGING_LINES
+from sojourn.sources import staging
 from sojourn.sources.staging import (
     CREATIONS,
     TRANSITIONS,
@@ -17,9 +18,10 @@ from sojourn.sources.staging import (
     read_delivery_files,
     read_staging_csv,
     reject_reason,
+    scan_staging_files,
 )
 from sojourn.sources.workspace import Workspace
-from tests.builders import at, frame, tuples, write_helpdesk
+from tests.builders import at, frame, record, tuples, write_helpdesk
 
 TIME = "2023-04-03T10:15:30.500+0300"
 
@@ -94,3 +96,47 @@ def test_a_loaded_table_answers_to_its_plain_and_its_qualified_name(spark, tmp_p
     assert session.sql("SELECT * FROM staging.creations").count() == 1
     session.catalog.setCurrentDatabase("staging")
     assert session.sql("SELECT * FROM creations").count() == 1
+
+
+def test_one_large_file_is_loaded_by_several_tasks_and_still_stands_or_falls_whole(splitting, tmp_path, monkeypatch):
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    monkeypatch.setattr(staging, "MAX_LINES_PER_RECORD", 50)
+    keys = [f'A-{number}\nB-1,{TIME}\n"' * (number % 3) for number in range(2000)]
+    files = tmp_path / "creation_lines"
+    files.mkdir()
+    (files / "good.csv").write_text("".join(f"{record(key, TIME)}\n" for key in keys))
+    (files / "open quote.csv").write_text(f"A-1,{TIME}\n" * 900 + f'"A-2,{TIME}\n' + f"A-3,{TIME}\n" * 900)
+    workspace = Workspace(splitting, str(tmp_path / "out"))
+
+    loaded = load_creation_csv(splitting, tmp_path, workspace.root)
+    assert [key for (key,) in tuples(loaded.orderBy("line_id"), "issue_key")] == keys
+    assert len(loaded.inputFiles()) > 3
+    first = workspace.table("creations_rejects").orderBy("line_id").first()
+    assert (first.file_name, first.reason, len(first.line_text.splitlines())) == ("open quote.csv", "quote", 50)
+    with pytest.raises(ValueError, match="Line 901 of open quote.csv"):
+        scan_staging_files(splitting, str(files), CREATIONS)
+
+
+def test_each_raw_file_is_loaded_once_as_files_are_added_extended_and_repaired(spark, tmp_path):
+    (tmp_path / "creation_lines").mkdir()
+
+    def load(**files):
+        for name, keys in files.items():
+            (tmp_path / "creation_lines" / f"{name}.csv").write_text("".join(f"{key},{TIME}\n" for key in keys))
+        rows = tuples(load_creation_csv(spark, tmp_path, str(tmp_path / "out")), "line_id", "issue_key")
+        assert len(dict(rows)) == len(rows)
+        return "".join(key for _, key in sorted(rows))
+
+    assert load(m="AA", n='B"') == "AA"
+    assert load(a="C", m="AAD", n="BE") == load() == "AACDBE"
+
+
+def test_a_second_delivery_table_adds_its_new_files(spark, tmp_path):
+    def load(*files):
+        rows = [(number, file_id, f"{key},{TIME},,,,") for number, (file_id, key) in enumerate(files)]
+        folder = write_helpdesk(tmp_path / "".join(key for _, key in files), transition_lines=rows)
+        return sorted(tuples(load_transition_csv(spark, folder, str(tmp_path / "out")), "file_id", "issue_key"))
+
+    assert load((1, "A")) == [(1, "A")]
+    assert load((1, "A"), (2, "B")) == [(1, "A"), (2, "B")]
+    assert load((1, "C")) == load((1, "A")) == [(1, "A"), (1, "C"), (2, "B")]

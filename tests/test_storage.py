@@ -4,10 +4,11 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sojourn.plans.backfill import backfill_monthly_reports
-from sojourn.runtime import broadcast_if_small, materialize, scratch_path
-from sojourn.sources.journal import KeyedTable
+from sojourn.runtime import SharedPath, broadcast_if_small, materialize, release, scratch_path
+from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.sources.workspace import StepFailedError, TableExistsError, Workspace
 from tests.builders import CLOSED, DONE, WORKING, change, frame, tuples, write_helpdesk
 
@@ -97,3 +98,24 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_only_a_table_within_the_limit_is_broadcast(spark, capsys, n_rows, hinted):
     broadcast_if_small(spark.range(n_rows), limit=10).explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+
+
+def test_marks_and_buckets_prune_reads_even_when_the_number_of_buckets_changes(spark, tmp_path):
+    session, schema = spark.newSession(), "key STRING, time BIGINT"
+    table = AppendTable(Workspace(session, str(tmp_path)), "events", schema, by="key", high=F.col("time"))
+    for number, (time, n_buckets) in enumerate([(10, 4), (30, 7), (20, 7)]):
+        session.conf.set("spark.sojourn.buckets", n_buckets)
+        table.write(number, frame(session, [(f"key {key}", time) for key in range(50)], schema))
+    assert (table.high_mark(), table.high_mark(0), table.high_mark(-1)) == (30, 10, None)
+    assert set(tuples(table.read(since=20), "time")) == {(20,), (30,)}
+    of_one_key = table.read(keys=frame(session, [("key 5", 0)], schema))
+    assert len(of_one_key.inputFiles()) == of_one_key.where("key = 'key 5'").count() == 3
+
+
+def test_only_materialized_tables_are_released(spark):
+    stored = materialize(spark.range(3))
+    file = stored.inputFiles()[0]
+    release(spark.read.parquet(file), stored.where("id > 0"))
+    assert SharedPath(spark, file).exists()
+    release(stored)
+    assert not SharedPath(spark, file).exists()

@@ -153,3 +153,31 @@ def test_raw_response_files_are_followed_as_they_arrive(spark, tmp_path):
     for length in (2, 3):
         (files / f"{length}.json").write_text(2 * document(issue("A-1", *history[:length])), encoding="utf-8")
         assert stream_ingest_responses(spark, tmp_path, str(tmp_path / "out")).count() == length
+
+
+@pytest.mark.parametrize("job", [stream_time_in_status, stream_stale_issue_alerts, stream_person_sessions])
+def test_a_batch_of_one_issue_reads_only_its_bucket_of_the_history(spark, tmp_path, monkeypatch, job):
+    arrive = follow(spark, tmp_path, job, "n_changes" if job is stream_person_sessions else "seq")
+    arrive(*(change(n, f"A-{n}000", "2023-04-03 10:00", NEW, WORKING, f"u{n}") for n in range(1, 60)))
+    # Alerts also look for deadlines in the batches of the last week, so let a month go by.
+    arrive(change(60, "B-1", "2023-05-03 10:00", NEW, CLOSED))
+    scan, opened = AppendTable._scan, []
+
+    def recording(table, folders):
+        rows = scan(table, folders)
+        opened.extend(file for file in rows.inputFiles() if "_history/00000000-" in file)
+        return rows
+
+    monkeypatch.setattr(AppendTable, "_scan", recording)
+    arrive(change(99, "A-7000", "2023-04-03 10:10", WORKING, DONE, "u7"))
+    assert len(set(opened)) == 1
+    assert len(list(tmp_path.glob("out/*_history/00000000-*/*/*.parquet"))) > 10
+
+
+def test_a_batch_is_no_larger_than_the_setting_allows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sojourn.maxBatchBytes", "100")
+    for seq in range(3):
+        add_file(tmp_path, "status_log", [change(seq, f"A-{seq}", "2023-04-03", NEW, DONE)])
+    assert stream_current_status(session, write_helpdesk(tmp_path), str(tmp_path / "out"), batches=1).count() == 3
+    assert len(list(tmp_path.glob("out/current_status/upserts/*"))) == 3
