@@ -13,6 +13,7 @@ from sojourn.functions.times import interval, parse_wall_clock, round_to_second,
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups, after, before, latest, running_min, running_sum, split
+from sojourn.runtime import materialize
 
 
 def resolver_returns(moves: Groups, workflow: Workflow = Workflow()) -> DataFrame:
@@ -105,7 +106,7 @@ def repeats(issues: DataFrame, within: timedelta) -> DataFrame:
     closes = F.col("resolved") + interval(within)
     arrival = _event(F.col("created"), 0)
     events = F.when(opens <= closes, F.array(_event(opens, 1), arrival, _event(closes, -1))).otherwise(F.array(arrival))
-    timeline = requests.select("*", F.inline(events))
+    timeline = materialize(requests).select("*", F.inline(events))
 
     last_resolved_first = F.struct(-since_origin("resolved"), "issue_key", "resolved")
     swept = split(timeline, ["reporter_key", "component"], ["moment", -F.col("change"), "issue_key"]).scan(

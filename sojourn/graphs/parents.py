@@ -9,7 +9,7 @@ from sojourn.functions.times import parse_wall_clock, round_to_second
 from sojourn.functions.worktime import WorkCalendar
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import split
-from sojourn.runtime import materialize_observing
+from sojourn.runtime import materialize, materialize_observing, release
 
 PARENT_FIELD = "fields.customfield_1"
 
@@ -56,8 +56,9 @@ def roll_up_trees(children: DataFrame) -> DataFrame:
     nodes, seen = materialize_observing(first, **metrics)
     reach, rooted_before = 1, 0
     while rooted_before < seen["rooted"] < seen["nodes"]:
-        rooted_before = seen["rooted"]
+        rooted_before, superseded = seen["rooted"], nodes
         nodes, seen = materialize_observing(_double_reach(nodes, seen["nodes"], reach), **metrics)
+        release(superseded)
         reach *= 2
 
     in_tree = {"root_key": "top", "depth": "depth", "n_descendants": "size - 1", "tree_seconds": "total"}
@@ -77,4 +78,4 @@ def resolution_times(issues: DataFrame, calendar: WorkCalendar) -> DataFrame:
 def parent_issue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow sub-tasks and child issues up to their top issue and add up resolution working time along the tree."""
     desk = Helpdesk(spark, data_dir)
-    return roll_up_trees(resolution_times(desk.issues, desk.calendar))
+    return roll_up_trees(materialize(resolution_times(desk.issues, desk.calendar)))

@@ -1,8 +1,8 @@
 """Weighted PageRank over the handoffs between people.
 
-One Spark job per iteration would spend most of its time on scheduling, so this is a block-Jacobi method.
-Logins are hashed into blocks of bounded size. Each job sends scores along the edges between blocks with a
-join, and then every block iterates over its own edges, inside its task, until they settle.
+Each step of the power iteration is one join and one aggregation. Teams that hardly hand work to each other make
+plain steps converge slowly, so a step starts from the blend of the last few results whose errors cancel best
+(Anderson acceleration). That takes only a few sums over all logins, which are observed while a step is written.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.analytics.people import handoffs
 from sojourn.helpdesk import Helpdesk
-from sojourn.operators.groups import split
-from sojourn.runtime import materialize, materialize_observing
+from sojourn.operators.groups import Groups, split
+from sojourn.runtime import materialize, materialize_observing, release
 
-EDGES_PER_BLOCK = 1_000_000
+BLENDED_STEPS = 12
 
 
 def _login_totals(edges: DataFrame) -> DataFrame:
@@ -33,60 +32,59 @@ def _shares(edges: DataFrame, totals: DataFrame, damping: float) -> DataFrame:
     return given.select("from_login", "to_login", (damping * F.expr("count / n_given")).alias("share"))
 
 
-def _settle_blocks(inflows: DataFrame, inner_edges: DataFrame, iterations: int) -> DataFrame:
-    """Let the ``score`` that each login receives from outside its block circulate within the block."""
+def _step(logins: DataFrame, shares: Groups, blend: np.ndarray, damping: float) -> DataFrame:
+    """Send a ``blend`` of the earlier ``scores`` along the edges. The result and its change become the newest."""
+    blended = " + ".join(f"{weight!r}D * scores[{age}]" for age, weight in enumerate(blend.tolist()))
+    current = logins.withColumn("score", F.expr(blended))
+    flows = shares.lookup(current.selectExpr("login AS from_login", "score"), "inner").rows()
+    received = flows.groupBy(F.expr("to_login AS login")).agg(F.expr("sum(score * share) AS received"))
+    result = F.zeroifnull("received") + (1 - damping)
+    newest = {"scores": result, "changes": result - F.col("score")}
+    kept = {name: F.slice(F.array_prepend(name, value), 1, BLENDED_STEPS) for name, value in newest.items()}
+    return current.join(received, "login", "left").withColumns(kept).drop("score", "received")
 
-    def settle(logins: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        edges = edges.sort_values(["to_login", "from_login"])
-        giver, taker = (pd.Index(logins["login"]).get_indexer(edges[end]) for end in ("from_login", "to_login"))
-        inflow, share = logins["score"].to_numpy(), edges["share"].to_numpy()
-        score = inflow
-        for _ in range(iterations):
-            score = inflow + np.bincount(taker, weights=score[giver] * share, minlength=len(inflow))
-        return logins.assign(score=score)
 
-    return inflows.groupBy("block").cogroup(inner_edges.groupBy("block")).applyInPandas(settle, inflows.schema)
+def _best_blend(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, under which changes with these inner products add up to the shortest vector."""
+    lengths = np.sqrt(products.diagonal())
+    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-13 * np.eye(len(lengths)), 1 / lengths)
+    return weights / lengths / (weights / lengths).sum()
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Score the logins in a stored table of ``from_login``, ``to_login`` and ``count``.
 
-    What a login receives besides its edges is the same for all, so any fixed ``base`` leads to scores in the
-    right proportions. It is reset between jobs to keep their total level, which is where they converge fastest.
+    It stops once the errors of all scores together are proven to be within ``tolerance``. What a login receives
+    besides its edges is the same for all, so it is held constant and the scores are scaled to 1 at the end.
     """
-    totals, counted = materialize_observing(_login_totals(edges), logins=F.count("*"))
-    shares, seen = materialize_observing(_shares(edges, totals, damping), edges=F.count("*"))
-    n_blocks = max(1, math.ceil(seen["edges"] / edges_per_block))
-    iterations = 2 * math.ceil(math.log(tolerance, damping))
+    start = _login_totals(edges).selectExpr("*", "array(1D) AS scores", "CAST(array() AS ARRAY<DOUBLE>) AS changes")
+    logins = materialize(start)
+    stored_shares, seen = materialize_observing(_shares(edges, logins, damping), edges=F.count("*"))
+    shares = split(stored_shares, ["from_login"], n_rows=seen["edges"])
 
-    def block(login: str) -> Column:
-        return F.pmod(F.xxhash64(login), F.lit(n_blocks))
-
-    is_inner = block("from_login") == block("to_login")
-    inner_edges = shares.where(is_inner).withColumn("block", block("to_login"))
-    outer_edges = split(shares.where(~is_inner), ["from_login"], n_rows=seen["edges"])
-
-    scores, base = totals.withColumns({"block": block("login"), "score": F.lit(1.0)}), 1 - damping
+    blend, products, change_at_last_blend = np.ones(1), np.zeros((0, 0)), math.inf
     while True:
-        flows = outer_edges.lookup(scores.selectExpr("login AS from_login", "score"), "inner").rows()
-        received = flows.groupBy(F.expr("to_login AS login")).agg(F.expr("sum(score * share) AS received"))
-        inflows = scores.join(received, "login", "left").withColumns(
-            {"earlier": F.col("score"), "score": F.zeroifnull("received") + base}
+        products = np.pad(products, (1, 0))[:BLENDED_STEPS, :BLENDED_STEPS]
+        inner = {f"with_{age}": F.expr(f"sum(changes[0] * changes[{age}])") for age in range(len(products))}
+        stepped, sums = materialize_observing(
+            _step(logins, shares, blend, damping),
+            total=F.expr("coalesce(sum(scores[0]), 1)"),
+            change=F.expr("coalesce(sum(abs(changes[0])), 0)"),
+            **inner,
         )
-        scores, sums = materialize_observing(
-            _settle_blocks(inflows.drop("received"), inner_edges, iterations),
-            total=F.sum("score"),
-            passed_on=F.expr("sum(if(n_given > 0, score, 0))"),
-            change=F.expr("sum(abs(score - earlier))"),
-        )
-        if n_blocks == 1 or sums["change"] / sums["total"] * damping / (1 - damping) <= tolerance:
+        release(logins)
+        logins = stepped
+        if sums["change"] * damping / (1 - damping) <= tolerance * sums["total"]:
             break
-        base = (sums["total"] - damping * sums["passed_on"]) / counted["logins"]
-
-    share_of_total = (F.col("score") / F.lit(sums["total"])).alias("score")
-    return scores.select(F.col("login").alias("author_login"), "n_given", "n_received", share_of_total)
+        products[0] = products[:, 0] = [sums[name] for name in inner]
+        # A plain step always shrinks the change, so plain steps follow a blend until it has paid off.
+        blend = np.ones(1)
+        if sums["change"] <= damping * change_at_last_blend:
+            blend, change_at_last_blend = _best_blend(products), sums["change"]
+
+    release(stored_shares)
+    share_of_total = (F.col("scores")[0] / sums["total"]).alias("score")
+    return logins.select(F.col("login").alias("author_login"), "n_given", "n_received", share_of_total)
 
 
 def handoff_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Teams found from handoffs, by moving people to the team that raises modularity most.
+"""Teams found from handoffs by the Louvain method.
 
-This is the local phase of the Louvain method. Its second phase, which merges whole teams, is left out on
-purpose: in a large organisation modularity rewards joining small teams that merely touch.
+People move to the team that raises modularity most, until no move helps. Each team then becomes one member of a
+smaller graph, where the same moves merge whole teams. That repeats until nothing merges.
 """
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,25 @@ from pyspark.sql import functions as F
 from sojourn.analytics.people import handoffs
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import Groups, split
-from sojourn.runtime import materialize, materialize_observing
+from sojourn.runtime import materialize, materialize_observing, release
 
-MAX_SWEEPS = 50
-MAX_FAILED_SWEEPS = 6
+# Staying wins over a move that gains less than this share of a member's weight, which could be a rounding error.
+_LEAST_GAIN = 1e-9
 
 
 class _Split(NamedTuple):
-    """Members with their ``team`` and their ``best`` option, its modularity, and how many would rather move."""
+    """Members with their ``team`` and their ``best`` option, and how many would rather move.
+
+    ``inside`` is the share of all weight that lies within teams, and ``expected`` the share that would by chance.
+    """
 
     members: DataFrame
-    modularity: float
     restless: int
+    inside: float
+    expected: float
+
+    def modularity(self, resolution: float = 1) -> float:
+        return self.inside - resolution * self.expected
 
 
 def _options(ties: Groups, members: DataFrame, n_ties: int) -> DataFrame:
@@ -40,69 +48,101 @@ def _options(ties: Groups, members: DataFrame, n_ties: int) -> DataFrame:
     return split(sized, ["login"], n_rows=2 * n_ties).lookup(members, "inner").rows()
 
 
-def _assess(options: DataFrame, total: int) -> _Split:
+def _assess(options: DataFrame, total: int, resolution: float) -> _Split:
     """Only integers are summed here, so the outcome does not depend on how rows are partitioned."""
-    gain = f"weight - degree / {total} * (volume - if(option = team, degree, 0))"
-    choices = options.groupBy("login", "degree", "team").agg(
-        F.expr(f"max(struct({gain}, option = team, option, volume))").alias("best"),
+    gain = f"weight - {resolution}D * degree / {total} * (volume - if(option = team, degree, 0))"
+    choices = options.groupBy("login", "degree", "own_weight", "team").agg(
+        F.expr(f"max(struct({gain} + if(option = team, {_LEAST_GAIN} * degree, 0) AS gain, option, volume)) AS best"),
+        F.expr(f"max({gain}) FILTER (WHERE option = team)").alias("gain_of_staying"),
         F.expr("sum(weight) FILTER (WHERE option = team)").alias("inside"),
         F.expr("max(volume) FILTER (WHERE option = team)").alias("volume"),
     )
     members, sums = materialize_observing(
         choices,
-        inside=F.sum("inside"),
-        squared_volumes=F.expr("sum(CAST(degree AS DECIMAL(19)) * volume)"),
         restless=F.expr("count_if(best.option <> team)"),
+        inside=F.expr("coalesce(sum(inside + own_weight), 0)"),
+        squared_volumes=F.expr("coalesce(sum(CAST(degree AS DECIMAL(19)) * volume), 0)"),
     )
-    modularity = sums["inside"] / total - int(sums["squared_volumes"]) / total**2 if total else 0.0
-    return _Split(members, modularity, sums["restless"])
+    return _Split(members, sums["restless"], sums["inside"] / total, int(sums["squared_volumes"]) / total**2)
 
 
-def _move(choices: DataFrame, sweep: int, failures: int) -> DataFrame:
+def _move(current: _Split, sweep: int, failures: int) -> DataFrame:
     """Move members to their best team.
 
-    In the first sweep people only join someone busier, or pairs would just swap places. Moves made at the
-    same time can still undo each other, so each failed sweep leaves a smaller share of people free to move.
+    In the first sweep people only join someone busier, or pairs would just swap places. Moves made at the same time
+    can still undo each other, so each failed sweep halves the share that is free to move, down to the keenest one.
     """
-    if sweep == 0:
-        free = "best.volume > volume OR (best.volume = volume AND best.option > team)"
+    if current.restless <= 2**failures:
+        keenest = F.expr("max_by(login, struct(best.gain - gain_of_staying, login))")
+        free = F.col("login") == current.members.where("best.option <> team").agg(keenest).first()[0]
+    elif sweep == 0:
+        free = F.expr("best.volume > volume OR (best.volume = volume AND best.option > team)")
     else:
-        free = f"pmod(xxhash64({sweep}, login), {failures + 1}) = 0"
-    return choices.selectExpr("login", "degree", f"if({free}, best.option, team) AS team")
+        free = F.expr(f"pmod(xxhash64({sweep}, login), {2**failures}) = 0")
+    team = F.when(free, F.col("best.option")).otherwise(F.col("team"))
+    return current.members.select("login", "degree", "own_weight", team.alias("team"))
 
 
-def find_teams(passed_on: DataFrame) -> DataFrame:
-    """Split the logins of a table of handoffs into teams, each named after its smallest login."""
-    both_ways = passed_on.selectExpr("stack(2, from_login, to_login, to_login, from_login) AS (login, other)")
-    weights = both_ways.groupBy("login", "other").agg(F.count("*").alias("weight"))
-    stored, seen = materialize_observing(weights, ties=F.count("*"), total=F.sum("weight"))
-    ties = split(stored, ["other"], n_rows=seen["ties"])
+def _settle(ties: DataFrame, n_ties: int, total: int, resolution: float) -> tuple[_Split, bool]:
+    """Start with one team per member and move members until no move helps. Also tells whether any did."""
+    between_members = split(ties.where("login <> other"), ["other"], n_rows=n_ties)
 
     def assess(members: DataFrame) -> _Split:
-        return _assess(_options(ties, members, seen["ties"]), seen["total"] or 0)
+        return _assess(_options(between_members, members, n_ties), total, resolution)
 
-    degrees = stored.groupBy("login").agg(F.sum("weight").alias("degree"))
-    best, failures = assess(materialize(degrees.withColumn("team", F.col("login")))), 0
-    for sweep in range(MAX_SWEEPS):
-        if not best.restless or failures == MAX_FAILED_SWEEPS:
-            break
-        trial = assess(_move(best.members, sweep, failures))
-        if trial.modularity > best.modularity:
-            best, failures = trial, max(failures - 1, 0)
+    degrees = ties.groupBy("login").agg(
+        F.sum("weight").alias("degree"), F.expr("sum(if(login = other, weight, 0)) AS own_weight")
+    )
+    alone = best = assess(materialize(degrees.withColumn("team", F.col("login"))))
+    sweeps, failures = count(), 0
+    while best.restless:
+        trial = assess(_move(best, next(sweeps), failures))
+        if trial.modularity(resolution) > best.modularity(resolution) or best.restless <= 2**failures:
+            best, trial, failures = trial, best, max(failures - 1, 0)
         else:
             failures += 1
+        release(trial.members)
+    return best, best is not alone
+
+
+def _renamed(rows: DataFrame, column: str, members: DataFrame, n_rows: int) -> DataFrame:
+    """Replace the members in ``column`` by their teams."""
+    teams = members.select(F.col("login").alias(column), F.col("team").alias("_team"))
+    found = split(rows, [column], n_rows=n_rows).lookup(teams, "inner").rows()
+    return materialize(found.withColumn(column, F.col("_team")).drop("_team"))
+
+
+def find_teams(passed_on: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Split the logins of a table of handoffs into teams, each named after its smallest login.
+
+    In a large organisation modularity rewards joining small teams that merely touch. A ``resolution`` above 1 keeps
+    them apart. The ``modularity`` that is returned is always the plain one.
+    """
+    both_ways = passed_on.selectExpr("stack(2, from_login, to_login, to_login, from_login) AS (login, other)")
+    weights = both_ways.groupBy("login", "other").agg(F.count("*").alias("weight"))
+    ties, seen = materialize_observing(weights, ties=F.count("*"), total=F.sum("weight"))
+    n_ties, total = seen["ties"], seen["total"] or 1
+    people = materialize(ties.groupBy("login").agg(F.sum("weight").alias("degree")).withColumn("team", F.col("login")))
+
+    while True:
+        best, has_moved = _settle(ties, n_ties, total, resolution)
+        if not has_moved:
+            break
+        people = _renamed(people, "team", best.members, n_ties)
+        merged = _renamed(_renamed(ties, "login", best.members, n_ties), "other", best.members, n_ties)
+        ties = materialize(merged.groupBy("login", "other").agg(F.sum("weight").alias("weight")))
 
-    teams = best.members.groupBy("team").agg(F.min("login").alias("name"), F.count("*").alias("team_size"))
-    return split(best.members, ["team"], n_rows=seen["ties"]).lookup(teams, "inner").rows().select(
+    teams = people.groupBy("team").agg(F.min("login").alias("name"), F.count("*").alias("team_size"))
+    return split(people, ["team"], n_rows=n_ties).lookup(teams, "inner").rows().select(
         F.col("login").alias("author_login"),
         F.col("degree").alias("n_handoffs"),
         F.col("name").alias("team"),
         "team_size",
-        F.lit(best.modularity).alias("modularity"),
+        F.lit(best.modularity()).alias("modularity"),
     )
 
 
-def discover_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_teams(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
     """Find the groups of staff who really work together, from who hands issues to whom."""
     desk = Helpdesk(spark, data_dir)
-    return find_teams(handoffs(desk.log, desk.workflow))
+    return find_teams(handoffs(desk.log, desk.workflow), resolution)

@@ -1,16 +1,19 @@
-"""Typical ways for an issue to spend its time."""
+"""Typical ways for an issue to spend its time.
+
+K-means runs on aggregates alone, and chance enters only through hashes of the content. The clusters therefore do
+not depend on how the data is partitioned.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.analytics.durations import WORK_CLASSES, flow_efficiency
 from sojourn.helpdesk import Helpdesk
-from sojourn.models.predictions import repeatable_layout
-from sojourn.runtime import materialize_observing
+from sojourn.runtime import materialize
 
 PROFILE = tuple(f"{name}_log" for name in WORK_CLASSES)
 
@@ -63,17 +66,30 @@ def assign_to_centres(profiles: DataFrame, centres: list[Centre], clusters: int)
     return _assign(profiles, centres).select(*profiles.columns, "cluster_id", distance.alias("distance"))
 
 
-def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Run k-means on the logarithm of the hours that each issue spent in each class of work."""
+def _first_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
+    """Draw profiles one by one, each in proportion to its squared distance from those before it (k-means++)."""
+    centres: list[Centre] = []
+    while len(centres) < clusters:
+        chance = (F.shiftrightunsigned(F.xxhash64("issue_key", F.lit(seed), F.lit(len(centres))), 12) + 0.5) / 2**52
+        weighted = profiles.withColumn("weight", F.array_min(_distances(centres)) ** 2 if centres else F.lit(1))
+        race = F.struct(-F.log(chance) / F.col("weight"), *PROFILE)
+        winner = weighted.where("weight > 0").agg(F.min(race)).first()[0]
+        if winner is None:
+            break
+        centres.append(tuple(winner[1:]))
+    return centres
+
+
+def cluster_profiles(efficiency: DataFrame, clusters: int, seed: int = 0, tolerance: float = 5e-3) -> DataFrame:
+    """Run k-means on the log of the hours in each class of work, until no centre moves by more than ``tolerance``."""
     logs = (F.log1p(F.col(f"{name}_seconds") / 3600).alias(f"{name}_log") for name in WORK_CLASSES)
-    profiles, seen = materialize_observing(efficiency.select("issue_key", *logs), issues=F.count("*"))
+    profiles = materialize(efficiency.select("issue_key", *logs))
 
-    centres: list[Centre] = []
-    if seen["issues"]:
-        features = array_to_vector(F.array(*PROFILE)).alias("features")
-        training = repeatable_layout(profiles, seen["issues"], ["issue_key"]).select(features)
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(training)
-        centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+    centres, has_moved = _first_centres(profiles, clusters, seed), True
+    while has_moved:
+        means = _means(profiles, centres)
+        has_moved = any(math.dist(centres[number], mean) > tolerance for number, mean in means.items())
+        centres = sorted(means.values())
     return assign_to_centres(profiles, centres, clusters)
 
 

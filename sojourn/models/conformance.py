@@ -1,62 +1,69 @@
 """Learning each project's workflow from its log, and holding every history against it.
 
-The model is a state machine: the steps that enough issues take. Support is counted in issues, not moves,
-so a mail loop cannot vote a step in. A history is aligned by walking it through the model; wherever it
-leaves the model, the shortest route that the model offers instead shows what was skipped or not logged.
+The model is a state machine: the steps that enough issues take, from ``(start)`` to ``(end)``. Support is counted
+in issues, not moves, so a mail loop cannot vote a step in. Each history is then aligned with the model as a whole,
+and the shortest routes that the model offers show what was skipped or not logged.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.analytics.routes import ROUTE_SEPARATOR
 from sojourn.functions.changes import project
 from sojourn.helpdesk import Helpdesk
-from sojourn.operators.groups import Groups, before, split
-from sojourn.runtime import broadcast_if_small, materialize, materialize_observing
+from sojourn.models.alignment import END, START, aligned_steps
+from sojourn.operators.groups import Groups, after, running_sum, split
+from sojourn.runtime import materialize, materialize_observing
 from sojourn.sources.workspace import Workspace
 
-START = "(start)"
-
-# A status is part of a workflow if it has this share of a project's steps, and a step if it has
-# this share of those that leave its status. So a model has at most 500 statuses with 200 exits each.
-MIN_STATUS_SHARE = 0.002
-MIN_STEP_SHARE = 0.005
-MIN_ISSUES = 2
-
 _STEP = ["project", "from_status", "to_status"]
 
 
-def observed_steps(moves: Groups) -> DataFrame:
-    """Every move as a ``logged`` step, and an unlogged one wherever a move starts elsewhere than the issue stood.
+@dataclass(frozen=True)
+class Support:
+    """What a step needs to be part of a model. With 1, 0 and 0 for the first three, every step that occurs is.
 
-    An issue stands at ``(start)`` before its first move.
+    It must be taken by ``issues`` issues, have ``step_share`` of the steps out of its status, and lead to a status
+    with ``status_share`` of the project's steps. A status is final if ``end_share`` of the steps out of it are ends.
     """
-    walked = moves.scan(previous=before(F.struct("to_status"))).rows()
-    stood_at = F.when(F.isnull("previous"), START).otherwise(F.col("previous.to_status"))
-    jump = F.struct(
-        stood_at.alias("from_status"), F.col("from_status").alias("to_status"), F.lit(False).alias("logged")
-    )
-    move = F.struct("from_status", "to_status", F.lit(True).alias("logged"))
-    steps = F.when(stood_at != F.col("from_status"), F.array(jump, move)).otherwise(F.array(move))
-    return walked.select(project(), "issue_key", "seq", "stop_time", F.inline(steps))
 
+    issues: int = 2
+    step_share: float = 0.005
+    status_share: float = 0.002
+    end_share: float = 0.5
+
+
+def numbered_moves(moves: Groups) -> DataFrame:
+    """Store each move with its ``move_no`` in its history, and whether it ``is_last`` there."""
+    walked = moves.scan(move_no=running_sum(F.lit(1)), next_seq=after("seq")).rows()
+    kept = ["issue_key", "seq", "stop_time", "from_status", "to_status", "move_no"]
+    return materialize(walked.select(project(), *kept, F.isnull("next_seq").alias("is_last")))
 
-def _accepted_steps(steps: DataFrame) -> DataFrame:
-    evidence = steps.where(F.col("logged") | (F.col("from_status") == START)).dropna(subset=_STEP)
-    support = evidence.groupBy(*_STEP).agg(F.count_distinct("issue_key").alias("n_issues"))
+
+def _judged_steps(moves: DataFrame, support: Support) -> DataFrame:
+    """Every step that occurs, with the reason why it is ``rejected`` if it lacks support."""
+    evidence = moves.selectExpr(
+        "project",
+        "issue_key",
+        f"""stack(3, from_status, to_status, if(move_no = 1, '{START}', NULL), from_status,
+                  to_status, if(is_last, '{END}', NULL)) AS (from_status, to_status)""",
+    )
+    counted = evidence.dropna().groupBy(*_STEP).agg(F.count_distinct("issue_key").alias("n_issues"))
 
     def total(*by: str) -> Column:
         return F.sum("n_issues").over(Window.partitionBy("project", *by))
 
-    shares = {"probability": F.col("n_issues") / total("from_status"), "status_share": total("to_status") / total()}
-    is_common = f"n_issues >= {MIN_ISSUES} AND probability >= {MIN_STEP_SHARE} AND status_share >= {MIN_STATUS_SHARE}"
-    common = materialize(support.withColumns(shares).where(is_common).drop("status_share"))
-
-    entered = common.selectExpr("project", "to_status AS from_status")
-    onward = common.join(entered, ["project", "from_status"], "left_semi")
-    return common.where(F.col("from_status") == START).unionByName(onward)
+    rejected = (
+        F.when(F.col("n_issues") < support.issues, "few_issues")
+        .when(total("to_status") / total() < support.status_share, "rare_status")
+        .when((F.col("to_status") == END) & (F.col("probability") < support.end_share), "still_open")
+        .when(F.col("probability") < support.step_share, "rare_step")
+    )
+    return counted.withColumn("probability", F.col("n_issues") / total("from_status")).withColumn("rejected", rejected)
 
 
 def shortest_routes(model: DataFrame) -> DataFrame:
@@ -79,27 +86,36 @@ def shortest_routes(model: DataFrame) -> DataFrame:
         routes = routes.unionByName(frontier)
 
 
-def learn_workflows(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each project's model and its :func:`shortest_routes`.
+def learn_workflows(moves: DataFrame, support: Support = Support()) -> tuple[DataFrame, DataFrame]:
+    """Every step in :func:`numbered_moves`, and the :func:`shortest_routes` of each project's model.
 
-    A step ``is_choice`` if its status has other exits too, and is ``in_loop`` if the model leads back from it.
+    The model is the steps that are not ``rejected`` for lack of support or as ``unreachable`` from the start. Such a
+    step ``is_choice`` if its status has other exits too, and is ``in_loop`` if the model leads back from it.
     """
-    accepted = materialize(_accepted_steps(steps))
-    routes = shortest_routes(accepted)
+    judged = materialize(_judged_steps(moves, support))
+    found = shortest_routes(judged.where("rejected IS NULL"))
+    from_start = found.where(F.col("from_status") == START)
+    reachable = from_start.selectExpr("project", "explode(array(from_status, to_status)) AS from_status").distinct()
+    routes = materialize(found.join(reachable, ["project", "from_status"], "left_semi"))
+
+    is_accepted = F.expr("rejected IS NULL AND route IS NOT NULL")
+    described = {
+        "rejected": F.coalesce("rejected", F.when(~is_accepted, "unreachable")),
+        "is_choice": is_accepted & (F.count_if(is_accepted).over(Window.partitionBy("project", "from_status")) > 1),
+        "in_loop": is_accepted & F.isnotnull("in_loop"),
+    }
     ways_back = routes.selectExpr("project", "to_status AS from_status", "from_status AS to_status", "true AS in_loop")
-    is_choice = F.count("*").over(Window.partitionBy("project", "from_status")) > 1
-    return accepted.withColumn("is_choice", is_choice).join(ways_back, _STEP, "left").fillna(False), routes
+    steps = judged.join(routes, _STEP, "left").join(ways_back, _STEP, "left")
+    return steps.withColumns(described).drop("route"), routes
 
 
 def _compare_with_model(steps: DataFrame, routes: DataFrame) -> DataFrame:
     """Give each step the model's ``route`` between its two statuses, its ``deviation`` if any, and the ``cost``."""
     deviation = F.expr(f"""
         CASE WHEN from_status IS NULL OR to_status IS NULL THEN 'missing_status'
-             WHEN array_size(route) = 2 AND (logged OR from_status = '{START}') THEN NULL
-             WHEN NOT (array_contains(statuses, from_status) AND array_contains(statuses, to_status))
-                  THEN 'unknown_status'
-             WHEN from_status = to_status THEN 'repeated_status'
-             WHEN route IS NULL THEN 'outside_model'
+             WHEN n_known < 2 THEN 'unknown_status'
+             WHEN NOT kept THEN if(from_status = to_status, 'repeated_status', 'outside_model')
+             WHEN size(route) = 2 AND (logged OR from_status = '{START}') THEN NULL
              WHEN from_status = '{START}' THEN 'late_start'
              WHEN logged THEN 'skipped_statuses'
              ELSE 'unlogged_moves' END
@@ -110,20 +126,20 @@ def _compare_with_model(steps: DataFrame, routes: DataFrame) -> DataFrame:
              WHEN deviation = 'unlogged_moves' THEN size(route) - 1
              ELSE 1 END
     """)
-    vocabulary = routes.groupBy("project").agg(F.array_append(F.collect_set("to_status"), START).alias("statuses"))
-    return (
-        steps.join(broadcast_if_small(routes), _STEP, "left")
-        .join(broadcast_if_small(vocabulary, limit=1_000), "project", "left")
-        .withColumn("deviation", deviation)
-        .withColumn("cost", cost)
-    )
+    kinds = steps.select(*_STEP).distinct().join(routes, _STEP, "left")
+    for end in ("from_status", "to_status"):
+        known = routes.selectExpr("project", f"'{START}' AS {end}").union(routes.select("project", "to_status"))
+        kinds = kinds.join(known.distinct().withColumn(f"knows_{end}", F.lit(1)), ["project", end], "left")
+    n_known = F.expr("zeroifnull(knows_from_status) + zeroifnull(knows_to_status) AS n_known")
+    compared = split(steps, _STEP).lookup(materialize(kinds.select(*_STEP, "route", n_known))).rows()
+    return compared.withColumn("deviation", deviation).withColumn("cost", cost)
 
 
 def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
-    """List the deviations in stored ``steps``, beside their issue's ``fitness``. A conforming issue has one row.
+    """List the deviations in stored, aligned ``steps``, with their issue's ``fitness``. A conforming one has one row.
 
     A move may have a ``missing_status`` or an ``unknown_status``, be a ``repeated_status``, have
-    ``skipped_statuses``, or lie ``outside_model`` because no route leads that way. A history may also have a
+    ``skipped_statuses``, or lie ``outside_model`` because it is cheapest to drop. A history may also have a
     ``late_start``, or ``unlogged_moves`` between two logged ones.
 
     A deviation's ``cost`` is the number of statuses or moves that would have to be added, or 1 if the move
@@ -138,22 +154,24 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
         )
     )
 
-    route = F.when(F.col("deviation") != "repeated_status", F.array_join("route", ROUTE_SEPARATOR))
+    route = F.when(F.col("kept"), F.array_join("route", ROUTE_SEPARATOR))
     details = ["deviation", "seq", "stop_time", "from_status", "to_status", route.alias("model_route"), "cost"]
     deviating = split(compared.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner")
     conforming = issues.where("n_deviations = 0").selectExpr("*", "'none' AS deviation", "0L AS cost")
     return deviating.rows().select(*issues.columns, *details).unionByName(conforming, allowMissingColumns=True)
 
 
-def workflow_model_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each project's workflow and list its steps, marking the choices and the loops."""
-    model, _ = learn_workflows(observed_steps(Helpdesk(spark, data_dir).moves()))
-    return model
+def workflow_model_steps(spark: SparkSession, data_dir: str, support: Support = Support()) -> DataFrame:
+    """Learn each project's workflow and list all steps with their support, marking choices, loops and rejected ones."""
+    steps, _ = learn_workflows(numbered_moves(Helpdesk(spark, data_dir).moves()), support)
+    return steps
 
 
-def discover_workflow_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def discover_workflow_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, support: Support = Support()
+) -> DataFrame:
     """Learn each project's workflow, save it as ``workflow_model``, and list where each issue's history deviates."""
-    steps = materialize(observed_steps(Helpdesk(spark, data_dir).moves()))
-    model, routes = learn_workflows(steps)
-    Workspace(spark, output_dir).replace_table("workflow_model", model)
-    return align(steps, routes)
+    moves = numbered_moves(Helpdesk(spark, data_dir).moves())
+    steps, routes = learn_workflows(moves, support)
+    Workspace(spark, output_dir).replace_table("workflow_model", steps)
+    return align(materialize(aligned_steps(moves, routes)), routes)

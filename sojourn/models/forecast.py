@@ -14,7 +14,7 @@ from sojourn.helpdesk import Helpdesk
 from sojourn.operators.periods import earliest_creations
 from sojourn.runtime import materialize
 
-HISTORY_DAYS = 182
+# All days of the history count, each half as much as one that is this many days later.
 HALF_LIFE_DAYS = 42
 
 # A project's own pattern of weekdays outweighs the helpdesk's once it rests on more issues than this.
@@ -22,19 +22,14 @@ PRIOR_ISSUES = 50
 
 
 def _daily_counts(creations: DataFrame, calendar: WorkCalendar, start: date, days: int) -> DataFrame:
-    """One row per project and ``day``, counted from ``start``, from its first opening or the start of the history."""
-    day = F.datediff(F.to_date("create_date"), F.lit(start))
-    openings = earliest_creations(creations).select(project(), F.greatest(day, F.lit(-HISTORY_DAYS - 1)).alias("day"))
-    counted = openings.where(F.col("day") < days).groupBy("project", "day").count()
-    series = counted.groupBy("project").agg(
-        F.min("day").alias("first"), F.expr("map_from_entries(collect_list((day, count)))").alias("counts")
-    )
-    every_day = F.expr(f"explode(sequence(greatest(first, {-HISTORY_DAYS}), {days - 1}))")
-    dated = series.where("first < 0").withColumn("day", every_day).select(
-        "project",
-        "day",
-        F.date_add(F.lit(start), "day").alias("cal_date"),
-        F.expr("coalesce(try_element_at(counts, day), 0)").alias("actual"),
+    """One row per project and ``day``, counted from ``start``, from the project's first opening on."""
+    day = F.datediff(F.to_date("create_date"), F.lit(start)).alias("day")
+    openings = earliest_creations(creations).select(project(), day).where(F.col("day") < days)
+    counted = materialize(openings.groupBy("project", "day").count())
+    firsts = counted.groupBy("project").agg(F.min("day").alias("first")).where("first < 0")
+    every_day = firsts.selectExpr("project", f"explode(sequence(first, {days - 1})) AS day")
+    dated = every_day.join(counted, ["project", "day"], "left").select(
+        "project", "day", F.date_add(F.lit(start), "day").alias("cal_date"), F.zeroifnull("count").alias("actual")
     )
 
     # Days off are all alike, and a working day on a weekend is like the last day of the working week.
@@ -48,14 +43,19 @@ def _daily_counts(creations: DataFrame, calendar: WorkCalendar, start: date, day
     return dated.withColumn("is_working", calendar.is_working("cal_date")).withColumn("kind", kind)
 
 
+def _decayed(expression: str) -> Column:
+    """The sum of ``expression`` over the days before the forecast, each weighted by how recent it is."""
+    return F.expr(f"sum(if(day < 0, pow(0.5, -day / {HALF_LIFE_DAYS}) * ({expression}), 0))")
+
+
 def _past_sum(expression: str, *by: str) -> Column:
-    return F.expr(f"sum(if(day < 0, {expression}, 0))").over(Window.partitionBy(*by))
+    return _decayed(expression).over(Window.partitionBy(*by))
 
 
 def _with_factors(daily: DataFrame) -> DataFrame:
     """How each kind of day compares with the project's average day, leaning on all projects where data is thin."""
     daily = materialize(daily.withColumn("average", _past_sum("actual", "project") / _past_sum("1", "project")))
-    pooled = daily.where("day < 0").groupBy("kind").agg(F.expr("try_divide(sum(actual), sum(average))").alias("pooled"))
+    pooled = daily.groupBy("kind").agg(F.try_divide(_decayed("actual"), _decayed("average")).alias("pooled"))
     prior = PRIOR_ISSUES * F.coalesce("pooled", F.lit(1.0))
     factor = (_past_sum("actual", "project", "kind") + prior) / (_past_sum("average", "project", "kind") + PRIOR_ISSUES)
     # There are at most eight kinds of day.
@@ -63,19 +63,18 @@ def _with_factors(daily: DataFrame) -> DataFrame:
 
 
 def intake_forecast(creations: DataFrame, calendar: WorkCalendar, start: date, days: int) -> DataFrame:
-    """Fit a weighted line to each project's recent days. Its slope counts only as far as it stands out from noise."""
-    weight = f"pow(0.5, -day / {HALF_LIFE_DAYS})"
-    exposure = _past_sum(f"{weight} * factor", "project")
+    """Fit a weighted line to each project's days. Its slope counts only as far as it stands out from noise."""
+    exposure = _past_sum("factor", "project")
     centred = _with_factors(_daily_counts(creations, calendar, start, days)).withColumns(
         {
-            "level": _past_sum(f"{weight} * actual", "project") / exposure,
-            "offset": F.col("day") - _past_sum(f"{weight} * factor * day", "project") / exposure,
+            "level": _past_sum("actual", "project") / exposure,
+            "offset": F.col("day") - _past_sum("factor * day", "project") / exposure,
         }
     )
-    spread = _past_sum(f"{weight} * factor * offset * offset", "project")
+    spread = _past_sum("factor * offset * offset", "project")
     fitted = centred.withColumns(
         {
-            "slope": F.try_divide(_past_sum(f"{weight} * actual * offset", "project"), spread),
+            "slope": F.try_divide(_past_sum("actual * offset", "project"), spread),
             "noise": F.try_divide("level", spread),
         }
     )

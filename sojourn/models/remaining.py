@@ -2,63 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.config import Workflow
 from sojourn.functions.changes import project
 from sojourn.helpdesk import Helpdesk
-from sojourn.runtime import materialize
-
-# A chain with at most this many distinct steps is iterated inside one row.
-MAX_STEPS_IN_ROW = 5_000
+from sojourn.runtime import materialize, release
 
-_ITERATIONS_PER_JOB = 10
+_ITERATIONS_PER_JOB = 4
+_STATUS = ["project", "status", "n_periods"]
 
 
-def _iterate_in_rows(steps: DataFrame, horizon: int) -> DataFrame:
-    """Fold each project's steps into a map from status to exits, and update a map of estimates from it."""
-    exits = F.sort_array(F.collect_list(F.struct("to_status", "share", "seconds"))).alias("exits")
-    statuses = steps.groupBy("project", "status", "n_periods").agg(exits)
-    chains = statuses.groupBy("project").agg(
-        F.expr("map_from_entries(collect_list((status, (n_periods, exits))))").alias("chain")
-    )
-    estimates = f"""
-        aggregate(
-            sequence(1, {horizon}),
-            transform_values(chain, (status, node) -> CAST(NULL AS DOUBLE)),
-            (known, iteration) -> transform_values(chain, (status, node) ->
-                aggregate(node.exits, 0D, (total, step) ->
-                    total + step.seconds + step.share * coalesce(try_element_at(known, step.to_status), 0))))
-    """
-    described = (
-        f"map_zip_with(chain, {estimates}, (status, node, expected_seconds) -> (node.n_periods, expected_seconds))"
-    )
-    return chains.selectExpr("project", f"explode({described}) AS (status, result)").select(
-        "project", "status", "result.*"
-    )
-
-
-def _iterate_with_joins(steps: DataFrame, horizon: int) -> DataFrame:
-    row = ["project", "status", "n_periods"]
-    estimates = steps.groupBy(*row).agg(F.sum("seconds").alias("expected_seconds"))
-    for iteration in range(1, horizon):
-        if iteration % _ITERATIONS_PER_JOB == 0:
-            estimates = materialize(estimates)
-        ahead = estimates.selectExpr("project", "status AS to_status", "expected_seconds AS ahead")
-        estimates = steps.join(ahead, ["project", "to_status"], "left").groupBy(*row).agg(
-            F.expr("sum(seconds + share * coalesce(ahead, 0))").alias("expected_seconds")
-        )
-    return estimates
-
-
-def remaining_time(
-    stays: DataFrame, horizon: int, workflow: Workflow = Workflow(), max_steps_in_row: int = MAX_STEPS_IN_ROW
-) -> DataFrame:
+def remaining_time(stays: DataFrame, horizon: int, workflow: Workflow = Workflow()) -> DataFrame:
     """The mean working time of the next ``horizon`` stays, or of all until closing, on entering each status.
 
-    The stays are reduced to one row per distinct step first. A workflow has few of those, and each project's
-    chain is then iterated in place; a project with more than ``max_steps_in_row`` makes the job use joins.
+    The stays are reduced to one row per distinct step first. Each further stay is one join over those rows.
     """
     usable = stays.where(F.isnotnull("to_status") & (F.col("from_status") != workflow.closed))
     counted = usable.groupBy(project(), F.col("from_status").alias("status"), "to_status").agg(
@@ -66,17 +27,20 @@ def remaining_time(
     )
     sized = counted.withColumn("n_periods", F.sum("n").over(Window.partitionBy("project", "status")))
     steps = materialize(
-        sized.selectExpr(
-            "project",
-            "status",
-            "to_status",
-            "n_periods",
-            "n / n_periods AS share",
-            "work_seconds / n_periods AS seconds",
-        )
+        sized.selectExpr(*_STATUS, "to_status", "n / n_periods AS share", "work_seconds / n_periods AS seconds")
     )
-    all_fit = steps.groupBy("project").count().where(F.col("count") > max_steps_in_row).isEmpty()
-    return _iterate_in_rows(steps, horizon) if all_fit else _iterate_with_joins(steps, horizon)
+
+    estimates = steps.groupBy(*_STATUS).agg(F.sum("seconds").alias("expected_seconds"))
+    for iterations in batched(range(1, horizon), _ITERATIONS_PER_JOB):
+        superseded = estimates
+        for _ in iterations:
+            ahead = estimates.selectExpr("project", "status AS to_status", "expected_seconds AS ahead")
+            estimates = steps.join(ahead, ["project", "to_status"], "left").groupBy(*_STATUS).agg(
+                F.expr("sum(seconds + share * coalesce(ahead, 0))").alias("expected_seconds")
+            )
+        estimates = materialize(estimates)
+        release(superseded)
+    return estimates
 
 
 def expected_time_to_close(spark: SparkSession, data_dir: str, horizon: int = 100) -> DataFrame:

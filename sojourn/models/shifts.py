@@ -13,13 +13,16 @@ from sojourn.analytics.durations import in_known_status
 from sojourn.functions.changes import project
 from sojourn.functions.times import week_of
 from sojourn.helpdesk import Helpdesk
+from sojourn.operators import periods
 from sojourn.operators.groups import Groups
 from sojourn.runtime import broadcast_if_small, materialize
 
-DIMENSIONS = ("component", "priority", "issue_type", "person")
-MIN_OBSERVATIONS = 20
+DEFAULT_MIN_OBSERVATIONS = 20
 MIN_SHIFT = 0.05
 
+# Where one side of a week has this many times the observations of the other, traffic began or ended there.
+MAX_TRAFFIC_RATIO = 5
+
 # Thousands of weeks are tried, so a score of 2 or 3 turns up by chance.
 DEFAULT_MIN_SCORE = 4.0
 
@@ -30,28 +33,28 @@ _SERIES = ["project", "status"]
 _SHIFT = [*_SERIES, "shift_week"]
 
 
-def observations(stays: Groups, issues: DataFrame) -> DataFrame:
-    """One ``duration`` per issue, status, week and person, with the dimensions that might explain it."""
+def observations(stays: Groups, traits: DataFrame) -> DataFrame:
+    """One ``duration`` per issue, status, week and ``person``, with the ``traits`` that might explain it.
+
+    ``traits`` has one row per ``issue_key`` and a text column for each dimension. An issue without a row is archived.
+    """
     # Whole millionths add up to the same total in any order, so ties between weeks always break the same way.
     duration = F.expr("round(ln(1 + avg(work_seconds) / 3600), 6)").cast("decimal(9, 6)").alias("duration")
-    described = issues.selectExpr(
-        "issue_key",
-        "coalesce(get(fields.components.name, 0), '(none)') AS component",
-        "coalesce(fields.priority.name, '(none)') AS priority",
-        "coalesce(fields.issuetype.name, '(none)') AS issue_type",
-    )
     person = F.coalesce("author_login", F.lit("(none)")).alias("person")
     grain = ["issue_key", "status", week_of("ended").alias("week"), person]
     weekly = stays.transform(lambda rows: in_known_status(rows).groupBy(*grain).agg(duration))
-    return weekly.lookup(described).rows().fillna("(archived)").select(project(), "*").drop("issue_key")
+    described = weekly.lookup(traits.fillna("(none)")).rows().fillna("(archived)")
+    return described.select(project(), "*").drop("issue_key")
 
 
-def detect_shifts(observed: DataFrame, weeks: int, min_score: float) -> DataFrame:
+def detect_shifts(observed: DataFrame, weeks: int, min_score: float, min_observations: int) -> DataFrame:
     """Compare the ``weeks`` before each week with those from it on, for each project and status.
 
     A ``lasting_shift`` has a Welch ``t_score`` of at least ``min_score``, the highest in its neighbourhood, and
-    moves the median week at least half as far as the mean, which a spike does not manage. A series without
-    one gets a single ``stable`` row, for the week that came closest.
+    moves the median week at least half as far as the mean, which a spike does not manage. If traffic began or
+    ended there, the two sides are not comparable and it is a ``traffic_change`` instead. A series with neither gets
+    a single row: ``stable``, for the week that came closest, or ``insufficient_data`` if no week has
+    ``min_observations`` on both sides.
     """
     weekly = observed.groupBy(*_SERIES, "week").agg(
         F.count("*").alias("n"), F.sum("duration").alias("total"), F.expr("sum(duration * duration)").alias("squares")
@@ -71,25 +74,29 @@ def detect_shifts(observed: DataFrame, weeks: int, min_score: float) -> DataFram
 
     compared = (
         weekly.withColumns({"old": span(-weeks), "new": span(0)})
-        .where(f"old.n >= {MIN_OBSERVATIONS} AND new.n >= {MIN_OBSERVATIONS}")
+        .withColumn("has_data", F.least(F.zeroifnull("old.n"), "new.n") >= min_observations)
         .selectExpr(
             *_SERIES,
             "week",
-            "old.n AS n_before",
+            "has_data",
+            "coalesce(old.n, 0) AS n_before",
             "new.n AS n_after",
             "old.mean AS level_before",
             "new.mean AS level_after",
-            "(new.mean - old.mean) / sqrt(greatest(old.error + new.error, 1e-12)) AS t_score",
+            "if(has_data, new.mean - old.mean, NULL) / sqrt(greatest(old.error + new.error, 1e-12)) AS t_score",
             f"""least(old.n_weeks, new.n_weeks) >= {0.75 * weeks} AND abs(new.mean - old.mean) >= {MIN_SHIFT}
                 AND try_divide(new.median_week - old.median_week, new.mean - old.mean) >= 0.5 AS holds""",
         )
     )
-    qualifies = F.col("holds") & (F.abs("t_score") >= min_score)
-    merit = F.struct(qualifies, F.abs("t_score"), "week")
+    qualifies = F.coalesce(F.col("holds") & (F.abs("t_score") >= min_score), F.lit(False))
+    fewer, more = F.least("n_before", "n_after"), F.greatest("n_before", "n_after")
+    merit = F.struct(qualifies, F.abs("t_score"), fewer, "week")
     is_shift = qualifies & (merit == F.max(merit).over(timeline.rangeBetween(7 * (1 - weeks), 7 * (weeks - 1))))
     is_closest = merit == F.max(merit).over(Window.partitionBy(*_SERIES))
-    verdicts = compared.withColumn("verdict", F.when(is_shift, "lasting_shift").when(is_closest, "stable"))
-    return verdicts.where("verdict IS NOT NULL").withColumnRenamed("week", "shift_week").drop("holds")
+    change = F.when(more > MAX_TRAFFIC_RATIO * fewer, "traffic_change").otherwise("lasting_shift")
+    no_change = F.when(F.col("has_data"), "stable").otherwise("insufficient_data")
+    verdicts = compared.withColumn("verdict", F.when(is_shift, change).when(is_closest, no_change))
+    return verdicts.where("verdict IS NOT NULL").withColumnRenamed("week", "shift_week").drop("holds", "has_data")
 
 
 def attribute(observed: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
@@ -101,8 +108,9 @@ def attribute(observed: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
     covered = shifts.withColumn(
         "week", F.expr(f"explode(sequence(shift_week - {7 * weeks}, shift_week + {7 * weeks - 1}, INTERVAL 7 DAY))")
     )
+    dimensions = observed.drop(*_SERIES, "week", "duration").columns
     traits = F.inline(
-        F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in DIMENSIONS))
+        F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value")) for name in dimensions))
     )
     around = observed.join(broadcast_if_small(covered), [*_SERIES, "week"]).select("*", traits)
     sides = around.groupBy(*_SHIFT, "dimension", "value").agg(
@@ -122,13 +130,15 @@ def attribute(observed: DataFrame, shifts: DataFrame, weeks: int) -> DataFrame:
     return causes.agg(*(F.sum(name).alias(name) for name in ("share_before", "share_after", *effects)))
 
 
-def explained_shifts(stays: Groups, issues: DataFrame, weeks: int, min_score: float) -> DataFrame:
-    """One row per lasting shift, dimension and value, and one for each series that stayed stable."""
-    observed = materialize(observations(stays, issues))
-    verdicts = materialize(detect_shifts(observed, weeks, min_score))
+def explained_shifts(
+    stays: Groups, traits: DataFrame, weeks: int, min_score: float, min_observations: int
+) -> DataFrame:
+    """One row per lasting shift, dimension and value, and one for each other verdict. Every series has a row."""
+    observed = materialize(observations(stays, traits))
+    verdicts = materialize(detect_shifts(observed, weeks, min_score, min_observations))
     causes = attribute(observed, verdicts.where("verdict = 'lasting_shift'"), weeks)
     explained = causes.join(broadcast_if_small(verdicts), _SHIFT)
-    return explained.unionByName(verdicts.where("verdict = 'stable'"), allowMissingColumns=True).selectExpr(
+    return explained.unionByName(verdicts.where("verdict <> 'lasting_shift'"), allowMissingColumns=True).selectExpr(
         *_SHIFT,
         "verdict",
         "t_score",
@@ -147,8 +157,31 @@ def explained_shifts(stays: Groups, issues: DataFrame, weeks: int, min_score: fl
 
 
 def explain_duration_shifts(
-    spark: SparkSession, data_dir: str, weeks: int = 12, min_score: float = DEFAULT_MIN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    weeks: int = 12,
+    min_score: float = DEFAULT_MIN_SCORE,
+    min_observations: int = DEFAULT_MIN_OBSERVATIONS,
 ) -> DataFrame:
     """Detect lasting changes in time in status and attribute them to components, priorities, types and people."""
     desk = Helpdesk(spark, data_dir)
-    return explained_shifts(desk.stays(), desk.issues, weeks, min_score)
+    traits = desk.issues.selectExpr(
+        "issue_key",
+        "get(fields.components.name, 0) AS component",
+        "fields.priority.name AS priority",
+        "fields.issuetype.name AS issue_type",
+    )
+    return explained_shifts(desk.stays(), traits, weeks, min_score, min_observations)
+
+
+def explain_branch_duration_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    weeks: int = 12,
+    min_score: float = DEFAULT_MIN_SCORE,
+    min_observations: int = DEFAULT_MIN_OBSERVATIONS,
+) -> DataFrame:
+    """Detect and attribute lasting changes in the second tracker, whose issues are described by the register."""
+    desk = Helpdesk(spark, data_dir)
+    stays = periods.stays(desk.branch_log, desk.branch_creations, desk.calendar, desk.workflow)
+    return explained_shifts(stays, desk.register, weeks, min_score, min_observations)

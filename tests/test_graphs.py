@@ -66,10 +66,10 @@ def test_scores_solve_the_page_rank_equations_with_sinks_sources_and_islands(spa
     assert tuples(ranked.where("author_login = 'a'"), "n_given", "n_received") == [(3, 2)]
 
 
-def test_scores_are_the_same_in_several_blocks_when_one_dispatcher_gives_to_everyone(splitting):
+def test_scores_are_right_when_one_dispatcher_gives_to_everyone(splitting):
     weights = {("dispatcher", f"u{number}"): number + 1 for number in range(60)} | {("u1", "dispatcher"): 1}
     edges = frame(splitting, [(*pair, n) for pair, n in weights.items()], f"{HANDOFFS}, count BIGINT")
-    ranked = page_rank(edges, edges_per_block=25)
+    ranked = page_rank(edges)
     assert dict(tuples(ranked, "author_login", "score")) == pytest.approx(solved_page_rank(weights), abs=1e-9)
 
 
@@ -99,6 +99,16 @@ def test_planted_teams_are_found_whatever_the_partitioning(spark, splitting):
         assert teams.first()["modularity"] == pytest.approx(modularity(Counter(passed), expected))
 
 
+@pytest.mark.parametrize(("resolution", "are_merged"), [(1, True), (3, False)])
+def test_a_ring_of_small_teams_is_merged_unless_the_resolution_is_raised(spark, resolution, are_merged):
+    passed = [pair for team in range(16) for pair in combinations([f"{team}{member}" for member in "abc"], 2)]
+    passed += [(f"{team}a", f"{(team + 1) % 16}b") for team in range(16)]
+    team_of = dict(tuples(find_teams(frame(spark, passed, HANDOFFS), resolution), "author_login", "team"))
+    planted = {login: f"{login[:-1]}a" for login in team_of}
+    assert (team_of != planted) == are_merged
+    assert modularity(Counter(passed), team_of) >= modularity(Counter(passed), planted)
+
+
 def test_the_sample_helpdesk_has_clear_teams(spark, sample_dir):
     members = discover_teams(spark, sample_dir("0.01")).collect()
     weights, team_of = sample_handoffs(sample_dir("0.01")), {row["author_login"]: row["team"] for row in members}

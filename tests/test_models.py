@@ -9,7 +9,6 @@ import pytest
 
 from sojourn.crosscheck import sql_for
 from sojourn.functions.worktime import WorkCalendar
-from sojourn.helpdesk import Helpdesk
 from sojourn.models.clusters import PROFILE, assign_to_centres, cluster_issue_profiles, cluster_profiles
 from sojourn.models.forecast import forecast_daily_intake, intake_forecast
 from sojourn.models.predictions import (
@@ -21,9 +20,8 @@ from sojourn.models.predictions import (
 )
 from sojourn.models.remaining import remaining_time
 from sojourn.schemas import ISSUE_CREATIONS, TRACKER_ISSUES
-from tests.builders import DONE, RETURNED, WORKING, at, edit, frame, issue, tuples, write_helpdesk
+from tests.builders import CLOSED, DONE, RETURNED, WORKING, at, edit, frame, issue, tuples
 from tests.compare import assert_same_table, run_sql, sql_rows
-from tests.messy import messy_tables
 
 EFFICIENCY = (
     "issue_key STRING, queue_seconds BIGINT, active_seconds BIGINT, waiting_seconds BIGINT, review_seconds BIGINT"
@@ -126,6 +124,15 @@ def test_there_is_a_cluster_for_each_distinct_profile_up_to_five(spark, n_profil
     assert tuples(reordered.orderBy("issue_key"), "queue_log", "cluster_id", "distance") == clustered
 
 
+def test_clusters_do_not_depend_on_the_number_of_partitions(spark, sample_dir):
+    def clusters(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return cluster_issue_profiles(session, sample_dir("0.1")).toArrow()
+
+    assert_same_table(clusters(3), clusters(16))
+
+
 def test_an_idle_centre_gives_way_to_the_worst_served_profile(spark):
     schema = ", ".join(f"{name} DOUBLE" for name in PROFILE)
     profiles = frame(spark, [(value, 0.0, 0.0, 0.0) for value in (0.0, 1.0, 8.0, 9.0)], schema)
@@ -146,6 +153,7 @@ def test_the_forecast_knows_weekends_and_holidays_but_not_the_future(spark):
 
     assert forecast(past) == pytest.approx([20, 2, 20, 20, 20, 20, 2] + 7 * [0], abs=0.01)
     assert forecast(past + future) == forecast(past)
+    assert forecast([*past, ("OLD-2", at("2022-08-01"))])[7:] > forecast(past)[7:]
 
 
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
@@ -162,6 +170,7 @@ def test_the_forecast_beats_the_recent_mean_on_held_out_days(spark, sample_dir,
     assert sum(abs(day["actual"] - day["forecast"]) for day in days) <= 0.9 * naive_error
 
 
-def test_remaining_time_is_the_same_in_rows_and_with_joins(spark, tmp_path):
-    stays = Helpdesk(spark, write_helpdesk(tmp_path, **messy_tables(seed=6))).stays().rows()
-    assert_same_table(remaining_time(stays, 12, max_steps_in_row=3).toArrow(), remaining_time(stays, 12).toArrow())
+def test_remaining_time_adds_up_a_loop_as_far_as_the_horizon(spark):
+    rows = [("A-1", WORKING, WORKING, 10), ("A-1", WORKING, CLOSED, 30), ("A-1", CLOSED, WORKING, 999)]
+    stays = frame(spark, rows, "issue_key STRING, from_status STRING, to_status STRING, work_seconds BIGINT")
+    assert tuples(remaining_time(stays, 6)) == [("A", WORKING, 2, sum(20 / 2**turn for turn in range(6)))]

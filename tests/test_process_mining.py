@@ -10,13 +10,16 @@ from itertools import count, pairwise
 
 import pytest
 
-from sojourn.models.conformance import discover_workflow_model
+from sojourn.models import alignment
+from sojourn.models.conformance import Support, discover_workflow_model, workflow_model_steps
 from sojourn.models.shifts import explain_duration_shifts
 from sojourn.sources.workspace import Workspace
 from tests.builders import NEW, at, change, issue, tuples, write_helpdesk
 
 
-def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
+@pytest.mark.parametrize("chunk_moves", [2, 4096])
+def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path, monkeypatch, chunk_moves):
+    monkeypatch.setattr(alignment, "CHUNK_MOVES", chunk_moves)
     usual = [["new", "work", "done", "closed"], ["new", "work", "wait", "work", "done", "closed"]]
     histories = {f"A-{number}": list(pairwise(usual[number % 2])) for number in range(100)}
     histories |= {f"B-{number}": [("new", "closed")] for number in range(5)}
@@ -25,6 +28,8 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         "A-gap": [("new", "work"), ("done", "closed")],
         "A-late": [("done", "closed")],
         "A-again": [("new", "new"), ("new", None)],
+        "A-stray": [("new", "work"), ("done", "closed"), ("work", "wait"), ("wait", "work"), ("work", "done")],
+        "A-ends": [("new", "work"), ("Work", "closed")],
         "A-typo": [("new", "Work")],
         "A-loop": [("new", "work"), *150 * [("work", "new"), ("new", "work")]],
     }
@@ -42,7 +47,7 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
     workspace = Workspace(splitting, str(tmp_path / "out"))
     aligned = discover_workflow_model(splitting, write_helpdesk(tmp_path / "data", status_log=log), workspace.root)
 
-    model = workspace.table("workflow_model")
+    model = workspace.table("workflow_model").where("rejected IS NULL")
     assert set(tuples(model, "project", "from_status", "to_status", "is_choice", "in_loop")) == {
         ("A", "(start)", "new", False, False),
         ("A", "new", "work", False, False),
@@ -50,6 +55,8 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         ("A", "work", "done", True, False),
         ("A", "wait", "work", False, True),
         ("A", "done", "closed", False, False),
+        ("A", "closed", "(end)", False, False),
+        ("B", "closed", "(end)", False, False),
         ("B", "(start)", "new", False, False),
         ("B", "new", "closed", False, False),
     }
@@ -64,10 +71,43 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path):
         ("A-again", "repeated_status", None, 1, 2 / 4, 1),
         ("A-again", "missing_status", None, 1, 2 / 4, 1),
         ("A-typo", "unknown_status", None, 1, 1 / 2, 1),
-        ("A-loop", "outside_model", None, 1, 301 / 451, 150),
+        ("A-stray", "outside_model", None, 1, 5 / 6, 1),
+        ("A-ends", "unknown_status", None, 1, 2 / 5, 1),
+        ("A-ends", "unlogged_moves", "work > done > closed", 2, 2 / 5, 1),
+        ("A-loop", "outside_model", None, 1, 301 / 601, 300),
     }
 
 
+def test_every_step_is_listed_with_its_support_or_the_reason_for_its_rejection(spark, tmp_path):
+    histories = 6 * [[("new", "closed")]] + 2 * [[("new", "closed"), ("lost", "closed")]] + [[("new", "odd")]]
+    steps = [(f"A-{number}", *step) for number, history in enumerate(histories) for step in history]
+    log = [change(seq, key, "2023-04-03", old, new) for seq, (key, old, new) in enumerate(steps)]
+    folder = write_helpdesk(tmp_path, status_log=log)
+    listed = workflow_model_steps(spark, folder)
+    assert set(tuples(listed, "from_status", "to_status", "n_issues", "probability", "rejected")) == {
+        ("(start)", "new", 9, 1, None),
+        ("new", "closed", 8, 8 / 9, None),
+        ("closed", "(end)", 8, 1, None),
+        ("lost", "closed", 2, 1, "unreachable"),
+        ("new", "odd", 1, 1 / 9, "few_issues"),
+        ("odd", "(end)", 1, 1, "few_issues"),
+    }
+    lenient = workflow_model_steps(spark, folder, Support(issues=1))
+    assert set(tuples(lenient.where("is_choice"), "to_status")) == {("closed",), ("odd",)}
+
+
+def test_the_start_of_traffic_is_no_shift_and_a_thin_series_still_gets_a_row(spark, tmp_path):
+    dice, log, creations = random.Random(1), [], []
+    weekly = [("RAMP", week, 2 if week < 12 else 40, 6 if week < 12 else 1) for week in range(24)] + [("THIN", 0, 3, 1)]
+    for project, week, n_issues, hours in weekly:
+        for number in range(n_issues):
+            creations.append((f"{project}-{week}x{number}", at("2022-01-03 09:00") + timedelta(weeks=week)))
+            answered = creations[-1][1] + timedelta(hours=hours * dice.uniform(0.9, 1.1))
+            log.append(change(len(log), creations[-1][0], str(answered), NEW, "work"))
+    explained = explain_duration_shifts(spark, write_helpdesk(tmp_path, status_log=log, issue_creations=creations))
+    assert sorted(tuples(explained, "project", "verdict")) == [("RAMP", "traffic_change"), ("THIN", "insufficient_data")]
+
+
 def test_planted_shifts_are_dated_and_explained_and_a_spike_is_not(spark, tmp_path):
     """In week 20 a component slows down in PACE, slow work becomes common in MIX, and SPIKE has a bad fortnight."""
     dice, first_monday = random.Random(1), at("2022-01-03 09:00")
