@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sojourn.llm.batches import local_table, map_chunks, text_slices, valid_text
+from sojourn.llm.batches import map_chunks, text_slices, valid_text
 from sojourn.llm.ragged import owners_of, run_starts
 from sojourn.llm.words import CharacterTable, code_points, ngrams
-from sojourn.runtime import materialize, release, supply_package
+from sojourn.runtime import local_table, materialize, release, supply_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.llm.batches import arrow_schema, local_table, map_batches
+from sojourn.llm.batches import map_batches
 from sojourn.llm.ragged import offsets_of, places_in_runs, run_starts
 from sojourn.llm.router import Router
-from sojourn.runtime import materialize, release
+from sojourn.runtime import arrow_schema, local_table, materialize, release
 
 log = logging.getLogger(__name__)
 

@@ -18,9 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.batches import local_table
 from sojourn.operators.groups import running_sum, split
-from sojourn.runtime import materialize_observing
+from sojourn.runtime import local_table, materialize_observing
 
 _SLOTS = "_length LONG, _first_rank LONG, _end_rank LONG, _first_sequence LONG, _copies LONG, _first_offset LONG"
 

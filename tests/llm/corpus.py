@@ -8,8 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm.batches import local_table
-from sojourn.runtime import materialize
+from sojourn.runtime import local_table, materialize
 
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "su", "te", "na", "ru", "pe", "do", "vi", "ga", "be"),

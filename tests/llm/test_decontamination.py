@@ -4,9 +4,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sojourn.llm.batches import local_table
 from sojourn.llm.decontamination import GAP, MATCH, MISMATCH, flag_contaminated, smith_waterman
 from sojourn.llm.queries import benchmark_contamination, read_table
+from sojourn.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 ITEM = prose(-7000, 40)

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from sojourn.llm import neighbours
-from sojourn.llm.batches import local_table
 from sojourn.llm.neighbours import VectorIndex, nearest_neighbours
 from sojourn.llm.queries import embedding_neighbours, read_table
 from sojourn.llm.router import balanced_partition, directions, neighbour_graph
+from sojourn.runtime import local_table
 
 
 def table(spark, rows):

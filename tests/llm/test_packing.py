@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sojourn.llm.batches import local_table
 from sojourn.llm.packing import assemble_sequences, pack_pieces, plan_patterns
 from sojourn.llm.queries import packed_pieces, packing_layout, read_table, tokenizer_file
 from sojourn.llm.tokens import token_pieces
+from sojourn.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 

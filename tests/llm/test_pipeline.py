@@ -3,8 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sojourn.llm.batches import local_table
-from sojourn.runtime import materialize
+from sojourn.runtime import local_table, materialize
 from tests.llm.corpus import by_id, documents, prose
 
 ITEM = prose(-7000, 30)

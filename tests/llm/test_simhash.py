@@ -7,9 +7,9 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from sojourn.llm.batches import local_table
 from sojourn.llm.queries import simhash_groups
 from sojourn.llm.simhash import hamming_components, near_duplicate_groups
+from sojourn.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
