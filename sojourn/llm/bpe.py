@@ -79,6 +79,13 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(stand_ins) for byte in range(256)]
 
 
+def _joinable_bytes(pairs: Sequence[Sequence[str]]) -> np.ndarray:
+    """Whether any merge joins a symbol that ends in the first byte with one that starts with the second."""
+    byte_of, joinable = {letter: byte for byte, letter in enumerate(_byte_alphabet())}, np.zeros((256, 256), dtype=bool)
+    joinable[[byte_of[left[-1]] for left, _ in pairs], [byte_of[right[0]] for _, right in pairs]] = True
+    return joinable
+
+
 def _composed(text: str) -> str:
     """The text in NFC. The one capital whose lower case has two characters is lowered here."""
     text = text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
@@ -113,6 +120,7 @@ class BytePairEncoder:
         self._pairs, self._merged = pd.Index(left << 32 | right), merged.astype(np.int32)
         self._inner_bytes = np.array([vocabulary[byte] for byte in _byte_alphabet()], dtype=np.int32)
         self._final_bytes = np.array([vocabulary[byte + word_end] for byte in _byte_alphabet()], dtype=np.int32)
+        self._joinable = _joinable_bytes(pairs)
         self._by_words = layout == _WORD_LEVEL
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -180,9 +188,16 @@ class BytePairEncoder:
         return np.where((ranks < 0) | (following == at) | (owners[at] != owners[following]), _NO_MERGE, ranks)
 
     def _merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the bytes of all sequences in step. Returns the surviving symbols and their number per sequence."""
-        symbols, owners, last = self._inner_bytes[data], owners_of(lengths), offsets_of(lengths)[1:] - 1
-        symbols[last] = self._final_bytes[data[last]]
+        """Merge the bytes of all pre-tokens in step. Returns the surviving symbols and their number per pre-token.
+
+        Where no merge can join two bytes, the two sides are separate sequences, so a very long one needs few steps.
+        """
+        symbols, offsets = self._inner_bytes[data], offsets_of(lengths)
+        symbols[offsets[1:] - 1] = self._final_bytes[data[offsets[1:] - 1]]
+        begins = np.append(True, ~self._joinable[data[:-1], data[1:]])
+        begins[offsets[:-1]] = True
+        owners = np.cumsum(begins, dtype=np.int32) - 1
+        first_sequences = owners[offsets[:-1]]
         ranks = self._pair_ranks(symbols, owners, np.arange(len(symbols))).astype(np.int32)
         survivors = []
         while len(symbols):
@@ -201,7 +216,7 @@ class BytePairEncoder:
             stale = np.flatnonzero((ranks < 0) | np.roll(ranks < 0, -1))
             ranks[stale] = self._pair_ranks(symbols, owners, stale)
         owners, symbols = map(np.concatenate, zip(*survivors))
-        return symbols[np.argsort(owners, kind="stable")], np.bincount(owners)
+        return symbols[np.argsort(owners, kind="stable")], np.add.reduceat(np.bincount(owners), first_sequences)
 
 
 @lru_cache(maxsize=2)
