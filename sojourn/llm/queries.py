@@ -105,16 +105,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(
-    spark: SparkSession, data_dir: str, keep_share: float = 0.8, max_target_docs: int = 100_000
+    spark: SparkSession, data_dir: str, keep_share: float | None = None, max_target_docs: int = 100_000
 ) -> DataFrame:
     """Weigh every document by its likeness to those labelled good and harmless, and draw ``keep_share`` of them.
 
-    The target is at most ``max_target_docs`` such documents, chosen by a hash of their ids. A document with several
-    labels has to be good in all that are given, and one that is not labelled toxic counts as harmless.
+    That share defaults to the share of good ones among the labelled, or to all if none is labelled. The target is at
+    most ``max_target_docs`` documents, chosen by a hash of their ids. A document with several labels has to be good
+    in all that are given, and one that is not labelled toxic counts as harmless.
     """
     docs = read_table(spark, data_dir, "documents")
     verdicts = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
-        F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0 AS trusted")
+        F.expr("min(quality) = 1 AS is_good"), F.expr("coalesce(max(toxic), 0) = 0 AS is_harmless")
     )
-    trusted = verdicts.where("trusted").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
-    return resample(docs, docs.join(F.broadcast(trusted), "doc_id", "left_semi"), k=round(keep_share * docs.count()))
+    if keep_share is None:
+        keep_share = verdicts.selectExpr("coalesce(avg(int(is_good)), 1)").first()[0]
+    trusted = verdicts.where("is_good AND is_harmless").select("doc_id")
+    target = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
+    return resample(docs, docs.join(F.broadcast(target), "doc_id", "left_semi"), k=round(keep_share * docs.count()))
