@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.operators.groups import running_sum, split
+from sojourn.operators.groups import in_order, running_sum
 from sojourn.runtime import local_table, materialize_observing
 
 _SLOTS = "_length LONG, _first_rank LONG, _end_rank LONG, _first_sequence LONG, _copies LONG, _first_offset LONG"
@@ -133,7 +133,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     patterns = plan_patterns(dict(stored.groupBy("length").count().collect()), capacity)
     slots = local_table(pieces.sparkSession, list(_slots(patterns)), _SLOTS)
-    ranked = split(stored, ["length"], ["doc_id", "piece", "_row"], seen["rows"]).scan(_rank=running_sum(F.lit(1)))
+    ranked = in_order(stored, ["doc_id", "piece", "_row"], by=["length"]).scan(_rank=running_sum(F.lit(1)))
     in_slot = F.expr("length = _length AND _rank > _first_rank AND _rank <= _end_rank")
     return (
         ranked.rows()
