@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or resemble no language of the corpus. Without any ``lang``, only the first."""
+    """Drop the texts that have no letter or resemble no language of the corpus. Without labels, only the first."""
     filters = fit_language_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Regex, normalizers
 
 from sojourn.llm.batches import CHUNK_BYTES, byte_arrays, text_slices
-from sojourn.llm.ragged import offsets_of, owners_of, places_in_runs, ranges, run_starts
+from sojourn.llm.ragged import offsets_of, places_in_runs, ranges, run_starts
 from sojourn.llm.words import CharacterTable, code_points
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -89,7 +89,7 @@ def _joinable_bytes(pairs: Sequence[Sequence[str]]) -> np.ndarray:
 def _composed(text: str) -> str:
     """The text in NFC. The one capital whose lower case has two characters is lowered here."""
     text = text if unicodedata.is_normalized("NFC", text) else normalizers.NFC().normalize_str(text)
-    return text.replace("İ", "i̇")
+    return text.replace("İ", "i\u0307")
 
 
 def _separate_contractions(points: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> None:

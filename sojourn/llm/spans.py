@@ -49,7 +49,7 @@ def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
             "spans",
             "binary(array_join(parts, '')) AS kept",
             r"""array_join(
-                transform(parts, part -> if(is_valid_utf8(part), part, btrim(make_valid_utf8(part), '�'))), ''
+                transform(parts, part -> if(is_valid_utf8(part), part, btrim(make_valid_utf8(part), '\ufffd'))), ''
             ) AS text""",
         )
     )

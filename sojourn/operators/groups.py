@@ -239,7 +239,7 @@ def split(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName] = ()
 
     ``order`` is needed for :meth:`Groups.scan`. It is ascending with nulls first and has to tell the rows
     of a group apart. ``rows`` is read more than once, so it should be a scan or be materialized. A caller
-    who knows ``n_rows`` saves the sample when the table is too small to hold a heavy group.
+    who knows that no group has more than ``n_rows`` rows saves the sample when that is too few to be heavy.
     """
     smallest_piece, most_pieces = _piece_limits(rows.sparkSession)
     if n_rows is not None and n_rows <= 2 * smallest_piece:

@@ -218,10 +218,8 @@ class Workspace:
         if not self.spark.catalog.tableExists(qualified):
             self._ensure_database()
             schema = self._part_schemas.get(name) or self.spark.read.parquet(*parts.values()).schema
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet PARTITIONED BY (load STRING) LOCATION :path",
-                {"path": self.path(name)},
-            )
+            layout = f"({schema.toDDL()}) USING parquet PARTITIONED BY (load STRING)"
+            self.spark.sql(f"CREATE TABLE {qualified} {layout} LOCATION :path", {"path": self.path(name)})
         partitions = " ".join(f"PARTITION (load = '{part}') LOCATION :part_{part}" for part in parts)
         locations = {f"part_{part}": folder for part, folder in parts.items()}
         self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partitions}", locations)

@@ -44,7 +44,7 @@ Restatement = tuple[DataFrame, DataFrame]
 def _keep_current(
     run: StreamRun, log: DataFrame, key: str, table: KeyedTable, restate: Callable[[AppendTable, int], Restatement]
 ) -> DataFrame:
-    """After each batch, upsert what ``restate`` makes of the history, partitioned by ``key``, and the batch's number."""
+    """After each batch, upsert what ``restate`` makes of its number and the history, partitioned by ``key``."""
     changes = log.where(is_placed())
     arrived = run.append_table(f"{table.name}_history", changes, by=key, high=clock_micros("stop_time"))
 

@@ -65,7 +65,9 @@ class StreamRun:
         """The ``path`` of each file that arrives in a folder of raw files. Their content is not read."""
         return self._follow(f"{self.desk.data_dir}/{name}", "binaryFile", _WHOLE_FILES).select("path")
 
-    def append_table(self, name: str, like: DataFrame, by: str | None = None, high: Column | None = None) -> AppendTable:
+    def append_table(
+        self, name: str, like: DataFrame, by: str | None = None, high: Column | None = None
+    ) -> AppendTable:
         return AppendTable(self.workspace, name, like.schema.toDDL(), by, high)
 
     def drain(

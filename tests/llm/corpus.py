@@ -23,7 +23,7 @@ ODD_TEXTS = (
     "x",
     "Two Words",
     "12345 !!! ...",
-    "no break spaces ÉCOLE İstanbul ΣΟΦΟΣ é \x00 nul",
+    "no\u00a0break\u2003spaces ÉCOLE İstanbul ΣΟΦΟΣ e\u0301 \x00 nul",
     "日本語の文。\U0001f600\U0001f600",
     "it's <|endoftext|> they'll'<|startoftext|>'re",
     "a" * 3000,

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ def test_features_are_words_and_pairs_within_a_text():
 
 
 def test_the_first_draws_are_in_proportion_to_the_weights(splitting):
-    weights = splitting.range(40_000).selectExpr("id AS doc_id", "1 AS n_features", f"id % 2 * {math.log(3)}D AS log_weight")
+    weights = splitting.range(40_000).selectExpr("id AS doc_id", "1 AS n_features", "id % 2 * ln(3) AS log_weight")
     drawn = gumbel_top_k(weights, 1000).orderBy("draw").toPandas()
     assert drawn["draw"].tolist() == list(range(1, 40_001)) and drawn["sampling_key"].is_monotonic_decreasing
     assert drawn["selected"].tolist() == [True] * 1000 + [False] * 39_000
@@ -29,7 +27,8 @@ def test_the_first_draws_are_in_proportion_to_the_weights(splitting):
 def test_texts_like_the_target_are_selected_among_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), *((n, prose(n, 80, "aa" if n % 2 else "bb")) for n in range(20, 60))]
     rows += [rows[-1], (None, prose(0, 80))]
-    drawn = resample(documents(spark, rows), documents(spark, {n: prose(n, 2000) for n in range(100, 130)}), 22).collect()
+    target = documents(spark, {n: prose(n, 2000) for n in range(100, 130)})
+    drawn = resample(documents(spark, rows), target, 22).collect()
     assert sorted(row.draw for row in drawn) == list(range(1, len(rows) + 1))
     assert {row.doc_id for row in drawn if row.selected} == {None, *range(21, 60, 2)}
 

@@ -9,7 +9,8 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
 
 def predictions(docs, filters):
-    return by_id(docs.select("doc_id", predicted_language(docs.sparkSession, filters).alias("p")).select("doc_id", "p.*"))
+    predicted = docs.withColumn("prediction", predicted_language(docs.sparkSession, filters))
+    return by_id(predicted.select("doc_id", "prediction.*"))
 
 
 def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spark):

@@ -13,7 +13,8 @@ from sojourn.runtime import local_table
 
 
 def table(spark, rows):
-    return local_table(spark, [(n, vector, "extra") for n, vector in rows], "vec_id LONG, embedding ARRAY<DOUBLE>, cell STRING")
+    with_extra = [(n, vector, "extra") for n, vector in rows]
+    return local_table(spark, with_extra, "vec_id LONG, embedding ARRAY<DOUBLE>, cell STRING")
 
 
 def clustered(n: int) -> np.ndarray:

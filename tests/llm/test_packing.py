@@ -49,7 +49,8 @@ def test_exact_complements_leave_no_padding(histogram):
 
 
 def test_a_piece_is_not_its_own_complement_and_residuals_fit_best():
-    assert [pattern.contents for pattern in plan_patterns({50: 1, 70: 1, 27: 1}, 100)] == [((70, 1), (27, 1)), ((50, 1),)]
+    patterns = plan_patterns({50: 1, 70: 1, 27: 1}, 100)
+    assert [pattern.contents for pattern in patterns] == [((70, 1), (27, 1)), ((50, 1),)]
 
 
 def test_sequences_give_back_every_document(splitting):

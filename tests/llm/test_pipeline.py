@@ -18,8 +18,9 @@ def corpus_folder(docs, folder) -> str:
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, passage = {n: prose(n, 2000 if n == 1 else 200) for n in range(1, 9)}, prose(2, 200)[300:700]
-    rows = [*clean.items(), (10, None), (11, "12345 !!!"), (12, f"{clean[1]} more"), (13, f"<{passage}> é {prose(13, 90)}")]
-    rows += [(14, f"{prose(14, 90)} {ITEM}"), (15, clean[3][100:600]), (4, clean[4]), (None, prose(16, 90))]
+    rows = [*clean.items(), (10, None), (11, "12345 !!!"), (12, f"{clean[1]} more")]
+    rows += [(13, f"<{passage}> é {prose(13, 90)}"), (14, f"{prose(14, 90)} {ITEM}")]
+    rows += [(15, clean[3][100:600]), (4, clean[4]), (None, prose(16, 90))]
     docs = documents(spark, rows)
     folder, columns, kept = corpus_folder(docs, tmp_path), docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -1,10 +1,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
-import regex
 from xxhash import xxh64_intdigest
 
 from sojourn.llm.queries import simhash_groups
@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def plain_fingerprint(text: str | None) -> int:
-    words = regex.findall(r"[^\x20\x09-\x0D]+", regex.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -49,7 +49,8 @@ def test_components_equal_those_of_all_pairs(splitting, max_distance, segments,
 
 def test_odd_rows(spark):
     original = prose(1, 3000)
-    texts = dict(enumerate([*ODD_TEXTS, original, original.upper().replace(" ", "\n"), f"{original} more", prose(2, 3000)]))
+    copies = [original, original.upper().replace(" ", "\n"), f"{original} more"]
+    texts = dict(enumerate([*ODD_TEXTS, *copies, prose(2, 3000)]))
     found = by_id(near_duplicate_groups(documents(spark, [*texts.items(), (3, "x"), (3, None), (None, "no id")])))
     prints = {n: plain_fingerprint(text) for n, text in texts.items()}
     assert {n: row["fingerprint"] for n, row in found.items()} == {n: f"{value:016x}" for n, value in prints.items()}

@@ -16,7 +16,7 @@ from sojourn.llm.queries import read_table, token_counts, tokenizer_file
 from sojourn.llm.tokens import count_tokens
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-FRAGMENTS = [*" \n\t 　\x85\x1c'!<|1²aAsİΣ́", "  ", "'s", "'ll", "'RE", "re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x85\x1c'!<|1²aAsİΣ\u0301", "  ", "'s", "'ll", "'RE", "re", "<|endoftext|>"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
 
 
@@ -58,7 +58,8 @@ def test_every_row_is_counted_whatever_its_id(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     rows, library = [*enumerate(ODD_TEXTS), (4, "Two Words"), (None, "no id")], Tokenizer.from_file(path)
     expected = [(n, len((text or "").encode()), len(library.encode(text or "").ids)) for n, text in rows]
-    assert sorted(map(tuple, count_tokens(documents(spark, rows), path).collect()), key=str) == sorted(expected, key=str)
+    counted = count_tokens(documents(spark, rows), path).collect()
+    assert sorted(map(tuple, counted), key=str) == sorted(expected, key=str)
     assert count_tokens(documents(spark, {}), path).count() == 0
 
 

@@ -105,7 +105,7 @@ def test_the_start_of_traffic_is_no_shift_and_a_thin_series_still_gets_a_row(spa
             answered = creations[-1][1] + timedelta(hours=hours * dice.uniform(0.9, 1.1))
             log.append(change(len(log), creations[-1][0], str(answered), NEW, "work"))
     explained = explain_duration_shifts(spark, write_helpdesk(tmp_path, status_log=log, issue_creations=creations))
-    assert sorted(tuples(explained, "project", "verdict")) == [("RAMP", "traffic_change"), ("THIN", "insufficient_data")]
+    assert tuples(explained.orderBy("project"), "verdict") == [("traffic_change",), ("insufficient_data",)]
 
 
 def test_planted_shifts_are_dated_and_explained_and_a_spike_is_not(spark, tmp_path):

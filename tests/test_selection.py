@@ -98,4 +98,5 @@ def test_issues_over_the_limit_are_reported(spark, tmp_path, caplog, job):
     folder, output = write_helpdesk(tmp_path / "data", tracker_issues=issues), str(tmp_path / "out")
     job(spark, folder, AS_OF, output, Selection(limit=1))
     assert "2 issues are left out" in caplog.text
-    assert sorted(tuples(Workspace(spark, output).table("over_limit_2023_04"), "issue_key")) == [("DESK-2",), ("DESK-3",)]
+    left_out = Workspace(spark, output).table("over_limit_2023_04")
+    assert sorted(tuples(left_out, "issue_key")) == [("DESK-2",), ("DESK-3",)]
