@@ -3,10 +3,14 @@
 Trusted text and raw text each get a generative model: a distribution over hashed words and word pairs. A document's
 importance weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights and taking
 the top ``k`` draws ``k`` documents without replacement in proportion to their weights.
+
+A few abusive words hardly lower the weight of a fluent text. Where examples of unwanted text are given, a second
+ratio, of their model to the trusted one, keeps such texts from being selected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,44 +19,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.batches import map_chunks, valid_text
-from sojourn.llm.words import AS_WRITTEN, bucket_counts, bucket_of, ngrams, read_words
+from sojourn.llm.ragged import offsets_of, range_hashes
+from sojourn.llm.words import AS_WRITTEN, bucket_counts, bucket_of, code_points, ngrams, read_words
 from sojourn.operators.groups import in_order, running_sum
 from sojourn.runtime import materialize
 
 _BUCKET_BITS = 18
+_STEM_LETTERS = 5
 
 
 def hashed_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, run of punctuation, and pair of them. Case is kept."""
+    """The text and the hash of every word, run of punctuation, and pair of them. Case is kept.
+
+    The first letters of a long word are a feature too, so that its inflected forms share their evidence.
+    """
     words = read_words(texts, AS_WRITTEN)
     starts, hashes = map(np.concatenate, zip(*ngrams(words.hashes, words.owners, range(1, 3))))
-    return words.owners[starts], hashes
+    points, lengths = code_points(texts)
+    is_long = words.ends - words.starts > _STEM_LETTERS
+    firsts = offsets_of(lengths)[words.owners[is_long]] + words.starts[is_long]
+    stems = range_hashes(points, firsts, firsts + _STEM_LETTERS)
+    return np.append(words.owners[starts], words.owners[is_long]), np.append(hashes, stems)
+
+
+def feature_counts(docs: DataFrame) -> np.ndarray:
+    """How often the features of each bucket occur."""
+    return bucket_counts(docs, lambda texts: hashed_ngrams(texts)[1], _BUCKET_BITS)
 
 
-def fit_log_ratios(target: DataFrame, raw: DataFrame, prior_weight: float = 2**_BUCKET_BITS) -> np.ndarray:
-    """For each bucket, the log of its probability in all ``target`` texts over that in all ``raw`` texts.
+def text_counts(docs: DataFrame) -> np.ndarray:
+    """In how many distinct texts the features of each bucket occur. No long or much copied text can dominate."""
+
+    def once_per_text(texts: Sequence[str]) -> np.ndarray:
+        owners, hashes = hashed_ngrams(texts)
+        # The bucket lies in the upper half of a hash, which leaves the lower half for the number of the text.
+        return np.unique(hashes & np.uint64(0xFFFFFFFF00000000) | owners.astype(np.uint64))
+
+    return bucket_counts(docs.select("text").distinct(), once_per_text, _BUCKET_BITS)
+
+
+def target_log_ratios(in_target: np.ndarray, in_raw: np.ndarray, prior_weight: float = 2**_BUCKET_BITS) -> np.ndarray:
+    """For each bucket, the log of its probability in the target texts over that in the raw texts.
 
     The target model is smoothed with ``prior_weight`` features drawn from the raw one. So a feature that is too rare
     to say anything about has a ratio near 1, and with no target at all every ratio is 1.
     """
-    in_target, in_raw = (
-        bucket_counts(docs, lambda texts: hashed_ngrams(texts)[1], _BUCKET_BITS) for docs in (target, raw)
-    )
     raw_model = (in_raw + 1) / (in_raw + 1).sum()
     target_model = (in_target + prior_weight * raw_model) / (in_target.sum() + prior_weight)
     return np.log(target_model / raw_model)
 
 
-def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_features`` and ``log_weight``. A null or blank text has 0 of both."""
+def unwanted_log_ratios(
+    in_unwanted: np.ndarray, in_target: np.ndarray, min_count: int = 5, min_ratio: float = 20
+) -> np.ndarray:
+    """For each bucket, the log of its probability in the unwanted texts over that in the target texts.
+
+    Only buckets that unwanted texts have ``min_count`` times, at ``min_ratio`` times the target's rate, are told
+    apart. The rest are pooled, so chance differences do not add up. If either sample is empty every ratio is 1.
+    """
+    unwanted, target = in_unwanted / (in_unwanted.sum() + 1), (in_target + 1) / (in_target.sum() + 1)
+    is_telling = (in_unwanted >= min_count) & (unwanted >= min_ratio * target)
+    pooled = (1 - unwanted[is_telling].sum()) / (1 - target[is_telling].sum())
+    return np.log(np.where(is_telling, unwanted / target, pooled))
+
+
+def importance_weights(docs: DataFrame, /, **log_ratios: np.ndarray) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_features`` and the sum of each of ``log_ratios`` over those features.
+
+    A null or blank text has 0 of all.
+    """
 
     def weigh(chunk: pa.RecordBatch) -> tuple:
         owners, hashes = hashed_ngrams(chunk["text"].to_pylist())
-        log_weights = np.bincount(owners, log_ratios.take(bucket_of(hashes, _BUCKET_BITS)), len(chunk))
-        return chunk["doc_id"], np.bincount(owners, minlength=len(chunk)), log_weights.astype(np.float64)
+        buckets = bucket_of(hashes, _BUCKET_BITS)
+        sums = (np.bincount(owners, logs.take(buckets), len(chunk)).astype(np.float64) for logs in log_ratios.values())
+        return chunk["doc_id"], np.bincount(owners, minlength=len(chunk)), *sums
 
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
-    return map_chunks(texts, weigh, "doc_id LONG, n_features LONG, log_weight DOUBLE")
+    schema = ", ".join(["doc_id LONG", "n_features LONG", *(f"{name} DOUBLE" for name in log_ratios)])
+    return map_chunks(docs.select(F.col("doc_id").cast("long"), valid_text()), weigh, schema)
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -68,6 +112,20 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return drawn.withColumn("selected", (F.col("draw") <= k) & (F.col("n_features") > 0))
 
 
-def resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Weigh all ``docs`` by their likeness to ``target`` and select ``k``. See :func:`gumbel_top_k` for the columns."""
-    return gumbel_top_k(importance_weights(docs, fit_log_ratios(target, docs)), k, seed)
+def resample(
+    docs: DataFrame, target: DataFrame, k: int, seed: int = 0, unwanted: DataFrame | None = None, max_odds: float = 1000
+) -> DataFrame:
+    """Weigh all ``docs`` by their likeness to ``target`` and draw ``k``. See :func:`gumbel_top_k` for the columns.
+
+    A text that is over ``max_odds`` times likelier under the model of the distinct ``unwanted`` texts than under the
+    target's is flagged as ``unwanted``. It keeps its draw but is not selected, and no worse text takes its place.
+    """
+    in_target = feature_counts(target)
+    in_unwanted = np.zeros_like(in_target) if unwanted is None else text_counts(unwanted)
+    weights = importance_weights(
+        docs,
+        log_weight=target_log_ratios(in_target, feature_counts(docs)),
+        log_unwanted=unwanted_log_ratios(in_unwanted, in_target),
+    )
+    drawn = gumbel_top_k(weights, k, seed).withColumn("unwanted", F.col("log_unwanted") > math.log(max_odds))
+    return drawn.withColumn("selected", F.col("selected") & ~F.col("unwanted"))

@@ -109,8 +109,9 @@ def quality_resampling(
 ) -> DataFrame:
     """Weigh every document by its likeness to those labelled good and harmless, and draw ``keep_share`` of them.
 
-    That share defaults to the share of good ones among the labelled, or to all if none is labelled. The target is at
-    most ``max_target_docs`` documents, chosen by a hash of their ids. A document with several labels has to be good
+    That share defaults to the share of good ones among the labelled, or to all if none is labelled. A document that
+    is drawn but resembles those labelled toxic is not selected. The good and the toxic examples are each at most
+    ``max_target_docs`` documents, chosen by a hash of their ids. A document with several labels has to be good
     in all that are given, and one that is not labelled toxic counts as harmless.
     """
     docs = read_table(spark, data_dir, "documents")
@@ -119,6 +120,10 @@ def quality_resampling(
     )
     if keep_share is None:
         keep_share = verdicts.selectExpr("coalesce(avg(int(is_good)), 1)").first()[0]
-    trusted = verdicts.where("is_good AND is_harmless").select("doc_id")
-    target = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
-    return resample(docs, docs.join(F.broadcast(target), "doc_id", "left_semi"), k=round(keep_share * docs.count()))
+
+    def examples(condition: str) -> DataFrame:
+        ids = verdicts.where(condition).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+
+    k = round(keep_share * docs.count())
+    return resample(docs, examples("is_good AND is_harmless"), k, unwanted=examples("NOT is_harmless"))

@@ -15,6 +15,11 @@ def test_features_are_words_and_pairs_within_a_text():
     assert len(set(hashes)) == len({"one", "two", ",", "One", "one two", "two ,", ", one"})
 
 
+def test_long_words_that_begin_alike_share_a_feature():
+    owners, hashes = hashed_ngrams(["", "слушать", "слушали"])
+    assert len(set(hashes[owners == 1]) & set(hashes[owners == 2])) == 1
+
+
 def test_the_first_draws_are_in_proportion_to_the_weights(splitting):
     weights = splitting.range(40_000).selectExpr("id AS doc_id", "1 AS n_features", "id % 2 * ln(3) AS log_weight")
     drawn = gumbel_top_k(weights, 1000).orderBy("draw").toPandas()
@@ -40,10 +45,41 @@ def test_without_a_target_all_weigh_the_same_and_blank_texts_are_never_drawn(spa
     assert resample(empty, empty, 5).count() == 0
 
 
-def test_held_out_labels_of_the_sample_are_recovered(spark, sample_dir, tmp_path):
-    labels = read_table(spark, sample_dir(0.1), "labels")
-    labels.where(~in_fold(0, 2)).write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_dir(0.1), "documents").repartition(8).write.parquet(str(tmp_path / "documents.parquet"))
-    held_out = quality_resampling(spark, tmp_path).join(labels.where(in_fold(0, 2)), "doc_id")
-    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
+def test_a_few_unwanted_words_keep_a_fluent_text_from_being_selected(spark):
+    def rude(seed):
+        # The insults are made up for the test.
+        return f"{prose(seed, 60)} zorgle {prose(-seed, 60)} blargh, zorgle"
+
+    docs = documents(spark, {1: prose(1, 120), 2: rude(2), 3: None, 4: f"{prose(4, 5000)} zorgle"})
+    target = documents(spark, {n: prose(n, 500) for n in range(100, 130)})
+    # Copies of one example do not make its ordinary words telling.
+    unwanted = documents(spark, [*((n, rude(n)) for n in range(200, 220)), *[(1, prose(1, 120))] * 50, (None, None)])
+    found = by_id(resample(docs, target, 4, unwanted=unwanted))
+    assert {n for n, row in found.items() if row["unwanted"]} == {2}
+    assert {n for n, row in found.items() if row["selected"]} == {1, 4}
+    assert resample(docs, documents(spark, {}), 4, unwanted=unwanted).where("unwanted").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, sample_dir, tmp_path_factory):
+    """The decisions on the sample, beside the half of its labels that they were not learned from."""
+    labels, folder = read_table(spark, sample_dir(0.1), "labels"), tmp_path_factory.mktemp("corpus")
+    labels.where(~in_fold(0, 2)).write.parquet(str(folder / "labels.parquet"))
+    read_table(spark, sample_dir(0.1), "documents").repartition(8).write.parquet(str(folder / "documents.parquet"))
+    return quality_resampling(spark, folder).join(labels.where(in_fold(0, 2)), "doc_id").toPandas()
+
+
+def test_held_out_labels_of_the_sample_are_recovered(held_out):
+    kept = held_out.groupby("quality")["selected"].mean()
     assert kept[1] > 0.85 and kept[0] < 0.2
+
+
+def test_clean_texts_are_left_alone_and_most_toxic_ones_are_flagged(held_out):
+    clean = held_out.query("quality == 1 and toxic == 0")
+    assert clean["selected"].mean() > 0.95 and not clean["unwanted"].any()
+    assert held_out.query("toxic == 1")["unwanted"].mean() > 0.5
+
+
+@pytest.mark.xfail(strict=True, reason="29% are selected: 200 examples do not cover shouting and the rarer slurs")
+def test_few_toxic_texts_are_selected(held_out):
+    assert held_out.query("quality == 1 and toxic == 1")["selected"].mean() < 0.2
