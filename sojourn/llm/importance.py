@@ -5,7 +5,7 @@ importance weight is the ratio of its probabilities under the two. Adding Gumbel
 the top ``k`` draws ``k`` documents without replacement in proportion to their weights.
 
 A few abusive words hardly lower the weight of a fluent text. Where examples of unwanted text are given, a second
-ratio, of their model to the trusted one, keeps such texts from being selected.
+ratio, of their model of hashed stems to that of the trusted text, keeps such texts from being selected.
 """
 
 from __future__ import annotations
@@ -19,27 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.batches import map_chunks, valid_text
-from sojourn.llm.ragged import offsets_of, range_hashes
-from sojourn.llm.words import AS_WRITTEN, bucket_counts, bucket_of, code_points, ngrams, read_words
+from sojourn.llm.ragged import mixed, offsets_of, range_hashes, run_starts
+from sojourn.llm.words import AS_WRITTEN, FOLDED, bucket_counts, bucket_of, code_points, ngrams, read_words
 from sojourn.operators.groups import in_order, running_sum
 from sojourn.runtime import materialize
 
 _BUCKET_BITS = 18
-_STEM_LETTERS = 5
+_STEM_BUCKET_BITS = 20
+_STEM_LETTERS = np.arange(3, 9)
 
 
 def hashed_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, run of punctuation, and pair of them. Case is kept.
-
-    The first letters of a long word are a feature too, so that its inflected forms share their evidence.
-    """
+    """The text and the hash of every word, run of punctuation, and pair of them. Case is kept."""
     words = read_words(texts, AS_WRITTEN)
     starts, hashes = map(np.concatenate, zip(*ngrams(words.hashes, words.owners, range(1, 3))))
+    return words.owners[starts], hashes
+
+
+def hashed_stems(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The text of every word, and a column of hashes for it: of the whole word and of its first 3 to 8 letters.
+
+    Case is ignored, so all forms of a word share the evidence of their stem, however long that is.
+    """
+    words = read_words(texts, FOLDED)
     points, lengths = code_points(texts)
-    is_long = words.ends - words.starts > _STEM_LETTERS
-    firsts = offsets_of(lengths)[words.owners[is_long]] + words.starts[is_long]
-    stems = range_hashes(points, firsts, firsts + _STEM_LETTERS)
-    return np.append(words.owners[starts], words.owners[is_long]), np.append(hashes, stems)
+    firsts = offsets_of(lengths)[words.owners] + words.starts
+    ends = firsts + np.minimum(words.ends - words.starts, _STEM_LETTERS[:, None])
+    return words.owners, np.vstack([mixed(words.hashes), range_hashes(FOLDED[points], firsts, ends)])
 
 
 def feature_counts(docs: DataFrame) -> np.ndarray:
@@ -47,15 +53,16 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
     return bucket_counts(docs, lambda texts: hashed_ngrams(texts)[1], _BUCKET_BITS)
 
 
-def text_counts(docs: DataFrame) -> np.ndarray:
-    """In how many distinct texts the features of each bucket occur. No long or much copied text can dominate."""
+def stem_counts(docs: DataFrame) -> np.ndarray:
+    """In how many texts the stems of each bucket occur, so that no long text can dominate."""
 
     def once_per_text(texts: Sequence[str]) -> np.ndarray:
-        owners, hashes = hashed_ngrams(texts)
+        owners, hashes = hashed_stems(texts)
         # The bucket lies in the upper half of a hash, which leaves the lower half for the number of the text.
-        return np.unique(hashes & np.uint64(0xFFFFFFFF00000000) | owners.astype(np.uint64))
+        stems = np.sort(hashes & np.uint64(0xFFFFFFFF00000000) | owners.astype(np.uint64), axis=None)
+        return stems[run_starts(stems)]
 
-    return bucket_counts(docs.select("text").distinct(), once_per_text, _BUCKET_BITS)
+    return bucket_counts(docs, once_per_text, _STEM_BUCKET_BITS)
 
 
 def target_log_ratios(in_target: np.ndarray, in_raw: np.ndarray, prior_weight: float = 2**_BUCKET_BITS) -> np.ndarray:
@@ -83,19 +90,27 @@ def unwanted_log_ratios(
     return np.log(np.where(is_telling, unwanted / target, pooled))
 
 
-def importance_weights(docs: DataFrame, /, **log_ratios: np.ndarray) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_features`` and the sum of each of ``log_ratios`` over those features.
+def importance_weights(docs: DataFrame, ngram_ratios: np.ndarray, stem_ratios: np.ndarray | None = None) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_features``, and the sums of two tables of log ratios.
 
-    A null or blank text has 0 of all.
+    ``log_weight`` sums ``ngram_ratios`` over the features. ``log_unwanted`` sums ``stem_ratios``, if given, over the
+    words, each of which counts once, by its most telling stem. A null or blank text has 0 of all.
     """
 
+    def unwanted_sums(texts: Sequence[str]) -> np.ndarray:
+        if stem_ratios is None:
+            return np.zeros(len(texts))
+        owners, stems = hashed_stems(texts)
+        return np.bincount(owners, stem_ratios.take(bucket_of(stems, _STEM_BUCKET_BITS)).max(axis=0), len(texts))
+
     def weigh(chunk: pa.RecordBatch) -> tuple:
-        owners, hashes = hashed_ngrams(chunk["text"].to_pylist())
-        buckets = bucket_of(hashes, _BUCKET_BITS)
-        sums = (np.bincount(owners, logs.take(buckets), len(chunk)).astype(np.float64) for logs in log_ratios.values())
-        return chunk["doc_id"], np.bincount(owners, minlength=len(chunk)), *sums
+        texts = chunk["text"].to_pylist()
+        owners, hashes = hashed_ngrams(texts)
+        weights = np.bincount(owners, ngram_ratios.take(bucket_of(hashes, _BUCKET_BITS)), len(texts))
+        sums = np.array([weights, unwanted_sums(texts)], dtype=np.float64)
+        return chunk["doc_id"], np.bincount(owners, minlength=len(texts)), *sums
 
-    schema = ", ".join(["doc_id LONG", "n_features LONG", *(f"{name} DOUBLE" for name in log_ratios)])
+    schema = "doc_id LONG, n_features LONG, log_weight DOUBLE, log_unwanted DOUBLE"
     return map_chunks(docs.select(F.col("doc_id").cast("long"), valid_text()), weigh, schema)
 
 
@@ -120,12 +135,9 @@ def resample(
     A text that is over ``max_odds`` times likelier under the model of the distinct ``unwanted`` texts than under the
     target's is flagged as ``unwanted``. It keeps its draw but is not selected, and no worse text takes its place.
     """
-    in_target = feature_counts(target)
-    in_unwanted = np.zeros_like(in_target) if unwanted is None else text_counts(unwanted)
-    weights = importance_weights(
-        docs,
-        log_weight=target_log_ratios(in_target, feature_counts(docs)),
-        log_unwanted=unwanted_log_ratios(in_unwanted, in_target),
-    )
+    ngram_ratios, stem_ratios = target_log_ratios(feature_counts(target), feature_counts(docs)), None
+    if unwanted is not None:
+        stem_ratios = unwanted_log_ratios(stem_counts(unwanted.select("text").distinct()), stem_counts(target))
+    weights = importance_weights(docs, ngram_ratios, stem_ratios)
     drawn = gumbel_top_k(weights, k, seed).withColumn("unwanted", F.col("log_unwanted") > math.log(max_odds))
     return drawn.withColumn("selected", F.col("selected") & ~F.col("unwanted"))

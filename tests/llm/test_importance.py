@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn.llm.importance import gumbel_top_k, hashed_ngrams, resample
+from sojourn.llm.importance import gumbel_top_k, hashed_ngrams, hashed_stems, resample
 from sojourn.llm.queries import in_fold, quality_resampling, read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -15,9 +15,11 @@ def test_features_are_words_and_pairs_within_a_text():
     assert len(set(hashes)) == len({"one", "two", ",", "One", "one two", "two ,", ", one"})
 
 
-def test_long_words_that_begin_alike_share_a_feature():
-    owners, hashes = hashed_ngrams(["", "слушать", "слушали"])
-    assert len(set(hashes[owners == 1]) & set(hashes[owners == 2])) == 1
+def test_words_share_a_stem_for_each_length_up_to_which_they_agree_in_any_case():
+    owners, hashes = hashed_stems(["", "слушать!", "СЛУШАЛИ слу"])
+    assert owners.tolist() == [1, 2, 2]
+    assert len(set(hashes[:, 0]) & set(hashes[:, 1])) == len(["слу", "слуш", "слуша"])
+    assert len(set(hashes[:, 2]) - set(hashes[:, 1])) == 1
 
 
 def test_the_first_draws_are_in_proportion_to_the_weights(splitting):
@@ -80,6 +82,5 @@ def test_clean_texts_are_left_alone_and_most_toxic_ones_are_flagged(held_out):
     assert held_out.query("toxic == 1")["unwanted"].mean() > 0.5
 
 
-@pytest.mark.xfail(strict=True, reason="29% are selected: 200 examples do not cover shouting and the rarer slurs")
 def test_few_toxic_texts_are_selected(held_out):
     assert held_out.query("quality == 1 and toxic == 1")["selected"].mean() < 0.2
