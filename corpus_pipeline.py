@@ -21,6 +21,12 @@ from sojourn.runtime import broadcast_if_small, materialize, release
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the documents that ``ids`` names. The texts are shuffled only if there are too many ids to broadcast."""
+    stored = materialize(ids)
+    return docs.join(broadcast_if_small(stored), docs["doc_id"].eqNullSafe(stored["doc_id"]), "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or resemble no language of the corpus. Without labels, only the first."""
     filters = fit_language_filters(docs)
@@ -33,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each SimHash group."""
     unique = one_per_id(docs)
     groups = near_duplicate_groups(unique, shingle_words=3, max_distance=3)
-    return unique.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    return _without(unique, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +52,7 @@ def cut_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item, and any row that shares its id with one."""
-    leaks = materialize(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
