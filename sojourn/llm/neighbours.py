@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 
 _MATCHES = "query_id LONG, vec_id LONG, score DOUBLE, cell INT"
 _MAX_SAMPLE_VALUES = 2**23
-_TILE_VECTORS, _TILE_QUERIES = 4096, 512
+# A row is shuffled once for each tile that it is in, so square tiles move the least data.
+_TILE_VECTORS = _TILE_QUERIES = 4096
+_QUERIES_AT_ONCE = 512
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ class VectorIndex:
         placed = materialize(map_batches(vectors, place, "vec_id LONG, embedding ARRAY<DOUBLE>, cell INT"))
         return cls(placed, router, _cell_sizes(placed, router.n_cells))
 
-    def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = _TILE_QUERIES) -> np.ndarray:
+    def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = _QUERIES_AT_ONCE) -> np.ndarray:
         """The recall with 1, 2, 3 and more probes, from a brute-force search of all vectors for some of the queries."""
         sample = _bounded_sample(queries, sample_size)
         if not len(sample) or self.sizes.sum() < 2:
@@ -143,7 +145,8 @@ class VectorIndex:
         def search_tile(asked: pa.Table, found: pa.Table) -> pa.Table:
             if not len(asked) or not len(found):
                 return schema.empty_table()
-            return pa.table(best_matches(asked, found, k), schema=schema)
+            parts = (asked.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(asked), _QUERIES_AT_ONCE))
+            return pa.concat_tables(pa.table(best_matches(part, found, k), schema=schema) for part in parts)
 
         tile = ("cell", "row", "column")
         matches = asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(search_tile, _MATCHES)

@@ -59,6 +59,7 @@ def test_clustered_vectors_need_few_probes(spark):
 def test_vectors_of_any_norm_with_a_third_of_them_equal_are_searched_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_VECTORS", 150)
     monkeypatch.setattr(neighbours, "_TILE_QUERIES", 30)
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
     vectors = clustered(3000) * np.random.default_rng(1).lognormal(size=(3000, 1))
     vectors[::3] = 40 * directions(vectors[:1])
     rows = table(spark, enumerate(vectors.tolist()))
