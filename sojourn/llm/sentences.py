@@ -1,7 +1,8 @@
 """Removing repeated passages by sliding spans of sentences.
 
 Every run of a few consecutive sentences is hashed, the hashes of the whole corpus are brought together, and each
-run but the first with its hash is cut out.
+run but the first with its hash is cut out. A run that is not even the first in its own batch of documents is settled
+there, so boilerplate reaches the shuffle only once per batch.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from sojourn.llm.batches import map_chunks, one_per_id, text_bytes
-from sojourn.llm.ragged import offsets_of, owners_of, range_hashes
+from sojourn.llm.ragged import offsets_of, owners_of, range_hashes, run_starts
 from sojourn.llm.spans import cut_out
 from sojourn.operators.groups import split
 from sojourn.runtime import materialize, materialize_observing, release
@@ -26,6 +27,8 @@ from sojourn.runtime import materialize, materialize_observing, release
 _CLOSED = r"""(?:["')\]]|”|’|»)*\s"""
 _SENTENCE_END = re.compile(rf"(?:\n|。|！|？|\.{_CLOSED}|!{_CLOSED}|\?{_CLOSED})\s*".encode())
 
+_BATCH_BYTES = 2**22
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -64,6 +67,7 @@ def split_sentences(text: bytes) -> list[tuple[int, int, list[bytes]]]:
 
 
 def _hashed_spans(chunk: pa.RecordBatch, rule: SpanRule) -> tuple:
+    """The hash and the place of each span, and whether it leads the chunk's spans with that hash."""
     n_sentences, measures, digests = [], [], []
     for sentences in map(split_sentences, chunk["text"].to_pylist()):
         n_sentences.append(len(sentences))
@@ -74,7 +78,11 @@ def _hashed_spans(chunk: pa.RecordBatch, rule: SpanRule) -> tuple:
     first, stop = rule.runs(n_words, np.array(n_sentences))
     halves = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2).T
     high, low = (range_hashes(half, first, stop).view(np.int64) for half in halves)
-    return high, low, chunk["doc_id"].take(owners_of(n_sentences)[first]), starts[first], ends[stop - 1]
+    doc_ids = chunk["doc_id"].to_numpy()[owners_of(n_sentences)[first]]
+
+    order, leads = np.lexsort([first, doc_ids, low, high]), np.empty(len(first), dtype=bool)
+    leads[order] = run_starts(high[order], low[order])
+    return high, low, doc_ids, starts[first], ends[stop - 1], leads
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -86,12 +94,13 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     text counts.
     """
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_bytes()))
-    schema = "high LONG, low LONG, doc_id LONG, start INT, end INT"
+    schema = "high LONG, low LONG, doc_id LONG, start INT, end INT, leads BOOLEAN"
     spans, seen = materialize_observing(
-        map_chunks(texts, lambda chunk: _hashed_spans(chunk, rule), schema), rows=F.count("*")
+        map_chunks(texts, lambda chunk: _hashed_spans(chunk, rule), schema, _BATCH_BYTES), leaders=F.count_if("leads")
     )
     place = F.struct("doc_id", "start")
-    with_first = split(spans, ["high", "low"], n_rows=seen["rows"]).annotate(first=F.min(place)).rows()
-    repeats = materialize(with_first.where(place > F.col("first")).select("doc_id", "start", "end"))
+    leaders = split(spans.where("leads"), ["high", "low"], n_rows=seen["leaders"])
+    beaten = leaders.annotate(first=F.min(place)).rows().where(place > F.col("first")).drop("first")
+    repeats = materialize(spans.where("NOT leads").unionByName(beaten).select("doc_id", "start", "end"))
     release(spans)
     return cut_out(texts, repeats)

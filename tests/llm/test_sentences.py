@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from sojourn.llm.queries import read_table, sentence_span_dedup
 from sojourn.llm.sentences import SpanRule, remove_repeated_sentences, split_sentences
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -47,6 +49,15 @@ def test_later_copies_of_a_passage_go_and_short_repeats_stay(splitting):
     assert {n: row["text"] for n, row in found.items()} == texts | expected | {92: "", 93: f"{prose(7, 30)} "}
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 3000], ids=["each text alone", "a few texts together"])
+def test_the_first_copy_stays_however_the_texts_are_batched(splitting, monkeypatch, batch_bytes):
+    monkeypatch.setattr("sojourn.llm.sentences._BATCH_BYTES", batch_bytes)
+    banner = f"{prose(0, 30)}\n"
+    texts = {n * 37 % 101 - 50: f"{prose(n, 10)} {banner * (n % 4)}{prose(n % 7 + 200, 40)}" for n in range(1, 90)}
+    found = by_id(remove_repeated_sentences(documents(splitting, texts)))
+    assert {n: row["text"] for n, row in found.items()} == one_document_at_a_time(texts)
+
+
 def test_odd_rows_are_left_as_they_are(spark):
     rows = [*enumerate(ODD_TEXTS), (20, prose(1, 50_000)), (20, prose(1, 50_000)), (None, prose(1, 60))]
     found = by_id(remove_repeated_sentences(documents(spark, rows)))
