@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.batches import map_chunks, valid_text
-from sojourn.llm.ragged import offsets_of, places_in_runs, run_starts
+from sojourn.llm.ragged import offsets_of, owners_of, places_in_runs, run_starts
 from sojourn.llm.words import FOLDED, Words, bucket_counts, bucket_of, ngrams, read_words
 from sojourn.operators.groups import split
 from sojourn.runtime import broadcast_if_small, materialize, materialize_observing, release
@@ -28,6 +28,7 @@ _ORDERS = range(2, 6)
 _WORD_BUCKET_BITS = 16
 _FILTER_BITS = range(24, 29)
 _FILTER_SHIFTS = (0, 12, 24, 36)
+_ITEMS_PER_BLOCK = 1024
 _ALIGNMENT = "doc_id LONG, item_id LONG, item_words INT, score INT, start INT, end INT"
 
 
@@ -120,18 +121,35 @@ def _each_text(texts: pa.Array) -> Iterator[Words]:
     return map(Words._make, zip(*(np.split(column, cuts) for column in words)))
 
 
-def _alignments(pairs: pa.RecordBatch) -> tuple:
-    """Align each item with the passages around its ``origins``: the words at which a seed says that it starts."""
+def _best_alignment(doc: Words, item: Words, origins: np.ndarray) -> tuple[int, int, int, int]:
+    """Align an item with the passages around its sorted ``origins``: the words at which a seed says that it starts."""
+    size, best = len(item.hashes), (0, 0, 0)
+    for near in np.split(origins, np.flatnonzero(np.diff(origins) > 3 * size) + 1):
+        first = max(near[0] - size, 0)
+        score, start, end = smith_waterman(item.hashes, doc.hashes[first : near[-1] + 2 * size])
+        if score > best[0]:
+            best = score, doc.starts[first + start], doc.ends[first + end - 1]
+    return size, *best
+
+
+def _alignments(chunk: pa.RecordBatch) -> tuple:
+    """Read each document once and align all of its ``candidates`` with it."""
     results = []
-    for doc, item, origins in zip(_each_text(pairs["text"]), _each_text(pairs["item_text"]), pairs["origins"]):
-        size, origins, best = len(item.hashes), np.sort(origins.values.to_numpy()), (0, 0, 0)
-        for near in np.split(origins, np.flatnonzero(np.diff(origins) > 3 * size) + 1):
-            first = max(near[0] - size, 0)
-            score, start, end = smith_waterman(item.hashes, doc.hashes[first : near[-1] + 2 * size])
-            if score > best[0]:
-                best = score, doc.starts[first + start], doc.ends[first + end - 1]
-        results.append((size, *best))
-    return pairs["doc_id"], pairs["item_id"], *np.array(results).T
+    for doc, candidates in zip(_each_text(chunk["text"]), chunk["candidates"]):
+        for item, origins in zip(_each_text(candidates.values.field("text")), candidates.values.field("origins")):
+            results.append(_best_alignment(doc, item, np.sort(origins.values.to_numpy())))
+    doc_ids = chunk["doc_id"].take(owners_of(chunk["candidates"].value_lengths().to_numpy()))
+    return doc_ids, chunk["candidates"].flatten().field("item_id"), *np.array(results).T
+
+
+def _candidates(pairs: DataFrame, n_pairs: int, items: DataFrame, n_items: int) -> DataFrame:
+    """The items that share a seed with each document, in blocks of at most about ``_ITEMS_PER_BLOCK``.
+
+    A page that holds a whole benchmark is thus read once per block, not once per item.
+    """
+    block = F.pmod(F.xxhash64("item"), F.lit(n_items // _ITEMS_PER_BLOCK + 1)).alias("block")
+    with_items = split(pairs, ["item"], n_rows=n_pairs).lookup(items).rows()
+    return with_items.groupBy("row", block).agg(F.expr("collect_list(struct(item_id, text, origins)) AS candidates"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -143,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     distinct = benchmark.groupBy(valid_text()).agg(F.min("item_id").cast("long").alias("item_id"))
-    items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+    items, listed = materialize_observing(distinct.withColumn("item", F.monotonically_increasing_id()), n=F.count("*"))
 
     counts = bucket_counts(docs, lambda chunk: read_words(chunk, FOLDED).hashes, _WORD_BUCKET_BITS) + 1
     # Eighths of a bit add up exactly, so an item's seeds do not depend on which items are read with it.
@@ -162,10 +180,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         shared.groupBy("row", "item").agg(F.expr("collect_set(at - offset) AS origins")), rows=F.count("*")
     )
     release(seeds)
-    with_items = split(pairs, ["item"], n_rows=seen["rows"]).lookup(items.withColumnRenamed("text", "item_text")).rows()
+    to_align = _candidates(pairs, seen["rows"], items, listed["n"]).join(suspects, "row")
     needed = F.greatest(F.col("item_words") * rule.min_similarity, F.least("item_words", F.lit(rule.min_words)))
     return (
-        map_chunks(with_items.join(suspects.drop("hits"), "row"), _alignments, _ALIGNMENT)
+        map_chunks(to_align.select("doc_id", "text", "candidates"), _alignments, _ALIGNMENT)
         .where(F.col("score") >= MATCH * F.least(needed, F.lit(rule.enough_words)))
         .selectExpr("doc_id", "item_id", "score", f"score / ({MATCH} * item_words) AS similarity", "start", "end")
     )

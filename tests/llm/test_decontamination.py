@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sojourn.llm.decontamination import GAP, MATCH, MISMATCH, flag_contaminated, smith_waterman
+from sojourn.llm.decontamination import GAP, MATCH, MISMATCH, find_leaks, flag_contaminated, smith_waterman
 from sojourn.llm.queries import benchmark_contamination, read_table
 from sojourn.runtime import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -60,6 +60,17 @@ def test_odd_rows_and_a_leak_at_the_end_of_a_long_text(spark):
     assert {n: row["contaminated"] for n, row in found.items()} == {n: n >= 20 for n, _ in rows[:-1]}
 
 
+def test_every_item_is_located_in_a_page_that_holds_the_whole_benchmark(spark, monkeypatch):
+    monkeypatch.setattr("sojourn.llm.decontamination._ITEMS_PER_BLOCK", 40)
+    items = {n: prose(9000 + n, 19) for n in range(300)}
+    texts = {1: "\n".join(items.values()), 2: f"{prose(2, 50)} {items[7]} {items[8]}", 3: prose(3, 50)}
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, list(items.items()))).collect()
+    assert sorted((leak.doc_id, leak.item_id, texts[leak.doc_id][leak.start : leak.end]) for leak in leaks) == [
+        *((1, n, item) for n, item in items.items()),
+        *((2, n, items[n]) for n in (7, 8)),
+    ]
+
+
 def test_empty_tables(spark):
     assert not by_id(flag_contaminated(documents(spark, {1: ITEM}), benchmark(spark, [])))[1]["contaminated"]
     assert flag_contaminated(documents(spark, {}), benchmark(spark, [(1, ITEM)])).count() == 0
