@@ -157,7 +157,9 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small table of ``rows``. Passed as Arrow data, it is read without starting Python tasks."""
     target = arrow_schema(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(target.names, row)) for row in rows], target))
+    table = pa.Table.from_pylist([dict(zip(target.names, row)) for row in rows], target)
+    # Left to infer the types, Spark would give wall-clock times the session's zone.
+    return spark.createDataFrame(table, StructType.fromDDL(schema))
 
 
 def is_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
