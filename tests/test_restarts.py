@@ -71,7 +71,8 @@ def outcomes(spark, folder, tmp_path_factory, request):
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(Commits, "write", stopping_once_in_each_write())
-        return {name: pool.submit(run_to_the_end_and_once_more, name) for name in names}
+        yield {name: pool.submit(run_to_the_end_and_once_more, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
