@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.config import setting
+from sojourn.operators.groups import task_count
 from sojourn.operators.selection import of_issues_in
 from sojourn.runtime import SharedPath
 from sojourn.sources.workspace import Commits, Workspace
@@ -178,7 +179,10 @@ class KeyedTable:
         in_bulk = F.col("_batch") == max(self._snapshots.next_number() - 1, 0)
         key, later = F.struct(*self.key).alias("_key"), versions.where(~in_bulk)
         bulk = versions.where(in_bulk & F.col("_present")).select("*", key)
-        return bulk.join(later.select(key), "_key", "left_anti").select(self.columns).union(self._latest(later))
+        changed = later.select(key)
+        if n_tasks := task_count(versions.sparkSession, versions.count()):
+            changed, later = changed.repartition(n_tasks, "_key"), later.repartition(n_tasks, *self.key)
+        return bulk.join(changed, "_key", "left_anti").select(self.columns).union(self._latest(later))
 
     def of_issues_in(self, chosen: DataFrame) -> DataFrame:
         """The current rows of the issues that occur in ``chosen``, from a table that is partitioned by issue."""

@@ -25,7 +25,7 @@ from sojourn.operators.groups import Groups, after, before, split
 from sojourn.operators.periods import drop_copies, histories, measure_stays
 from sojourn.operators.selection import of_issues_in
 from sojourn.operators.sessions import sessions
-from sojourn.runtime import materialize
+from sojourn.runtime import is_small, materialize
 from sojourn.schemas import CHANGE_COLUMNS
 from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.streaming.run import DEFAULT_BATCHES, StreamRun
@@ -67,15 +67,21 @@ def _first_news(news: DataFrame, key: str) -> DataFrame:
     return news.groupBy(key).agg(F.min("stop_time").alias("since"))
 
 
+def _touched(history: Groups, keys: DataFrame) -> Groups:
+    """Join the history to one row per key. A few keys thin a long history out before it is shuffled."""
+    has_many = history.n_tasks is not None and not is_small(keys)
+    return (history.spread() if has_many else history).lookup(keys, "inner")
+
+
 def _reach(history: Groups, news: DataFrame) -> DataFrame:
     """For each issue in ``news``, its earliest time there (``since``) and the last one before that (``resume_at``)."""
     resume_at = F.expr("coalesce(max(stop_time) FILTER (WHERE stop_time < since), since) AS resume_at")
-    touched = history.lookup(_first_news(news, "issue_key"), "inner")
+    touched = _touched(history, _first_news(news, "issue_key"))
     return materialize(touched.transform(lambda rows: rows.groupBy("issue_key", "since").agg(resume_at)).rows())
 
 
 def _resumed(history: Groups, reach: DataFrame) -> Groups:
-    return history.lookup(reach, "inner").transform(DataFrame.where, "stop_time >= resume_at")
+    return _touched(history, reach).transform(DataFrame.where, "stop_time >= resume_at")
 
 
 def restated_stays(arrived: AppendTable, number: int, desk: Helpdesk) -> Restatement:

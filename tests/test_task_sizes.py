@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.people import bulk_change_bursts
 from sojourn.operators.groups import in_order, running_sum, split
+from sojourn.streaming.restating import stream_time_in_status
 from tests import builders
 from tests.builders import WAITING, WORKING, at, change, write_helpdesk
 from tests.compare import assert_matches_sql
@@ -64,3 +65,10 @@ def test_pieces_do_not_grow_with_the_table(small_tasks, by):
     numbered = groups.scan(n=running_sum(F.lit(1))).rows().where("n = id + 1")
     assert largest_task(numbered) <= 2 * TASK_ROWS
     assert numbered.count() == 60 * TASK_ROWS
+
+
+def test_live_periods_are_settled_in_small_tasks(small_tasks, folder):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    periods = stream_time_in_status(small_tasks, folder, batches=2)
+    assert largest_task(periods) <= 2 * TASK_ROWS
+    assert_matches_sql(periods, folder, "stream_time_in_status")
