@@ -13,11 +13,18 @@ from sojourn.runtime import broadcast_if_small, materialize, materialize_observi
 ROUTE_SEPARATOR = " > "
 
 
-def step_frequencies(moves: DataFrame) -> DataFrame:
-    """Count each project's moves from one known status to another."""
-    steps = moves.dropna(subset=["from_status", "to_status"]).groupBy(project(), "from_status", "to_status").agg(
-        F.count("*").alias("n_moves"),
-        F.count_distinct("issue_key").alias("n_issues"),
+def _issue_steps(moves: DataFrame) -> DataFrame:
+    """Count each issue's moves by step and author. Of the rows of one issue and step, exactly one ``is_first``."""
+    step = ["issue_key", "from_status", "to_status"]
+    counted = moves.dropna(subset=["from_status", "to_status"]).groupBy(*step, "author_login").count()
+    return counted.withColumn("is_first", F.row_number().over(Window.partitionBy(*step).orderBy("author_login")) == 1)
+
+
+def step_frequencies(moves: Groups) -> DataFrame:
+    """Count each project's moves from one known status to another. Issues are counted where their moves already are."""
+    steps = moves.transform(_issue_steps).rows().groupBy(project(), "from_status", "to_status").agg(
+        F.sum("count").alias("n_moves"),
+        F.count_if("is_first").alias("n_issues"),
         F.count_distinct("author_login").alias("n_authors"),
     )
     departures = F.sum("n_moves").over(Window.partitionBy("project", "from_status"))
@@ -26,7 +33,7 @@ def step_frequencies(moves: DataFrame) -> DataFrame:
 
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each project how often each status leads to each other one."""
-    return step_frequencies(Helpdesk(spark, data_dir).moves().rows())
+    return step_frequencies(Helpdesk(spark, data_dir).moves())
 
 
 def _issue_routes(moves: DataFrame) -> DataFrame:

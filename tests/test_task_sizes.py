@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.analytics.people import bulk_change_bursts
+from sojourn.analytics.routes import transition_matrix
 from sojourn.operators.groups import in_order, running_sum, split
 from sojourn.streaming.restating import stream_time_in_status
 from tests import builders
@@ -72,3 +74,16 @@ def test_live_periods_are_settled_in_small_tasks(small_tasks, folder):
     periods = stream_time_in_status(small_tasks, folder, batches=2)
     assert largest_task(periods) <= 2 * TASK_ROWS
     assert_matches_sql(periods, folder, "stream_time_in_status")
+
+
+def shuffles_by_issue(rows: DataFrame, capsys) -> list[str]:
+    """The keys of the shuffles that go by the issue and by something else too."""
+    rows.explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", capsys.readouterr().out)
+    return [key for key in keys if "issue_key" in key and "," in key]
+
+
+def test_the_matrix_counts_issues_without_shuffling_them_again(small_tasks, folder, capsys):
+    matrix = transition_matrix(small_tasks, folder)
+    assert not shuffles_by_issue(matrix, capsys)
+    assert_matches_sql(matrix, folder, "transition_matrix")
