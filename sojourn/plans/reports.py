@@ -15,6 +15,7 @@ from sojourn.operators import changelog
 from sojourn.operators.periods import Scope
 from sojourn.operators.report import build_report, table_name
 from sojourn.operators.selection import closed_last_month, with_fields
+from sojourn.runtime import small_splits
 from sojourn.sources.export import Dialect, export_report, read_export
 from sojourn.sources.landing import append_to_landing, read_landing
 from sojourn.sources.responses import take_in_responses
@@ -44,7 +45,8 @@ def time_in_status_report(
     """
     desk = Helpdesk(spark, data_dir)
     report = report_on(desk, desk.log, desk.creations)
-    return Workspace(spark, output_dir).create_table(report_table(as_of), report).orderBy("id")
+    with small_splits(spark):
+        return Workspace(spark, output_dir).create_table(report_table(as_of), report).orderBy("id")
 
 
 def report_global_predecessor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,8 @@ def export_report_csv(
 ) -> DataFrame:
     """Export the month's report for spreadsheets, saving it first if need be, and return the files' content."""
     desk, workspace, table = Helpdesk(spark, data_dir), Workspace(spark, output_dir), report_table(as_of)
-    workspace.ensure_table(table, lambda: report_on(desk, desk.log, desk.creations))
+    with small_splits(spark):
+        workspace.ensure_table(table, lambda: report_on(desk, desk.log, desk.creations))
     return read_export(spark, export_report(workspace, table, dialect, strict), dialect)
 
 
@@ -89,7 +92,8 @@ class _MonthlyRun:
         return self.workspace.ensure_table(name, lambda: read_staging_csv(self.desk.spark, files, feed).select(typed))
 
     def save_report(self, log: DataFrame, creations: DataFrame) -> DataFrame:
-        return self.workspace.ensure_table(self.table, lambda: report_on(self.desk, log, creations))
+        with small_splits(self.desk.spark):
+            return self.workspace.ensure_table(self.table, lambda: report_on(self.desk, log, creations))
 
 
 def monthly_report_job(

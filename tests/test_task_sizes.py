@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from sojourn.analytics.people import bulk_change_bursts
 from sojourn.analytics.routes import transition_matrix
 from sojourn.operators.groups import in_order, running_sum, split
+from sojourn.plans.reports import export_report_csv
+from sojourn.sources import export
 from sojourn.streaming.restating import stream_time_in_status
 from tests import builders
 from tests.builders import WAITING, WORKING, at, change, write_helpdesk
@@ -87,3 +89,17 @@ def test_the_matrix_counts_issues_without_shuffling_them_again(small_tasks, fold
     matrix = transition_matrix(small_tasks, folder)
     assert not shuffles_by_issue(matrix, capsys)
     assert_matches_sql(matrix, folder, "transition_matrix")
+
+
+@pytest.fixture
+def export_tasks(monkeypatch):
+    """The rows in the largest task of each export."""
+    sizes, write = [], export._write_csv
+    monkeypatch.setattr(export, "_write_csv", lambda rows, *to: (sizes.append(largest_task(rows)), write(rows, *to)))
+    return sizes
+
+
+def test_an_export_is_sorted_in_small_tasks(small_tasks, folder, export_tasks):
+    assert_matches_sql(export_report_csv(small_tasks, folder), folder, "export_report_csv")
+    assert max(export_tasks) <= 2 * TASK_ROWS
+    assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes", None) is None
