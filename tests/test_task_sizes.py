@@ -14,6 +14,7 @@ from sojourn.analytics.routes import transition_matrix
 from sojourn.operators.groups import in_order, running_sum, split
 from sojourn.plans.reports import export_report_csv
 from sojourn.sources import export
+from sojourn.steps.storage import exported_report_tally
 from sojourn.streaming.restating import stream_time_in_status
 from tests import builders
 from tests.builders import WAITING, WORKING, at, change, write_helpdesk
@@ -103,3 +104,8 @@ def test_an_export_is_sorted_in_small_tasks(small_tasks, folder, export_tasks):
     assert_matches_sql(export_report_csv(small_tasks, folder), folder, "export_report_csv")
     assert max(export_tasks) <= 2 * TASK_ROWS
     assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_tallied_export_is_sorted_in_small_tasks(small_tasks, folder, export_tasks):
+    assert_matches_sql(exported_report_tally(small_tasks, folder), folder, "exported_report_tally")
+    assert max(export_tasks) <= 2 * TASK_ROWS
