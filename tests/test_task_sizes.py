@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.analytics.people import bulk_change_bursts
+from sojourn.analytics.rework import ping_pong_runs
 from sojourn.analytics.routes import transition_matrix
 from sojourn.operators.groups import in_order, running_sum, split
 from sojourn.plans.reports import export_report_csv
@@ -109,3 +110,9 @@ def test_an_export_is_sorted_in_small_tasks(small_tasks, folder, export_tasks):
 def test_a_tallied_export_is_sorted_in_small_tasks(small_tasks, folder, export_tasks):
     assert_matches_sql(exported_report_tally(small_tasks, folder), folder, "exported_report_tally")
     assert max(export_tasks) <= 2 * TASK_ROWS
+
+
+def test_bouncing_runs_are_found_in_small_tasks(small_tasks, folder):
+    runs = ping_pong_runs(small_tasks, folder)
+    assert largest_task(runs, "n_moves") <= 2 * TASK_ROWS
+    assert_matches_sql(runs, folder, "ping_pong_runs")
