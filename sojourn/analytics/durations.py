@@ -71,19 +71,26 @@ def issue_flow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_efficiency(desk.stays(), desk.classes)
 
 
+def _monthly_totals(stays: DataFrame) -> DataFrame:
+    """Each issue's totals by month and status, marking its first row of all and its first in each month."""
+    totals = totals_by_status(stays, month_of("ended").alias("month")).withColumn("report_month", format_month("month"))
+    previous = F.lag("report_month").over(Window.partitionBy("issue_key").orderBy("report_month"))
+    marks = {"opens_issue": previous.isNull(), "opens_month": ~previous.eqNullSafe(F.col("report_month"))}
+    return totals.withColumns(marks)
+
+
 def rolled_up(stays: Groups) -> DataFrame:
-    """Totals at four levels of detail. Stays are summed per issue first, so the levels multiply few rows."""
+    """Totals at four levels of detail. An issue counts on its first row in a group, so no level has to hold keys."""
     levels = ("report_month", "project", "status")
-    per_issue = stays.transform(totals_by_status, month_of("ended").alias("month")).rows()
-    totals = per_issue.select("*", format_month("month").alias("report_month"), project()).rollup(*levels).agg(
+    totals = stays.transform(_monthly_totals).rows().select("*", project()).rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
-        *_sums("n_periods"),
-        F.count_distinct("issue_key").alias("n_issues"),
-        *_sums("work_seconds", "elapsed_seconds"),
-    )
-    return totals.fillna(ALL).select(
-        "detail_level", *levels, "n_periods", "n_issues", "work_seconds", "elapsed_seconds"
+        *_sums("n_periods", "work_seconds", "elapsed_seconds"),
+        F.count_if("opens_issue").alias("n_overall"),
+        F.count_if("opens_month").alias("n_in_month"),
+        F.count("*").alias("n_in_status"),
     )
+    n_issues = F.expr("CASE detail_level WHEN 0 THEN n_overall WHEN 3 THEN n_in_status ELSE n_in_month END AS n_issues")
+    return totals.fillna(ALL).select("detail_level", *levels, "n_periods", n_issues, "work_seconds", "elapsed_seconds")
 
 
 def status_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

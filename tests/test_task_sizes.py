@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.analytics.durations import status_time_rollup
 from sojourn.analytics.people import bulk_change_bursts
 from sojourn.analytics.rework import ping_pong_runs
 from sojourn.analytics.routes import transition_matrix
@@ -116,3 +117,9 @@ def test_bouncing_runs_are_found_in_small_tasks(small_tasks, folder):
     runs = ping_pong_runs(small_tasks, folder)
     assert largest_task(runs, "n_moves") <= 2 * TASK_ROWS
     assert_matches_sql(runs, folder, "ping_pong_runs")
+
+
+def test_the_rollup_counts_issues_without_shuffling_them_again(small_tasks, folder, capsys):
+    totals = status_time_rollup(small_tasks, folder)
+    assert not shuffles_by_issue(totals, capsys)
+    assert_matches_sql(totals, folder, "status_time_rollup")
