@@ -13,6 +13,7 @@ from sojourn.operators.groups import split
 from sojourn.operators.periods import numbered_periods
 from sojourn.operators.report import REPORT_COLUMNS, describe_periods, with_intervals
 from sojourn.operators.selection import SAVED_FILTERS, matching_saved_filter
+from sojourn.runtime import materialize, small_splits
 from sojourn.sources.workspace import Workspace
 
 _INPUTS = ("status_log", "issue_creations", "tracker_issues", "status_classes", "calendar_overrides")
@@ -33,11 +34,12 @@ def custom_report(
     Each of ``fields``, which may be any field that the issues have, adds a column.
     """
     issues = matching_saved_filter(desk.issues, saved_filter, saved)
-    values = F.struct(*(_field_value(issues, field_id) for field_id in fields)).alias("fields")
-    log = split(desk.log, ["issue_key"]).lookup(issues.select("issue_key", values), "inner").rows()
-    periods = numbered_periods(log, desk.creations, desk.workflow)
+    values = [F.struct(*(_field_value(issues, field_id) for field_id in fields)).alias("fields")] if fields else []
+    chosen = split(desk.log, ["issue_key"]).spread().lookup(issues.select("issue_key", *values), "inner").rows()
+    # Numbering reads its input several times.
+    periods = numbered_periods(materialize(chosen.drop("author_login")), desk.creations, desk.workflow)
     report = describe_periods(periods, desk.classes, desk.calendar, desk.workflow)
-    return with_intervals(report.select(*REPORT_COLUMNS, "fields.*"))
+    return with_intervals(report.select(*REPORT_COLUMNS, *(["fields.*"] if fields else [])))
 
 
 def custom_report_job(
@@ -56,4 +58,5 @@ def custom_report_job(
     workspace, folder = Workspace(spark, output_dir), Helpdesk(spark, data_dir)
     unnamed = [name for name in _INPUTS if not folder.catalog_name(name) and folder.has(name)]
     tables = {name: workspace.register(f"input_{name}", folder.path(name)) for name in unnamed}
-    return workspace.replace_table(table, custom_report(Helpdesk(spark, data_dir, tables), saved_filter, fields))
+    with small_splits(spark):
+        return workspace.replace_table(table, custom_report(Helpdesk(spark, data_dir, tables), saved_filter, fields))

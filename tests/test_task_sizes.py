@@ -13,7 +13,9 @@ from sojourn.analytics.durations import status_time_rollup
 from sojourn.analytics.people import bulk_change_bursts
 from sojourn.analytics.rework import ping_pong_runs
 from sojourn.analytics.routes import transition_matrix
+from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import in_order, running_sum, split
+from sojourn.plans.custom import custom_report
 from sojourn.plans.reports import export_report_csv
 from sojourn.sources import export
 from sojourn.steps.storage import exported_report_tally
@@ -123,3 +125,11 @@ def test_the_rollup_counts_issues_without_shuffling_them_again(small_tasks, fold
     totals = status_time_rollup(small_tasks, folder)
     assert not shuffles_by_issue(totals, capsys)
     assert_matches_sql(totals, folder, "status_time_rollup")
+
+
+@pytest.mark.parametrize("fields", [[], ["priority"]])
+def test_a_custom_report_joins_the_log_once_in_small_tasks(small_tasks, folder, fields):
+    report = custom_report(Helpdesk(small_tasks, folder), "escalated", fields)
+    chosen = [file for file in report.inputFiles() if folder not in file]
+    assert len(chosen) >= N_ISSUES * N_MOVES / TASK_ROWS
+    assert report.count() == N_ISSUES // 2 * N_MOVES
