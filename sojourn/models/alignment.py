@@ -9,12 +9,13 @@ any status to any other. These summaries fix the status at every cut, and then a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ _STEPS = (
 )
 
 Move = tuple[str | None, str | None]
+Columns = Mapping[str, Sequence]
 
 
 class _Model:
@@ -46,17 +48,34 @@ class _Model:
         # The step out of the start is never logged, so it is not missed.
         lengths[self.number[START]] -= 1
         self._distances = np.minimum(lengths, self.standing)
-
-    def advance(self, costs: np.ndarray, move: Move) -> np.ndarray | int:
+        # For each move that can be kept, where it leads and what keeping it costs from each status.
+        self._keeping = {
+            (old, new): (self.number[new], self._distances[:, self.number[old]] + steps - 1)
+            for (old, new), steps in self._lengths.items()
+            if END not in (old, new)
+        }
+
+    def advance(self, costs: np.ndarray, move: Move) -> int:
         """Update the ``costs`` of standing in each status. Returns where a kept move came from, or -1 to drop it."""
-        if move not in self._lengths or END in move:
-            costs += 1
+        if move not in self._keeping:
+            costs += 1.0
+            return -1
+        new, extra = self._keeping[move]
+        keeping = costs + extra
+        origin = int(keeping.argmin())
+        costs += 1.0
+        if keeping[origin] > costs[new]:
             return -1
-        old, new = self.number[move[0]], self.number[move[1]]
-        keeping = costs + (self._distances[:, old] + self._lengths[move] - 1)
-        costs += 1
-        costs[..., new] = np.minimum(costs[..., new], least := keeping.min(axis=-1))
-        return np.where(least == costs[..., new], keeping.argmin(axis=-1), -1)
+        costs[new] = keeping[origin]
+        return origin
+
+    def crossing(self, moves: Sequence[Move]) -> np.ndarray:
+        """The least cost of getting through ``moves`` from each status to each."""
+        # Counted against dropping every move, only the status that a move enters changes its cost.
+        costs = self.standing.copy()
+        for new, extra in filter(None, map(self._keeping.get, moves)):
+            costs[:, new] = np.minimum(costs[:, new], (costs + extra).min(axis=1) - 1.0)
+        return costs + len(moves)
 
     def finish(self, costs: np.ndarray, last_status: str | None) -> tuple[int, str | None]:
         """The cheapest status to stop in, and the final status that has to be reached from there, if any."""
@@ -65,23 +84,26 @@ class _Model:
         return int((costs + self._distances[:, self.number[last_status]]).argmin()), last_status
 
 
-def _chunks(rows: pa.Table) -> Iterator[tuple[list[dict], tuple[Move, ...]]]:
-    ordered = rows.sort_by([("issue_key", "ascending"), ("move_no", "ascending")]).to_pylist()
-    for _, chunk in groupby(ordered, lambda row: (row["issue_key"], row["chunk"])):
-        chunk = list(chunk)
-        yield chunk, tuple((row["from_status"], row["to_status"]) for row in chunk)
+def _columns(rows: pa.Table) -> dict[str, pa.ChunkedArray]:
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def _chunks(rows: pa.Table) -> tuple[pa.Table, np.ndarray, list[tuple[Move, ...]]]:
+    """The rows in order, the places that bound their chunks, and the moves of each chunk."""
+    ordered = rows.sort_by([("issue_key", "ascending"), ("move_no", "ascending")])
+    differs = pc.or_(*(pc.not_equal(ordered[name][1:], ordered[name][:-1]) for name in ("issue_key", "chunk")))
+    bounds = np.flatnonzero(np.concatenate([[True], differs.to_numpy(), [True]]))
+    moves = tuple(zip(ordered["from_status"].to_numpy(), ordered["to_status"].to_numpy()))
+    return ordered, bounds, [moves[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
-def _summaries(rows: pa.Table, model: _Model) -> Iterator[dict]:
-    for chunk, moves in _chunks(rows):
-        costs = model.standing.copy()
-        for move in moves:
-            model.advance(costs, move)
-        yield chunk[-1] | {"costs": costs.tobytes()}
+def _summaries(rows: pa.Table, model: _Model) -> Columns:
+    ordered, bounds, chunks = _chunks(rows)
+    return _columns(ordered.take(bounds[1:] - 1)) | {"costs": [model.crossing(moves).tobytes() for moves in chunks]}
 
 
-def _cuts(summaries: pa.Table, model: _Model) -> Iterator[dict]:
-    ordered = summaries.sort_by([("issue_key", "ascending"), ("chunk", "ascending")]).to_pylist()
+def _cuts(summaries: pa.Table, model: _Model) -> Columns:
+    ordered, cuts = summaries.sort_by([("issue_key", "ascending"), ("chunk", "ascending")]).to_pylist(), []
     for _, chunks in groupby(ordered, lambda row: row["issue_key"]):
         costs, entries = model.standing[model.number[START]], []
         for chunk in chunks:
@@ -90,34 +112,41 @@ def _cuts(summaries: pa.Table, model: _Model) -> Iterator[dict]:
             entries.append((chunk, totals.argmin(axis=0)))
         status, _ = model.finish(costs, chunk["to_status"])
         for chunk, entry in reversed(entries):
-            yield chunk | {"entry": int(entry[status]), "exit": status}
+            cuts.append((chunk["issue_key"], chunk["chunk"], int(entry[status]), status))
             status = int(entry[status])
+    return dict(zip(("issue_key", "chunk", "entry", "exit"), zip(*cuts)))
 
 
-def _steps(rows: pa.Table, model: _Model) -> Iterator[dict]:
+def _steps(rows: pa.Table, model: _Model) -> Columns:
     @cache
-    def walk(moves: Sequence[Move], entry: int | None, exit_: int | None, is_last: bool) -> list[tuple[int, dict]]:
+    def walk(moves: Sequence[Move], entry: int | None, exit_: int | None, is_last: bool) -> np.ndarray:
+        """Per step: its move's place, whether it is logged and kept, and the status numbers of an unlogged one."""
         costs = model.standing[model.number[START] if entry is None else entry].copy()
-        origins = [int(model.advance(costs, move)) for move in moves]
+        origins = [model.advance(costs, move) for move in moves]
         status, final = model.finish(costs, moves[-1][1] if is_last else None)
         status, steps = status if exit_ is None else exit_, []
 
         def bridge(place: int, target: str | None) -> None:
             if target not in (None, model.statuses[status]):
-                steps.append((place, {"from_status": model.statuses[status], "to_status": target, "logged": False}))
+                steps.append((place, False, True, status, model.number[target]))
 
         bridge(len(moves) - 1, final)
         for place in reversed(range(len(moves))):
             is_kept = origins[place] >= 0 and moves[place][1] == model.statuses[status]
-            steps.append((place, {"kept": is_kept}))
+            steps.append((place, True, is_kept, 0, 0))
             if is_kept:
                 status = origins[place]
                 bridge(place, moves[place][0])
-        return steps
+        return np.array(steps, np.int64)
 
-    for chunk, moves in _chunks(rows):
-        for place, step in walk(moves, chunk[0]["entry"], chunk[0]["exit"], chunk[-1]["is_last"]):
-            yield chunk[place] | {"logged": True, "kept": True} | step
+    ordered, bounds, chunks = _chunks(rows)
+    ends = ordered.select(["entry", "exit", "is_last"]).take(bounds[1:] - 1).to_pydict()
+    walks = list(map(walk, chunks, *ends.values()))
+    places, logged, kept, old, new = np.concatenate(walks).T
+    steps = _columns(ordered.take(places + np.repeat(bounds[:-1], list(map(len, walks)))))
+    for name, numbers in (("from_status", old), ("to_status", new)):
+        steps[name] = pc.if_else(logged == 1, steps[name], pa.array(model.statuses).take(numbers))
+    return steps | {"logged": logged == 1, "kept": kept == 1}
 
 
 def _with_model(
@@ -125,7 +154,7 @@ def _with_model(
     together: Sequence[str],
     n_bundles: int,
     routes: DataFrame,
-    work: Callable[[pa.Table, _Model], Iterator[dict]],
+    work: Callable[[pa.Table, _Model], Columns],
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on bundles of one project's rows. Rows that agree in ``together`` are in the same bundle."""
@@ -134,7 +163,7 @@ def _with_model(
     models = materialize(bundled.select("project", "bundle").distinct().join(lengths, "project"))
     target = arrow_schema(schema)
     return bundled.groupBy("project", "bundle").cogroup(models.groupBy("project", "bundle")).applyInArrow(
-        lambda bundle, model: pa.Table.from_pylist(list(work(bundle, _Model(model))), target), schema
+        lambda bundle, model: pa.Table.from_pydict(work(bundle, _Model(model)), target), schema
     )
 
 

@@ -145,18 +145,20 @@ def align(steps: DataFrame, routes: DataFrame) -> DataFrame:
     A deviation's ``cost`` is the number of statuses or moves that would have to be added, or 1 if the move
     would have to be dropped. Fitness is the issue's moves over its moves and costs together.
     """
-    compared = _compare_with_model(steps, routes)
-    issues = materialize(
-        compared.groupBy("project", "issue_key").agg(
-            F.count_if("logged").alias("n_moves"),
-            F.count("deviation").alias("n_deviations"),
-            F.expr("count_if(logged) / (count_if(logged) + sum(cost))").alias("fitness"),
-        )
+    route = F.when(F.col("kept"), F.array_join("route", ROUTE_SEPARATOR))
+    details = ["deviation", "seq", "stop_time", "from_status", "to_status", "model_route", "cost"]
+    compared = _compare_with_model(steps, routes).withColumn("model_route", route)
+    deviations = materialize(compared.where("deviation IS NOT NULL").select("issue_key", *details))
+
+    tallied = steps.select("issue_key", "logged").unionByName(deviations, allowMissingColumns=True)
+    per_issue = tallied.groupBy("issue_key").agg(
+        F.count_if("logged").alias("n_moves"),
+        F.count("deviation").alias("n_deviations"),
+        F.expr("count_if(logged) / (count_if(logged) + coalesce(sum(cost), 0))").alias("fitness"),
     )
+    issues = materialize(per_issue.select(project(), "*"))
 
-    route = F.when(F.col("kept"), F.array_join("route", ROUTE_SEPARATOR))
-    details = ["deviation", "seq", "stop_time", "from_status", "to_status", route.alias("model_route"), "cost"]
-    deviating = split(compared.where("deviation IS NOT NULL"), ["issue_key"]).lookup(issues.drop("project"), "inner")
+    deviating = split(deviations, ["issue_key"]).lookup(issues, "inner")
     conforming = issues.where("n_deviations = 0").selectExpr("*", "'none' AS deviation", "0L AS cost")
     return deviating.rows().select(*issues.columns, *details).unionByName(conforming, allowMissingColumns=True)
 

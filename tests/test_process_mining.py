@@ -11,10 +11,11 @@ from itertools import count, pairwise
 import pytest
 
 from sojourn.models import alignment
-from sojourn.models.conformance import Support, discover_workflow_model, workflow_model_steps
+from sojourn.models.conformance import Support, align, discover_workflow_model, workflow_model_steps
 from sojourn.models.shifts import explain_duration_shifts
+from sojourn.runtime import materialize
 from sojourn.sources.workspace import Workspace
-from tests.builders import NEW, at, change, issue, tuples, write_helpdesk
+from tests.builders import NEW, at, change, frame, issue, tuples, write_helpdesk
 
 
 @pytest.mark.parametrize("chunk_moves", [2, 4096])
@@ -78,6 +79,24 @@ def test_a_planted_workflow_and_its_deviations_are_found(splitting, tmp_path, mo
     }
 
 
+def test_the_steps_are_held_against_the_model_only_once(spark):
+    paths = [["(start)", "new"], ["new", "done"], ["(start)", "new", "done"]]
+    routes = frame(
+        spark,
+        [("A", path[0], path[-1], path) for path in paths],
+        "project STRING, from_status STRING, to_status STRING, route ARRAY<STRING>",
+    )
+    moves = [("A-1", "done", True), ("A-2", "odd", False), ("A-2", "done", True)]
+    rows = [("A", key, seq, at("2023-04-03"), "new", new, True, kept) for seq, (key, new, kept) in enumerate(moves)]
+    steps = materialize(frame(spark, rows, alignment._STEPS))
+    aligned = align(steps, routes)
+    assert not set(aligned.inputFiles()) & set(steps.inputFiles())
+    assert sorted(tuples(aligned, "project", "issue_key", "n_moves", "deviation", "fitness")) == [
+        ("A", "A-1", 1, "none", 1),
+        ("A", "A-2", 2, "unknown_status", 2 / 3),
+    ]
+
+
 def test_every_step_is_listed_with_its_support_or_the_reason_for_its_rejection(spark, tmp_path):
     histories = 6 * [[("new", "closed")]] + 2 * [[("new", "closed"), ("lost", "closed")]] + [[("new", "odd")]]
     steps = [(f"A-{number}", *step) for number, history in enumerate(histories) for step in history]
