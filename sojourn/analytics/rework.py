@@ -57,25 +57,32 @@ def rework_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes(desk.moves(), desk.calendar, desk.workflow)
 
 
+def _mirrors(other: str) -> Column:
+    """Whether a move and the one in the column ``other`` undo each other. Never null."""
+    swapped = f"from_status = {other}.to_status AND to_status = {other}.from_status"
+    return F.expr(f"({swapped} AND from_status <> to_status) IS TRUE")
+
+
 def bouncing_runs(moves: Groups, min_moves: int) -> DataFrame:
-    """The longest stretches in which every move undoes the one before."""
-    reverses = F.expr(
-        "from_status = previous.to_status AND to_status = previous.from_status AND from_status <> to_status"
-    )
-    first_move = F.when(reverses, None).otherwise(F.struct("seq", "from_status", "to_status"))
-    marked = moves.scan(previous=before(F.struct("from_status", "to_status"))).scan(first=latest(first_move))
-    run = [
+    """The longest stretches in which every move undoes the one before.
+
+    A run is known from its first and last move and their numbers, so its moves are never gathered.
+    """
+    step, opens, closes = F.struct("from_status", "to_status"), ~_mirrors("previous"), ~_mirrors("following")
+    first_move = F.when(opens, F.struct("seq", "from_status", "to_status", "stop_time", "move_no"))
+    numbered = moves.scan(move_no=running_sum(F.lit(1)), previous=before(step), following=after(step))
+    # A move that both opens and closes a run is all of that run.
+    ends = numbered.transform(DataFrame.where, opens != closes if min_moves > 1 else opens | closes)
+    runs = ends.scan(first=latest(first_move)).rows().where(closes).select(
         F.col("first.seq").alias("first_seq"),
         "issue_key",
         F.col("first.from_status").alias("status_a"),
         F.col("first.to_status").alias("status_b"),
-    ]
-    extent = [
-        F.count("*").alias("n_moves"),
-        F.min("stop_time").alias("started_at"),
-        F.max("stop_time").alias("ended_at"),
-    ]
-    return marked.transform(lambda rows: rows.groupBy(*run).agg(*extent)).rows().where(F.col("n_moves") >= min_moves)
+        F.expr("move_no - first.move_no + 1").alias("n_moves"),
+        F.col("first.stop_time").alias("started_at"),
+        F.col("stop_time").alias("ended_at"),
+    )
+    return runs.where(F.col("n_moves") >= min_moves)
 
 
 def ping_pong_runs(spark: SparkSession, data_dir: str, min_moves: int = 4) -> DataFrame:

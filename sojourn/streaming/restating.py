@@ -90,9 +90,7 @@ def restated_stays(arrived: AppendTable, number: int, desk: Helpdesk) -> Restate
     earlier = arrived.read(last=number - 1, keys=batch)
     history = histories(earlier.withColumn("stored_as", F.col("seq")).unionByName(batch, allowMissingColumns=True))
     reach = _reach(history, batch)
-    moves = _resumed(history, reach).collapse(
-        CHANGE_COLUMNS, *(F.min(name).alias(name) for name in ("seq", "stored_as"))
-    )
+    moves = _resumed(history, reach).collapse(CHANGE_COLUMNS, lowest=["seq", "stored_as"])
 
     is_fresh = F.expr("NOT seq <=> stored_as")
     paired = moves.scan(previous_stop=before("stop_time"), follows_fresh=before(is_fresh))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.analytics.durations import status_time_rollup
 from sojourn.analytics.people import bulk_change_bursts
 from sojourn.analytics.rework import ping_pong_runs
 from sojourn.analytics.routes import transition_matrix
+from sojourn.crosscheck import sql_for
 from sojourn.helpdesk import Helpdesk
 from sojourn.operators.groups import in_order, running_sum, split
 from sojourn.plans.custom import custom_report
@@ -22,7 +24,7 @@ from sojourn.steps.storage import exported_report_tally
 from sojourn.streaming.restating import stream_time_in_status
 from tests import builders
 from tests.builders import WAITING, WORKING, at, change, write_helpdesk
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 
 TASK_ROWS = 100
 N_ISSUES, N_MOVES = 400, 4
@@ -121,6 +123,55 @@ def test_bouncing_runs_are_found_in_small_tasks(small_tasks, folder):
     assert_matches_sql(runs, folder, "ping_pong_runs")
 
 
+@pytest.fixture
+def looping_folder(tmp_path):
+    """One issue has most of the log: runs of many lengths, tied times, missing statuses and copies."""
+    dice, log = random.Random(5), []
+    for seq in range(24 * TASK_ROWS):
+        step = (WAITING, WORKING) if seq % 2 else (WORKING, WAITING)
+        if seq > 5 * TASK_ROWS and dice.random() < 0.2:
+            step = dice.choice([step[::-1], (WORKING, WORKING), (None, WORKING)])
+        key = "A-1" if seq < 20 * TASK_ROWS else f"B-{seq // 10}"
+        log.append(change(seq, key, str(at("2023-04-03 10:00") + timedelta(minutes=seq // 2)), *step))
+    copies = dice.sample(log, TASK_ROWS) + 5 * TASK_ROWS * [log[7]]
+    log += [(seq, *row[1:]) for seq, row in enumerate(copies, len(log))]
+    return write_helpdesk(tmp_path, status_log=log)
+
+
+def test_the_copies_of_a_heavy_issue_are_merged_in_small_tasks(small_tasks, looping_folder):
+    moves = Helpdesk(small_tasks, looping_folder).moves().rows()
+    assert largest_task(moves) <= 2 * TASK_ROWS
+    assert_same_table(moves.toArrow(), run_sql(looping_folder, sql_for("moves")).select(moves.columns))
+
+
+@pytest.mark.parametrize("min_moves", [1, 2, 4])
+def test_the_runs_of_a_heavy_issue_are_found_in_small_tasks(small_tasks, looping_folder, min_moves):
+    runs = ping_pong_runs(small_tasks, looping_folder, min_moves)
+    assert largest_task(runs) * min_moves <= 2 * TASK_ROWS
+    query = sql_for("ping_pong_runs").replace("n_moves >= 4", f"n_moves >= {min_moves}")
+    assert_same_table(runs.toArrow(), run_sql(looping_folder, query))
+
+
+def test_the_log_is_read_in_small_splits_under_the_callers_settings(small_tasks, tmp_path):
+    log = small_tasks.range(20 * TASK_ROWS, numPartitions=20).selectExpr("id AS seq", "'A-1' AS ISSUE_KEY")
+    log.write.parquet(str(tmp_path / "status_log.parquet"))
+    small_tasks.conf.set("spark.sojourn.maxSplitBytes", "4k")
+    small_tasks.conf.set("spark.sql.caseSensitive", "true")
+    read = Helpdesk(small_tasks, tmp_path).log
+    assert largest_task(read) == TASK_ROWS
+    assert read.where("issue_key IS NULL").count() == 20 * TASK_ROWS
+    assert read.sparkSession is small_tasks
+    assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert SparkSession.active().conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_session_that_was_given_application_settings_reads_small_splits_too(small_tasks, tmp_path):
+    session = SparkSession(small_tasks.sparkContext, small_tasks._jsparkSession, {"spark.driver.memory": "1g"})
+    session.range(20, numPartitions=20).toDF("seq").write.parquet(str(tmp_path / "branch_log.parquet"))
+    session.conf.set("spark.sojourn.maxSplitBytes", "4k")
+    assert largest_task(Helpdesk(session, tmp_path).branch_log) == 1
+
+
 def test_the_rollup_counts_issues_without_shuffling_them_again(small_tasks, folder, capsys):
     totals = status_time_rollup(small_tasks, folder)
     assert not shuffles_by_issue(totals, capsys)
