@@ -13,7 +13,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from sojourn.operators.groups import Groups, after, before, split
 from sojourn.operators.periods import drop_copies, histories, measure_stays
 from sojourn.operators.selection import of_issues_in
 from sojourn.operators.sessions import sessions
-from sojourn.runtime import is_small, materialize
+from sojourn.runtime import is_small, materialize, materialize_observing
 from sojourn.schemas import CHANGE_COLUMNS
 from sojourn.sources.journal import AppendTable, KeyedTable
 from sojourn.streaming.run import DEFAULT_BATCHES, StreamRun
@@ -37,16 +37,25 @@ _PERIODS = (
 _ALERTS = "seq BIGINT, issue_key STRING, status STRING, alert_time TIMESTAMP_NTZ, cleared_at TIMESTAMP_NTZ"
 _SESSIONS = "author_login STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_changes BIGINT, n_issues BIGINT"
 
-# The rows to put in place, and the stored rows that they supersede.
-Restatement = tuple[DataFrame, DataFrame]
+# The rows to put in place, and the stored rows that they supersede, if there can be any.
+Restatement = tuple[DataFrame, DataFrame | None]
 
 
 def _keep_current(
-    run: StreamRun, log: DataFrame, key: str, table: KeyedTable, restate: Callable[[AppendTable, int], Restatement]
+    run: StreamRun,
+    log: DataFrame,
+    key: str,
+    table: KeyedTable,
+    restate: Callable[[AppendTable, int], Restatement],
+    marked: bool = True,
 ) -> DataFrame:
-    """After each batch, upsert what ``restate`` makes of its number and the history, partitioned by ``key``."""
+    """After each batch, upsert what ``restate`` makes of its number and the history, partitioned by ``key``.
+
+    A ``marked`` history keeps the latest time of each batch, which costs a pass over the batch.
+    """
     changes = log.where(is_placed())
-    arrived = run.append_table(f"{table.name}_history", changes, by=key, high=clock_micros("stop_time"))
+    high = clock_micros("stop_time") if marked else None
+    arrived = run.append_table(f"{table.name}_history", changes, by=key, high=high)
 
     def upsert(number: int) -> None:
         table.write(number, *restate(arrived, number))
@@ -63,21 +72,20 @@ def _earliest_mark(rows: DataFrame, moment: str) -> int | None:
     return rows.agg(F.min(clock_micros(moment))).first()[0]
 
 
-def _first_news(news: DataFrame, key: str) -> DataFrame:
-    return news.groupBy(key).agg(F.min("stop_time").alias("since"))
+def _first_news(news: DataFrame, key: str, *more: Column) -> DataFrame:
+    return news.groupBy(key).agg(F.min("stop_time").alias("since"), *more)
 
 
 def _touched(history: Groups, keys: DataFrame) -> Groups:
     """Join the history to one row per key. A few keys thin a long history out before it is shuffled."""
-    has_many = history.n_tasks is not None and not is_small(keys)
+    has_many = history.n_tasks is not None and (history.is_spread or not is_small(keys))
     return (history.spread() if has_many else history).lookup(keys, "inner")
 
 
-def _reach(history: Groups, news: DataFrame) -> DataFrame:
-    """For each issue in ``news``, its earliest time there (``since``) and the last one before that (``resume_at``)."""
+def _reach(touched: Groups, *more: Column) -> DataFrame:
+    """For each issue, the last time before its earliest news (``resume_at``), and any ``more`` aggregates."""
     resume_at = F.expr("coalesce(max(stop_time) FILTER (WHERE stop_time < since), since) AS resume_at")
-    touched = _touched(history, _first_news(news, "issue_key"))
-    return materialize(touched.transform(lambda rows: rows.groupBy("issue_key", "since").agg(resume_at)).rows())
+    return touched.transform(lambda rows: rows.groupBy("issue_key", "since").agg(resume_at, *more)).rows()
 
 
 def _resumed(history: Groups, reach: DataFrame) -> Groups:
@@ -85,12 +93,26 @@ def _resumed(history: Groups, reach: DataFrame) -> Groups:
 
 
 def restated_stays(arrived: AppendTable, number: int, desk: Helpdesk) -> Restatement:
-    """The stays that a fresh move ends or starts. A move is fresh if it is new, or a copy gave it a lower ``seq``."""
+    """The stays that a fresh move ends or starts. A move is fresh if it is new, or a copy gave it a lower ``seq``.
+
+    Only a move that is renamed in this way has a row to withdraw. Any other keeps its ``seq`` and can only gain
+    moves ahead of it, so its stay is replaced but never lost.
+    """
     batch = arrived.batch(number)
-    earlier = arrived.read(last=number - 1, keys=batch)
-    history = histories(earlier.withColumn("stored_as", F.col("seq")).unionByName(batch, allowMissingColumns=True))
-    reach = _reach(history, batch)
-    moves = _resumed(history, reach).collapse(CHANGE_COLUMNS, lowest=["seq", "stored_as"])
+    firsts = materialize(_first_news(batch, "issue_key", F.min("seq").alias("lowest_seq")))
+    earlier = arrived.read(last=number - 1, keys=firsts).selectExpr("*", "seq AS stored_as", "true AS is_stored")
+    history = histories(earlier.unionByName(batch, allowMissingColumns=True))
+
+    # No row of the batch lies before its issue's first news, so only the stored rows are searched.
+    stored = _touched(history.transform(DataFrame.where, "is_stored"), firsts)
+    may_rename = F.expr("bool_or(stop_time >= since AND stored_as > lowest_seq) AS may_rename")
+    every_issue = firsts.join(_reach(stored, may_rename).drop("since"), "issue_key", "left")
+    reach, seen = materialize_observing(
+        every_issue.selectExpr("issue_key", "coalesce(resume_at, since) AS resume_at", "may_rename"),
+        may_rename=F.bool_or("may_rename"),
+    )
+    resumed = _resumed(history.spread() if stored.is_spread else history, reach)
+    moves = resumed.collapse(CHANGE_COLUMNS, lowest=["seq", "stored_as"])
 
     is_fresh = F.expr("NOT seq <=> stored_as")
     paired = moves.scan(previous_stop=before("stop_time"), follows_fresh=before(is_fresh))
@@ -98,8 +120,8 @@ def restated_stays(arrived: AppendTable, number: int, desk: Helpdesk) -> Restate
 
     stays = measure_stays(changed, of_issues_in(desk.creations, reach), desk.calendar, desk.workflow).rows()
     restated = stays.withColumns({"start_time": F.col("started"), "stop_time": F.col("ended")})
-    superseded = changed.rows().selectExpr("stored_as AS seq").dropna()
-    return restated.select(StructType.fromDDL(_PERIODS).names), superseded
+    renamed = moves.rows().where("seq < stored_as").selectExpr("stored_as AS seq")
+    return restated.select(StructType.fromDDL(_PERIODS).names), renamed if seen["may_rename"] else None
 
 
 def stream_time_in_status(
@@ -108,7 +130,7 @@ def stream_time_in_status(
     """Keep the stays and their working time current as changes arrive, restating a stay that a late change splits."""
     run = StreamRun(spark, data_dir, output_dir, batches)
     periods = KeyedTable(run.workspace, "live_periods", _PERIODS, ["seq"])
-    return _keep_current(run, run.log(), "issue_key", periods, partial(restated_stays, desk=run.desk))
+    return _keep_current(run, run.log(), "issue_key", periods, partial(restated_stays, desk=run.desk), marked=False)
 
 
 def restated_alerts(
@@ -126,7 +148,7 @@ def restated_alerts(
 
     news = batch.union(just_due)
     history = histories(arrived.read(last=number, keys=news))
-    reach = _reach(history, news)
+    reach = materialize(_reach(_touched(history, _first_news(news, "issue_key"))))
     moves = drop_copies(_resumed(history, reach)).scan(cleared_at=after("stop_time")).rows()
     due = F.col("stop_time") + patience
     raised = moves.where(stays_open & (F.coalesce("cleared_at", clock) > due)).select(

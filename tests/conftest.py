@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -42,3 +43,27 @@ def splitting(spark):
 def sample_dir():
     """The folder of a sample helpdesk, by scale."""
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
+
+
+class Write(NamedTuple):
+    """The optimized plan of one Parquet write, and the files that it reads."""
+
+    plan: str
+    files: list[str]
+
+    def reads(self, name: str) -> bool:
+        return any(name in file for file in self.files)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every Parquet write of the test, intermediate results too."""
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        rows = writer._df
+        writes.append(Write(rows._jdf.queryExecution().optimizedPlan().toString(), rows.inputFiles()))
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return writes

@@ -60,6 +60,32 @@ def test_an_earlier_copy_can_reorder_a_tie_and_leave_a_stay_without_a_start(spar
     assert arrive((1, *tied[1][1:])) == [(5,), (7,)]
 
 
+def test_empty_batches_odd_rows_and_repeated_rows_leave_the_stays_right(spark, tmp_path):
+    arrive = follow(spark, tmp_path, stream_time_in_status, "seq")
+    unplaced = [change(1, None, "2023-04-03 10:00", NEW, WORKING), change(2, "A-1", None, NEW, WORKING)]
+    first, last = change(5, "A-1", "2023-04-03 10:00", None, None, None), change(6, "A-1", "2023-04-04", None, DONE)
+    assert arrive(*unplaced) == []
+    assert arrive(first, last, last) == [(6,)]
+    assert arrive() == [(6,)]
+    assert arrive(first, last, change(7, "A-1", "2023-04-02", DONE, None)) == [(5,), (6,)]
+    assert arrive((3, *first[1:]), (3, *first[1:]), *unplaced) == [(3,), (6,)]
+
+
+@pytest.mark.parametrize(("late_seq", "withdraws"), [(9, False), (1, True)])
+def test_a_batch_of_stays_is_worked_out_once(spark, tmp_path, written, late_seq, withdraws):
+    arrive = follow(spark, tmp_path, stream_time_in_status, "seq")
+    last = change(6, "A-1", "2023-04-03 16:00", WAITING, DONE)
+    arrive(change(5, "A-1", "2023-04-03 10:00", NEW, WORKING), last)
+    written.clear()
+    arrive(change(7, "A-1", "2023-04-03 12:00", WORKING, WAITING), (late_seq, *last[1:]))
+
+    both = [write for write in written if write.reads("_history/00000000-") and write.reads("_history/00000001-")]
+    assert len(both) == 1
+    assert both[0].plan.count("Window [") == 1
+    assert ("false AS _present" in both[0].plan) == withdraws
+    assert not list(tmp_path.glob("out/*_history/*/_high_*"))
+
+
 @pytest.mark.parametrize("job", [stream_time_in_status, stream_stale_issue_alerts, stream_person_sessions])
 def test_a_log_that_arrives_in_no_order_at_all_gives_the_batch_result(splitting, tmp_path, job):
     tables = messy_tables(seed=7)
