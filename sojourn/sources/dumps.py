Scan the dump once and staged lines less often in ingest_growing_dump

Symptom: ingest_growing_dump read 4.25 million rows and 848 MB to load 395,325 rows from a dump of 236 MB.
Evidence: Every run scanned the whole dump twice, to measure it and then to keep its new end; the staged lines were sampled for records of several lines and searched for them again by each reader, even where there were none.
Fix: Measure the dump in the pass that keeps its new end, count the lines of multi-line records while lines are numbered, and put those records together once, only if there are any.
Effect: at 1 GB of input CPU 1666 -> 1781 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 9.04 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6225 -> 6740 s, shuffle 17.00 -> 16.99 GB, spill 2.51 -> 2.51 GB, read 80.55 -> 54.19 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 1582 -> 1734 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 9.04 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.operators.groups import after, before, latest, running_sum, split
@@ -106,13 +106,19 @@ def parse_dump_from(spark: SparkSession, dump: FileEntry, offset: int) -> tuple[
     """
     width = len(_ISSUE_START)
     fragments = read_fragments(spark, {1: dump}, _ISSUE_START).withColumn("size", F.octet_length("text") + width)
-    end, first_block, start = -width, 0, -width
-    for block, size in sorted(fragments.groupBy("block").sum("size").collect()):
-        first_block, start = (block, end) if end <= offset else (first_block, start)
-        end += size
+    # One pass measures the whole dump and keeps the fragments that may end beyond the offset.
+    is_recent, observation = F.col("block_end") + F.col("size") > offset, Observation()
+    measured = fragments.observe(
+        observation,
+        F.zeroifnull(F.sum("size")).alias("bytes"),
+        F.zeroifnull(F.sum(F.when(~is_recent, F.col("size")))).alias("skipped_bytes"),
+        F.count_if(is_recent).alias("n_recent"),
+    )
+    recent, seen = materialize(measured.where(is_recent).drop("block_end")), observation.get
+    start, end = seen["skipped_bytes"] - width, seen["bytes"] - width
 
-    recent = materialize(fragments.where(F.col("block") >= first_block))
-    placed = split(recent, ["file_id"], FRAGMENT_ORDER).scan(stop=running_sum("size")).rows()
+    # ``stop`` is exact after the last skipped fragment. Anything kept before that is old, and still ends by the offset.
+    placed = split(recent, ["file_id"], FRAGMENT_ORDER, seen["n_recent"]).scan(stop=running_sum("size")).rows()
     n_new = F.col("stop") + (start - offset)
     # The fragment in which the old text ends becomes the first, and keeps whatever is new of its separator.
     remainder = F.substr(F.concat(F.lit(_ISSUE_START), "text").cast("binary"), -n_new.cast("int")).cast("string")

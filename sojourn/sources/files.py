@@ -32,12 +32,14 @@ def read_fragments(spark: SparkSession, files: Mapping[int, FileEntry], separato
     """The ``text`` between separators, with its ``file_id`` and its ``block`` and ``place``, which give the order.
 
     Spark shares a file between tasks at any separator, so no task needs more of it than one fragment.
+    The separator ahead of a fragment begins no later than byte ``block_end``.
     """
     paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file.path) for file in files.values()]
     fragments = spark.read.schema("value STRING").text(paths, lineSep=separator).select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.expr("_metadata.file_block_start + _metadata.file_block_length AS block_end"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
     )
-    return fragments.join(file_table(spark, files), "file_name").select("file_id", *FRAGMENT_ORDER, "text")
+    return fragments.join(file_table(spark, files), "file_name").select("file_id", *FRAGMENT_ORDER, "block_end", "text")

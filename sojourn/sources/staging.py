@@ -95,6 +95,18 @@ def read_staging_csv(spark: SparkSession, path: str | list[str], feed: Feed) ->
     )
 
 
+def _joined_records(enclosed: DataFrame, n_lines: int) -> DataFrame:
+    """Put together the lines that each ``pair`` of odd lines encloses, under the number of the first."""
+    return (
+        split(enclosed, ["file_id", "pair"], n_rows=n_lines)
+        .annotate(first=F.min("line_no"))
+        .rows()
+        .groupBy("file_id", "pair", F.expr(f"(line_no - first) DIV {MAX_LINES_PER_RECORD}"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
+        .select("file_id", F.col("lines.line_no")[0].alias("line_no"), F.array_join("lines.text", "\n").alias("text"))
+    )
+
+
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of files of any size, one row per record: ``line_id``, ``file_id``, ``file_name`` and ``line_text``.
 
@@ -103,22 +115,18 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = numbered_files(spark, path)
     is_odd = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1 AS is_odd""")
-    lines, seen = materialize_observing(read_fragments(spark, files, "\n").select("*", is_odd), rows=F.count("*"))
+    fragments = read_fragments(spark, files, "\n").select("file_id", *FRAGMENT_ORDER, "text", is_odd)
+    lines, seen = materialize_observing(fragments, rows=F.count("*"))
     ordered = split(lines, ["file_id"], FRAGMENT_ORDER, seen["rows"])
-    numbered = materialize(ordered.scan(line_no=running_sum(F.lit(1)), n_odd=running_sum("is_odd")).rows())
+    counted = ordered.scan(line_no=running_sum(F.lit(1)), n_odd=running_sum("is_odd")).rows()
+    pair = F.expr("if(is_odd OR n_odd % 2 = 1, (n_odd + 1) DIV 2, NULL) AS pair")
+    numbered, seen = materialize_observing(counted.select("file_id", "line_no", "text", pair), enclosed=F.count("pair"))
     release(lines)
 
-    is_enclosed = F.expr("is_odd OR n_odd % 2 = 1")
-    enclosed = numbered.where(is_enclosed).withColumn("pair", F.expr("(n_odd + 1) DIV 2"))
-    joined = (
-        split(enclosed, ["file_id", "pair"], n_rows=seen["rows"])
-        .annotate(first=F.min("line_no"))
-        .rows()
-        .groupBy("file_id", "pair", F.expr(f"(line_no - first) DIV {MAX_LINES_PER_RECORD}"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
-        .select("file_id", F.col("lines.line_no")[0], F.array_join("lines.text", "\n"))
-    )
-    records = numbered.where(~is_enclosed).select("file_id", "line_no", "text").union(joined)
+    records = numbered.where("pair IS NULL").drop("pair")
+    if seen["enclosed"]:
+        # Callers read the records more than once, so those of several lines are put together beforehand.
+        records = records.union(materialize(_joined_records(numbered.where("pair IS NOT NULL"), seen["enclosed"])))
     return records.join(file_table(spark, files), "file_id").selectExpr(
         f"shiftleft(file_id, {_LINE_BITS}) + line_no AS line_id",
         "file_id",

@@ -67,3 +67,17 @@ def written(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return writes
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The files behind every result that is brought to the driver during the test, once for each time."""
+    files, frame = [], type(spark.range(0))
+    collect = frame.collect
+
+    def recording(rows):
+        files.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    return files

@@ -11,7 +11,9 @@ from sojourn.operators import changelog
 from sojourn.plans.audits import response_verdicts
 from sojourn.plans.dumps import load_dump_growth
 from sojourn.plans.intake import flatten_responses_to_creations, flatten_responses_to_transitions
+from sojourn.runtime import SharedPath
 from sojourn.schemas import SEARCH_RESPONSES, TRACKER_ISSUES
+from sojourn.sources.dumps import parse_dump_from
 from sojourn.sources.files import numbered_files, read_fragments
 from sojourn.sources.landing import append_to_landing, read_landing
 from sojourn.sources.responses import downloaded_issues, parse_responses
@@ -161,6 +163,32 @@ def test_each_document_of_a_growing_dump_is_loaded_once_and_a_broken_one_costs_o
     assert sorted(tuples(rejects)) == [(1, "broken"), (2, "error"), (3, "broken")]
 
 
+def dump_pieces(spark, path, content, offset=0):
+    path.write_bytes(content)
+    pieces, end = parse_dump_from(spark, SharedPath(spark, str(path)).files()[0], offset)
+    return sorted(tuples(pieces, "piece_no", "chunk_no", "text", "fault")), end
+
+
+def test_a_run_scans_the_dump_once(spark, tmp_path, written, collected):
+    old = document(WORKED).encode()
+    assert dump_pieces(spark, tmp_path / "dump.json", 2 * old, len(old))[1] == 2 * len(old)
+    assert sum(write.reads("dump.json") for write in written) == 1
+    assert not any("dump.json" in file for file in collected)
+
+
+def test_the_new_end_of_a_dump_reads_like_a_file_of_its_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    unindented = f'{{"issues": [{{"key": "{"я" * 3000}"}}]}}\n'
+    short = '{\n  "issues": [' + ",".join(200 * ['\n    {"key": null}']) + "\n  ]\n}\n"
+    texts = [text.encode() for text in (unindented, short, document(WORKED, UNTOUCHED), "null\n\n", unindented, short)]
+    whole = b"".join(texts)
+    within_a_separator, after_long_text = whole.rindex(b"\n    {") + 3, len(whole) - len(texts[-1])
+    for offset in (len(texts[0]), len(texts[0] + texts[1]), after_long_text, within_a_separator, len(whole)):
+        alone, n_bytes = dump_pieces(session, tmp_path / f"{offset}.json", whole[offset:])
+        assert dump_pieces(session, tmp_path / "dump.json", whole, offset) == (alone, offset + n_bytes)
+
+
 def test_the_fullest_snapshot_wins_and_then_the_latest(spark):
     def version(key, edits, summary):
         return issue(key, *[edit(None)] * edits, summary=summary)

@@ -42,6 +42,18 @@ def test_any_text_survives_both_readers(spark, tmp_path):
     assert Counter(tuples(parse_records(delivered, TRANSITIONS), *TRANSITIONS.columns)) == Counter(rows)
 
 
+@pytest.mark.parametrize("keys", [["A-1", "A-1", None, ""], ["A-1", "two\nlines", "two\nlines", None, '\n"\n'], []])
+def test_staged_records_are_put_together_before_they_are_read(spark, tmp_path, capsys, keys):
+    rows = [(key, at("2023-04-03 10:00") if key else None) for key in keys]
+    append_staging_csv(frame(spark, rows, "issue_key STRING, create_date TIMESTAMP_NTZ"), str(tmp_path))
+    loaded = scan_staging_files(spark, str(tmp_path), CREATIONS)
+    loaded.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan
+    assert ("Union" in plan) == ("two\nlines" in keys)
+    assert Counter(tuples(loaded)) == Counter(rows)
+
+
 def test_a_record_gets_the_first_reason_that_applies(spark):
     expected = {
         f'"A-1","{TIME}"': None,
